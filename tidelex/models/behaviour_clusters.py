@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.functions.navigation import STILL_BELOW_KNOTS, usable_speed
+from tidelex.models.scaling import standardised
 from tidelex.support.frames import complete_rows
-from tidelex.support.scratch import materialize_measured
 
 FEATURES = ("avg_sog", "sd_sog", "idle_share")
-# A smaller spread between vessels is rounding noise in a constant feature.
-MIN_SPREAD = 1e-9
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 N_STARTS = 3
 MAX_ITERATIONS = 50
@@ -39,17 +37,8 @@ def cluster_vessels(reports: DataFrame, centres_path: str, n_clusters: int = 5)
 
     Each cluster's size and mean features, in their own units, are written to ``centres_path``.
     """
-    profiles, measured = materialize_measured(
-        speed_profiles(reports),
-        **{f"mean_{name}": F.avg(name) for name in FEATURES},
-        **{f"spread_{name}": F.stddev_pop(name) for name in FEATURES},
-    )
-    standardised = [
-        (F.col(name) - measured[f"mean_{name}"]) / measured[f"spread_{name}"]
-        for name in FEATURES
-        if (measured[f"spread_{name}"] or 0) > MIN_SPREAD
-    ]
-    clustered = _with_clusters(profiles, standardised, n_clusters)
+    profiles, scores = standardised(speed_profiles(reports), FEATURES)
+    clustered = _with_clusters(profiles, list(scores.values()), n_clusters)
     clustered.groupBy("cluster_id").agg(
         F.count("*").alias("n_vessels"), *(F.avg(name).alias(name) for name in FEATURES)
     ).write.parquet(centres_path)

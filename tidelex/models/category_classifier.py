@@ -14,24 +14,28 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelex.functions.scores import chi_square
 from tidelex.models.holdout import TEST, is_held_out, role
 from tidelex.models.tables import TableModel
-from tidelex.models.vectors import unit_weights
+from tidelex.models.vectors import presence_weights
 from tidelex.operators.corpus.documents import document_categories
-from tidelex.operators.corpus.relevance import contingency_counts
-from tidelex.support.frames import present, scalar
+from tidelex.operators.corpus.relevance import category_totals, contingency_counts
+from tidelex.support.frames import present
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize, materialize_measured
 
-# A term counts for a category if it is there this often, and this many deviations above chance.
-MIN_SHARED_DOCS, MIN_DEVIATIONS = 2, 3.0
+# A term counts for a category if it is there this often, and more than chance explains at 1%.
+MIN_SHARED_DOCS, MIN_CHI_SQUARE = 2, 6.63
+# Few terms stand out in a category this common, so it is considered for every story. It is tied to
+# a term of weight 0 that all stories are given; no real term id holds a space.
+COMMON_PRIOR, EVERY_STORY = 0.25, "every story"
 # The number of imagined average documents that pull a rare term's weight towards zero.
 SMOOTHING_DOCS = 2.0
 # One of this many parts of the training set is left out of the first stage to train the second.
 N_PARTS = 5
 # The second stage learns from counts of features rounded to this step.
 FEATURE_STEP = 0.05
-FEATURES = ("strength", "share_of_best", "log_prior")
+FEATURES = ("strength", "share_of_best", "prior_log_odds")
 # Log-odds of 40%: F1 is best when a category is predicted from a little below even odds.
 DECISION_LOG_ODDS = -0.4
 # With nothing to learn from, take the categories that score at least half of the best.
@@ -47,29 +51,29 @@ class CategoryClassifier(TableModel):
 
     @classmethod
     def fit(cls, labels: DataFrame, weights: DataFrame) -> "CategoryClassifier":
-        """Learn from distinct ``doc_id, category`` labels and the documents' unit weights."""
+        """Learn from distinct ``doc_id, category`` labels and the documents' presence weights."""
         labelled = weights.join(labels, "doc_id", "left_semi")
         set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(N_PARTS)) == 0
         terms = materialize(_term_weights(labels, labelled.where(~set_aside)))
-        priors = terms.select("category", "log_prior").distinct()
-        terms = terms.drop("log_prior")
+        priors = terms.select("category", "prior_log_odds").distinct()
+        terms = terms.drop("prior_log_odds")
         examples = (
             _category_scores(labelled.where(set_aside), terms)
             .join(priors, "category")
             .join(labels.withColumn("label", F.lit(1.0)), ["doc_id", "category"], "left")
             .fillna(0.0, "label")
         )
-        intercept, per_strength, per_share, per_log_prior = _fit_rule(examples)
+        intercept, per_strength, per_share, per_prior_log_odds = _fit_rule(examples)
         rules = priors.select(
             "category",
-            (intercept + per_log_prior * F.col("log_prior")).alias("intercept"),
+            (intercept + per_prior_log_odds * F.col("prior_log_odds")).alias("intercept"),
             F.lit(per_strength).alias("per_strength"),
             F.lit(per_share).alias("per_share"),
         )
         return cls(terms, rules)
 
     def predict(self, weights: DataFrame) -> DataFrame:
-        """The predicted ``doc_id, category`` pairs for documents given as unit weights."""
+        """The predicted ``doc_id, category`` pairs for documents given as presence weights."""
         log_odds = (
             F.col("intercept")
             + F.col("per_strength") * F.col("strength")
@@ -89,32 +93,43 @@ def _term_weights(labels: DataFrame, weights: DataFrame) -> DataFrame:
     def log_odds(chance: Column) -> Column:
         return F.ln(chance / (1 - chance))
 
-    labels = labels.join(weights.select("doc_id").distinct(), "doc_id", "left_semi")
-    n_docs = scalar(labels, F.count_distinct("doc_id"))
-    n_both, n_term, prior = F.col("n_both"), F.col("n_term"), F.col("prior")
-    deviations = (n_both - n_term * prior) / F.sqrt(n_term * prior * (1 - prior))
-    given_term = (n_both + SMOOTHING_DOCS * prior) / (n_term + SMOOTHING_DOCS)
-    return (
+    labels, measured = materialize_measured(
+        labels.join(weights.select("doc_id").distinct(), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_set("category").alias("categories")),
+        n_docs=F.count("*"),
+    )
+    labels = labels.select("doc_id", F.explode("categories").alias("category"))
+    prior = F.col("n_category") / (measured["n_docs"] + 1)
+    given_term = (F.col("n_both") + SMOOTHING_DOCS * prior) / (F.col("n_term") + SMOOTHING_DOCS)
+    significant = (
         contingency_counts(labels, weights)
-        .withColumn("prior", F.col("n_category") / (n_docs + 1))
-        .where((n_both >= MIN_SHARED_DOCS) & (deviations >= MIN_DEVIATIONS))
-        .select(
-            "term_id",
-            "category",
-            (log_odds(given_term) - log_odds(prior)).alias("log_odds"),
-            F.ln(prior).alias("log_prior"),
-        )
+        .withColumn("n_docs", F.lit(measured["n_docs"]))
+        .where((F.col("n_both") >= MIN_SHARED_DOCS) & (given_term > prior))
+        .where(chi_square("n_both", "n_category", "n_term", "n_docs") >= MIN_CHI_SQUARE)
+        .withColumn("log_odds", log_odds(given_term) - log_odds(prior))
+    )
+    common = (
+        category_totals(labels)
+        .where(prior >= COMMON_PRIOR)
+        .withColumns({"term_id": F.lit(EVERY_STORY), "log_odds": F.lit(0.0)})
+    )
+    return significant.unionByName(common, allowMissingColumns=True).select(
+        "term_id", "category", "log_odds", log_odds(prior).alias("prior_log_odds")
     )
 
 
 def _category_scores(weights: DataFrame, terms: DataFrame) -> DataFrame:
-    best = F.max("score").over(Window.partitionBy("doc_id"))
+    """Per story and category that it has a term of: the score's ``strength`` and ``share_of_best``."""
+    constant = weights.select("doc_id", F.lit(EVERY_STORY), F.lit(0.0)).distinct()
+    share = F.try_divide("score", F.max("score").over(Window.partitionBy("doc_id")))
     return (
-        weights.join(broadcast_if_small(terms), "term_id")
+        weights.select("doc_id", "term_id", "weight")
+        .union(constant)
+        .join(broadcast_if_small(terms), "term_id")
         .groupBy("doc_id", "category")
         .agg(F.sum(F.col("weight") * F.col("log_odds")).alias("score"))
-        .withColumns({"strength": F.sqrt("score"), "share_of_best": F.try_divide("score", best)})
-        .where(F.col("score") > 0)
+        .withColumns({"strength": F.sqrt("score"), "share_of_best": F.coalesce(share, F.lit(0.0))})
     )
 
 
@@ -155,13 +170,13 @@ def classify_stories(assignments: DataFrame, entries: DataFrame, output: str) ->
     ``output/test_report``.
     """
     labels = materialize(document_categories(assignments))
-    weights = materialize(unit_weights(entries))
+    weights = materialize(presence_weights(entries))
     model = CategoryClassifier.fit(labels.where(~is_held_out("doc_id")), weights)
     predicted = model.save(posixpath.join(output, "model")).predict(weights)
 
     sets = predicted.groupBy("doc_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
     stories = materialize(
-        entries.select("doc_id")
+        weights.select("doc_id")
         .distinct()
         .join(labels.groupBy("doc_id").count(), "doc_id", "left")
         .join(sets, "doc_id", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelex.functions import geo
 from tidelex.functions.navigation import STILL_BELOW_KNOTS
+from tidelex.models.scaling import standardised
 from tidelex.operators.vessels.tracks import (
     is_sailed_leg,
     leg_metres,
@@ -96,25 +97,27 @@ def score_trips(reports: DataFrame, normal_path: str) -> DataFrame:
     normal_traffic(visits).write.parquet(normal_path)
     surprises, typical = materialize_measured(
         _surprises(visits, reports.sparkSession.read.parquet(normal_path)),
-        **{aspect: F.avg(aspect) for aspect in ASPECTS},
+        path=F.avg("path"),
+        speed=F.avg("speed"),
+        stop=F.avg(F.zeroifnull("stop")),
     )
 
-    def mean_excess(aspect: str) -> Column:
-        excess = (F.col(aspect) - (typical[aspect] or 0)) * F.col("hours")
-        hours = sum_if(present(aspect), "hours") + PRIOR_HOURS
-        return (sum_if(present(aspect), excess) / hours).alias(aspect)
+    def mean_over_time(aspect: str) -> Column:
+        total = sum_if(present(aspect), F.col(aspect) * F.col("hours"))
+        hours = sum_if(present(aspect), "hours")
+        return ((total + PRIOR_HOURS * (typical[aspect] or 0)) / (hours + PRIOR_HOURS)).alias(aspect)
 
-    trips, spreads = materialize_measured(
+    trips, deviations = standardised(
         surprises.groupBy("mmsi", "trip_no").agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
-            *map(mean_excess, ASPECTS),
+            *map(mean_over_time, ASPECTS),
         ),
-        **{aspect: F.stddev_pop(aspect) for aspect in ASPECTS},
+        ASPECTS,
     )
-    parts = {aspect: F.greatest(F.col(aspect) / (spreads[aspect] or 1), F.lit(0.0)) for aspect in ASPECTS}
+    parts = {name: F.greatest(deviations.get(name, F.lit(0.0)), F.lit(0.0)) for name in ASPECTS}
     score = F.sqrt(sum(part * part for part in parts.values()))
-    named = (F.struct(part.alias("part"), F.lit(name).alias("aspect")) for name, part in parts.items())
+    named = (F.struct(parts[name].alias("part"), F.lit(name).alias("aspect")) for name in ASPECTS)
     return trips.select(
         "mmsi",
         "trip_no",

@@ -73,8 +73,9 @@ def approx_heavy_vessels(reports: DataFrame, min_share: float = 0.002) -> DataFr
         .withColumn("group", F.spark_partition_id() % COMBINE_GROUPS)
         .groupBy("group")
         .agg(summary.alias("summary"), F.count("*").alias("n_total"))
+        # An ungrouped aggregate would also run on an empty log, and fail for want of a summary.
+        .groupBy(F.lit("all"))
         .agg(combined.alias("summary"), F.sum("n_total").alias("n_total"))
-        .where(F.col("n_total") > 0)
         .select(F.inline(leaders).alias("mmsi", "n_positions"), "n_total")
         .where(F.col("n_positions") >= 0.75 * min_share * F.col("n_total"))
     )

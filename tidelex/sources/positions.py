@@ -89,14 +89,10 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
     Spark's CSV source would apply one file's header to all files and silently mix up their columns.
     """
     lines = read_split_lines(spark, path)
-    # Lines that name no column cannot place one, so they share a group and the pass stays small.
-    candidate = F.when(F.col("line").rlike(f"(?i){'|'.join(LOG_COLUMNS)}"), F.col("line"))
     headers = (
         lines.where((F.col("split_start") == 0) & ~is_blank(F.col("line")))
-        .groupBy("file_name", candidate.alias("header"))
-        .agg(F.min("scan_no").alias("scan_no"))
         .groupBy("file_name")
-        .agg(F.min_by("header", "scan_no").alias("header"))
+        .agg(F.min_by("line", "scan_no").alias("header"))
     )
     return _bind_columns(lines.select("file_name", "line"), headers).drop("file_name")
 
