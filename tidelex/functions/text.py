@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-# Spark's casts also take "NaN", "5d" and hexadecimal, so the spelling is checked first.
-_DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# Spark's casts also take "NaN", "5d" and hexadecimal, so the characters are checked first.
+_DECIMAL = r"\A[-+.0123456789eE \t\n\x0B\f\r]*\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
@@ -39,8 +39,8 @@ def non_empty(text: Column) -> Column:
 
 def number(text: Column) -> Column:
     """The finite decimal that the trimmed text spells, as a double, else null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def integer(text: Column) -> Column:

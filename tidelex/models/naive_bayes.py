@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tidelex.models.holdout import is_held_out
 from tidelex.models.tables import TableModel
 from tidelex.operators.common.ranking import top_per_group
-from tidelex.operators.corpus.documents import document_categories, explode_terms, term_sets
+from tidelex.operators.corpus.documents import (
+    document_sets,
+    explode_categories,
+    explode_terms,
+    is_labelled,
+)
 from tidelex.support.frames import scalar
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
@@ -29,10 +34,9 @@ class NaiveBayes(TableModel):
     terms: DataFrame
 
     @classmethod
-    def fit(cls, labels: DataFrame, documents: DataFrame) -> "NaiveBayes":
-        """Learn from those ``doc_id, term_ids`` that have distinct ``doc_id, category`` labels."""
-        examples = documents.join(labels, "doc_id")
-        training = documents.join(labels, "doc_id", "left_semi")
+    def fit(cls, training: DataFrame) -> "NaiveBayes":
+        """Learn from a written table of documents with their ``term_ids`` and ``categories``."""
+        examples = explode_categories(training)
         n_all_docs = scalar(training, F.count("*"))
         n_vocabulary = scalar(explode_terms(training), F.count_distinct("term_id"))
         categories = (
@@ -53,7 +57,7 @@ class NaiveBayes(TableModel):
 
     def rank(self, documents: DataFrame, k: int = 3) -> DataFrame:
         """``doc_id, place, category, score``: the ``k`` likeliest categories of each document."""
-        doc_terms = explode_terms(documents)
+        doc_terms = explode_terms(documents.select("doc_id", "term_ids"))
         vocabulary = self.terms.select("term_id").distinct().withColumn("is_known", F.lit(True))
         lengths = materialize(
             doc_terms.join(broadcast_if_small(vocabulary), "term_id", "left")
@@ -95,7 +99,6 @@ def _best(candidates: DataFrame, key: str, k: int) -> DataFrame:
 
 def rank_unseen_stories(assignments: DataFrame, entries: DataFrame, model_path: str) -> DataFrame:
     """Fit and save a model, and rank categories for the held-out and unlabelled documents."""
-    labels = materialize(document_categories(assignments).where(~is_held_out("doc_id")))
-    documents = materialize(term_sets(entries))
-    model = NaiveBayes.fit(labels, documents).save(model_path)
-    return model.rank(documents.join(labels, "doc_id", "left_anti"))
+    documents = materialize(document_sets(assignments.where(~is_held_out("doc_id")), entries))
+    model = NaiveBayes.fit(documents.where(is_labelled())).save(model_path)
+    return model.rank(documents.where(~is_labelled()))

@@ -39,8 +39,11 @@ def in_sequence(
 
     within = Window.partitionBy(key, "_slice").orderBy(time)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Were the slice nullable, the join would add a null check to only one of the two branches below,
+    # and they could no longer share one scan and shuffle.
+    slice_start = F.coalesce(F.unix_micros(floor_time(F.col(time), slice_width)), F.lit(0))
     sliced = (
-        rows.withColumn("_slice", floor_time(F.col(time), slice_width))
+        rows.withColumn("_slice", slice_start)
         .withColumns(
             {
                 "previous": F.lag(row).over(within),
@@ -71,7 +74,8 @@ def in_sequence(
             (F.sum(runs_started).over(across) - F.col("_breaks") + 1).alias("_first_run"),
         )
     )
-    return sliced.join(carried, [key, "_slice"]).select(
+    # The rows are already partitioned and sorted for a merge join, so only the summaries move.
+    return sliced.join(carried.hint("merge"), [key, "_slice"]).select(
         *rows.columns,
         F.coalesce("previous", "_previous").alias("previous"),
         F.coalesce("next", "_next").alias("next"),

@@ -1,6 +1,6 @@
 """Documents as sets: each has a term or a category once, however often its lines list it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.support.frames import keep
@@ -15,6 +15,23 @@ def term_sets(entries: DataFrame) -> DataFrame:
     return entries.groupBy("doc_id").agg(F.collect_set("term_id").alias("term_ids"))
 
 
+def document_sets(assignments: DataFrame, entries: DataFrame) -> DataFrame:
+    """``doc_id, term_ids, categories``: one row per document. One of the two sets may be empty."""
+    labels = assignments.groupBy("doc_id").agg(F.collect_set("category").alias("categories"))
+    sets = (F.coalesce(name, F.array()).alias(name) for name in ("term_ids", "categories"))
+    return term_sets(entries).join(labels, "doc_id", "full").select("doc_id", *sets)
+
+
+def is_labelled() -> Column:
+    """Whether a row of :func:`document_sets` has both a term and a category."""
+    return (F.size("term_ids") > 0) & (F.size("categories") > 0)
+
+
+def explode_categories(documents: DataFrame) -> DataFrame:
+    """A row with a ``category`` for each element of ``categories``."""
+    return documents.withColumn("category", F.explode("categories")).drop("categories")
+
+
 def explode_terms(documents: DataFrame) -> DataFrame:
     """A row with a ``term_id`` for each element of ``term_ids``."""
     return documents.withColumn("term_id", F.explode("term_ids")).drop("term_ids")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.operators.corpus.documents import least_stems
-from tidelex.support.frames import scalar
+from tidelex.support.frames import present
+from tidelex.support.scratch import materialize_measured
 
 
 def category_doc_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame:
@@ -25,11 +26,16 @@ def category_doc_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame
 
 def term_doc_counts(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per term in use: its least stem, entries, distinct documents and inverse document frequency."""
-    n_all_docs = scalar(entries, F.count_distinct("doc_id"))
+    # The rollup's grand total counts all documents in the same pass.
+    counts, measured = materialize_measured(
+        entries.rollup("term_id").agg(
+            F.count("*").alias("n_term"), F.count_distinct("doc_id").alias("n_docs")
+        ),
+        n_all_docs=F.max("n_docs"),
+    )
     return (
-        entries.groupBy("term_id")
-        .agg(F.count("*").alias("n_term"), F.count_distinct("doc_id").alias("n_docs"))
+        counts.where(present("term_id"))
         .join(least_stems(dictionary), "term_id", "left")
         .select("term_id", "stem", "n_term", "n_docs")
-        .withColumn("idf", F.ln(n_all_docs / F.col("n_docs")))
+        .withColumn("idf", F.ln((measured["n_all_docs"] or 0) / F.col("n_docs")))
     )

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from tidelex.functions.scores import jaccard
 from tidelex.operators.common.ranking import top_per_group, with_place
-from tidelex.operators.corpus.documents import (
-    document_categories,
-    explode_terms,
-    least_stems,
-    term_sets,
-)
-from tidelex.operators.corpus.relevance import document_jaccard, jaccard_scores
+from tidelex.operators.corpus.documents import document_sets, explode_terms, least_stems
+from tidelex.operators.corpus.relevance import document_counts, document_jaccard, with_jaccard
 from tidelex.support.frames import union_all
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
@@ -57,10 +52,10 @@ def best_category_per_term(assignments: DataFrame, entries: DataFrame) -> DataFr
 
 def suggest_categories(assignments: DataFrame, entries: DataFrame, k: int = 3) -> DataFrame:
     """For each document without a category, the ``k`` whose relevance sums highest over its terms."""
-    categories, documents = document_categories(assignments), materialize(term_sets(entries))
-    scores = jaccard_scores(categories, explode_terms(documents))
+    documents = materialize(document_sets(assignments, entries))
+    scores = with_jaccard(document_counts(documents))
     totals = (
-        explode_terms(documents.join(categories, "doc_id", "left_anti"))
+        explode_terms(documents.where(F.size("categories") == 0))
         .join(broadcast_if_small(scores.select("term_id", "category", "jaccard")), "term_id")
         .groupBy("doc_id", "category")
         .agg(F.sum("jaccard").alias("score"))
@@ -78,50 +73,51 @@ def category_keyword_cover(
     ends when none does. All categories take their steps together. There is a row per added term:
     ``category, round_no, term_id``, and the ``n_hits`` and ``jaccard`` of the search so far.
     """
-    categories = materialize(document_categories(assignments))
-    documents = materialize(term_sets(entries))
-    # A term that never meets a category can only lower its index, so these are all the candidates.
-    candidates = materialize(jaccard_scores(categories, explode_terms(documents)))
-
-    def add_best(searches: DataFrame, step: int) -> DataFrame:
-        best = _best_terms(searches, 1).withColumn("round_no", F.lit(step))
-        return materialize(
-            best.select("category", "round_no", "term_id", "n_hits", "n_both", "jaccard")
-        )
-
-    steps = [add_best(candidates.withColumnRenamed("n_term", "n_hits"), 1)]
+    documents = materialize(document_sets(assignments, entries))
+    # What each term would add to each search. One that adds no member can only lower the index.
+    gains = materialize(
+        document_counts(documents).withColumnsRenamed({"n_term": "more_hits", "n_both": "more_both"})
+    )
+    nothing = {"n_hits": F.lit(0), "n_both": F.lit(0), "jaccard": F.lit(0.0), "terms": F.array()}
+    steps = [_add_best_terms(gains.withColumns(nothing))]
     while len(steps) < max_terms and not steps[-1].isEmpty():
-        terms = union_all(steps).join(steps[-1].select("category"), "category", "left_semi")
-        covered = _covered_documents(terms.select("category", "term_id"), categories, documents)
-        steps.append(add_best(_improved_searches(steps[-1], candidates, covered), len(steps) + 1))
-    return union_all(steps).drop("n_both")
-
-
-def _covered_documents(terms: DataFrame, categories: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per category and term, the term's documents that the category's search already finds."""
-    hits = (
-        explode_terms(documents)
-        .join(terms, "term_id")
-        .select("doc_id", "category")
-        .distinct()
-        .join(categories.withColumn("is_member", F.lit(True)), ["doc_id", "category"], "left")
+        gains = materialize(_remaining_gains(gains, steps[-1], documents))
+        steps.append(_add_best_terms(gains.join(steps[-1].drop("term_id"), "category")))
+    return union_all(steps).select(
+        "category", F.size("terms").alias("round_no"), "term_id", "n_hits", "jaccard"
     )
-    return (
-        explode_terms(documents.join(hits, "doc_id"))
-        .groupBy("category", "term_id")
-        .agg(F.count("*").alias("covered_hits"), F.count("is_member").alias("covered_both"))
+
+
+def _add_best_terms(options: DataFrame) -> DataFrame:
+    """Extend each category's search by the ``term_id`` that raises its index most, if any does."""
+    extended = options.withColumns(
+        {
+            "n_hits": F.col("n_hits") + F.col("more_hits"),
+            "n_both": F.col("n_both") + F.col("more_both"),
+        }
+    )
+    index = jaccard("n_both", "n_category", "n_hits")
+    best = _best_terms(extended.where(index > F.col("jaccard")).withColumn("jaccard", index), 1)
+    terms = F.concat("terms", F.array("term_id")).alias("terms")
+    return broadcast_if_small(
+        best.select("category", "term_id", terms, "n_category", "n_hits", "n_both", "jaccard")
     )
 
 
-def _improved_searches(current: DataFrame, candidates: DataFrame, covered: DataFrame) -> DataFrame:
-    """Every search with one more term that beats the category's ``current`` one."""
-    so_far = current.select("category", F.struct("n_hits", "n_both", "jaccard").alias("so_far"))
-    n_hits = F.col("so_far.n_hits") + F.col("n_term") - F.zeroifnull("covered_hits")
-    n_both = F.col("so_far.n_both") + F.col("n_both") - F.zeroifnull("covered_both")
+def _remaining_gains(gains: DataFrame, searches: DataFrame, documents: DataFrame) -> DataFrame:
+    """Take the documents that only a search's newest term found off the gains of all their terms."""
+    is_member = F.array_contains("categories", F.col("category"))
+    losses = (
+        documents.withColumn("term_id", F.explode("term_ids"))
+        .join(searches, "term_id")
+        .where(F.size(F.array_intersect("term_ids", "terms")) == 1)
+        .withColumns({"more_hits": F.lit(-1), "more_both": -is_member.cast("int")})
+    )
+    columns = ["category", "term_id", "more_hits", "more_both"]
     return (
-        candidates.join(so_far, "category")
-        .join(covered, ["category", "term_id"], "left")
-        .withColumns({"n_hits": n_hits, "n_both": n_both})
-        .withColumn("jaccard", jaccard("n_both", "n_category", "n_hits"))
-        .where(F.col("jaccard") > F.col("so_far.jaccard"))
+        gains.select(columns)
+        .union(explode_terms(losses).select(columns))
+        .groupBy("category", "term_id")
+        .agg(F.sum("more_hits").alias("more_hits"), F.sum("more_both").alias("more_both"))
+        .where(F.col("more_both") > 0)
     )

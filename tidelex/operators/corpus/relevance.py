@@ -5,17 +5,21 @@ Their score is a true Jaccard index only if no assignment or entry is repeated;
 exceed 1, be negative or be null. :func:`document_jaccard` counts documents instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelex.functions.scores import chi_square, jaccard, lift
 from tidelex.operators.corpus.documents import (
     document_categories,
+    document_sets,
     document_terms,
+    explode_categories,
     explode_terms,
-    term_sets,
+    is_labelled,
 )
-from tidelex.support.frames import scalar
+from tidelex.support.scratch import materialize_measured
+
+COUNT_COLUMNS = ("category", "term_id", "n_both", "n_category", "n_term")
 
 
 def category_totals(assignments: DataFrame) -> DataFrame:
@@ -34,8 +38,12 @@ def category_term_pairs(assignments: DataFrame, entries: DataFrame) -> DataFrame
     Repeated assignments are counted rather than joined, so that a document whose lines were
     delivered many times does not yield the square of that number.
     """
-    counted = assignments.groupBy("doc_id", "category").agg(F.count("*").alias("n_assignments"))
-    return entries.join(counted, "doc_id").select("doc_id", "category", "term_id", "n_assignments")
+    pairs = entries.join(_counted(assignments), "doc_id")
+    return pairs.select("doc_id", "category", "term_id", "n_assignments")
+
+
+def _counted(assignments: DataFrame) -> DataFrame:
+    return assignments.groupBy("doc_id", "category").agg(F.count("*").alias("n_assignments"))
 
 
 def cooccurrence_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame:
@@ -68,9 +76,29 @@ def with_jaccard(counts: DataFrame) -> DataFrame:
 
 
 def contingency_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame:
-    """``category, term_id, n_both, n_category, n_term`` for all pairs that share a document."""
-    counts = cooccurrence_counts(assignments, entries)
-    return with_term_counts(with_category_counts(counts, assignments), entries)
+    """``category, term_id, n_both, n_category, n_term`` for all pairs that share a document.
+
+    This equals the steps above, but reads the entries, by far the largest input, only once. An entry
+    counts towards ``n_term`` under its document's first category, or under null if there is none.
+    """
+    is_first = F.col("category") == F.min("category").over(Window.partitionBy("doc_id"))
+    counts = (
+        entries.join(_counted(assignments).withColumn("is_first", is_first), "doc_id", "left")
+        .groupBy("category", "term_id")
+        .agg(
+            F.sum("n_assignments").alias("n_both"),
+            F.count_if(F.coalesce("is_first", F.lit(True))).alias("n_term"),
+        )
+        .withColumn("n_term", F.sum("n_term").over(Window.partitionBy("term_id")))
+    )
+    return with_category_counts(counts, assignments).select(*COUNT_COLUMNS)
+
+
+def document_counts(documents: DataFrame) -> DataFrame:
+    """:func:`contingency_counts` from a written table of document sets, which needs no join."""
+    categories, terms = explode_categories(documents), explode_terms(documents)
+    pairs = explode_terms(categories).groupBy("category", "term_id").agg(F.count("*").alias("n_both"))
+    return with_term_counts(with_category_counts(pairs, categories), terms)
 
 
 def jaccard_scores(assignments: DataFrame, entries: DataFrame) -> DataFrame:
@@ -106,11 +134,10 @@ def stem_category_jaccard(
 
 def term_category_chi_square(assignments: DataFrame, entries: DataFrame) -> DataFrame:
     """``category, term_id, n_both, chi_square, lift`` over documents with terms and a category."""
-    categories, documents = document_categories(assignments), term_sets(entries)
-    labelled = documents.join(categories, "doc_id", "left_semi")
-    counts = contingency_counts(
-        categories.join(documents, "doc_id", "left_semi"), explode_terms(labelled)
-    ).withColumn("n_docs", scalar(labelled, F.count("*")))
+    labelled, measured = materialize_measured(
+        document_sets(assignments, entries).where(is_labelled()), n_docs=F.count("*")
+    )
+    counts = document_counts(labelled).withColumn("n_docs", F.lit(measured["n_docs"]))
     table = ("n_both", "n_category", "n_term", "n_docs")
     return counts.select(
         "category",

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelex.operators.corpus.documents import document_categories, explode_terms, term_sets
+from tidelex.operators.corpus.documents import (
+    document_sets,
+    explode_categories,
+    explode_terms,
+    is_labelled,
+)
 from tidelex.support.joins import broadcast_if_small, spread
 from tidelex.support.scratch import materialize, materialize_measured
 
@@ -23,14 +28,13 @@ def category_term_rules(
     As in Apriori, two terms are paired only if each reaches the support in the category alone. The
     support is a share, so the number of such terms does not grow with the corpus.
     """
-    categories = materialize(document_categories(assignments))
     documents, measured = materialize_measured(
-        term_sets(entries).join(categories, "doc_id", "left_semi"), n_docs=F.count("*")
+        document_sets(assignments, entries).where(is_labelled()), n_docs=F.count("*")
     )
     count = F.col("count")
     is_supported = (count >= min_docs) & (count / max(measured["n_docs"], 1) >= min_support)
 
-    labelled_terms = explode_terms(documents.join(categories, "doc_id"))
+    labelled_terms = explode_terms(explode_categories(documents))
     frequent = labelled_terms.groupBy("category", "term_id").count().where(is_supported)
     rules = materialize(_frequent_pairs(labelled_terms, frequent.drop("count"), is_supported))
 

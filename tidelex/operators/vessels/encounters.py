@@ -1,42 +1,41 @@
 """Moving vessels that come close to each other: near misses, tows and escorts."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.functions import geo
 from tidelex.functions.navigation import MOVING_FROM_KNOTS
 from tidelex.functions.times import MINUTE, floor_time, utc_date
-from tidelex.operators.vessels.tracks import track_points
+from tidelex.operators.vessels.tracks import located_reports
 
 CUBE = ("cube_x", "cube_y", "cube_z")
+# Wider cubes mean fewer copies of each point (here 3.4 on average) but more points to compare.
+CUBE_WIDTH_IN_DISTANCES = 4
 
 
 def close_encounters(reports: DataFrame, max_distance_m: float = 500.0) -> DataFrame:
     """Per two vessels and UTC day, the minutes in which they were within ``max_distance_m``.
 
-    A vessel's place in a minute is its earliest point in it, if it was moving then.
-
-    Space is cut into Earth-centred cubes, which work the same at the poles and the date line. A cube
-    is just over twice the distance wide, so whatever is near a point lies in one of the eight cubes
-    around the nearest corner, and only points in those are compared.
+    Space is cut into Earth-centred cubes, which work the same at the poles and the date line. A
+    point is compared only with the points of its minute in the cubes that are within reach of it.
     """
-    point = F.struct("latitude", "longitude", "sog")
-    moving = (
-        track_points(reports)
-        .groupBy("mmsi", floor_time(F.col("report_time"), MINUTE).alias("minute"))
-        .agg(F.min_by(point, "report_time").alias("point"))
-        .where(F.col("point.sog") >= MOVING_FROM_KNOTS)
-    )
-    cube_width = 2.001 * max_distance_m
-    at_home = searching = moving
+    width, reach = CUBE_WIDTH_IN_DISTANCES * max_distance_m, 1.001 * max_distance_m
+    at_home = searching = _moving_points(reports)
     for name, metres in zip(CUBE, geo.earth_centred_m(F.col("point"))):
-        corner = F.floor(metres / cube_width + 0.5)
-        at_home = at_home.withColumn(name, F.floor(metres / cube_width))
-        searching = searching.withColumn(name, F.explode(F.array(corner - 1, corner)))
+        in_reach = F.sequence(F.floor((metres - reach) / width), F.floor((metres + reach) / width))
+        at_home = at_home.withColumn(name, F.floor(metres / width))
+        searching = searching.withColumn(name, F.explode(in_reach))
+
+    def side(points: DataFrame, suffix: str) -> DataFrame:
+        # Spark sorts fastest by the first join key, so one that tells most rows apart goes first.
+        hashed = points.withColumn("hash", F.xxhash64("minute", *CUBE))
+        return hashed.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("mmsi", "point")})
 
     return (
-        searching.withColumnsRenamed({"mmsi": "mmsi_a", "point": "point_a"})
-        .join(at_home.withColumnsRenamed({"mmsi": "mmsi_b", "point": "point_b"}), ["minute", *CUBE])
+        side(searching, "a")
+        .join(side(at_home, "b").hint("merge"), ["hash", "minute", *CUBE])
         .where(F.col("mmsi_a") < F.col("mmsi_b"))
         .withColumn("distance_m", geo.distance_m(F.col("point_a"), F.col("point_b")))
         .where(F.col("distance_m") <= max_distance_m)
@@ -47,3 +46,16 @@ def close_encounters(reports: DataFrame, max_distance_m: float = 500.0) -> DataF
             F.min("distance_m").alias("min_distance_m"),
         )
     )
+
+
+def _moving_points(reports: DataFrame) -> DataFrame:
+    """Each vessel's earliest track ``point`` in each ``minute``, if it was moving then."""
+    no_speed = F.lit(math.inf)
+    speed = F.min(F.struct("report_time", F.coalesce("sog", no_speed).alias("sog"))).sog
+    return (
+        located_reports(reports)
+        .groupBy("mmsi", floor_time(F.col("report_time"), MINUTE).alias("minute"))
+        .agg(F.min(F.struct("report_time", "latitude", "longitude")).alias("point"), speed.alias("sog"))
+        .where((F.col("sog") >= MOVING_FROM_KNOTS) & (F.col("sog") < no_speed))
+        .drop("sog")
+    )

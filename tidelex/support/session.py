@@ -19,6 +19,8 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+        # The small first-level table only slows down aggregates with as many groups as these have.
+        .config("spark.sql.codegen.aggregate.map.twolevel.enabled", "false")
         .getOrCreate()
     )
 
