@@ -16,8 +16,8 @@ from tidelex.operators.common.ranking import with_place_by_count, with_row_numbe
 from tidelex.operators.common.sequences import in_sequence
 
 
-@pytest.mark.parametrize("slice_width", [MINUTE, HOUR, 30 * DAY])
-def test_sequences_do_not_depend_on_the_slices(spark, slice_width):
+@pytest.mark.parametrize("slice_width, crowded_rows", [(MINUTE, 999), (HOUR, 8), (30 * DAY, 999)])
+def test_sequences_do_not_depend_on_the_slices(spark, slice_width, crowded_rows):
     rng = random.Random(0)
     records, expected = [], []
     for key, size in [("hot", 300), ("lone", 1), ("sparse", 6)]:
@@ -35,6 +35,7 @@ def test_sequences_do_not_depend_on_the_slices(spark, slice_width):
         "time",
         lambda previous, row: previous.value != row.value,
         slice_width,
+        crowded_rows,
     )
     before, after = F.col("previous.time").alias("before"), F.col("next.time").alias("after")
     assert sorted_rows(result.select("key", "time", before, after, "row_no", "run_no")) == expected

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelex.functions.text import WHITE_SPACE
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

@@ -6,10 +6,39 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelex.functions.times import HOUR, floor_time
+from tidelex.functions.times import HOUR, SECOND, floor_time
+from tidelex.support.frames import keep
 
 RunRule = Callable[[Column, Column], Column]
 
+# A slice with more rows than this is cut into seconds, which hold at most a million distinct times.
+CROWDED_ROWS = 100_000
+# Crowded slices are spotted in a sample in which each has at least about this many rows.
+SAMPLED_ROWS = 20
+# The bound on the list of them that is broadcast. Any further ones are slower but no less exact.
+MAX_CROWDED_SLICES = 100_000
+
+
+def _with_slices(rows: DataFrame, key: str, time: str, width: timedelta, crowded: int) -> DataFrame:
+    """Add ``_slice``, which orders and groups a key's rows into stretches of bounded size."""
+    wide = rows.withColumn("_slice", floor_time(F.col(time), width))
+    stride = max(1, crowded // SAMPLED_ROWS)
+    crowded_slices = (
+        keep(wide, F.pmod(F.xxhash64(key, time), F.lit(stride)) == 0)
+        .groupBy(key, "_slice")
+        .agg((F.count("*") * stride).alias("_size"))
+        .where(F.col("_size") > crowded)
+        .orderBy(F.desc("_size"), key, "_slice")
+        .limit(MAX_CROWDED_SLICES)
+    )
+    second = F.when(F.col("_size").isNotNull(), floor_time(F.col(time), SECOND))
+    # Were the slice nullable, a join on it would add a null check to only one of its sides, and the
+    # two could no longer share one scan and shuffle.
+    start = F.coalesce(F.unix_micros(F.greatest(second, "_slice")), F.lit(0))
+    return wide.join(F.broadcast(crowded_slices), [key, "_slice"], "left").select(
+        *rows.columns, start.alias("_slice")
+    )
+
 
 def in_sequence(
     rows: DataFrame,
@@ -17,6 +46,7 @@ def in_sequence(
     time: str,
     starts_run: RunRule | None = None,
     slice_width: timedelta = HOUR,
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Relate each row to the others of its ``key`` in order of ``time``.
 
@@ -39,11 +69,8 @@ def in_sequence(
 
     within = Window.partitionBy(key, "_slice").orderBy(time)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Were the slice nullable, the join would add a null check to only one of the two branches below,
-    # and they could no longer share one scan and shuffle.
-    slice_start = F.coalesce(F.unix_micros(floor_time(F.col(time), slice_width)), F.lit(0))
     sliced = (
-        rows.withColumn("_slice", slice_start)
+        _with_slices(rows, key, time, slice_width, crowded_rows)
         .withColumns(
             {
                 "previous": F.lag(row).over(within),

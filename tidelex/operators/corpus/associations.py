@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidelex.functions.scores import jaccard
 from tidelex.operators.common.graphs import connected_components
 from tidelex.operators.corpus.documents import explode_terms, term_sets
-from tidelex.support.joins import spread
+from tidelex.support.joins import broadcast_if_small, spread
 from tidelex.support.scratch import materialize
 
 # The share of its required matches that a partner must show in the probed documents. Any value
@@ -33,7 +33,7 @@ def term_associations(
         index = jaccard(n_shared, "n_docs", "n_partner")
         return (F.col(n_shared) >= min_shared) & (index >= min_jaccard)
 
-    postings = materialize(_postings(entries, min_jaccard, min_shared))
+    postings = _postings(materialize(term_sets(entries)), min_jaccard, min_shared)
     candidates = materialize(
         _probe(postings, min_jaccard)
         .withColumn("at_most", F.col("n_seen") + F.col("n_docs") - F.col("n_probed"))
@@ -52,13 +52,13 @@ def term_associations(
     )
 
 
-def _postings(entries: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
+def _postings(documents: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
     """``doc_id, term_id, is_probed``, with the term's ``n_docs`` and ``n_probed``.
 
     A term's probed documents are those up to a length, which is read from a histogram of lengths.
     That way the documents of a frequent term never have to be sorted in one place.
     """
-    doc_terms = explode_terms(term_sets(entries).withColumn("length", F.size("term_ids")))
+    doc_terms = explode_terms(documents.withColumn("length", F.size("term_ids")))
     term = Window.partitionBy("term_id")
     n_docs, n_probed = F.col("n_docs"), F.col("n_probed")
     # The fewest documents that a term must share with a partner that is at least as frequent.
@@ -73,7 +73,7 @@ def _postings(entries: DataFrame, min_jaccard: float, min_shared: int) -> DataFr
         .select("term_id", "n_docs", "n_probed", F.col("length").alias("max_length"))
     )
     return (
-        doc_terms.join(probes, "term_id")
+        doc_terms.join(broadcast_if_small(probes), "term_id")
         .withColumn("is_probed", F.col("length") <= F.col("max_length"))
         .drop("length", "max_length")
     )
@@ -103,11 +103,13 @@ def _probe(postings: DataFrame, min_jaccard: float) -> DataFrame:
 
 def _count_unprobed(candidates: DataFrame, postings: DataFrame) -> DataFrame:
     """How often (``n_unseen``) each candidate's partner occurs in the term's other documents."""
+    pairs = broadcast_if_small(candidates.select("term_id", "partner"))
+    partners = postings.select("doc_id", F.col("term_id").alias("partner"))
     return (
         postings.where(~F.col("is_probed"))
         .select("doc_id", "term_id")
-        .join(candidates.select("term_id", "partner"), "term_id")
-        .join(postings.select("doc_id", F.col("term_id").alias("partner")), ["doc_id", "partner"])
+        .join(pairs, "term_id")
+        .join(partners.join(pairs, "partner", "left_semi").hint("merge"), ["doc_id", "partner"])
         .groupBy("term_id", "partner")
         .agg(F.count("*").alias("n_unseen"))
     )

@@ -81,7 +81,10 @@ def contingency_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame:
     This equals the steps above, but reads the entries, by far the largest input, only once. An entry
     counts towards ``n_term`` under its document's first category, or under null if there is none.
     """
-    is_first = F.col("category") == F.min("category").over(Window.partitionBy("doc_id"))
+    # The hash keeps this window from sharing the join's shuffle. Adaptive execution can split the
+    # entries of a hot document only if the join reads both sides straight from a shuffle.
+    document = Window.partitionBy(F.xxhash64("doc_id"), "doc_id")
+    is_first = F.col("category") == F.min("category").over(document)
     counts = (
         entries.join(_counted(assignments).withColumn("is_first", is_first), "doc_id", "left")
         .groupBy("category", "term_id")

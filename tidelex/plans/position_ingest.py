@@ -68,7 +68,7 @@ def _repeats(log: DataFrame, stored: DataFrame) -> DataFrame:
     """
     identity = ["timestamp", "station", "mmsi"]
     raw_columns = [*LOG_COLUMNS, "delivered_at"]
-    repeated = stored.where(F.col("n_copies") > 1).select(identity).distinct()
+    repeated = stored.where(F.col("n_copies") > 1).select(identity)
     counted = log.join(repeated, identity, "left_semi").groupBy(raw_columns).count()
     copies = keep(_with_rejection(counted), F.col("outcome").isNull()).drop("outcome")
     originals = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelex.operators.corpus.audit import label_sources
-from tidelex.operators.corpus.documents import document_categories, document_terms
+from tidelex.operators.corpus.documents import document_sets, explode_categories, explode_terms
 from tidelex.operators.corpus.relevance import (
     category_totals,
     cooccurrence_counts,
@@ -20,6 +20,7 @@ from tidelex.sources.lines import LINES_SCHEMA, list_files, read_lines
 from tidelex.sources.store import Changes, Store, Table
 from tidelex.support.frames import empty_frame, union_all
 from tidelex.support.joins import broadcast_if_small
+from tidelex.support.scratch import materialize
 
 ASSIGNMENTS, VECTORS = "assignments", "vectors"
 FILE = ["source", "file_name"]
@@ -61,10 +62,11 @@ def update_relevance(
     def in_batch(lines: DataFrame, source: str) -> DataFrame:
         return lines.withColumn("source", F.lit(source)).join(batch, FILE, "left_semi")
 
+    assignments = parse_assignments(in_batch(assignment_lines, ASSIGNMENTS))
+    entries = parse_entries(in_batch(vector_lines, VECTORS))
     with store.commit() as changes:
         changes.append(APPLIED_FILES, batch)
-        assignments = parse_assignments(in_batch(assignment_lines, ASSIGNMENTS))
-        _merge_batch(assignments, parse_entries(in_batch(vector_lines, VECTORS)), store, changes)
+        _merge_batch(materialize(document_sets(assignments, entries)), store, changes)
     return n_files
 
 
@@ -84,15 +86,15 @@ def update_relevance_from_files(
     )
 
 
-def _merge_batch(assignments: DataFrame, entries: DataFrame, store: Store, changes: Changes) -> None:
-    touched = broadcast_if_small(assignments.select("doc_id").union(entries.select("doc_id")).distinct())
+def _merge_batch(documents: DataFrame, store: Store, changes: Changes) -> None:
+    touched = broadcast_if_small(documents.select("doc_id"))
 
     def remember(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         known = store.read(table).join(touched, "doc_id", "left_semi")
-        return known, changes.append(table, rows.join(known, rows.columns, "left_anti"))
+        return known, changes.append(table, rows.join(known, known.columns, "left_anti"))
 
-    known_categories, new_categories = remember(DOC_CATEGORIES, document_categories(assignments))
-    known_terms, new_terms = remember(DOC_TERMS, document_terms(entries))
+    known_categories, new_categories = remember(DOC_CATEGORIES, explode_categories(documents))
+    known_terms, new_terms = remember(DOC_TERMS, explode_terms(documents))
     pairs = _add_up(
         store.read(SCORES).select("category", "term_id", "n_both"),
         cooccurrence_counts(new_categories, known_terms),

@@ -14,6 +14,7 @@ from tidelex.sources.store import Store, Table
 from tidelex.streaming.feeds import WATERMARK_DELAY, timely_reports, untimely_rows
 from tidelex.streaming.sinks import read_appended, start_appends, start_upserts
 from tidelex.support.frames import present
+from tidelex.support.workers import thin_out_copies
 
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
 
@@ -64,14 +65,13 @@ def start_unique_reports(
     log: DataFrame, root: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append each distinct station, vessel, time and position once, in whichever file it comes."""
-    unique = (
+    reports = (
         timely_reports(log, "station", "mmsi", "latitude", "longitude")
         .where(present("station", "mmsi"))
         # State keys compare by their bytes; adding zero turns -0.0 into 0.0.
         .withColumns({name: F.col(name) + 0.0 for name in ("latitude", "longitude")})
-        .withWatermark("report_time", WATERMARK_DELAY)
-        .dropDuplicates()
     )
+    unique = thin_out_copies(reports).withWatermark("report_time", WATERMARK_DELAY).dropDuplicates()
     return [
         start_appends(unique, root, UNIQUE_REPORTS, interval),
         start_appends(untimely_rows(log), root, UNTIMELY, interval),
