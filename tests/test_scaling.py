@@ -27,6 +27,7 @@ def plan_of(spark, small_data, setting):
         ("category_profile_similarity", "vector_lines"),
         ("vessel_trips", "position_log"),
         ("vessel_stops", "position_log"),
+        ("close_encounters", "position_log"),
         ("status_episodes", "position_log"),
         ("circular_gap_by_station", "position_log"),
         ("station_overlap_jaccard", "position_log"),

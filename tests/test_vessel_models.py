@@ -137,14 +137,26 @@ def test_routes_follow_shape_whatever_the_speed(spark, tmp_path):
     for name, ends in lanes.items():
         for n in range(6):
             log += passage(f"{name}{n}", *ends, minutes=60 + 30 * n, pause=40 * (n % 2))
-    routes = learn_routes(reports_frame(spark, log), str(tmp_path), n_routes=3).collect()
+    log += passage("stray", (0, 0), (0.3, 0.5))
+    members_path = str(tmp_path / "members")
+    routes = learn_routes(reports_frame(spark, log), members_path, cut_at_stops=False).collect()
     assert sorted((r.example_mmsi[0], r.n_trips) for r in routes) == [("a", 6), ("b", 6), ("c", 6)]
     for route in routes:
         start, end = lanes[route.example_mmsi[0]]
         assert len(route.path) == N_WAYPOINTS
         assert distance_m(route.path[0], start) < 500 and distance_m(route.path[-1], end) < 500
-    members = rows(spark.read.parquet(str(tmp_path / "trip_routes")).select("mmsi", "route_id"))
-    assert len({(mmsi[0], route_id) for mmsi, route_id in members}) == 3
+    members = dict(rows(spark.read.parquet(members_path).select("mmsi", "route_id")))
+    assert members.pop("stray") is None
+    assert len({(mmsi[0], route_id) for mmsi, route_id in members.items()}) == 3
+
+
+def test_a_ferrys_crossings_make_a_route_each_way(spark, tmp_path):
+    there_and_back = [*range(30), *[30] * 10, *range(30, 0, -1), *[0] * 10]
+    places = there_and_back * 3 + there_and_back[:40]
+    log = [report(2 * step, longitude=place / 100) for step, place in enumerate(places)]
+    routes = learn_routes(reports_frame(spark, log), str(tmp_path / "members")).collect()
+    assert [(route.route_id, route.n_trips) for route in routes] == [(1, 4), (2, 3)]
+    assert [route.path[-1].longitude for route in routes] == pytest.approx([0.3, 0], abs=0.001)
 
 
 def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark, tmp_path):
@@ -167,6 +179,7 @@ def test_every_trip_of_a_dirty_log_gets_a_finite_score(spark, dirty_data):
     assert np.isfinite(rows(scored.select("score"))).all()
 
 
-def test_routes_of_a_dirty_log_have_whole_paths(spark, dirty_data):
-    routes = learning.route_patterns(spark, dirty_data).collect()
+def test_routes_of_a_dirty_log_have_whole_paths(spark, dirty_data, tmp_path):
+    reports = Dataset(spark, dirty_data).reports()
+    routes = learn_routes(reports, str(tmp_path / "members"), min_trips=1).collect()
     assert routes and all(np.isfinite(route.path).sum() == 2 * N_WAYPOINTS for route in routes)

@@ -1,53 +1,73 @@
-"""Customary sea routes, found by clustering whole trips by their shape."""
+"""Customary sea routes, found by clustering whole trips by their shape.
 
-import math
-import posixpath
+The ``offset`` of two shapes is the root mean square distance between their matching waypoints.
+Nobody knows the number of routes beforehand, and many trips follow none, so they are found as peaks
+of density (Vedaldi and Soatto, "Quick Shift and Kernel Methods for Mode Seeking", 2008). Trips that
+pass through the same few places are first merged into a bundle, so the number of shapes that are
+compared is set by the geography and not by the traffic.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelex.functions import geo
-from tidelex.functions.times import floor_time
+from tidelex.functions.navigation import STILL_BELOW_KNOTS
+from tidelex.functions.times import MINUTE, floor_time
+from tidelex.operators.common.graphs import tree_roots
+from tidelex.operators.common.proximity import nearby_candidates
+from tidelex.operators.common.ranking import with_row_number
 from tidelex.operators.vessels.tracks import (
-    MARK_STEP,
     first_position,
     is_sailed_leg,
     leg_metres,
+    leg_seconds,
     track_points,
     trip_points,
 )
-from tidelex.support.scratch import materialize, materialize_measured
+from tidelex.support.joins import broadcast_if_small
+from tidelex.support.scratch import materialize
 
-N_WAYPOINTS = 12
+N_WAYPOINTS = 10
+BUNDLING_WAYPOINTS = (0, 3, 6, 9)
+STRETCH = 5 * MINUTE
 # Shorter trips are manoeuvres in a harbour, or glimpses at the edge of a station's range.
 MIN_TRIP_METRES = 5000.0
-MAX_ROUTES = 200
-MAX_ITERATIONS = 20
-TOLERANCE_METRES = 500.0
 
 
-def trip_shapes(reports: DataFrame) -> DataFrame:
-    """``mmsi, trip_no, length_m, path`` for the trips that went somewhere.
+def _stretches(reports: DataFrame, cut_at_stops: bool) -> DataFrame:
+    """The legs sailed, without jumps, joined per five minutes and numbered by ``passage_no``.
 
-    The path has :data:`N_WAYPOINTS` positions at equal distances, so neither speed nor stops affect
-    it. Impossible jumps are ignored. Legs are first joined into stretches of ten minutes, which
-    bounds the window over a trip by its duration, however often the vessel reports.
+    Windows over them are bounded by a trip's duration, however often its vessel reports.
     """
-    stretches = (
+    metres = F.least("metres", geo.distance_m(F.col("start"), F.col("end")))
+    is_still = geo.knots(F.col("metres"), F.col("seconds")) < STILL_BELOW_KNOTS
+    in_order = Window.partitionBy("mmsi", "trip_no").orderBy("time")
+    return (
         trip_points(track_points(reports).drop("sog"))
         .where(is_sailed_leg())
-        .groupBy("mmsi", "trip_no", floor_time(F.col("report_time"), MARK_STEP).alias("time"))
+        .groupBy("mmsi", "trip_no", floor_time(F.col("report_time"), STRETCH))
         .agg(
+            F.min("report_time").alias("time"),
             first_position().alias("start"),
             F.max_by("next", "report_time").alias("end"),
             F.sum(leg_metres()).alias("metres"),
+            F.sum(leg_seconds()).alias("seconds"),
         )
-        .withColumn("metres", F.least("metres", geo.distance_m(F.col("start"), F.col("end"))))
-        .where(F.col("metres") > 0)
+        .withColumn("metres", metres)
+        .withColumn("passage_no", F.count_if(is_still & F.lit(cut_at_stops)).over(in_order))
+        .where(~is_still)
     )
-    trip = Window.partitionBy("mmsi", "trip_no")
+
+
+def trip_shapes(reports: DataFrame, cut_at_stops: bool = True) -> DataFrame:
+    """``mmsi, trip_no, start_time, length_m, path`` for the trips that went somewhere.
+
+    The path has :data:`N_WAYPOINTS` positions at equal distances, so speed does not affect it. With
+    ``cut_at_stops`` a trip runs from port to port; without, a ferry that is never out of range makes
+    a single trip of all its crossings.
+    """
+    passage = ["mmsi", "trip_no", "passage_no"]
+    trip = Window.partitionBy(passage)
     start, end, metres, reached = map(F.col, ("start", "end", "metres", "reached_m"))
     target = F.col("waypoint") / (N_WAYPOINTS - 1) * F.col("length_m")
     progress = 1 - (reached - target) / metres
@@ -58,67 +78,105 @@ def trip_shapes(reports: DataFrame) -> DataFrame:
     )
     waypoints = F.sort_array(F.collect_list(F.struct("waypoint", position.alias("position"))))
     return (
-        stretches.withColumn("reached_m", F.sum(metres).over(trip.orderBy("time")))
+        _stretches(reports, cut_at_stops)
+        .withColumn("reached_m", F.sum(metres).over(trip.orderBy("time")))
         .withColumn("passed_m", F.lag(reached, default=-1.0).over(trip.orderBy("time")))
-        .withColumn("length_m", F.max(reached).over(trip))
+        .withColumns({"length_m": F.max(reached).over(trip), "start_time": F.min("time").over(trip)})
         .where(F.col("length_m") >= MIN_TRIP_METRES)
         .withColumn("waypoint", F.explode(F.sequence(F.lit(0), F.lit(N_WAYPOINTS - 1))))
         .where((target > F.col("passed_m")) & (target <= reached))
-        .groupBy("mmsi", "trip_no", "length_m")
+        .groupBy("mmsi", "trip_no", "start_time", "length_m")
         .agg(waypoints.position.alias("path"))
     )
 
 
-def learn_routes(
-    reports: DataFrame, output: str, n_routes: int | None = None, seed: int = 0
-) -> DataFrame:
-    """One row per route, by k-means on :func:`trip_shapes`. Opposite directions are two routes.
+def _mean_shape() -> Column:
+    return F.array(*(F.avg(F.col("shape")[place]) for place in range(3 * N_WAYPOINTS)))
 
-    ``path`` and ``length_m`` are those of the trip nearest the route's centre (``example_mmsi``,
-    ``example_trip_no``), so the path was really sailed. ``avg_offset_m`` is small for a well-worn
-    route. Unless given, the number of routes grows with the root of the number of trips. Each trip's
-    route and offset are written to ``output/trip_routes``.
-    """
-    shapes, measured = materialize_measured(trip_shapes(reports), n_trips=F.count("*"))
-    if measured["n_trips"] < 2:
-        trips = shapes.withColumns({"route_id": F.lit(0), "offset_m": F.lit(0.0)})
-    else:
-        n_routes = n_routes or min(MAX_ROUTES, math.ceil(2 * math.sqrt(measured["n_trips"])))
-        trips = materialize(_with_routes(shapes, n_routes, seed))
-    trips.drop("path").write.parquet(posixpath.join(output, "trip_routes"))
-
-    example = F.min(F.struct("offset_m", "mmsi", "trip_no", "length_m", "path"))
-    return trips.groupBy("route_id").agg(
-        F.count("*").alias("n_trips"),
-        F.count_distinct("mmsi").alias("n_vessels"),
-        F.avg("offset_m").alias("avg_offset_m"),
-        example.mmsi.alias("example_mmsi"),
-        example.trip_no.alias("example_trip_no"),
-        example.length_m.alias("length_m"),
-        example.path.alias("path"),
+
+def _offset_m(shape: Column, other: Column) -> Column:
+    squares = F.zip_with(shape, other, lambda first, second: (first - second) ** 2)
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, item: total + item) / N_WAYPOINTS)
+
+
+def _density_peaks(trips: DataFrame, max_offset_m: float) -> DataFrame:
+    """``bundle, peak``: where each bundle ends up by always stepping to its densest neighbour."""
+    bundles = materialize(
+        trips.groupBy("bundle").agg(F.count("*").alias("n_trips"), _mean_shape().alias("shape"))
     )
+    # Two shapes are at least as far apart as their centroids, so no neighbour is missed.
+    centroid = [
+        sum(F.col("shape")[3 * waypoint + axis] for waypoint in range(N_WAYPOINTS)) / N_WAYPOINTS
+        for axis in range(3)
+    ]
+    neighbours = materialize(
+        nearby_candidates(bundles, centroid, max_offset_m)
+        .where(_offset_m(F.col("a.shape"), F.col("b.shape")) <= max_offset_m)
+        .select(F.col("a.bundle").alias("node"), "a.n_trips", F.col("b.bundle").alias("other"))
+    )
+    densities = neighbours.groupBy("other").agg(F.sum("n_trips").alias("density"))
+    parents = (
+        neighbours.join(densities, "other")
+        .groupBy("node")
+        .agg(F.max(F.struct("density", "other")).other.alias("densest"))
+        .select("node", F.nullif("densest", "node").alias("parent"))
+    )
+    return tree_roots(materialize(parents)).select("node", "root").toDF("bundle", "peak")
+
 
+def learn_routes(
+    reports: DataFrame,
+    members_path: str,
+    max_offset_m: float = 5000.0,
+    min_trips: int = 3,
+    cut_at_stops: bool = True,
+) -> DataFrame:
+    """One row per route that ``min_trips`` follow to within ``max_offset_m``, busiest first.
 
-def _with_routes(shapes: DataFrame, n_routes: int, seed: int) -> DataFrame:
-    """Add ``route_id`` and ``offset_m``, the root mean square distance from the route's centre."""
+    Opposite directions are two routes. ``path`` and ``length_m`` are those of the trip nearest the
+    route's mean shape (``example_mmsi``, ``example_start``), so the path was really sailed. Every
+    shaped trip is written to ``members_path``, with a null ``route_id`` if it follows no route.
+    """
 
     def in_space(waypoint: Column) -> Column:
         return F.array(*geo.earth_centred_m(waypoint))
 
-    points = shapes.withColumn("coordinates", F.flatten(F.transform("path", in_space))).withColumn(
-        "features", array_to_vector("coordinates")
+    places = (3 * waypoint + axis for waypoint in BUNDLING_WAYPOINTS for axis in range(3))
+    bundle = F.concat_ws(" ", *(F.floor(F.col("shape")[place] / max_offset_m) for place in places))
+    trips = materialize(
+        trip_shapes(reports, cut_at_stops)
+        .withColumn("shape", F.flatten(F.transform("path", in_space)))
+        .withColumn("bundle", bundle)
     )
-    model = KMeans(
-        k=n_routes, maxIter=MAX_ITERATIONS, tol=TOLERANCE_METRES, seed=seed, predictionCol="route_id"
-    ).fit(points)
-    centres = shapes.sparkSession.createDataFrame(
-        [(route_id, centre.tolist()) for route_id, centre in enumerate(model.clusterCenters())],
-        "route_id int, centre array<double>",
+    trips = trips.join(_density_peaks(trips, max_offset_m), "bundle")
+    centres = broadcast_if_small(trips.groupBy("peak").agg(_mean_shape().alias("centre")))
+    trips = (
+        trips.join(centres, "peak")
+        .withColumn("offset_m", _offset_m(F.col("shape"), F.col("centre")))
+        .withColumn("peak", F.when(F.col("offset_m") <= max_offset_m, F.col("peak")))
     )
-    squares = F.zip_with("coordinates", "centre", lambda own, mean: (own - mean) ** 2)
-    offset = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x) / N_WAYPOINTS)
-    return (
-        model.transform(points)
-        .join(F.broadcast(centres), "route_id")
-        .select(*shapes.columns, "route_id", offset.alias("offset_m"))
+    routes = _describe_routes(trips, min_trips)
+    trips.join(routes.select("peak", "route_id"), "peak", "left").select(
+        "mmsi", "trip_no", "start_time", "length_m", "route_id"
+    ).write.parquet(members_path)
+    return routes.drop("peak").orderBy("route_id")
+
+
+def _describe_routes(trips: DataFrame, min_trips: int) -> DataFrame:
+    example = F.min(F.struct(F.round("offset_m"), "mmsi", "start_time", "length_m", "path"))
+    routes = (
+        trips.where(F.col("peak").isNotNull())
+        .groupBy("peak")
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.count_distinct("mmsi").alias("n_vessels"),
+            F.avg("offset_m").alias("avg_offset_m"),
+            example.mmsi.alias("example_mmsi"),
+            example.start_time.alias("example_start"),
+            example.length_m.alias("length_m"),
+            example.path.alias("path"),
+        )
+        .where(F.col("n_trips") >= min_trips)
     )
+    numbered = with_row_number(routes.orderBy(F.desc("n_trips"), "peak"), "route_id")
+    return numbered.select("route_id", *routes.columns)

@@ -28,6 +28,8 @@ MIN_OTHER_TRIPS, MIN_SPEED_SPREAD_KNOTS = 3, 1.0
 # A trip's averages are pulled towards those of all traffic as if by this much more sailing, so a
 # glimpse of a few minutes cannot top the list.
 PRIOR_HOURS = 0.25
+# As if this many more trips had passed each cell, so that stopping in empty waters is odd as well.
+PRIOR_PASSES = 20
 ASPECTS = ("path", "speed", "stop")
 PLACE = ["cell", "motion"]
 
@@ -76,12 +78,13 @@ def _surprises(visits: DataFrame, normal: DataFrame) -> DataFrame:
     mean = F.try_divide(F.col("sog_sum") - own_speed, others)
     variance = F.try_divide(F.col("sog_squares") - own_speed**2, others) - mean**2
     deviation = F.abs(own_speed - mean) / F.sqrt(F.abs(variance) + MIN_SPEED_SPREAD_KNOTS**2)
+    stopping_share = (others + 0.5) / (F.col("n_cell_visits") + PRIOR_PASSES)
     is_moving = F.col("motion") != STILL
     return visits.join(normal, PLACE, "left").select(
         *visits.columns,
         F.when(is_moving, -F.log1p(others)).alias("path"),
-        F.when(is_moving & (others >= MIN_OTHER_TRIPS), deviation).alias("speed"),
-        F.when(~is_moving, F.ln(F.col("n_cell_visits") / (others + 0.5))).alias("stop"),
+        F.when(is_moving & (others >= MIN_OTHER_TRIPS), F.log1p(deviation)).alias("speed"),
+        F.when(~is_moving, -F.ln(stopping_share)).alias("stop"),
     )
 
 

@@ -7,7 +7,7 @@ from tidelex.functions.scores import jaccard
 from tidelex.operators.common.ranking import top_per_group, with_place
 from tidelex.operators.corpus.documents import document_sets, explode_terms, least_stems
 from tidelex.operators.corpus.relevance import document_counts, document_jaccard, with_jaccard
-from tidelex.support.frames import union_all
+from tidelex.support.frames import scalar, union_all
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
 
@@ -107,8 +107,10 @@ def _add_best_terms(options: DataFrame) -> DataFrame:
 def _remaining_gains(gains: DataFrame, searches: DataFrame, documents: DataFrame) -> DataFrame:
     """Take the documents that only a search's newest term found off the gains of all their terms."""
     is_member = F.array_contains("categories", F.col("category"))
+    newest_terms = scalar(searches, F.collect_set("term_id"))
     losses = (
-        documents.withColumn("term_id", F.explode("term_ids"))
+        documents.withColumn("found_by", F.array_intersect("term_ids", newest_terms))
+        .withColumn("term_id", F.explode("found_by"))
         .join(searches, "term_id")
         .where(F.size(F.array_intersect("term_ids", "terms")) == 1)
         .withColumns({"more_hits": F.lit(-1), "more_both": -is_member.cast("int")})

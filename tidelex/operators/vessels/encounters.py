@@ -8,36 +8,21 @@ from pyspark.sql import functions as F
 from tidelex.functions import geo
 from tidelex.functions.navigation import MOVING_FROM_KNOTS
 from tidelex.functions.times import MINUTE, floor_time, utc_date
+from tidelex.operators.common.proximity import nearby_candidates
 from tidelex.operators.vessels.tracks import located_reports
 
-CUBE = ("cube_x", "cube_y", "cube_z")
-# Wider cubes mean fewer copies of each point (here 3.4 on average) but more points to compare.
-CUBE_WIDTH_IN_DISTANCES = 4
-
 
 def close_encounters(reports: DataFrame, max_distance_m: float = 500.0) -> DataFrame:
     """Per two vessels and UTC day, the minutes in which they were within ``max_distance_m``.
 
-    Space is cut into Earth-centred cubes, which work the same at the poles and the date line. A
-    point is compared only with the points of its minute in the cubes that are within reach of it.
+    Candidates are sought in Earth-centred space, which works the same at the poles and the date line.
     """
-    width, reach = CUBE_WIDTH_IN_DISTANCES * max_distance_m, 1.001 * max_distance_m
-    at_home = searching = _moving_points(reports)
-    for name, metres in zip(CUBE, geo.earth_centred_m(F.col("point"))):
-        in_reach = F.sequence(F.floor((metres - reach) / width), F.floor((metres + reach) / width))
-        at_home = at_home.withColumn(name, F.floor(metres / width))
-        searching = searching.withColumn(name, F.explode(in_reach))
-
-    def side(points: DataFrame, suffix: str) -> DataFrame:
-        # Spark sorts fastest by the first join key, so one that tells most rows apart goes first.
-        hashed = points.withColumn("hash", F.xxhash64("minute", *CUBE))
-        return hashed.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("mmsi", "point")})
-
+    in_space = geo.earth_centred_m(F.col("point"))
     return (
-        side(searching, "a")
-        .join(side(at_home, "b").hint("merge"), ["hash", "minute", *CUBE])
+        nearby_candidates(_moving_points(reports), in_space, max_distance_m, ["minute"])
+        .withColumns({"mmsi_a": F.col("a.mmsi"), "mmsi_b": F.col("b.mmsi")})
         .where(F.col("mmsi_a") < F.col("mmsi_b"))
-        .withColumn("distance_m", geo.distance_m(F.col("point_a"), F.col("point_b")))
+        .withColumn("distance_m", geo.distance_m(F.col("a.point"), F.col("b.point")))
         .where(F.col("distance_m") <= max_distance_m)
         .groupBy("mmsi_a", "mmsi_b", utc_date(F.col("minute")).alias("utc_date"))
         .agg(
