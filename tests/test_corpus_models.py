@@ -67,21 +67,23 @@ def test_classifier_ignores_test_labels_and_scores_the_same_when_loaded(spark, d
     assignments = data.assignments().withColumn("category", garbled)
     classify_stories(assignments, data.entries(), str(tmp_path / "garbled"))
     model = CategoryClassifier.load(spark, str(tmp_path / "garbled/model"))
-    predicted = model.predict(vectors.presence_weights(data.entries()))
-    assert sorted_rows(predicted) == sorted_rows(stories.select("doc_id", F.explode("categories")))
+    predicted = model.predict(vectors.presence_vectors(data.entries())).select("doc_id", "predicted")
+    assert sorted_rows(predicted) == sorted_rows(stories.drop("role"))
 
 
-def test_unit_weights_survive_extreme_values(spark):
-    entries = entries_frame(spark, "1 a:3e200 b:4e200", "2 a:3e-200 b:4e-200 b:1e-300 c:0", "3 a:-1")
-    weights = [weight for _, _, weight in sorted_rows(vectors.unit_weights(entries))]
-    assert weights == pytest.approx([0.6, 0.8, 0.6, 0.8])
+def test_unit_vectors_survive_extreme_values(spark):
+    lines = ["1 a:3e200 b:4e200", "2 a:3e-200 b:4e-200 b:1e-300 c:0", "3 a:-1"]
+    found = sorted_rows(vectors.unit_vectors(entries_frame(spark, *lines)))
+    assert found == [(doc_id, ["a", "b"], pytest.approx([0.6, 0.8])) for doc_id in "12"]
 
 
 def test_rare_terms_share_features_and_none_is_dropped(spark):
-    entries = entries_frame(spark, "1 " + " ".join(f"{term}:1" for term in range(30)), "2 7:1")
-    features, n_features = vectors.term_features(entries, max_features=16)
-    found = dict(vectors.sparse_vectors(entries, features, n_features).collect())
-    assert (found["1"].size, sum(found["1"].values), list(found["2"].indices)) == (16, 30, [0])
+    entries = entries_frame(spark, "1 " + " ".join(f"{term}:1" for term in range(36)), "2 7:1")
+    documents = vectors.unit_vectors(entries)
+    features, n_features = vectors.term_features(documents, max_features=16)
+    found = dict(vectors.sparse_vectors(documents, features, n_features).collect())
+    assert (found["1"].size, list(found["2"].indices)) == (16, [0])
+    assert sum(found["1"].values) == pytest.approx(36 / 6)
 
 
 @pytest.mark.parametrize("dataset", ["medium_data", "dirty_data"])

@@ -79,11 +79,11 @@ def test_a_rule_needs_its_share_of_the_corpus(spark, n_docs, n_rules):
     assert found == [("10", "9", "A", 10, 8, 0.8)] * n_rules
 
 
-@pytest.mark.parametrize("dataset, sample", [("dirty_data", 4096), ("large_data", 1000)])
-def test_estimated_jaccard_is_close(spark, request, dataset, sample):
+@pytest.mark.parametrize("dataset, size", [("dirty_data", 4096), ("large_data", 1000)])
+def test_estimated_jaccard_is_close(spark, request, dataset, size):
     data = Dataset(spark, request.getfixturevalue(dataset))
     found = sketches.approx_term_category_jaccard(
-        data.assignments(), data.entries(), docs_per_category=sample
+        data.assignments(), data.entries(), sketch_size=size
     )
     sql = """-- uses: document_jaccard
         SELECT avg((found.jaccard IS NOT NULL)::INT) FILTER (exact.jaccard >= 0.2),

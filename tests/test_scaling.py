@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tests.plans import executed_plan
+from tidelex.models.vectors import unit_vectors
 from tidelex.operators.common.sequences import in_sequence
 from tidelex.operators.corpus.relevance import contingency_counts
 from tidelex.queries.catalog import QUERIES
@@ -78,3 +79,9 @@ def test_the_entries_of_a_hot_document_are_split_for_the_join(spark, setting):
 def test_copies_are_thinned_out_without_a_shuffle(spark):
     copies = spark.range(0, 9000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("n"))
     assert rows(thin_out_copies(copies).groupBy("n").count().select("count")) == [(2,)] * 3
+
+
+def test_a_giant_document_is_scaled_in_linear_time(spark):
+    term_id = F.col("id").cast("string").alias("term_id")
+    entries = spark.range(250_000).select(F.lit("giant").alias("doc_id"), term_id, F.lit(3.0).alias("weight"))
+    assert rows(unit_vectors(entries).select(F.array_distinct("weights"))) == [([1 / 500],)]

@@ -183,3 +183,10 @@ def test_routes_of_a_dirty_log_have_whole_paths(spark, dirty_data, tmp_path):
     reports = Dataset(spark, dirty_data).reports()
     routes = learn_routes(reports, str(tmp_path / "members"), min_trips=1).collect()
     assert routes and all(np.isfinite(route.path).sum() == 2 * N_WAYPOINTS for route in routes)
+
+
+@pytest.mark.parametrize("mmsi, status", [(2, "0"), (2, "8"), (1, None)])
+def test_status_classifier_with_one_training_hour_or_none(spark, tmp_path, mmsi, status):
+    log = reports_frame(spark, [report(mmsi=mmsi, status=status or 0), report(mmsi=3, status=15)])
+    hours = status_classifier.classify_statuses(log, str(tmp_path))
+    assert rows(hours.select("predicted")) == [(status,)] * 2

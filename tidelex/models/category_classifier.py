@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelex.functions.scores import chi_square
-from tidelex.models.holdout import TEST, is_held_out, role
+from tidelex.models.holdout import TEST, TRAIN, role
 from tidelex.models.tables import TableModel
-from tidelex.models.vectors import presence_weights
-from tidelex.operators.corpus.documents import document_categories
-from tidelex.operators.corpus.relevance import category_totals, contingency_counts
-from tidelex.support.frames import present
+from tidelex.models.vectors import explode_weights, presence_vectors
+from tidelex.operators.corpus.documents import explode_categories, is_labelled, with_categories
+from tidelex.operators.corpus.relevance import category_totals, document_counts
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize, materialize_measured
 
@@ -50,18 +49,17 @@ class CategoryClassifier(TableModel):
     rules: DataFrame
 
     @classmethod
-    def fit(cls, labels: DataFrame, weights: DataFrame) -> "CategoryClassifier":
-        """Learn from distinct ``doc_id, category`` labels and the documents' presence weights."""
-        labelled = weights.join(labels, "doc_id", "left_semi")
+    def fit(cls, training: DataFrame) -> "CategoryClassifier":
+        """Learn from a written table of presence vectors with their ``categories``."""
         set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(N_PARTS)) == 0
-        terms = materialize(_term_weights(labels, labelled.where(~set_aside)))
+        terms = materialize(_term_weights(training.where(~set_aside)))
         priors = terms.select("category", "prior_log_odds").distinct()
         terms = terms.drop("prior_log_odds")
         examples = (
-            _category_scores(labelled.where(set_aside), terms)
+            _category_scores(training.where(set_aside), terms)
+            .join(training.where(set_aside).select("doc_id", "categories"), "doc_id")
+            .withColumn("label", F.array_contains("categories", F.col("category")).cast("double"))
             .join(priors, "category")
-            .join(labels.withColumn("label", F.lit(1.0)), ["doc_id", "category"], "left")
-            .fillna(0.0, "label")
         )
         intercept, per_strength, per_share, per_prior_log_odds = _fit_rule(examples)
         rules = priors.select(
@@ -72,45 +70,42 @@ class CategoryClassifier(TableModel):
         )
         return cls(terms, rules)
 
-    def predict(self, weights: DataFrame) -> DataFrame:
-        """The predicted ``doc_id, category`` pairs for documents given as presence weights."""
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Add to presence vectors the ``predicted`` categories: in ascending order, maybe none."""
         log_odds = (
             F.col("intercept")
             + F.col("per_strength") * F.col("strength")
             + F.col("per_share") * F.col("share_of_best")
         )
-        return (
-            _category_scores(weights, self.terms)
+        sets = (
+            _category_scores(documents, self.terms)
             .join(self.rules, "category")
             .where(log_odds >= DECISION_LOG_ODDS)
-            .select("doc_id", "category")
+            .groupBy("doc_id")
+            .agg(F.sort_array(F.collect_set("category")).alias("predicted"))
         )
+        predicted = F.coalesce("predicted", F.array())
+        return documents.join(sets, "doc_id", "left").withColumn("predicted", predicted)
 
 
-def _term_weights(labels: DataFrame, weights: DataFrame) -> DataFrame:
+def _term_weights(training: DataFrame) -> DataFrame:
     """By how much each significant term raises the ``log_odds`` of a category."""
 
     def log_odds(chance: Column) -> Column:
         return F.ln(chance / (1 - chance))
 
-    labels, measured = materialize_measured(
-        labels.join(weights.select("doc_id").distinct(), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set("category").alias("categories")),
-        n_docs=F.count("*"),
-    )
-    labels = labels.select("doc_id", F.explode("categories").alias("category"))
-    prior = F.col("n_category") / (measured["n_docs"] + 1)
+    n_docs = training.count()
+    prior = F.col("n_category") / (n_docs + 1)
     given_term = (F.col("n_both") + SMOOTHING_DOCS * prior) / (F.col("n_term") + SMOOTHING_DOCS)
     significant = (
-        contingency_counts(labels, weights)
-        .withColumn("n_docs", F.lit(measured["n_docs"]))
+        document_counts(training)
+        .withColumn("n_docs", F.lit(n_docs))
         .where((F.col("n_both") >= MIN_SHARED_DOCS) & (given_term > prior))
         .where(chi_square("n_both", "n_category", "n_term", "n_docs") >= MIN_CHI_SQUARE)
         .withColumn("log_odds", log_odds(given_term) - log_odds(prior))
     )
     common = (
-        category_totals(labels)
+        category_totals(explode_categories(training))
         .where(prior >= COMMON_PRIOR)
         .withColumns({"term_id": F.lit(EVERY_STORY), "log_odds": F.lit(0.0)})
     )
@@ -119,12 +114,13 @@ def _term_weights(labels: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _category_scores(weights: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per story and category that it has a term of: the score's ``strength`` and ``share_of_best``."""
-    constant = weights.select("doc_id", F.lit(EVERY_STORY), F.lit(0.0)).distinct()
+def _category_scores(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """``strength`` and ``share_of_best`` of each story in the categories that it has a term of."""
+    constant = documents.select("doc_id", F.lit(EVERY_STORY), F.lit(0.0))
     share = F.try_divide("score", F.max("score").over(Window.partitionBy("doc_id")))
     return (
-        weights.select("doc_id", "term_id", "weight")
+        explode_weights(documents)
+        .select("doc_id", "term_id", "weight")
         .union(constant)
         .join(broadcast_if_small(terms), "term_id")
         .groupBy("doc_id", "category")
@@ -146,16 +142,16 @@ def _fit_rule(examples: DataFrame) -> tuple[float, ...]:
     return (model.intercept, *map(float, model.coefficients))
 
 
-def precision_and_recall(predicted: DataFrame, actual: DataFrame) -> DataFrame:
-    """Compare two sets of ``doc_id, category`` pairs, category by category."""
-    is_predicted, is_actual = F.col("is_predicted"), F.col("is_actual")
+def precision_and_recall(stories: DataFrame) -> DataFrame:
+    """Compare the stories' ``predicted`` sets with their true ``categories``, per category."""
+    is_predicted = F.array_contains("predicted", F.col("category"))
+    is_actual = F.array_contains("categories", F.col("category"))
     return (
-        predicted.withColumn("is_predicted", F.lit(True))
-        .join(actual.withColumn("is_actual", F.lit(True)), ["doc_id", "category"], "full")
+        stories.withColumn("category", F.explode(F.array_union("predicted", "categories")))
         .groupBy("category")
         .agg(
-            F.count(is_predicted).alias("n_predicted"),
-            F.count(is_actual).alias("n_actual"),
+            F.count_if(is_predicted).alias("n_predicted"),
+            F.count_if(is_actual).alias("n_actual"),
             F.count_if(is_predicted & is_actual).alias("n_correct"),
         )
         .withColumn("precision", F.try_divide("n_correct", "n_predicted"))
@@ -169,26 +165,14 @@ def classify_stories(assignments: DataFrame, entries: DataFrame, output: str) ->
     The model goes to ``output/model``, and its precision and recall on the test stories to
     ``output/test_report``.
     """
-    labels = materialize(document_categories(assignments))
-    weights = materialize(presence_weights(entries))
-    model = CategoryClassifier.fit(labels.where(~is_held_out("doc_id")), weights)
-    predicted = model.save(posixpath.join(output, "model")).predict(weights)
-
-    sets = predicted.groupBy("doc_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
-    stories = materialize(
-        weights.select("doc_id")
-        .distinct()
-        .join(labels.groupBy("doc_id").count(), "doc_id", "left")
-        .join(sets, "doc_id", "left")
-        .select(
-            "doc_id",
-            role("doc_id", present("count")),
-            F.coalesce("categories", F.array()).alias("categories"),
+    documents = materialize(
+        with_categories(presence_vectors(entries), assignments).select(
+            "*", role("doc_id", is_labelled())
         )
     )
-    tested = stories.where(F.col("role") == TEST)
-    precision_and_recall(
-        tested.select("doc_id", F.explode("categories").alias("category")),
-        labels.join(tested, "doc_id", "left_semi"),
-    ).write.parquet(posixpath.join(output, "test_report"))
-    return stories
+    model = CategoryClassifier.fit(documents.where(F.col("role") == TRAIN))
+    model = model.save(posixpath.join(output, "model"))
+    stories = materialize(model.predict(documents).drop("term_ids", "weights"))
+    report = precision_and_recall(stories.where(F.col("role") == TEST))
+    report.write.parquet(posixpath.join(output, "test_report"))
+    return stories.select("doc_id", "role", F.col("predicted").alias("categories"))

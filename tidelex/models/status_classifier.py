@@ -14,7 +14,6 @@ from tidelex.functions.times import HOUR, floor_time, micros
 from tidelex.models.holdout import TEST, TRAIN, role
 from tidelex.operators.vessels.statuses import ANCHORED, FISHING, MOORED, SAILING, UNDER_WAY
 from tidelex.support.frames import keep, present
-from tidelex.support.joins import spread
 from tidelex.support.scratch import materialize, materialize_measured
 
 LABELS = (UNDER_WAY, ANCHORED, MOORED, FISHING, SAILING)
@@ -94,7 +93,8 @@ class StatusClassifier:
         target = F.array_position(F.lit(list(LABELS)), F.col("label")) - 1
         examples = labelled_hours.select(*FEATURES, target.cast("double").alias("target"))
         # The forest draws its samples by row position, so a fixed layout makes it reproducible.
-        examples = spread(examples, *FEATURES).sortWithinPartitions(examples.columns)
+        n_cores = examples.sparkSession.sparkContext.defaultParallelism
+        examples = examples.repartition(n_cores, *FEATURES).sortWithinPartitions(examples.columns)
         stages = [
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             RandomForestClassifier(labelCol="target", numTrees=20, maxDepth=8, seed=seed),
@@ -107,9 +107,9 @@ class StatusClassifier:
         return self.forest.transform(hours).select(*hours.columns, predicted.alias("predicted"))
 
     def save(self, path: str) -> "StatusClassifier":
-        """Write the model to a new folder."""
+        """Write the model to a new folder and return it as read from there."""
         self.forest.save(path)
-        return self
+        return self.load(path)
 
     @classmethod
     def load(cls, path: str) -> "StatusClassifier":

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelex.models.vectors import sparse_vectors, term_features, unit_weights
+from tidelex.models.vectors import explode_weights, sparse_vectors, term_features, unit_vectors
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
 
@@ -22,8 +22,9 @@ def cluster_stories(
     Stories without a positive weight are left out. The centres, each the sum of its stories' unit
     vectors, are written to ``centres_path`` as ``cluster_id, term_id, weight``.
     """
-    weights = materialize(unit_weights(entries))
-    members = weights.join(_assign_clusters(weights, n_clusters, seed), "doc_id")
+    documents = materialize(unit_vectors(entries))
+    clusters = broadcast_if_small(_assign_clusters(documents, n_clusters, seed))
+    members = explode_weights(documents.join(clusters, "doc_id"))
     sums = members.groupBy("cluster_id", "term_id").agg(F.sum("weight").alias("weight"))
     sums.write.parquet(centres_path)
 
@@ -39,11 +40,11 @@ def cluster_stories(
     )
 
 
-def _assign_clusters(weights: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    features, n_features = term_features(weights, MAX_FEATURES)
+def _assign_clusters(documents: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    features, n_features = term_features(documents, MAX_FEATURES)
     if n_features < 2:
-        return weights.select("doc_id").distinct().withColumn("cluster_id", F.lit(0))
-    vectors = sparse_vectors(weights, features, n_features)
+        return documents.select("doc_id", F.lit(0).alias("cluster_id"))
+    vectors = sparse_vectors(documents, features, n_features)
     k_means = KMeans(
         k=n_clusters,
         distanceMeasure="cosine",
@@ -53,4 +54,4 @@ def _assign_clusters(weights: DataFrame, n_clusters: int, seed: int) -> DataFram
         seed=seed,
         predictionCol="cluster_id",
     )
-    return materialize(k_means.fit(vectors).transform(vectors).select("doc_id", "cluster_id"))
+    return k_means.fit(vectors).transform(vectors).select("doc_id", "cluster_id")

@@ -1,10 +1,15 @@
-"""Iterative graph algorithms. Every step is written to shared storage, so lineage stays short."""
+"""Iterative graph algorithms. Their steps are written to shared storage, so lineage stays short."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize, materialize_measured
 
+ITERATIONS_PER_TABLE = 5
+# Two helper nodes of PageRank; the ids of real nodes are never negative.
+START, POOL = -2, -1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component, size`` for undirected ``source, target`` edges between different nodes.
@@ -91,29 +96,48 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Scores start equal and always sum to 1: what is not passed along an edge, by damping or at a dead
     end, is shared among all nodes.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    passed_on = edges.join(totals, "source").select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-    )
     nodes, measured = materialize_measured(
-        edges.select(F.explode(F.array("source", "target")).alias("node")).distinct(),
+        edges.select(F.explode(F.array("source", "target")).alias("node"))
+        .distinct()
+        .withColumn("id", F.monotonically_increasing_id()),
         n_nodes=F.count("*"),
     )
     n_nodes = max(measured["n_nodes"], 1)
-    # An empty edge from each node to itself keeps nodes that receive nothing in the table.
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = materialize(passed_on.unionByName(stays))
-
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    for _ in range(iterations):
-        received, measured = materialize_measured(
-            shares.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score")),
-            total=F.sum("score"),
+    passing, leaks = _shares(edges, nodes, damping)
+    # POOL holds each node's next helping of the shared remainder. Whatever a node receives, it will
+    # leak a fixed part of, so that part goes to POOL at once. An iteration is then a single join and
+    # needs no total from the one before.
+    inflow = passing.union(nodes.select(F.lit(POOL), "id", F.lit(1.0)))
+    start = nodes.select(F.lit(START), "id", F.lit(1 / n_nodes))
+    leaked = F.struct(F.lit(POOL).alias("target"), (F.col("share") * F.col("leak") / n_nodes).alias("share"))
+    shares = broadcast_if_small(
+        inflow.union(start)
+        .join(leaks.toDF("target", "leak"), "target")
+        .select("id", F.inline(F.array(F.struct("target", "share"), leaked)))
+        .groupBy("id", "target")
+        .agg(F.sum("share").alias("share"))
+    )
+    scores = shares.where(F.col("id") == START).select("target", "share").toDF("id", "score")
+    for done in range(iterations):
+        if done % ITERATIONS_PER_TABLE == 0:
+            scores = materialize(scores)
+        scores = (
+            scores.join(shares, "id")
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )
-        remainder = (1 - (measured["total"] or 0)) / n_nodes
-        scores = received.withColumn("score", F.col("score") + remainder)
-    return scores
+    return scores.join(nodes, "id").select("node", "score")
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The parts of a score that pass along edges (``id, target, share``) or not (``id, leak``)."""
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
+    sources = nodes.join(totals, "node", "left").withColumnRenamed("node", "source")
+    passing = (
+        edges.join(sources, "source")
+        .join(nodes.toDF("target", "target_id"), "target")
+        .select("id", "target_id", damping * F.col("weight") / F.col("total"))
+        .toDF("id", "target", "share")
+    )
+    leak = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    return passing, sources.select("id", leak.alias("leak"))

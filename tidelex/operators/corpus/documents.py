@@ -15,11 +15,17 @@ def term_sets(entries: DataFrame) -> DataFrame:
     return entries.groupBy("doc_id").agg(F.collect_set("term_id").alias("term_ids"))
 
 
+def with_categories(documents: DataFrame, assignments: DataFrame, how: str = "left") -> DataFrame:
+    """Add each document's set of ``categories``, which is empty if it has none."""
+    labels = assignments.groupBy("doc_id").agg(F.collect_set("category").alias("categories"))
+    categories = F.coalesce("categories", F.array())
+    return documents.join(labels, "doc_id", how).withColumn("categories", categories)
+
+
 def document_sets(assignments: DataFrame, entries: DataFrame) -> DataFrame:
     """``doc_id, term_ids, categories``: one row per document. One of the two sets may be empty."""
-    labels = assignments.groupBy("doc_id").agg(F.collect_set("category").alias("categories"))
-    sets = (F.coalesce(name, F.array()).alias(name) for name in ("term_ids", "categories"))
-    return term_sets(entries).join(labels, "doc_id", "full").select("doc_id", *sets)
+    documents = with_categories(term_sets(entries), assignments, "full")
+    return documents.withColumn("term_ids", F.coalesce("term_ids", F.array()))
 
 
 def is_labelled() -> Column:

@@ -17,27 +17,28 @@ def approx_term_category_jaccard(
     assignments: DataFrame,
     entries: DataFrame,
     min_jaccard: float = 0.15,
-    docs_per_category: int = 4096,
+    sketch_size: int = 4096,
 ) -> DataFrame:
     """``category, term_id, jaccard`` for pairs whose estimated index is at least ``min_jaccard``.
 
-    A strongly related term is in a large share of the category's documents, and a random sample of
-    about ``docs_per_category`` of them measures that share to within about 0.01. Smaller categories
-    are taken whole. The terms that pass are then counted over the whole corpus with HyperLogLog
-    sketches. Only the sample's entries are shuffled, and their number does not grow with the corpus.
+    Each category is summarised by a min-hash sketch: about ``sketch_size`` of its documents, those
+    with the least hashes. A strongly related term is in a large share of the category's documents,
+    and the sketch measures that share to within about 0.01. The terms that pass are then counted
+    over the whole corpus with HyperLogLog. Only the entries of sketched documents are shuffled, and
+    their number does not grow with the corpus.
     """
     categories = document_categories(assignments)
-    lot = F.pmod(F.xxhash64("doc_id"), F.col("n_category"))
-    sample = materialize(
-        categories.join(category_totals(categories), "category").where(lot < docs_per_category)
+    hash_rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("n_category")
+    sketches = materialize(
+        categories.join(category_totals(categories), "category").where(hash_rank <= sketch_size)
     )
-    sizes = sample.groupBy("category", "n_category").agg(F.count("*").alias("n_sampled"))
-    sampled_docs = broadcast_if_small(sample.select("doc_id").distinct())
-    sampled_terms = document_terms(entries.join(sampled_docs, "doc_id", "left_semi"))
+    sizes = sketches.groupBy("category", "n_category").agg(F.count("*").alias("n_sketched"))
+    sketched_docs = broadcast_if_small(sketches.select("doc_id").distinct())
+    sketched_terms = document_terms(entries.join(sketched_docs, "doc_id", "left_semi"))
     candidates = materialize(
-        cooccurrence_counts(sample, sampled_terms)
+        cooccurrence_counts(sketches, sketched_terms)
         .join(sizes, "category")
-        .where(F.col("n_both") / F.col("n_sampled") >= min_jaccard)
+        .where(F.col("n_both") / F.col("n_sketched") >= min_jaccard)
     )
 
     candidate_terms = broadcast_if_small(candidates.select("term_id").distinct())
@@ -46,7 +47,7 @@ def approx_term_category_jaccard(
         .groupBy("term_id")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", SKETCH_PRECISION)).alias("n_term"))
     )
-    scaled_up = F.col("n_both") * (F.col("n_category") / F.col("n_sampled"))
+    scaled_up = F.col("n_both") * (F.col("n_category") / F.col("n_sketched"))
     return (
         candidates.join(term_sizes, "term_id")
         .withColumn("n_both", F.least(scaled_up, F.col("n_term")))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelex.functions.navigation import is_usable_latitude, is_usable_longitude
-from tidelex.functions.text import number
-from tidelex.functions.times import instant, written_date
+from tidelex.functions.navigation import has_usable_position
+from tidelex.functions.times import written_date
 from tidelex.sources.positions import LOG_COLUMNS, LOG_SCHEMA, empty_as_null, parse_reports
 from tidelex.sources.store import Store, Table
-from tidelex.support.frames import keep, repeat_rows
+from tidelex.support.frames import keep, present, repeat_rows
+from tidelex.support.joins import broadcast_if_small
+from tidelex.support.scratch import materialize
 
 STORED, REPEAT = "stored", "repeat"
 
@@ -32,32 +33,31 @@ def ingest_positions(log: DataFrame, store: Store) -> None:
     One commit replaces both tables, so they always match, and a second run leaves them the same.
     The vessel operators take the stored table as their ``reports``.
     """
-    checked = _with_rejection(log.select(*LOG_COLUMNS, "delivered_at"))
-    valid = empty_as_null(keep(checked, F.col("outcome").isNull()))
-    originals = valid.groupBy(*LOG_COLUMNS).agg(
-        F.min("delivered_at").alias("delivered_at"), F.count("*").alias("n_copies")
+    originals = parse_reports(
+        empty_as_null(log)
+        .groupBy(*LOG_COLUMNS)
+        .agg(F.min("delivered_at").alias("delivered_at"), F.count("*").alias("n_copies"))
     )
+    rejected = keep(_with_rejection(log), present("outcome"))
     with store.commit() as changes:
-        stored = changes.replace(POSITIONS, parse_reports(originals))
-        rejected = keep(checked, F.col("outcome").isNotNull())
-        changes.replace(QUARANTINE, rejected.unionByName(_repeats(log, stored)))
+        stored = changes.replace(POSITIONS, keep(originals, _rejection().isNull()))
+        changes.replace(QUARANTINE, QUARANTINE.conform(rejected).unionByName(_repeats(log, stored)))
 
 
-def _with_rejection(log: DataFrame) -> DataFrame:
-    """Add the ``outcome`` that rejects each raw report, null for a valid one."""
+def _rejection() -> Column:
+    """The outcome that rejects a typed report, null for a valid one."""
+    return (
+        F.when(~present("report_time"), "no_time")
+        .when(~present("station"), "no_station")
+        .when(~present("mmsi") | ~F.col("mmsi").rlike(r"\A\d{9}\z"), "bad_mmsi")
+        .when(~has_usable_position(), "no_position")
+    )
 
-    def fails(check: Column) -> Column:
-        return ~check.eqNullSafe(True)
 
-    has_position = is_usable_latitude(F.col("north")) & is_usable_longitude(F.col("east"))
-    outcome = (
-        F.when(instant(F.col("timestamp")).isNull(), "no_time")
-        .when(fails(F.col("station") != ""), "no_station")
-        .when(fails(F.col("mmsi").rlike(r"\A\d{9}\z")), "bad_mmsi")
-        .when(fails(has_position), "no_position")
-    )
-    degrees = {"north": number(F.col("latitude")), "east": number(F.col("longitude"))}
-    return log.withColumns(degrees).select(*log.columns, outcome.alias("outcome"))
+def _with_rejection(log: DataFrame) -> DataFrame:
+    """Raw rows, unchanged, with their :func:`_rejection` as ``outcome``."""
+    reports = parse_reports(log.withColumn("raw", F.struct(*log.columns)))
+    return reports.select("raw.*", _rejection().alias("outcome"))
 
 
 def _repeats(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,11 +66,13 @@ def _repeats(log: DataFrame, stored: DataFrame) -> DataFrame:
     Copies are counted and then written out again, rather than numbered in a window, so that a report
     that was delivered millions of times is never held by one task.
     """
-    identity = ["timestamp", "station", "mmsi"]
     raw_columns = [*LOG_COLUMNS, "delivered_at"]
-    repeated = stored.where(F.col("n_copies") > 1).select(identity)
-    counted = log.join(repeated, identity, "left_semi").groupBy(raw_columns).count()
-    copies = keep(_with_rejection(counted), F.col("outcome").isNull()).drop("outcome")
+    # The hash only narrows the log down to suspects. Their full text decides.
+    message = F.xxhash64("timestamp", "station", "mmsi").alias("message")
+    repeated = broadcast_if_small(stored.where(F.col("n_copies") > 1).select(message))
+    suspects = log.select("*", message).join(repeated, "message", "left_semi")
+    counted = suspects.groupBy(raw_columns).count()
+    copies = materialize(keep(_with_rejection(counted), ~present("outcome")).drop("outcome"))
     originals = (
         empty_as_null(copies.withColumn("raw", F.struct("delivered_at", *LOG_COLUMNS)))
         .groupBy(*LOG_COLUMNS)

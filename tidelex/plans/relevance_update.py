@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelex.operators.corpus.audit import label_sources
 from tidelex.operators.corpus.documents import document_sets, explode_categories, explode_terms
-from tidelex.operators.corpus.relevance import (
-    category_totals,
-    cooccurrence_counts,
-    term_totals,
-    with_jaccard,
-)
+from tidelex.operators.corpus.relevance import category_totals, term_totals, with_jaccard
 from tidelex.sources.corpus import parse_assignments, parse_entries
 from tidelex.sources.lines import LINES_SCHEMA, list_files, read_lines
 from tidelex.sources.store import Changes, Store, Table
@@ -24,10 +19,12 @@ from tidelex.support.scratch import materialize
 
 ASSIGNMENTS, VECTORS = "assignments", "vectors"
 FILE = ["source", "file_name"]
+SETS = ("term_ids", "categories")
 
 APPLIED_FILES = Table("applied_files", "source string, file_name string")
-DOC_CATEGORIES = Table("doc_categories", "doc_id string, category string")
-DOC_TERMS = Table("doc_terms", "doc_id string, term_id string")
+DOCUMENTS = Table(
+    "documents", "doc_id string, term_ids array<string>, categories array<string>", keys=("doc_id",)
+)
 CATEGORY_TOTALS = Table("category_totals", "category string, n_category bigint")
 TERM_TOTALS = Table("term_totals", "term_id string, n_term bigint")
 SCORES = Table(
@@ -66,7 +63,7 @@ def update_relevance(
     entries = parse_entries(in_batch(vector_lines, VECTORS))
     with store.commit() as changes:
         changes.append(APPLIED_FILES, batch)
-        _merge_batch(materialize(document_sets(assignments, entries)), store, changes)
+        _merge_batch(_merged_documents(document_sets(assignments, entries), store), store, changes)
     return n_files
 
 
@@ -86,24 +83,41 @@ def update_relevance_from_files(
     )
 
 
+def _merged_documents(arrived: DataFrame, store: Store) -> DataFrame:
+    """The batch's documents with their ``known`` sets and the ``new`` elements that it brings."""
+    arrived = materialize(arrived)
+    stored = (
+        store.read(DOCUMENTS)
+        .join(broadcast_if_small(arrived.select("doc_id")), "doc_id", "left_semi")
+        .select("doc_id", F.struct(*SETS).alias("stored"))
+    )
+    known = {name: F.coalesce(F.col("stored")[name], F.array()) for name in SETS}
+    return materialize(
+        arrived.join(stored, "doc_id", "left").select(
+            "doc_id",
+            F.struct(*(known[name].alias(name) for name in SETS)).alias("known"),
+            F.struct(*(F.array_except(name, known[name]).alias(name) for name in SETS)).alias("new"),
+        )
+    )
+
+
 def _merge_batch(documents: DataFrame, store: Store, changes: Changes) -> None:
-    touched = broadcast_if_small(documents.select("doc_id"))
-
-    def remember(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        known = store.read(table).join(touched, "doc_id", "left_semi")
-        return known, changes.append(table, rows.join(known, known.columns, "left_anti"))
-
-    known_categories, new_categories = remember(DOC_CATEGORIES, explode_categories(documents))
-    known_terms, new_terms = remember(DOC_TERMS, explode_terms(documents))
-    pairs = _add_up(
-        store.read(SCORES).select("category", "term_id", "n_both"),
-        cooccurrence_counts(new_categories, known_terms),
-        cooccurrence_counts(known_categories.unionByName(new_categories), new_terms),
+    merged = {name: F.concat(f"known.{name}", f"new.{name}").alias(name) for name in SETS}
+    changes.upsert(DOCUMENTS, documents.select("doc_id", *merged.values()))
+
+    new = documents.select("new.*")
+    categories = _add_up(store.read(CATEGORY_TOTALS), category_totals(explode_categories(new)))
+    terms = _add_up(store.read(TERM_TOTALS), term_totals(explode_terms(new)))
+    new_pairs = documents.select("new.categories", merged["term_ids"]).unionByName(
+        documents.select("known.categories", "new.term_ids")
     )
-    categories = _add_up(store.read(CATEGORY_TOTALS), category_totals(new_categories))
-    terms = _add_up(store.read(TERM_TOTALS), term_totals(new_terms))
-    counts = pairs.join(changes.replace(CATEGORY_TOTALS, categories), "category").join(
-        changes.replace(TERM_TOTALS, terms), "term_id"
+    counts = (
+        _add_up(
+            store.read(SCORES).select("category", "term_id", "n_both"),
+            explode_terms(explode_categories(new_pairs)).withColumn("n_both", F.lit(1)),
+        )
+        .join(changes.replace(CATEGORY_TOTALS, categories), "category")
+        .join(changes.replace(TERM_TOTALS, terms), "term_id")
     )
     changes.replace(SCORES, with_jaccard(counts))
 

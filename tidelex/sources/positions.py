@@ -1,6 +1,7 @@
 """Vessel position logs: CSV files, the raw text table, and the typed reports made from either."""
 
 import string
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,18 @@ def parse_reports(log: DataFrame) -> DataFrame:
     and ``status`` stay exact text. Added are ``date`` (the day as written, ignoring any offset),
     ``report_time`` (the instant) and ``station_number``. Only columns that a query uses are parsed.
     """
-    typed = {
-        name: number(F.col(name)) if name in NUMBER_COLUMNS else non_empty(F.col(name))
-        for name in LOG_COLUMNS
+    return log.withColumns(_typed_columns())
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    readers = {name: number if name in NUMBER_COLUMNS else non_empty for name in LOG_COLUMNS}
+    return {
+        **{name: read(F.col(name)) for name, read in readers.items()},
+        "date": written_date(F.col("timestamp")),
+        "report_time": instant(F.col("timestamp")),
+        "station_number": integer(F.col("station")),
     }
-    return log.withColumns(
-        {
-            **typed,
-            "date": written_date(F.col("timestamp")),
-            "report_time": instant(F.col("timestamp")),
-            "station_number": integer(F.col("station")),
-        }
-    )
 
 
 def _bind_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:

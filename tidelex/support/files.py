@@ -35,10 +35,6 @@ class Location:
         children = self._files.listStatus(self._path) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)
 
-    def size_in_bytes(self) -> int:
-        """The total length of the files at or under this path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

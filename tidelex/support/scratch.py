@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidelex.support.files import Location
 
@@ -46,7 +46,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, also returning aggregates of the rows without a second pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    """:func:`materialize`, also returning the values of some aggregates over all written rows."""
+    table = materialize(frame)
+    totals = table.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return table, totals.first().asDict()
