@@ -12,12 +12,14 @@ from tidelex.sources.positions import LOG_COLUMNS
 
 # Deliberately corrupted values.
 ODD_NUMBERS = [
-    *(None, "", " ", "NaN", "Infinity", "-inf", "1e999", "0x10", "5d", "7f", "12,5", "1_0", "٣"),
-    *(".5", "5.", "+3", "-0.0", "\t2\v", "2 ", "\x012", "3.5E-1", "1e1", ".", "-", "4 "),
+    *(None, "", " ", "NaN", "Infinity", "-inf", "1e999", "0x10", "5d", "7f"),
+    *("12,5", "1_0", "\u0663"),
+    *(".5", "5.", "+3", "-0.0", "\t2\v", "2\u00a0", "\x012", "3.5E-1", "1e1", ".", "-", "4\u2028"),
     *("102.3", "360", "360.5", "361", "511", "720", "-10", "91", "181", "90", "-180"),
 ]
 ODD_TIMESTAMPS = [
-    *(None, "", "n/a", "2025-10-04", "2025-10-04\t", "2025-10-04\tx", "2025-10-04Tjunk", "2025-1-4"),
+    *(None, "", "n/a", "2025-1-4"),
+    *("2025-10-04", "2025-10-04\t", "2025-10-04\tx", "2025-10-04Tjunk"),
     *("2025-02-29 10:00:00", "2024-02-29 10:00:00", "0000-01-01 00:00:00", "0001-01-02 00:00:00"),
     *("2025-10-04 24:00:00", "2025-10-04 23:59:60", "2025-10-04 12:00", "2025-10-04t12:00:00"),
     *("2025-10-04 12:00:00.1234567", "2025-10-04 12:00:00.", "2025-10-04 12:00:00 Z"),
@@ -26,9 +28,12 @@ ODD_TIMESTAMPS = [
 ]
 ODD_VALUES = {
     "timestamp": ODD_TIMESTAMPS,
-    "station": [None, "", "08006", " 8006", "+10003\f", "8006.0", "-7", "2147483648", 'a,"b', "null"],
-    "mmsi": [None, "", "0", "20000001", "200000001 ", "0200000001", "２00000001", "\U0001f6a2"],
-    "status": [None, "", "00", "5 ", "moored", "#x,y", '"', "\\", "null", "￿", "\U00010000"],
+    "station": [
+        *(None, "", "08006", " 8006", "+10003\f", "8006.0"),
+        *("-7", "2147483648", 'a,"b', "null"),
+    ],
+    "mmsi": [None, "", "0", "20000001", "200000001 ", "0200000001", "\uff1200000001", "\U0001f6a2"],
+    "status": [None, "", "00", "5 ", "moored", "#x,y", '"', "\\", "null", "\uffff", "\U00010000"],
 }
 HARBOURS = [(0.0, 0.0), (89.999, 10.0), (-20.0, 179.999)]
 PAUSES_S = [0, 0.000001, 1, 20, 60, 60, 120, 300, 600, 900, 1800, 1800.000001, 7200, 7200.000001]
@@ -58,7 +63,7 @@ def _voyage(rng: random.Random, number: int, n_reports: int) -> list[dict]:
                 "mmsi": str(200000000 + number),
                 "longitude": f"{longitude:.5f}",
                 "latitude": f"{latitude:.5f}",
-                "speedoverground": rng.choice(["1", "2", "3", "9.5"] if is_moving else ["0", "0.9"]),
+                "speedoverground": str(rng.choice([1, 2, 3, 9.5] if is_moving else [0, 0.9])),
                 "courseoverground": f"{rng.uniform(0, 365):.1f}",
                 "heading": str(rng.randrange(365)),
                 "status": status,
@@ -84,8 +89,8 @@ def _backfill(rng: random.Random, log: list[dict]) -> list[dict]:
             fields = [f'"{text}"' if "," in text or rng.random() < 0.1 else text for text in values]
             texts.append(",".join([*fields, "surplus"][: rng.choice([7, 11, 11, 12])]))
         lines += [
-            {"file_name": f"resend_{number * 4}.csv", "line_no": number + 1 + 2 * place, "line": text}
-            for place, text in enumerate(texts)
+            {"file_name": f"resend_{number * 4}.csv", "line_no": number + 1 + 2 * at, "line": text}
+            for at, text in enumerate(texts)
         ]
     rng.shuffle(lines)
     return lines
@@ -110,7 +115,8 @@ def _corpus(rng: random.Random) -> dict[str, list[str]]:
             vectors += [f" {doc_id}  {' '.join(part)}\f" for part in (entries[:cut], entries[cut:])]
     assignments += rng.sample(assignments, 20) + ["A 500 1"] * 150 + ["Z 501", "Z 501"]
     vectors += rng.sample(vectors, 10) + ["500 0:1 900:1"] * 100 + ["501 z:1 z:1", "506 unheard:1"]
-    stems = ["", "alone", "zed z", 'q"; 1', "é 2", "é 2", "no break 3", "; 4", "; 4"]
+    stems = ["", "alone", "zed z", 'q"; 1', "\u00e9 2", "e\u0301 2", "no\u00a0break 3"]
+    stems += ["; 4", "; 4"]
     stems += [f"stem{term // 3} {term} 1.5" for term in range(5, 950)]
     return {"category_lines": assignments, "vector_lines": vectors, "stem_lines": stems}
 

@@ -47,11 +47,11 @@ def test_classifier_clearly_beats_the_commonest_categories(spark, request, tmp_p
     labels = set(rows(data.assignments()))
     labelled = {doc_id for doc_id, _ in labels}
     assert roles == {
-        doc_id: "unlabelled" if doc_id not in labelled else "test" if doc_id[-1] in "16" else "train"
-        for doc_id, _, _ in rows(data.entries())
+        doc: "unlabelled" if doc not in labelled else "test" if doc[-1] in "16" else "train"
+        for doc, _, _ in rows(data.entries())
     }
     actual = {pair for pair in labels if roles.get(pair[0]) == "test"}
-    predicted = {(doc_id, name) for doc_id, role, names in stories if role == "test" for name in names}
+    predicted = {(doc, name) for doc, role, names in stories if role == "test" for name in names}
     common = Counter(name for doc_id, name in labels if roles.get(doc_id) == "train").most_common(3)
     guessed = {(doc_id, name) for doc_id, _ in actual for name, _ in common}
     assert micro_f1(predicted, actual) > micro_f1(guessed, actual) + 0.3
@@ -60,14 +60,15 @@ def test_classifier_clearly_beats_the_commonest_categories(spark, request, tmp_p
     assert rows(totals) == [(len(predicted), len(actual), len(predicted & actual))]
 
 
-def test_classifier_ignores_test_labels_and_scores_the_same_when_loaded(spark, dirty_data, tmp_path):
+def test_a_saved_classifier_is_blind_to_test_labels(spark, dirty_data, tmp_path):
     data = Dataset(spark, dirty_data)
     stories = classify_stories(data.assignments(), data.entries(), str(tmp_path / "true"))
     garbled = F.when(is_held_out("doc_id"), "garbled").otherwise(F.col("category"))
     assignments = data.assignments().withColumn("category", garbled)
     classify_stories(assignments, data.entries(), str(tmp_path / "garbled"))
     model = CategoryClassifier.load(spark, str(tmp_path / "garbled/model"))
-    predicted = model.predict(vectors.presence_vectors(data.entries())).select("doc_id", "predicted")
+    documents = vectors.presence_vectors(data.entries())
+    predicted = model.predict(documents).select("doc_id", "predicted")
     assert sorted_rows(predicted) == sorted_rows(stories.drop("role"))
 
 
@@ -104,12 +105,15 @@ def test_stories_are_nearest_to_their_own_cluster(spark, request, tmp_path, data
             FROM units JOIN centres USING (term_id) GROUP BY doc_id, cluster_id, cosine, other
         ), overall AS (SELECT sum(unit) AS total FROM units GROUP BY term_id)
         SELECT count(*) = (SELECT count(DISTINCT doc_id) FROM units), max(abs(cosine - exact)),
-            avg((exact >= best - 1e-9)::INT), sum(exact) / (SELECT sqrt(sum(total ** 2)) FROM overall)
+            avg((exact >= best - 1e-9)::INT),
+            sum(exact) / (SELECT sqrt(sum(total ** 2)) FROM overall)
         FROM cosines WHERE other = cluster_id"""
     [(is_whole, error, nearest, gain)] = sql_rows(sql, data_dir, found=found)
     assert is_whole and error < 1e-9
     assert nearest >= 0.97 and gain >= 1.5
-    assert spark.read.parquet(str(tmp_path / "centres")).select("cluster_id").distinct().count() <= 20
+    centres = spark.read.parquet(str(tmp_path / "centres"))
+    assert set(rows(centres.select("cluster_id"))) == set(rows(found.select("cluster_id")))
+    assert found.where(~F.col("cluster_id").between(0, 19)).isEmpty()
 
 
 @pytest.mark.parametrize("lines", [["1 a:1"], ["1 a:1 b:2", "2 a:1 b:2"]])
@@ -127,7 +131,8 @@ def test_topics_recover_two_separate_vocabularies(spark, tmp_path):
     ]
     stems = (f"{theme}-stem{term // 2} {theme}{term}" for theme in "ab" for term in range(18))
     entries = entries_frame(spark, *lines, "weightless a1:0 b1:junk")
-    found = rows(learn_topics(entries, dictionary_frame(spark, *stems), str(tmp_path), 2, n_stems=5))
+    dictionary = dictionary_frame(spark, *stems)
+    found = rows(learn_topics(entries, dictionary, str(tmp_path), n_topics=2, n_stems=5))
     mixes = defaultdict(list)
     for doc_id, _, share, leading in found:
         mixes[doc_id].append((share, leading))

@@ -22,7 +22,8 @@ def either_mode(request, setting):
 
 def test_numbers_are_finite_ascii_decimals(spark, either_mode):
     good = {"-7": -7.0, ".5": 0.5, "5.": 5.0, "3.5E-4": 3.5e-4, "\v+2\t": 2.0, "1e-999": 0.0}
-    bad = ["", ".", "NaN", "Infinity", "1e999", "0x10", "5d", "12,5", "7.1.4", "٣", "2 ", None]
+    bad = ["", ".", "NaN", "Infinity", "1e999", "0x10", "5d", "12,5", "7.1.4", None]
+    bad += ["\u0663", "2\u00a0"]
     check(spark, text.number, {**good, **dict.fromkeys(bad)})
 
 
@@ -32,7 +33,7 @@ def test_integers_fit_32_bits(spark, either_mode):
 
 
 def test_fields_split_at_ascii_white_space_only(spark):
-    check(spark, text.fields, {" a\tb\v\fc ": ["a", "b", "c"], "a b": ["a b"], " ": []})
+    check(spark, text.fields, {" a\tb\v\fc ": ["a", "b", "c"], "a\u00a0b": ["a\u00a0b"], " ": []})
 
 
 def test_csv_fields_may_be_quoted(spark):
@@ -90,7 +91,8 @@ def test_moving_by_an_offset_reaches_its_end(spark):
 
 def test_chi_square_is_exact_for_counts_whose_products_exceed_64_bits(spark):
     n = 4 * 10**12
-    counts = frame(spark, "both first second total", [(n // 4 + 1, n // 2, n // 2, n), (1, 2, 1, 2)])
+    tables = [(n // 4 + 1, n // 2, n // 2, n), (1, 2, 1, 2)]
+    counts = frame(spark, "both first second total", tables)
     huge, degenerate = rows(counts.select(scores.chi_square(*counts.columns)))
     assert math.isclose(huge[0], 16 / n)
     assert degenerate == (None,)

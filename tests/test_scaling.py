@@ -40,11 +40,19 @@ def test_the_large_input_is_read_once_and_stays_in_the_jvm(plan_of, name, table)
     assert not any(node in plan for node in ("Python", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def test_trips_do_not_read_speeds(plan_of):
+    assert "ReadSchema: struct<timestamp:string,mmsi:string,longitude:string,latitude:string>" in (
+        plan_of("vessel_trips")
+    )
+
+
 def test_the_cross_station_average_needs_no_join(plan_of):
     assert "Join" not in plan_of("cross_station_avg_speed")
 
 
-@pytest.mark.parametrize("name, column", [("most_tracked_vessel", "mmsi"), ("top_statuses", "status")])
+@pytest.mark.parametrize(
+    "name, column", [("most_tracked_vessel", "mmsi"), ("top_statuses", "status")]
+)
 def test_top_lists_read_one_column_and_sort_nothing(plan_of, name, column):
     plan = plan_of(name)
     assert f"ReadSchema: struct<{column}:string>" in plan
@@ -65,23 +73,25 @@ def test_one_keys_timeline_is_shared_among_tasks(spark, setting, micros_apart):
     assert max(size for _, size in rows(sizes)) < 40_000
 
 
-def test_the_entries_of_a_hot_document_are_split_for_the_join(spark, setting):
+def test_the_lines_of_a_hot_document_are_split_for_the_join(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     number = F.col("id")
     doc_id = F.when(number < 100, number).otherwise(0).cast("string").alias("doc_id")
-    entries = spark.range(100_000).select(doc_id, number.cast("string").alias("term_id"))
+    vectors = spark.range(100_000).select(doc_id, F.array(number.cast("string")).alias("term_ids"))
     assignments = spark.range(50_000).select(doc_id, (number % 2).cast("string").alias("category"))
-    assert "skew=true" in executed_plan(contingency_counts(assignments, entries))
+    assert "skew=true" in executed_plan(contingency_counts(assignments, vectors))
 
 
 def test_copies_are_thinned_out_without_a_shuffle(spark):
-    copies = spark.range(0, 9000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("n"))
+    value = F.nullif(F.col("id") % 3, F.lit(0)).alias("n")
+    copies = spark.range(0, 9000, numPartitions=2).select(value)
     assert rows(thin_out_copies(copies).groupBy("n").count().select("count")) == [(2,)] * 3
 
 
 def test_a_giant_document_is_scaled_in_linear_time(spark):
     term_id = F.col("id").cast("string").alias("term_id")
-    entries = spark.range(250_000).select(F.lit("giant").alias("doc_id"), term_id, F.lit(3.0).alias("weight"))
+    constants = {"doc_id": F.lit("giant"), "weight": F.lit(3.0)}
+    entries = spark.range(250_000).select(term_id).withColumns(constants)
     assert rows(unit_vectors(entries).select(F.array_distinct("weights"))) == [([1 / 500],)]

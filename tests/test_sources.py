@@ -42,7 +42,8 @@ def test_every_entry_gives_a_row(spark, tmp_path):
 @pytest.mark.parametrize("read", [positions.read_csv_log, positions.read_numbered_csv_log])
 def test_csv_columns_are_bound_by_each_files_own_header(spark, setting, tmp_path, read):
     setting("spark.sql.files.maxPartitionBytes", "200")
-    write_lines(tmp_path / "a b.csv", "﻿station,mmsi,status", "1,a, 0", " ", "2", "3,c,5,extra")
+    marked_header = "\ufeffstation,mmsi,status"
+    write_lines(tmp_path / "a b.csv", marked_header, "1,a, 0", " ", "2", "3,c,5,extra")
     header = 'Remark,MMSI,"Station",mmsi'
     write_lines(tmp_path / "b.csv", header, '"status, weak",d,4,no', header, *["x,e,5"] * 100)
     write_lines(tmp_path / "c.csv", "unknown,names", "station,mmsi")

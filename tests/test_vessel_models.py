@@ -2,7 +2,6 @@
 
 import random
 import statistics
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -25,7 +24,7 @@ from tidelex.sources.dataset import Dataset
 
 def test_status_classifier_clearly_beats_the_commonest_label(spark, large_data, tmp_path):
     hours = rows(learning.status_classifier(spark, large_data, str(tmp_path)))
-    [(commonest, _)] = Counter(label for *_, label, role, _ in hours if role == "train").most_common(1)
+    commonest = statistics.mode(label for *_, label, role, _ in hours if role == "train")
     tested = [(label, predicted) for *_, label, role, predicted in hours if role == "test"]
     accuracy = statistics.mean(label == predicted for label, predicted in tested)
     assert accuracy > statistics.mean(label == commonest for label, _ in tested) + 0.25
@@ -42,13 +41,15 @@ def test_status_classifier_labels_hours_and_ignores_test_statuses(spark, dirty_d
                 ELSE 'train' END AS role
         FROM (
             SELECT mmsi, date_trunc('hour', report_time) AS hour_start,
-                CASE WHEN status IN ('0', '1', '5', '7', '8') THEN status END AS known, count(*) AS n
+                CASE WHEN status IN ('0', '1', '5', '7', '8') THEN status END AS known,
+                count(*) AS n
             FROM reports WHERE mmsi IS NOT NULL AND report_time IS NOT NULL AND sog IS NOT NULL
             GROUP BY ALL
         ) GROUP BY mmsi, hour_start"""
     assert_same_rows(hours.drop("predicted"), run_sql(expand(sql), dirty_data))
 
-    garbled = reports.withColumn("status", F.when(is_held_out("mmsi"), "7").otherwise(F.col("status")))
+    wrong_status = F.when(is_held_out("mmsi"), "7").otherwise(F.col("status"))
+    garbled = reports.withColumn("status", wrong_status)
     status_classifier.classify_statuses(garbled, str(tmp_path / "garbled"))
     model = status_classifier.StatusClassifier.load(str(tmp_path / "garbled/model"))
     again = model.predict(status_classifier.vessel_hours(reports.withColumn("status", F.lit("15"))))
@@ -59,7 +60,8 @@ def test_status_classifier_labels_hours_and_ignores_test_statuses(spark, dirty_d
 def test_behaviour_clusters_are_tight_and_stable(spark, medium_data, tmp_path):
     found = learning.vessel_behaviour_clusters(spark, medium_data, str(tmp_path / "centres"))
     sql = """-- uses: reports
-        SELECT mmsi, avg(sog) AS avg_sog, stddev_pop(sog) AS sd_sog, avg((sog < 1)::INT) AS idle_share
+        SELECT mmsi, avg(sog) AS avg_sog, stddev_pop(sog) AS sd_sog,
+            avg((sog < 1)::INT) AS idle_share
         FROM reports WHERE mmsi IS NOT NULL GROUP BY mmsi HAVING count(sog) >= 20"""
     assert_same_rows(found.drop("cluster_id"), run_sql(expand(sql), medium_data))
     table = np.array(rows(found.drop("mmsi")))
@@ -167,7 +169,8 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark, tm
     log += passage("stop", *lane, pause=90)
     scored = score_trips(reports_frame(spark, log), str(tmp_path / "normal"))
     ranked = rows(scored.orderBy(F.desc("score")).select("mmsi", "reason", "score"))
-    assert sorted(row[:2] for row in ranked[:3]) == [(name, name) for name in ("path", "speed", "stop")]
+    reasons = {mmsi: reason for mmsi, reason, _ in ranked[:3]}
+    assert reasons == {"path": "path", "speed": "speed", "stop": "stop"}
     assert ranked[2][2] > 3 > ranked[3][2]
 
 

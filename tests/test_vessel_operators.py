@@ -70,7 +70,7 @@ def test_sea_lane_rank_matches_plain_iteration(spark, request, dataset):
         for (source, target), n in moves.items():
             received[target] += scores[source] * n / leaving[source]
         scores = {cell: 0.15 / len(cells) + 0.85 * received[cell] for cell in cells}
-    expected = [(*cell, arriving[cell], pytest.approx(scores[cell], 1e-9)) for cell in sorted(cells)]
+    expected = [(*c, arriving[c], pytest.approx(scores[c], rel=1e-9)) for c in sorted(cells)]
     assert sorted_rows(movement.sea_lane_rank(spark, data_dir)) == expected
 
 
@@ -115,9 +115,10 @@ def test_a_shortest_route_may_leave_a_tile_and_return(spark, overlap):
 def restoring_errors(points: list[tuple]) -> list[float]:
     """How far each ``time, latitude, longitude`` is from the line between the first and last."""
     (start, *first), (end, *last) = points[0], points[-1]
+    shares = [(time - start) / (end - start) for time, _, _ in points[1:-1]]
     return [
-        distance_m(place, [a + (b - a) * ((time - start) / (end - start)) for a, b in zip(first, last)])
-        for time, *place in points[1:-1]
+        distance_m(place, [a + (b - a) * share for a, b in zip(first, last)])
+        for share, (_, *place) in zip(shares, points[1:-1])
     ]
 
 
@@ -183,7 +184,8 @@ def test_speed_quantiles_hold_nearly_the_right_rank(spark, request, dataset):
         assert n == len(exact[station, status])
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             lowest = max(math.floor((quantile - 0.005) * n), 1)
-            assert estimate in exact[station, status][lowest - 1 : math.ceil((quantile + 0.005) * n)]
+            highest = math.ceil((quantile + 0.005) * n)
+            assert estimate in exact[station, status][lowest - 1 : highest]
 
 
 def test_heavy_vessels_stand_out_among_far_more_vessels_than_counters(spark):
@@ -194,7 +196,8 @@ def test_heavy_vessels_stand_out_among_far_more_vessels_than_counters(spark):
         .when(row % 4 == 0, "flood")
         .otherwise(row.cast("string"))
     )
-    reports = spark.range(0, 1_000_100, numPartitions=7).select(F.when(row < 10**6, mmsi).alias("mmsi"))
+    numbers = spark.range(0, 1_000_100, numPartitions=7)
+    reports = numbers.select(F.when(row < 10**6, mmsi).alias("mmsi"))
     assert sorted_rows(sketches.approx_heavy_vessels(reports)) == [
         ("flood", pytest.approx(250_000, abs=500), 10**6),
         ("just heavy", pytest.approx(2000, abs=500), 10**6),

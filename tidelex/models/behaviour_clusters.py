@@ -49,7 +49,9 @@ def _with_clusters(profiles: DataFrame, coordinates: list[Column], n_clusters: i
     if not coordinates:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=n_clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
+    k_means = KMeans(
+        k=n_clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id"
+    )
     models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(N_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -3,7 +3,8 @@
 It has two stages. The first gives each term a weight in the categories where it is significantly
 frequent, and so sums a story's weighted terms to a score per category. The second is one logistic
 regression for all categories, which decides from that score, its share of the story's best score
-and the category's prior. Training takes a few passes over the corpus however many categories it has.
+and the category's prior. Training takes a few passes over the corpus however many categories it
+has.
 """
 
 import posixpath

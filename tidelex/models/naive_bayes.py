@@ -79,7 +79,8 @@ class NaiveBayes(TableModel):
         """The only categories that can place without having seen any of a document's terms.
 
         Their score depends on the document's length alone, so they are ranked once per length
-        instead of scoring every document against every category.
+        instead of scoring every document against every category. Distinct lengths are few: there
+        are no more than the longest document has terms.
         """
         by_length = self.categories.withColumn(
             "lengths", scalar(lengths.select("n_known").distinct(), F.collect_list("n_known"))

@@ -30,7 +30,7 @@ MIN_EXAMPLES = 8
 
 
 def situations(marks: DataFrame) -> DataFrame:
-    """Resampled marks that follow another one, with the last move and, if known, the ``outcome``."""
+    """Marks that follow another one, with the last move and, if known, the ``outcome``."""
 
     def seen_from(delay: timedelta, name: str) -> DataFrame:
         mark_time = F.timestamp_micros(F.unix_micros("mark_time") + micros(delay))
@@ -74,7 +74,7 @@ class PositionForecaster(TableModel):
         )
 
         def typical_move(key: str) -> DataFrame:
-            medians = (F.percentile_approx(name, 0.5, 1000).alias(name) for name in ("ahead", "abeam"))
+            medians = (F.percentile_approx(name, 0.5).alias(name) for name in ("ahead", "abeam"))
             return (
                 moves.where(present(key))
                 .groupBy(key)
@@ -91,7 +91,9 @@ class PositionForecaster(TableModel):
         move = F.coalesce("lane_move", "pace_move", steady)
         north, east = F.col("north"), F.col("east")
         forecast = geo.moved(
-            F.col("now"), move.ahead * north - move.abeam * east, move.ahead * east + move.abeam * north
+            F.col("now"),
+            north_m=move.ahead * north - move.abeam * east,
+            east_m=move.ahead * east + move.abeam * north,
         )
         return (
             cases.join(self.lanes, "lane", "left")

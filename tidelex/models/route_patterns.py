@@ -63,8 +63,8 @@ def trip_shapes(reports: DataFrame, cut_at_stops: bool = True) -> DataFrame:
     """``mmsi, trip_no, start_time, length_m, path`` for the trips that went somewhere.
 
     The path has :data:`N_WAYPOINTS` positions at equal distances, so speed does not affect it. With
-    ``cut_at_stops`` a trip runs from port to port; without, a ferry that is never out of range makes
-    a single trip of all its crossings.
+    ``cut_at_stops`` a trip runs from port to port; without, a ferry that is never out of range
+    makes a single trip of all its crossings.
     """
     passage = ["mmsi", "trip_no", "passage_no"]
     trip = Window.partitionBy(passage)
@@ -81,7 +81,8 @@ def trip_shapes(reports: DataFrame, cut_at_stops: bool = True) -> DataFrame:
         _stretches(reports, cut_at_stops)
         .withColumn("reached_m", F.sum(metres).over(trip.orderBy("time")))
         .withColumn("passed_m", F.lag(reached, default=-1.0).over(trip.orderBy("time")))
-        .withColumns({"length_m": F.max(reached).over(trip), "start_time": F.min("time").over(trip)})
+        .withColumn("length_m", F.max(reached).over(trip))
+        .withColumn("start_time", F.min("time").over(trip))
         .where(F.col("length_m") >= MIN_TRIP_METRES)
         .withColumn("waypoint", F.explode(F.sequence(F.lit(0), F.lit(N_WAYPOINTS - 1))))
         .where((target > F.col("passed_m")) & (target <= reached))

@@ -14,7 +14,7 @@ from tidelex.functions.times import HOUR, floor_time, micros
 from tidelex.models.holdout import TEST, TRAIN, role
 from tidelex.operators.vessels.statuses import ANCHORED, FISHING, MOORED, SAILING, UNDER_WAY
 from tidelex.support.frames import keep, present
-from tidelex.support.scratch import materialize, materialize_measured
+from tidelex.support.scratch import materialize_measured
 
 LABELS = (UNDER_WAY, ANCHORED, MOORED, FISHING, SAILING)
 HOUR_FEATURES = (
@@ -64,15 +64,18 @@ def vessel_hours(reports: DataFrame) -> DataFrame:
     winner = F.element_at(F.lit(list(LABELS)), F.array_position("votes", most_votes).cast("int"))
     vessel = Window.partitionBy("mmsi")
     recent = vessel.orderBy(F.unix_micros("hour_start")).rangeBetween(-micros(RECENT), -1)
-    cruising = F.col("idle_share") == 0
+
+    def while_cruising(feature: str) -> Column:
+        return F.avg(F.when(F.col("idle_share") == 0, F.col(feature))).over(vessel)
+
     return (
         hours.withColumns(
             {
                 "label": F.when(most_votes > 0, winner),
                 "recent_sog": F.avg("avg_sog").over(recent),
                 "top_sog": F.max("avg_sog").over(vessel),
-                "cruising_sog": F.avg(F.when(cruising, F.col("avg_sog"))).over(vessel),
-                "cruising_steadiness": F.avg(F.when(cruising, F.col("course_steadiness"))).over(vessel),
+                "cruising_sog": while_cruising("avg_sog"),
+                "cruising_steadiness": while_cruising("course_steadiness"),
             }
         )
         .withColumns({name: F.round(name, FEATURE_DECIMALS) for name in FEATURES})
@@ -83,7 +86,7 @@ def vessel_hours(reports: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StatusClassifier:
-    """A random forest over the rows of :func:`vessel_hours`. It sees neither status nor vessel id."""
+    """A random forest over :func:`vessel_hours`. It sees neither status nor vessel id."""
 
     forest: PipelineModel
 

@@ -108,7 +108,8 @@ def score_trips(reports: DataFrame, normal_path: str) -> DataFrame:
     def mean_over_time(aspect: str) -> Column:
         total = sum_if(present(aspect), F.col(aspect) * F.col("hours"))
         hours = sum_if(present(aspect), "hours")
-        return ((total + PRIOR_HOURS * (typical[aspect] or 0)) / (hours + PRIOR_HOURS)).alias(aspect)
+        prior = PRIOR_HOURS * (typical[aspect] or 0)
+        return ((total + prior) / (hours + PRIOR_HOURS)).alias(aspect)
 
     trips, deviations = standardised(
         surprises.groupBy("mmsi", "trip_no").agg(

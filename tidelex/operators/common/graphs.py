@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(
         edges.select(
-            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lesser")
+            F.greatest("source", "target").alias("node"),
+            F.least("source", "target").alias("lesser"),
         ).distinct()
     )
     while not _are_stars(links):
@@ -93,8 +94,8 @@ def tree_roots(parents: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, score`` after some iterations over directed ``source, target, weight`` edges.
 
-    Scores start equal and always sum to 1: what is not passed along an edge, by damping or at a dead
-    end, is shared among all nodes.
+    Scores start equal and always sum to 1: what is not passed along an edge, by damping or at a
+    dead end, is shared among all nodes.
     """
     nodes, measured = materialize_measured(
         edges.select(F.explode(F.array("source", "target")).alias("node"))
@@ -105,11 +106,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     n_nodes = max(measured["n_nodes"], 1)
     passing, leaks = _shares(edges, nodes, damping)
     # POOL holds each node's next helping of the shared remainder. Whatever a node receives, it will
-    # leak a fixed part of, so that part goes to POOL at once. An iteration is then a single join and
-    # needs no total from the one before.
+    # leak a fixed part of, so that part goes to POOL at once. An iteration is then a single join
+    # and needs no total from the one before.
     inflow = passing.union(nodes.select(F.lit(POOL), "id", F.lit(1.0)))
     start = nodes.select(F.lit(START), "id", F.lit(1 / n_nodes))
-    leaked = F.struct(F.lit(POOL).alias("target"), (F.col("share") * F.col("leak") / n_nodes).alias("share"))
+    to_pool = F.col("share") * F.col("leak") / n_nodes
+    leaked = F.struct(F.lit(POOL).alias("target"), to_pool.alias("share"))
     shares = broadcast_if_small(
         inflow.union(start)
         .join(leaks.toDF("target", "leak"), "target")

@@ -31,7 +31,8 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, count: str
         .where(holds_middle(F.col("_through"), F.col("_size")))
         .select(*keys, "_band", "_total", (F.col("_through") - F.col("_size")).alias("_before"))
     )
-    band = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    band = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         null_safe_join(banded, middle_bands, [*keys, "_band"], "inner")
         .withColumn("_through", F.col("_before") + F.sum(count).over(band))

@@ -1,6 +1,6 @@
 """Analytics over a labelled corpus.
 
 Operators take the relations of :mod:`tidelex.sources.corpus`, repeats and all: ``assignments``
-(``doc_id, category``), ``entries`` (``doc_id, term_id, weight``) and a ``dictionary``
-(``term_id, stem``).
+(``doc_id, category``), ``entries`` (``doc_id, term_id, weight``) or whole ``vectors``
+(``doc_id, term_ids``), and a ``dictionary`` (``term_id, stem``).
 """

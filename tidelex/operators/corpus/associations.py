@@ -91,7 +91,8 @@ def _probe(postings: DataFrame, min_jaccard: float) -> DataFrame:
         F.col("n_docs").alias("n_partner"),
     )
     n_docs, n_partner = F.col("n_docs"), F.col("n_partner")
-    is_rarer = (n_docs < n_partner) | ((n_docs == n_partner) & (F.col("term_id") < F.col("partner")))
+    wins_tie = F.col("term_id") < F.col("partner")
+    is_rarer = (n_docs < n_partner) | ((n_docs == n_partner) & wins_tie)
     return (
         spread(probed, "doc_id", "band")
         .join(partners.hint("merge"), ["doc_id", "band"])
@@ -122,7 +123,8 @@ def term_clusters(entries: DataFrame, min_jaccard: float = 0.5, min_shared: int
     """
     pairs = term_associations(entries, min_jaccard, min_shared)
     links = materialize(pairs.select("term_a", "term_b").toDF("source", "target"))
-    degrees = links.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node").count()
+    ends = links.select(F.explode(F.array("source", "target")).alias("node"))
+    degrees = ends.groupBy("node").count()
     return (
         connected_components(links)
         .join(degrees, "node")

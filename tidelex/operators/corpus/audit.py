@@ -1,4 +1,4 @@
-"""Checks on the corpus inputs: lines that a strict reader would reject, and ids that skew scores."""
+"""Checks on the corpus: lines that a strict reader would reject, and ids that skew scores."""
 
 from collections.abc import Mapping
 

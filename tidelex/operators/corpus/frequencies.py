@@ -25,7 +25,7 @@ def category_doc_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame
 
 
 def term_doc_counts(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per term in use: its least stem, entries, distinct documents and inverse document frequency."""
+    """Per term in use: its least stem, entries, documents and inverse document frequency."""
     # The rollup's grand total counts all documents in the same pass.
     counts, measured = materialize_measured(
         entries.rollup("term_id").agg(

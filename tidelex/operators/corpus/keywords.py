@@ -51,7 +51,7 @@ def best_category_per_term(assignments: DataFrame, entries: DataFrame) -> DataFr
 
 
 def suggest_categories(assignments: DataFrame, entries: DataFrame, k: int = 3) -> DataFrame:
-    """For each document without a category, the ``k`` whose relevance sums highest over its terms."""
+    """Per document without a category, the ``k`` whose relevance sums highest over its terms."""
     documents = materialize(document_sets(assignments, entries))
     scores = with_jaccard(document_counts(documents))
     totals = (
@@ -61,7 +61,8 @@ def suggest_categories(assignments: DataFrame, entries: DataFrame, k: int = 3) -
         .agg(F.sum("jaccard").alias("score"))
     )
     order = [F.round("score", SCORE_DECIMALS).desc(), "category"]
-    return top_per_group(totals, ["doc_id"], order, k).select("doc_id", "place", "category", "score")
+    best = top_per_group(totals, ["doc_id"], order, k)
+    return best.select("doc_id", "place", "category", "score")
 
 
 def category_keyword_cover(
@@ -76,7 +77,9 @@ def category_keyword_cover(
     documents = materialize(document_sets(assignments, entries))
     # What each term would add to each search. One that adds no member can only lower the index.
     gains = materialize(
-        document_counts(documents).withColumnsRenamed({"n_term": "more_hits", "n_both": "more_both"})
+        document_counts(documents)
+        .withColumnRenamed("n_term", "more_hits")
+        .withColumnRenamed("n_both", "more_both")
     )
     nothing = {"n_hits": F.lit(0), "n_both": F.lit(0), "jaccard": F.lit(0.0), "terms": F.array()}
     steps = [_add_best_terms(gains.withColumns(nothing))]
@@ -105,7 +108,7 @@ def _add_best_terms(options: DataFrame) -> DataFrame:
 
 
 def _remaining_gains(gains: DataFrame, searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Take the documents that only a search's newest term found off the gains of all their terms."""
+    """Take the documents that only a search's newest term found off their terms' gains."""
     is_member = F.array_contains("categories", F.col("category"))
     newest_terms = scalar(searches, F.collect_set("term_id"))
     losses = (

@@ -12,10 +12,10 @@ from tidelex.functions.scores import chi_square, jaccard, lift
 from tidelex.operators.corpus.documents import (
     document_categories,
     document_sets,
-    document_terms,
     explode_categories,
     explode_terms,
     is_labelled,
+    term_sets,
 )
 from tidelex.support.scratch import materialize_measured
 
@@ -57,7 +57,8 @@ def cooccurrence_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame
 
 def with_category_counts(counts: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add each category's total, ``n_category``."""
-    return counts.join(category_totals(assignments), "category").select(*counts.columns, "n_category")
+    totals = category_totals(assignments)
+    return counts.join(totals, "category").select(*counts.columns, "n_category")
 
 
 def with_term_counts(counts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -75,22 +76,30 @@ def with_jaccard(counts: DataFrame) -> DataFrame:
     return counts.withColumn("jaccard", jaccard("n_both", "n_category", "n_term"))
 
 
-def contingency_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame:
+def contingency_counts(assignments: DataFrame, vectors: DataFrame) -> DataFrame:
     """``category, term_id, n_both, n_category, n_term`` for all pairs that share a document.
 
-    This equals the steps above, but reads the entries, by far the largest input, only once. An entry
-    counts towards ``n_term`` under its document's first category, or under null if there is none.
+    This equals the steps above, but goes easy on the ``vectors`` (``doc_id, term_ids``), by far the
+    largest input. They are joined before they are taken apart, and read only once: a term counts
+    towards ``n_term`` under its document's first category, or under null if there is none.
     """
-    # The hash keeps this window from sharing the join's shuffle. Adaptive execution can split the
-    # entries of a hot document only if the join reads both sides straight from a shuffle.
-    document = Window.partitionBy(F.xxhash64("doc_id"), "doc_id")
-    is_first = F.col("category") == F.min("category").over(document)
+    # The hash keeps this grouping from sharing the join's shuffle. Adaptive execution can split the
+    # lines of a hot document only if the join reads both sides straight from a shuffle.
+    labels = (
+        _counted(assignments)
+        .groupBy(F.xxhash64("doc_id"), "doc_id")
+        .agg(F.collect_list(F.struct("category", "n_assignments")).alias("labels"))
+    )
     counts = (
-        entries.join(_counted(assignments).withColumn("is_first", is_first), "doc_id", "left")
-        .groupBy("category", "term_id")
+        vectors.join(labels, "doc_id", "left")
+        # A plain explode would add a filter on the array's size, which parses each line again.
+        .select(F.explode_outer("term_ids").alias("term_id"), "labels")
+        .where(F.col("term_id").isNotNull())
+        .select("term_id", F.posexplode_outer("labels").alias("place", "label"))
+        .groupBy("label.category", "term_id")
         .agg(
-            F.sum("n_assignments").alias("n_both"),
-            F.count_if(F.coalesce("is_first", F.lit(True))).alias("n_term"),
+            F.sum("label.n_assignments").alias("n_both"),
+            F.count_if(F.zeroifnull("place") == 0).alias("n_term"),
         )
         .withColumn("n_term", F.sum("n_term").over(Window.partitionBy("term_id")))
     )
@@ -100,27 +109,29 @@ def contingency_counts(assignments: DataFrame, entries: DataFrame) -> DataFrame:
 def document_counts(documents: DataFrame) -> DataFrame:
     """:func:`contingency_counts` from a written table of document sets, which needs no join."""
     categories, terms = explode_categories(documents), explode_terms(documents)
-    pairs = explode_terms(categories).groupBy("category", "term_id").agg(F.count("*").alias("n_both"))
+    pairs = (
+        explode_terms(categories).groupBy("category", "term_id").agg(F.count("*").alias("n_both"))
+    )
     return with_term_counts(with_category_counts(pairs, categories), terms)
 
 
-def jaccard_scores(assignments: DataFrame, entries: DataFrame) -> DataFrame:
+def jaccard_scores(assignments: DataFrame, vectors: DataFrame) -> DataFrame:
     """:func:`contingency_counts` with their ``jaccard``."""
-    return with_jaccard(contingency_counts(assignments, entries))
+    return with_jaccard(contingency_counts(assignments, vectors))
 
 
 def term_category_jaccard(
-    assignments: DataFrame, entries: DataFrame, dictionary: DataFrame
+    assignments: DataFrame, vectors: DataFrame, dictionary: DataFrame
 ) -> DataFrame:
     """:func:`jaccard_scores` labelled with stems. Terms that share a stem stay separate rows."""
-    return with_stems(jaccard_scores(assignments, entries), dictionary).select(
+    return with_stems(jaccard_scores(assignments, vectors), dictionary).select(
         "category", "term_id", "stem", "n_both", "n_category", "n_term", "jaccard"
     )
 
 
 def document_jaccard(assignments: DataFrame, entries: DataFrame) -> DataFrame:
     """:func:`jaccard_scores` over sets of documents: always above 0 and at most 1."""
-    return jaccard_scores(document_categories(assignments), document_terms(entries))
+    return jaccard_scores(document_categories(assignments), term_sets(entries))
 
 
 def stem_category_jaccard(

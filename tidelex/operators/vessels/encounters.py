@@ -15,7 +15,8 @@ from tidelex.operators.vessels.tracks import located_reports
 def close_encounters(reports: DataFrame, max_distance_m: float = 500.0) -> DataFrame:
     """Per two vessels and UTC day, the minutes in which they were within ``max_distance_m``.
 
-    Candidates are sought in Earth-centred space, which works the same at the poles and the date line.
+    Candidates are sought in Earth-centred space, which works the same at the poles and the date
+    line.
     """
     in_space = geo.earth_centred_m(F.col("point"))
     return (
@@ -37,10 +38,11 @@ def _moving_points(reports: DataFrame) -> DataFrame:
     """Each vessel's earliest track ``point`` in each ``minute``, if it was moving then."""
     no_speed = F.lit(math.inf)
     speed = F.min(F.struct("report_time", F.coalesce("sog", no_speed).alias("sog"))).sog
+    point = F.min(F.struct("report_time", "latitude", "longitude"))
     return (
         located_reports(reports)
         .groupBy("mmsi", floor_time(F.col("report_time"), MINUTE).alias("minute"))
-        .agg(F.min(F.struct("report_time", "latitude", "longitude")).alias("point"), speed.alias("sog"))
+        .agg(point.alias("point"), speed.alias("sog"))
         .where((F.col("sog") >= MOVING_FROM_KNOTS) & (F.col("sog") < no_speed))
         .drop("sog")
     )

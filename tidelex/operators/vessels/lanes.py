@@ -25,8 +25,8 @@ TILE_OVERLAP_CELLS = 16
 def cell_transitions(reports: DataFrame) -> DataFrame:
     """Track points counted (``weight``) by their ``source`` cell and the ``target`` they move to.
 
-    A move is a leg within a trip to one of the eight neighbouring cells. For other points the target
-    is null.
+    A move is a leg within a trip to one of the eight neighbouring cells. For other points the
+    target is null.
     """
     source, target = geo.cell(geo.here()), geo.cell(F.col("next"))
     reach = F.greatest(F.abs(source.cell_y - target.cell_y), F.abs(source.cell_x - target.cell_x))
@@ -86,7 +86,8 @@ def shortest_distances(
     def in_tiles(rows: DataFrame) -> DataFrame:
         def tiles(index: str) -> Column:
             first = F.floor((F.col(index) - overlap_cells) / tile_cells)
-            return F.explode(F.sequence(first, F.floor((F.col(index) + overlap_cells) / tile_cells)))
+            last = F.floor((F.col(index) + overlap_cells) / tile_cells)
+            return F.explode(F.sequence(first, last))
 
         return rows.withColumn("tile_y", tiles("cell_y")).withColumn("tile_x", tiles("cell_x"))
 
@@ -123,7 +124,7 @@ def _search_tile(links: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     onward = defaultdict(list)
     for link in links.itertuples() if len(starts) else ():
         onward[link.cell_y, link.cell_x].append(((link.to_y, link.to_x), link.length_m))
-    queue = sorted((start.distance_m, (start.cell_y, start.cell_x)) for start in starts.itertuples())
+    queue = sorted((row.distance_m, (row.cell_y, row.cell_x)) for row in starts.itertuples())
     settled = {}
     while queue:
         distance, cell = heapq.heappop(queue)

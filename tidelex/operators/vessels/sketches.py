@@ -16,7 +16,7 @@ COMBINE_GROUPS = 256
 
 
 def vessel_sketches(reports: DataFrame) -> DataFrame:
-    """Per station and day: the reports with an ``mmsi`` and a HyperLogLog ``sketch`` of those ids."""
+    """Per station and day: the reports with an ``mmsi``, and a HyperLogLog ``sketch`` of those."""
     return (
         reports.where(present("mmsi"))
         .groupBy("station", "date")
@@ -60,9 +60,9 @@ def approx_speed_quantiles(reports: DataFrame, rank_error: float = 0.0005) -> Da
 def approx_heavy_vessels(reports: DataFrame, min_share: float = 0.002) -> DataFrame:
     """``mmsi, n_positions, n_total`` for vessels with about ``min_share`` of all reports or more.
 
-    One pass fills frequent-items summaries with ``20 / min_share`` counters, which miscount a vessel
-    by under a quarter of ``min_share``. So every vessel that reaches the share is listed, and none
-    with less than half of it. ``n_total`` counts the reports with an ``mmsi`` exactly.
+    One pass fills frequent-items summaries with ``20 / min_share`` counters, which miscount a
+    vessel by under a quarter of ``min_share``. So every vessel that reaches the share is listed,
+    and none with less than half of it. ``n_total`` counts the reports with an ``mmsi`` exactly.
     """
     counters = F.lit(math.ceil(20 / min_share))
     summary = F.call_function("approx_top_k_accumulate", F.col("mmsi"), counters)

@@ -50,7 +50,7 @@ def vessel_day_speeds(reports: DataFrame, station_a: int, station_b: int) -> Dat
 
 
 def average_over_pairs(vessel_days: DataFrame, *keys: str) -> DataFrame:
-    """``n_vessel_days, n_pairs, avg_sog`` per group of :func:`vessel_day_speeds` rows with pairs."""
+    """``n_vessel_days, n_pairs, avg_sog`` per group of paired :func:`vessel_day_speeds` rows."""
     n_a, sum_a, n_b, sum_b = map(F.col, ("n_a", "sum_a", "n_b", "sum_b"))
     mean = F.try_divide(F.sum(n_b * sum_a + n_a * sum_b), F.sum(2.0 * n_a * n_b))
     return (

@@ -65,7 +65,7 @@ def station_overlap_jaccard(reports: DataFrame) -> DataFrame:
 
 
 def merged_receptions(reports: DataFrame) -> DataFrame:
-    """One row per message: how often it was logged, by which stations, and when it first arrived."""
+    """One row per message: how often it was logged, by which stations, and when it first came."""
     return (
         keep(reports.select(*MESSAGE, "station_number", "delivered_at"), present(*MESSAGE))
         .groupBy(*MESSAGE)

@@ -58,8 +58,8 @@ def vessel_stops(reports: DataFrame, min_duration: timedelta = MIN_STOP) -> Data
 def stop_to_stop_flows(reports: DataFrame, min_duration: timedelta = MIN_STOP) -> DataFrame:
     """Passages between consecutive stops in different sea cells, counted by origin and destination.
 
-    A vessel has at most one stop per ``min_duration``, however often it reports, so its stops can be
-    put in order in one window.
+    A vessel has at most one stop per ``min_duration``, however often it reports, so its stops can
+    be put in order in one window.
     """
     in_order = Window.partitionBy("mmsi").orderBy("start_time")
     hours = seconds_between(F.lag("end_time").over(in_order), F.col("start_time")) / 3600
@@ -84,7 +84,8 @@ def stop_to_stop_flows(reports: DataFrame, min_duration: timedelta = MIN_STOP) -
 def anchorage_areas(reports: DataFrame, min_vessels: int = 2) -> DataFrame:
     """Harbours and anchorages: connected areas of cells in which ``min_vessels`` have lain still.
 
-    One row per such cell. ``area_y, area_x`` is its area's least cell and ``n_cells`` the area's size.
+    One row per such cell. ``area_y, area_x`` is its area's least cell and ``n_cells`` the area's
+    size.
     """
     still = keep(
         reports.select("mmsi", "latitude", "longitude", usable_speed().alias("sog")),
@@ -102,9 +103,8 @@ def anchorage_areas(reports: DataFrame, min_vessels: int = 2) -> DataFrame:
         F.struct((node.cell_y + north).alias("cell_y"), (node.cell_x + east).alias("cell_x"))
         for north, east in NEIGHBOUR_STEPS
     ]
-    touching = busy.select(node.alias("source"), F.explode(F.array(*neighbours)).alias("target")).join(
-        busy.select(node.alias("target")), "target", "left_semi"
-    )
+    steps = busy.select(node.alias("source"), F.explode(F.array(*neighbours)).alias("target"))
+    touching = steps.join(busy.select(node.alias("target")), "target", "left_semi")
     area = F.coalesce("component", "node")
     return busy.join(connected_components(touching), "node", "left").select(
         "node.*",

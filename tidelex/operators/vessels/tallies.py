@@ -24,7 +24,7 @@ def as_tallies(reports: DataFrame) -> DataFrame:
 
 
 def tally(reports: DataFrame, *keys: str | Column) -> DataFrame:
-    """Total the measures of reports, or of finer tallies, per group. Unused measures cost nothing."""
+    """Total the measures of reports, or of finer tallies, per group. Unused ones cost nothing."""
     return as_tallies(reports).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 

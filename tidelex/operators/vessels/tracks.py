@@ -23,6 +23,7 @@ def located_reports(reports: DataFrame, *other_columns: str) -> DataFrame:
     return keep(
         reports.select(*columns, *other_columns),
         present("mmsi", "report_time") & has_usable_position(),
+        untested=["sog", *other_columns],
     )
 
 
@@ -43,7 +44,8 @@ def track_points(reports: DataFrame) -> DataFrame:
 def trip_points(points: DataFrame, max_leg: timedelta = MAX_LEG) -> DataFrame:
     """Track points with their ``previous`` and ``next`` point, ``row_no`` and ``trip_no``.
 
-    A new trip starts after each silence of more than ``max_leg``. Neighbours may be in another trip.
+    A new trip starts after each silence of more than ``max_leg``. Neighbours may be in another
+    trip.
     """
 
     def after_silence(previous: Column, point: Column) -> Column:
@@ -133,7 +135,8 @@ def track_resample(
     start = F.unix_micros("report_time")
     # A leg owns the marks from its start up to, but not including, its end.
     end = F.when(trip_continues(max_leg), F.unix_micros("next.report_time") - 1).otherwise(start)
-    marks = F.sequence(F.unix_micros(floor_time(F.col("report_time"), step)), end, F.lit(micros(step)))
+    mark_before = F.unix_micros(floor_time(F.col("report_time"), step))
+    marks = F.sequence(mark_before, end, F.lit(micros(step)))
     is_inside = F.col("mark") > start
     progress = F.try_divide(F.col("mark") - start, F.unix_micros("next.report_time") - start)
 

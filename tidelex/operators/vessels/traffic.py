@@ -28,7 +28,7 @@ def most_tracked_vessel(reports: DataFrame, k: int = 1) -> DataFrame:
 
 
 def vessel_position_counts(reports: DataFrame) -> DataFrame:
-    """Per vessel: its reports, stations, days, first and last time, and its ``place`` by reports."""
+    """Per vessel: reports, stations, days, first and last time, and its ``place`` by reports."""
     vessels = (
         reports.groupBy("mmsi", "station", "date")
         .agg(

@@ -11,7 +11,7 @@ from tidelex.sources.corpus import read_entries
 def load_doc_terms(spark: SparkSession, vectors_path: str, table_path: str) -> DataFrame:
     """Flatten vector files into a new Parquet table of ``doc_id, term_id, weight``, and return it.
 
-    Every corpus operator takes this table as its ``entries``, which saves parsing the text again.
+    The corpus operators take this table as their ``entries``, which saves parsing the text again.
     """
     entries = read_entries(spark, vectors_path)
     entries.write.parquet(table_path)

@@ -36,8 +36,8 @@ def _winners(reports: DataFrame, *precedence: str) -> DataFrame:
 def store_log(reports: DataFrame, store: Store) -> bool:
     """Create :data:`MERGED_POSITIONS` from the log's reports; the latest delivery of a key wins.
 
-    If the table exists it is left alone, so running a job again cannot undo a merge. Returns whether
-    the table was created.
+    If the table exists it is left alone, so running a job again cannot undo a merge. Returns
+    whether the table was created.
     """
     if store.holds(MERGED_POSITIONS):
         return False

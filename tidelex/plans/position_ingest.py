@@ -27,8 +27,8 @@ def ingest_positions(log: DataFrame, store: Store) -> None:
     """Store each valid report of a raw log once in :data:`POSITIONS`, and quarantine the rest.
 
     A quarantined report keeps its text and gets the first ``outcome`` that applies: ``no_time``,
-    ``no_station``, ``bad_mmsi`` (not nine digits), ``no_position``, or ``repeat`` for every copy but
-    one of the earliest delivered. Bad speeds, angles and statuses reject nothing.
+    ``no_station``, ``bad_mmsi`` (not nine digits), ``no_position``, or ``repeat`` for every copy
+    but one of the earliest delivered. Bad speeds, angles and statuses reject nothing.
 
     One commit replaces both tables, so they always match, and a second run leaves them the same.
     The vessel operators take the stored table as their ``reports``.
@@ -63,8 +63,8 @@ def _with_rejection(log: DataFrame) -> DataFrame:
 def _repeats(log: DataFrame, stored: DataFrame) -> DataFrame:
     """The valid raw reports, less one earliest copy of each.
 
-    Copies are counted and then written out again, rather than numbered in a window, so that a report
-    that was delivered millions of times is never held by one task.
+    Copies are counted and then written out again, rather than numbered in a window, so that a
+    report that was delivered millions of times is never held by one task.
     """
     raw_columns = [*LOG_COLUMNS, "delivered_at"]
     # The hash only narrows the log down to suspects. Their full text decides.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelex.operators.corpus.audit import ONE_FIELD, label_sources, short_lines
 from tidelex.operators.corpus.relevance import term_category_jaccard
-from tidelex.sources.corpus import parse_assignments, parse_dictionary, read_entries
+from tidelex.sources.corpus import parse_assignments, parse_dictionary, read_vectors
 from tidelex.sources.lines import read_lines
 from tidelex.sources.sinks import write_relevance_text
 from tidelex.support.files import Location
@@ -29,17 +29,18 @@ def run_relevance_job(
 ) -> dict[str, int]:
     """Write ``category ; stem ; score`` lines to ``output_path``, which must not exist.
 
-    Each input is a file, a folder or a glob. Assignment and dictionary lines with only one field are
-    skipped, logged, and counted per input in the returned mapping. With ``strict`` they stop the job
-    before it writes anything.
+    Each input is a file, a folder or a glob. Assignment and dictionary lines with only one field
+    are skipped, logged, and counted per input in the returned mapping. With ``strict`` they stop
+    the job before it writes anything.
     """
     Location(spark, output_path).require_absent()
     assignment_lines = read_lines(spark, assignments_path)
     dictionary_lines = read_lines(spark, dictionary_path)
-    skipped = _check_lines({"assignments": assignment_lines, "dictionary": dictionary_lines}, strict)
+    checked = {"assignments": assignment_lines, "dictionary": dictionary_lines}
+    skipped = _check_lines(checked, strict)
     scores = term_category_jaccard(
         parse_assignments(assignment_lines),
-        read_entries(spark, vectors_path),
+        read_vectors(spark, vectors_path),
         parse_dictionary(dictionary_lines),
     )
     write_relevance_text(scores, output_path)

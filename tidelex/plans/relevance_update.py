@@ -92,11 +92,12 @@ def _merged_documents(arrived: DataFrame, store: Store) -> DataFrame:
         .select("doc_id", F.struct(*SETS).alias("stored"))
     )
     known = {name: F.coalesce(F.col("stored")[name], F.array()) for name in SETS}
+    new = {name: F.array_except(name, known[name]) for name in SETS}
     return materialize(
         arrived.join(stored, "doc_id", "left").select(
             "doc_id",
             F.struct(*(known[name].alias(name) for name in SETS)).alias("known"),
-            F.struct(*(F.array_except(name, known[name]).alias(name) for name in SETS)).alias("new"),
+            F.struct(*(new[name].alias(name) for name in SETS)).alias("new"),
         )
     )
 

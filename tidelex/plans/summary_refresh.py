@@ -42,9 +42,9 @@ def pending_loads(reports: DataFrame, store: Store) -> list[date]:
 def refresh_summary(reports: DataFrame, store: Store, through: date = date.max) -> list[date]:
     """Apply the pending loads up to the day ``through``, and return them.
 
-    A load is applied only once, so ``through`` should be the last day whose deliveries are complete.
-    The changed rows and the record of applied loads are committed together, which makes it safe to
-    run again after a stop.
+    A load is applied only once, so ``through`` should be the last day whose deliveries are
+    complete. The changed rows and the record of applied loads are committed together, which makes
+    it safe to run again after a stop.
     """
     loads = [load for load in pending_loads(reports, store) if load <= through]
     if not loads:

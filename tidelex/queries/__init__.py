@@ -1,5 +1,5 @@
 """Ready-made queries over a :class:`~tidelex.sources.dataset.Dataset` folder.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that also write tables or
-models take an ``output`` folder; without one they write to scratch space that lasts for the run.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that also write tables
+or models take an ``output`` folder; without one they write to scratch space that lasts for the run.
 """

@@ -45,7 +45,7 @@ def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_category_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jaccard score of each category and term that meet, with its stem and counts."""
     data = Dataset(spark, data_dir)
-    return relevance.term_category_jaccard(data.assignments(), data.entries(), data.dictionary())
+    return relevance.term_category_jaccard(data.assignments(), data.vectors(), data.dictionary())
 
 
 def stem_category_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tidelex.functions.text import fields, has_two_fields, number
 from tidelex.sources.lines import read_lines
 
+# The JVM matches the spelled-out class twice as fast as the equal [^\s:].
+_TERM_AFTER_FIELD = r"(?<=\S)\s++(?=\S)([^ \t\n\x0B\f\r:]*)\S*"
+
 
 def _leading_field(place: int) -> Column:
     return _never_null(F.regexp_extract("line", r"\A\s*+(\S++)\s++(\S++)", place))
@@ -43,6 +46,15 @@ def parse_dictionary(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_vectors(lines: DataFrame) -> DataFrame:
+    """Lines ``<doc id> <term id>:<weight> ...`` as ``doc_id, term_ids``, without the weights.
+
+    There is a row per line, so a document that is continued elsewhere has several.
+    """
+    term_ids = F.regexp_extract_all("line", F.lit(_TERM_AFTER_FIELD), 1)
+    return _complete(lines).select(_leading_field(1).alias("doc_id"), term_ids.alias("term_ids"))
+
+
 def parse_entries(lines: DataFrame) -> DataFrame:
     """Lines ``<doc id> <term id>:<weight> ...`` as ``doc_id, term_id, weight``, a row per entry.
 
@@ -74,6 +86,11 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return parse_dictionary(read_lines(spark, path))
 
 
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The terms of sparse vectors from text files, a row per line."""
+    return parse_vectors(read_lines(spark, path))
+
+
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """The entries of sparse term vectors from text files."""
     return parse_entries(read_lines(spark, path))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelex.sources.corpus import parse_assignments, parse_dictionary, parse_entries
+from tidelex.sources.corpus import parse_assignments, parse_dictionary, parse_entries, parse_vectors
 from tidelex.sources.lines import LINES_SCHEMA, NUMBERED_LINES_SCHEMA
 from tidelex.sources.positions import LOG_SCHEMA, parse_csv_lines, parse_reports
 
@@ -42,6 +42,10 @@ class Dataset:
         """``doc_id, category``, repeats included."""
         return parse_assignments(self.table("category_lines"))
 
+    def vectors(self) -> DataFrame:
+        """``doc_id, term_ids`` for each line, repeats included."""
+        return parse_vectors(self.table("vector_lines"))
+
     def entries(self) -> DataFrame:
         """``doc_id, term_id, weight``, repeats included."""
         return parse_entries(self.table("vector_lines"))

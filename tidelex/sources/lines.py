@@ -11,7 +11,7 @@ NUMBERED_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, without opening any: its ``file_name`` and a ``path`` that reads only it."""
+    """One row per file, without opening any: ``file_name`` and a ``path`` that reads only it."""
     escaped = F.regexp_replace("path", r"[\\{}\[\]*?]", r"\\$0")
     return (
         spark.read.format("binaryFile")

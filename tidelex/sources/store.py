@@ -3,7 +3,8 @@
 Overwriting Parquet in place loses data when a job stops halfway. Here every change goes to a new
 folder under ``tables/``, and one small numbered file under ``commits/`` then lists the folders that
 make up each table. A job that stops before that file appears has changed nothing. An upsert writes
-only the changed rows; they take precedence when the table is read.
+only the changed rows; they take precedence when the table is read. Replacing a table by itself
+spares later readers that merge.
 
 A store has one writer at a time. It deletes nothing: :meth:`Store.unused_folders` tells a retention
 job what may go.
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidelex.support.files import Location
 from tidelex.support.frames import empty_frame, union_all
 from tidelex.support.joins import null_safe_join
-from tidelex.support.files import Location
 
 # This many folders of one generation are rewritten as one, so that reads open few of them.
 FOLDERS_PER_GENERATION = 8

@@ -3,6 +3,6 @@
 Each job has a ``start_*`` function and a function that reads its output. ``start_*`` takes a stream
 and a root folder for the job's checkpoints and outputs, and returns the running queries. Started
 again on the same root, a job resumes where it stopped, without losing or repeating rows. It works
-through the files that have arrived and stops, unless an ``interval`` such as ``"1 minute"`` tells it
-to keep looking for more.
+through the files that have arrived and stops, unless an ``interval`` such as ``"1 minute"`` tells
+it to keep looking for more.
 """

@@ -20,7 +20,9 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
-def parquet_log_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def parquet_log_feed(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The raw position log from arriving Parquet files, oldest first."""
     return _reader(spark, files_per_batch).schema(LOG_SCHEMA).parquet(path)
 

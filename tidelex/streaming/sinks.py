@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelex.sources.store import Changes, Store, Table
 
-ApplyBatch = Callable[[DataFrame, Store, Changes], object]
+ApplyBatch = Callable[[DataFrame, Store, Changes], None]
 POLL_SECONDS = 1
 
 
 def _writer(rows: DataFrame, root: str, name: str, interval: str | None) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", posixpath.join(root, "checkpoints", name))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    checkpoint = posixpath.join(root, "checkpoints", name)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def start_commits(
@@ -44,7 +45,11 @@ def start_commits(
 
 def start_upserts(rows: DataFrame, root: str, table: Table, interval: str | None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate into a table of the store at ``root``."""
-    return start_commits(rows, root, lambda batch, _, changes: changes.upsert(table, batch), interval)
+
+    def upsert(batch: DataFrame, _: Store, changes: Changes) -> None:
+        changes.upsert(table, batch)
+
+    return start_commits(rows, root, upsert, interval)
 
 
 def start_appends(rows: DataFrame, root: str, table: Table, interval: str | None) -> StreamingQuery:

@@ -65,7 +65,9 @@ def station_day_counts(spark: SparkSession, root: str) -> DataFrame:
     return Store(spark, root).read(STATION_DAY_COUNTS)
 
 
-def start_leaderboards(log: DataFrame, root: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_leaderboards(
+    log: DataFrame, root: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Publish the most tracked vessel and the most frequent statuses after each batch."""
     labels = [
         F.struct(F.lit(board).alias("board"), F.col(column).alias("label"))

@@ -1,8 +1,8 @@
 """Vessels followed into and out of each station's range.
 
 Spark's session windows show a visit only once it has ended, and send all reports of a station and
-vessel to one task. Here each batch is first reduced to spans of at most half an hour, which are then
-merged with a table of the visits that are still open.
+vessel to one task. Here each batch is first reduced to spans of at most half an hour, which are
+then merged with a table of the visits that are still open.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,7 +47,8 @@ def _update_visits(reports: DataFrame, store: Store, changes: Changes) -> None:
         F.count("*").alias("n_positions"),
     )
     changes.append(FINAL_VISITS, recent.where(is_final))
-    changes.replace(RECENT_VISITS, _merge(recent.where(~is_final).union(spans.select(recent.columns))))
+    still_open = recent.where(~is_final)
+    changes.replace(RECENT_VISITS, _merge(still_open.union(spans.select(recent.columns))))
 
 
 def _merge(spans: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small helpers for shaping frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,13 +11,15 @@ from pyspark.sql.types import StructType
 COPIES_PER_BLOCK = 100_000
 
 
-def keep(frame: DataFrame, condition: Column) -> DataFrame:
+def keep(frame: DataFrame, condition: Column, untested: Sequence[str] = ()) -> DataFrame:
     """``where`` for columns that are costly to compute. Select the needed columns first.
 
     Catalyst moves a plain filter below the projection that defines its columns, and so parses the
-    same text again for each mention. A one-row generator between the two stops that.
+    same text again for each mention. A one-row generator between the two stops that. ``untested``
+    columns go around it, and are computed only if a later step uses them.
     """
-    return frame.select(F.inline(F.array(F.struct(*frame.columns)))).where(condition)
+    row = F.struct(*(name for name in frame.columns if name not in untested))
+    return frame.select(F.inline(F.array(row)), *untested).where(condition).select(frame.columns)
 
 
 def present(*columns: str) -> Column:

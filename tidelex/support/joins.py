@@ -52,7 +52,8 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would pack such work into too few.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(n_partitions, *keys)
 
 
 def salted_join(

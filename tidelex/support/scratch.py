@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where executor loss is harmless."""
+"""Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import posixpath
 import tempfile
