@@ -1,6 +1,7 @@
 """The streaming jobs on made-up reports, each stopped in the middle of a batch and resumed."""
 
 import os
+import time
 from datetime import date, timezone
 
 import pytest
@@ -59,6 +60,24 @@ def test_station_day_counts_count_each_report_once(spark, tmp_path, after_publis
     ]
 
 
+def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    feed = feeds.parquet_log_feed(spark, str(inbox))
+    [query] = totals.start_station_day_counts(feed, root, interval="1 second")
+    try:
+        for n_files in (1, 2):
+            # The running stream must never see a half-written file.
+            write_table(tmp_path / "upload", "position_log", [report()])
+            (tmp_path / "upload").rename(inbox / f"{n_files}.parquet")
+            deadline = time.monotonic() + 120
+            while Store(spark, root).version < n_files and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert rows(totals.station_day_counts(spark, root)) == [("8006", DAY, n_files, 0)]
+    finally:
+        query.stop()
+
+
 def test_leaderboards_are_published_after_each_batch(spark, tmp_path):
     job = Job(spark, tmp_path, totals.start_leaderboards)
     job.deliver(*(report(mmsi="a", status=s) for s in (0, 0, 15, 5)), report(mmsi=None, status=7))
