@@ -74,12 +74,16 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, np.delete(indices, blanks), offsets - np.searchsorted(blanks, offsets)
 
 
+def hash_words(words: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+
+
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the 64-bit hashes of its words in order, with A-Z in lower case."""
     for part in text_slices(texts):
         distinct, indices, offsets = split_words(pc.ascii_lower(texts[part]))
-        digests = map(xxhash.xxh3_64_intdigest, map(str.encode, distinct))
-        hashes = np.fromiter(digests, np.uint64, len(distinct))[indices]
+        hashes = hash_words(distinct)[indices]
         yield from (hashes[start:end] for start, end in pairwise(offsets))
 
 
