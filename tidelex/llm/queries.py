@@ -6,18 +6,23 @@ output is bulky, the query reports sizes and checksums by which two runs can be
 
 import posixpath
 from collections.abc import Sequence
+from importlib.resources import files
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelex.llm import minhash, mixing, packing, passages, quality, sharding, token_files
 from tidelex.llm.frames import whole_text
+from tidelex.llm.license_signatures import SIGNATURES
+from tidelex.llm.licenses import scan_licenses
 from tidelex.llm.tokenizing import tokenize
+from tidelex.llm.wrappers import extract_articles
 from tidelex.support.scratch import scratch_path
 
 N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+BASE_PHRASES = ("mit license", "apache license", "general public license")
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +30,11 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(sf_dir, "documents.parquet"))
 
 
+def definition(name: str) -> str:
+    """What a query returns, as plain DuckDB SQL, for those whose result SQL can state."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def weigh_in_turn(sources: Sequence[mixing.Source]) -> dict[mixing.Source, int]:
     """The weights 5, 2, 1, 5, 2, 1 and so on."""
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
@@ -78,12 +88,41 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(posixpath.join(sf_dir, "pages.parquet"))
+    return extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, by two-word shingles and a similarity of 0.8."""
     groups = minhash.near_duplicate_groups(read_documents(spark, sf_dir), shingle_words=2)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names.
+
+    The three :data:`BASE_PHRASES` are always counted and labelled, even inside a more exact name.
+    """
+    ranks = [rank for rank, signature in enumerate(SIGNATURES) if signature.pattern in BASE_PHRASES]
+    base = F.filter("detections", lambda detection: detection["rank"].isin(ranks))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_documents(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "licenses")).alias("labels"),
+        "score",
+    )
+
+
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
     marked = passages.with_repeated_spans(read_documents(spark, sf_dir).select("doc_id", "text"))
