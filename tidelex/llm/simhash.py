@@ -75,7 +75,8 @@ def with_near_classes(
     nodes = nodes.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    names = nodes.groupBy("component").agg(F.min("least_id").alias("class_id"))
+    # Adaptive execution can split a huge class only if both sides of the join come from a shuffle.
+    names = finish_step(nodes.groupBy("component").agg(F.min("least_id").alias("class_id")))
     classes = finish_step(nodes.join(names, "component").select("node", "class_id"))
     return unpack_row(rows.join(classes, "node", "left"), "class_id")
 
