@@ -8,7 +8,6 @@ from tidelex.models.vectors import explode_weights, sparse_vectors, term_feature
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
 
-MAX_FEATURES = 2**18
 MAX_ITERATIONS = 30
 # Clustering stops when no centre's cosine to its previous position is further than this from 1.
 TOLERANCE = 1e-3
@@ -41,7 +40,7 @@ def cluster_stories(
 
 
 def _assign_clusters(documents: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    features, n_features = term_features(documents, MAX_FEATURES)
+    features, n_features = term_features(documents)
     if n_features < 2:
         return documents.select("doc_id", F.lit(0).alias("cluster_id"))
     vectors = sparse_vectors(documents, features, n_features)
