@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import assignments_frame, dictionary_frame, entries_frame, rows, sorted_rows
 from tests.compare import sql_rows
 from tidelex.models import vectors
-from tidelex.models.category_classifier import CategoryClassifier, classify_stories
+from tidelex.models.category_classifier import N_PARTS, CategoryClassifier, classify_stories
 from tidelex.models.holdout import is_held_out
 from tidelex.models.naive_bayes import NaiveBayes, rank_unseen_stories
 from tidelex.models.story_clusters import cluster_stories
@@ -78,13 +78,13 @@ def test_unit_vectors_survive_extreme_values(spark):
     assert found == [(doc_id, ["a", "b"], pytest.approx([0.6, 0.8])) for doc_id in "12"]
 
 
-def test_rare_terms_share_features_and_none_is_dropped(spark):
-    entries = entries_frame(spark, "1 " + " ".join(f"{term}:1" for term in range(36)), "2 7:1")
-    documents = vectors.unit_vectors(entries)
-    features, n_features = vectors.term_features(documents, max_features=16)
-    found = dict(vectors.sparse_vectors(documents, features, n_features).collect())
-    assert (found["1"].size, list(found["2"].indices)) == (16, [0])
-    assert sum(found["1"].values) == pytest.approx(36 / 6)
+def test_every_term_has_a_feature_of_its_own(spark):
+    n_terms = 2**18 + 5
+    constants = {"doc_id": F.lit("giant"), "weight": F.lit(1.0)}
+    entries = spark.range(n_terms).select(F.col("id").cast("string").alias("term_id"))
+    documents = vectors.unit_vectors(entries.withColumns(constants))
+    [(_, vector)] = vectors.sparse_vectors(documents, *vectors.term_features(documents)).collect()
+    assert vector.size == vector.numNonzeros() == n_terms
 
 
 @pytest.mark.parametrize("dataset", ["medium_data", "dirty_data"])
@@ -144,6 +144,31 @@ def test_topics_recover_two_separate_vocabularies(spark, tmp_path):
         assert {stem[0] for stem in leading} == {doc_id[0]}
 
 
+def test_the_rarest_of_very_many_terms_can_lead_a_topic(spark, tmp_path):
+    lines = [
+        f"{copy}{doc} " + " ".join(f"{100 * doc + term}:1" for term in range(100))
+        for copy in "ab"
+        for doc in range(180)
+    ]
+    entries = entries_frame(spark, *lines, "a0 rare:1000")
+    dictionary = dictionary_frame(spark, "planted rare", *(f"s{term} {term}" for term in range(18_000)))
+    found = learn_topics(entries, dictionary, str(tmp_path), n_topics=2, n_stems=3)
+    leading = [stems for (stems,) in rows(found.select("leading_stems").distinct())]
+    assert [len(stems) for stems in leading] == [3, 3]
+    assert "planted" in [stems[0] for stems in leading]
+
+
+def test_classifier_learns_a_category_that_only_the_set_aside_stories_have(spark, tmp_path):
+    doc_ids = spark.range(300).select(F.col("id").cast("string").alias("doc_id"))
+    set_aside = doc_ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(N_PARTS)) == 0)
+    special = {int(doc_id) for (doc_id,) in rows(set_aside)[::2]}
+    names = {doc: "S" if doc in special else "ABC"[doc % 3] for doc in range(300)}
+    assignments = assignments_frame(spark, *(f"{name} {doc}" for doc, name in names.items()))
+    entries = entries_frame(spark, *(f"{doc} {name}:1" for doc, name in names.items()))
+    stories = rows(classify_stories(assignments, entries, str(tmp_path)))
+    assert all(predicted == [names[int(doc_id)]] for doc_id, _, predicted in stories)
+
+
 def test_classifier_predicts_a_category_that_every_story_has(spark, tmp_path):
     topics = [f"{name} {doc}" for doc in range(200) for name in ("root", "ABC"[doc % 3])]
     entries = entries_frame(spark, *(f"{doc} t{doc % 3}:1 u{doc % 7}:1" for doc in range(210)))

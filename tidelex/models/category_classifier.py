@@ -32,6 +32,7 @@ COMMON_PRIOR, EVERY_STORY = 0.25, "every story"
 # The number of imagined average documents that pull a rare term's weight towards zero.
 SMOOTHING_DOCS = 2.0
 # One of this many parts of the training set is left out of the first stage to train the second.
+# The first stage is then fitted again, on all parts.
 N_PARTS = 5
 # The second stage learns from counts of features rounded to this step.
 FEATURE_STEP = 0.05
@@ -53,15 +54,14 @@ class CategoryClassifier(TableModel):
     def fit(cls, training: DataFrame) -> "CategoryClassifier":
         """Learn from a written table of presence vectors with their ``categories``."""
         set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(N_PARTS)) == 0
-        terms = materialize(_term_weights(training.where(~set_aside)))
-        priors = terms.select("category", "prior_log_odds").distinct()
-        terms = terms.drop("prior_log_odds")
+        trial_terms, trial_priors = _first_stage(training.where(~set_aside))
         examples = (
-            _category_scores(training.where(set_aside), terms)
+            _category_scores(training.where(set_aside), trial_terms)
             .join(training.where(set_aside).select("doc_id", "categories"), "doc_id")
             .withColumn("label", F.array_contains("categories", F.col("category")).cast("double"))
-            .join(priors, "category")
+            .join(trial_priors, "category")
         )
+        terms, priors = _first_stage(training)
         intercept, per_strength, per_share, per_prior_log_odds = _fit_rule(examples)
         rules = priors.select(
             "category",
@@ -89,6 +89,12 @@ class CategoryClassifier(TableModel):
         return documents.join(sets, "doc_id", "left").withColumn("predicted", predicted)
 
 
+def _first_stage(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weights of terms in categories, and the categories' priors."""
+    terms = materialize(_term_weights(training))
+    return terms.drop("prior_log_odds"), terms.select("category", "prior_log_odds").distinct()
+
+
 def _term_weights(training: DataFrame) -> DataFrame:
     """By how much each significant term raises the ``log_odds`` of a category."""
 
