@@ -14,12 +14,13 @@ from tidelex.functions.times import MINUTE
 from tidelex.models import position_forecast, status_classifier
 from tidelex.models.behaviour_clusters import cluster_vessels
 from tidelex.models.holdout import is_held_out
-from tidelex.models.route_patterns import N_WAYPOINTS, learn_routes
+from tidelex.models.route_patterns import N_WAYPOINTS, learn_routes, route_centres, route_offsets
 from tidelex.models.unusual_trips import score_trips
 from tidelex.operators.vessels.tracks import track_resample
 from tidelex.queries.definitions import expand
 from tidelex.queries.vessels import learning, movement
 from tidelex.sources.dataset import Dataset
+from tidelex.support.scratch import materialize
 
 
 def test_status_classifier_clearly_beats_the_commonest_label(spark, large_data, tmp_path):
@@ -138,24 +139,44 @@ def test_routes_follow_shape_whatever_the_speed(spark, tmp_path):
     log = [report(41, mmsi="a0", latitude=50), report(mmsi="glimpse")]
     for name, ends in lanes.items():
         for n in range(6):
-            log += passage(f"{name}{n}", *ends, minutes=60 + 30 * n, pause=40 * (n % 2))
-    log += passage("stray", (0, 0), (0.3, 0.5))
+            log += passage(f"{name}{n}", *ends, minutes=60 + 30 * n, pause=14 * (n % 2))
+    log += passage("stray", (0, 0), (0.3, 0.5)) + passage("tug", (0, 0), (0, 0.04), minutes=10)
     members_path = str(tmp_path / "members")
-    routes = learn_routes(reports_frame(spark, log), members_path, cut_at_stops=False).collect()
+    routes = learn_routes(reports_frame(spark, log), members_path).collect()
     assert sorted((r.example_mmsi[0], r.n_trips) for r in routes) == [("a", 6), ("b", 6), ("c", 6)]
     for route in routes:
         start, end = lanes[route.example_mmsi[0]]
         assert len(route.path) == N_WAYPOINTS
         assert distance_m(route.path[0], start) < 500 and distance_m(route.path[-1], end) < 500
-    members = dict(rows(spark.read.parquet(members_path).select("mmsi", "route_id")))
-    assert members.pop("stray") is None
-    assert len({(mmsi[0], route_id) for mmsi, route_id in members.items()}) == 3
+    members = rows(spark.read.parquet(members_path).select("mmsi", "route_id", "reason"))
+    reasons = {mmsi: reason for mmsi, route_id, reason in members if route_id is None}
+    assert reasons == {"stray": "rare", "glimpse": "motionless", "tug": "too_short"}
+    assert len(members) == 21
+    assert len({(mmsi[0], route_id) for mmsi, route_id, reason in members if not reason}) == 3
+
+
+@pytest.mark.parametrize("n_passages", [2000, 16_000])
+def test_a_busy_lane_takes_linear_work_that_tasks_share(spark, n_passages):
+    on_lane = [[6_371_000, 6000 * waypoint, 0] for waypoint in range(N_WAYPOINTS)]
+    shape = [mean + 800 * F.randn(seed * 100) for seed, mean in enumerate(sum(on_lane, []))]
+    shaped = materialize(
+        spark.range(n_passages).select(
+            F.col("id").alias("mmsi"), F.lit(0).alias("start_time"), F.array(*shape).alias("shape")
+        )
+    )
+    compared = route_offsets(shaped, route_centres(shaped, 5000, 3), 5000)
+    per_task = [count for _, count in rows(compared.groupBy(F.spark_partition_id()).count())]
+    assert n_passages <= sum(per_task) <= 2 * n_passages
+    assert max(per_task) < 0.8 * sum(per_task)
 
 
 def test_a_ferrys_crossings_make_a_route_each_way(spark, tmp_path):
     there_and_back = [*range(30), *[30] * 10, *range(30, 0, -1), *[0] * 10]
     places = there_and_back * 3 + there_and_back[:40]
-    log = [report(2 * step, longitude=place / 100) for step, place in enumerate(places)]
+    log = [
+        report(2 * step, longitude=place / 100, speedoverground=18 if 0 < place < 30 else 0)
+        for step, place in enumerate(places)
+    ]
     routes = learn_routes(reports_frame(spark, log), str(tmp_path / "members")).collect()
     assert [(route.route_id, route.n_trips) for route in routes] == [(1, 4), (2, 3)]
     assert [route.path[-1].longitude for route in routes] == pytest.approx([0.3, 0], abs=0.001)
@@ -186,6 +207,10 @@ def test_routes_of_a_dirty_log_have_whole_paths(spark, dirty_data, tmp_path):
     reports = Dataset(spark, dirty_data).reports()
     routes = learn_routes(reports, str(tmp_path / "members"), min_trips=1).collect()
     assert routes and all(np.isfinite(route.path).sum() == 2 * N_WAYPOINTS for route in routes)
+    members = spark.read.parquet(str(tmp_path / "members"))
+    trips = movement.vessel_trips(spark, dirty_data).select("mmsi", "trip_no")
+    assert sorted_rows(members.select(trips.columns).distinct()) == sorted_rows(trips)
+    assert members.where(F.isnull("route_id") == F.isnull("reason")).isEmpty()
 
 
 @pytest.mark.parametrize("mmsi, status", [(2, "0"), (2, "8"), (1, None)])

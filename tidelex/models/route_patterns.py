@@ -1,12 +1,17 @@
-"""Customary sea routes, found by clustering whole trips by their shape.
+"""Customary sea routes, found by clustering passages by their shape.
 
-The ``offset`` of two shapes is the root mean square distance between their matching waypoints.
-Nobody knows the number of routes beforehand, and many trips follow none, so they are found as peaks
-of density (Vedaldi and Soatto, "Quick Shift and Kernel Methods for Mode Seeking", 2008). Trips that
-pass through the same few places are first merged into a bundle, so the number of shapes that are
-compared is set by the geography and not by the traffic.
+A *passage* is a trip from one stop to the next, and the ``offset`` of two shapes is the root mean
+square distance between their matching waypoints. Nobody knows the number of routes beforehand, and
+many passages follow none, so routes are found as peaks of density (Vedaldi and Soatto, "Quick Shift
+and Kernel Methods for Mode Seeking", 2008).
+
+Passages are never compared with each other. Each falls into one cell of several shifted grids, and is
+compared with the mean shapes of those cells and then with the routes that run near it. So however
+busy a lane gets, the work grows only in proportion.
 """
 
+import random
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +19,9 @@ from tidelex.functions import geo
 from tidelex.functions.navigation import STILL_BELOW_KNOTS
 from tidelex.functions.times import MINUTE, floor_time
 from tidelex.operators.common.graphs import tree_roots
-from tidelex.operators.common.proximity import nearby_candidates
+from tidelex.operators.common.proximity import nearby_targets
 from tidelex.operators.common.ranking import with_row_number
+from tidelex.operators.vessels.stops import track_stops
 from tidelex.operators.vessels.tracks import (
     first_position,
     is_sailed_leg,
@@ -24,28 +30,160 @@ from tidelex.operators.vessels.tracks import (
     track_points,
     trip_points,
 )
+from tidelex.support.frames import present
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
 
 N_WAYPOINTS = 10
-BUNDLING_WAYPOINTS = (0, 3, 6, 9)
 STRETCH = 5 * MINUTE
-# Shorter trips are manoeuvres in a harbour, or glimpses at the edge of a station's range.
-MIN_TRIP_METRES = 5000.0
+# The grids lie over the first, a middle and the last waypoint, with cells of two offsets' width.
+N_GRIDS, GRID_WAYPOINTS, CELL_OFFSETS = 16, (0, 4, 9), 2
+MOTIONLESS, TOO_SHORT, RARE = "motionless", "too_short", "rare"
+
+TRIP = ["mmsi", "trip_no"]
+PASSAGE = ["mmsi", "start_time"]
+
+
+def learn_routes(
+    reports: DataFrame,
+    members_path: str,
+    max_offset_m: float = 5000.0,
+    min_trips: int = 3,
+    min_length_m: float = 5000.0,
+) -> DataFrame:
+    """One row per route that ``min_trips`` passages follow within ``max_offset_m``, busiest first.
+
+    Opposite directions are two routes. ``path`` and ``length_m`` are those of the passage nearest the
+    route's mean shape (``example_mmsi``, ``example_start``), so the path was really sailed.
+
+    Every trip is in the table at ``members_path``, with a row per passage. A row has a ``route_id``,
+    or else a ``reason``: ``motionless``, ``too_short`` (under ``min_length_m``, such as a manoeuvre in
+    a harbour) or ``rare``.
+    """
+
+    def in_space(waypoint: Column) -> Column:
+        return F.array(*geo.earth_centred_m(waypoint))
+
+    passages = materialize(passage_shapes(reports))
+    shaped = materialize(
+        passages.where(present("path") & (F.col("length_m") >= min_length_m)).select(
+            *PASSAGE, F.flatten(F.transform("path", in_space)).alias("shape")
+        )
+    )
+    nearest = (
+        route_offsets(shaped, route_centres(shaped, max_offset_m, min_trips), max_offset_m)
+        .where(F.col("offset_m") <= max_offset_m)
+        .groupBy(PASSAGE)
+        .agg(F.min(F.struct("offset_m", "peak")).alias("nearest"))
+    )
+    members = materialize(passages.join(nearest.select(*PASSAGE, "nearest.*"), PASSAGE, "left"))
+    routes = _describe_routes(members, min_trips)
+    reason = (
+        F.when(~present("path"), MOTIONLESS)
+        .when(F.col("length_m") < min_length_m, TOO_SHORT)
+        .when(~present("route_id"), RARE)
+    )
+    members.join(routes.select("peak", "route_id"), "peak", "left").select(
+        *TRIP, "start_time", "length_m", "route_id", reason.alias("reason")
+    ).write.parquet(members_path)
+    return routes.drop("peak").orderBy("route_id")
+
+
+def passage_shapes(reports: DataFrame) -> DataFrame:
+    """``mmsi, trip_no, start_time, length_m, path``: the parts of each trip between its stops.
+
+    Stops are those of ``vessel_stops``, so a short pause at sea cuts nothing. The path has
+    :data:`N_WAYPOINTS` positions at equal distances, so speed does not affect it. A trip that went
+    nowhere has one row, without a path.
+    """
+    points = materialize(track_points(reports))
+    stretches = materialize(_stretches(points))
+    halfway = F.col("start_time") + (F.col("end_time") - F.col("start_time")) / 2
+    calls = track_stops(points).select("mmsi", halfway.alias("time"))
+    is_moving = F.col("sailed") & (geo.knots(F.col("metres"), F.col("seconds")) >= STILL_BELOW_KNOTS)
+    n_calls = F.count_if(~present("trip_no")).over(Window.partitionBy("mmsi").orderBy("time"))
+    under_way = (
+        stretches.where(is_moving)
+        .unionByName(calls, allowMissingColumns=True)
+        .withColumn("passage_no", n_calls)
+        .where(present("trip_no"))
+    )
+    return (
+        stretches.groupBy(TRIP)
+        .agg(F.min("time").alias("time"))
+        .join(_outlines(under_way), TRIP, "left")
+        .select(
+            *TRIP,
+            F.coalesce("start_time", "time").alias("start_time"),
+            F.zeroifnull("length_m").alias("length_m"),
+            "path",
+        )
+    )
+
+
+def route_centres(shaped: DataFrame, max_offset_m: float, min_trips: int) -> DataFrame:
+    """``peak, shape``: the mean shapes around which passages are densest.
+
+    A cell with ``min_trips`` passages near its mean is a seed. Each seed steps to the densest seed of
+    its own most typical passage, and those that stay where they are are the peaks.
+    """
+    draw, width = random.Random(0), CELL_OFFSETS * max_offset_m
+    places = [3 * waypoint + axis for waypoint in GRID_WAYPOINTS for axis in range(3)]
+    shifts = F.lit([[draw.random() for _ in places] for _ in range(N_GRIDS)])
+    indices = (F.floor(F.col("shape")[p] / width + F.col("shift")[n]) for n, p in enumerate(places))
+    in_cells = shaped.select("*", F.posexplode(shifts).alias("grid", "shift")).select(
+        *shaped.columns, F.xxhash64("grid", *indices).alias("node")
+    )
+    means = broadcast_if_small(
+        in_cells.groupBy("node")
+        .agg(F.count("*").alias("n_inside"), _mean_shape().alias("mean"))
+        .where(F.col("n_inside") >= min_trips)
+    )
+    near = materialize(
+        in_cells.join(means, "node")
+        .select("node", *PASSAGE, _offset_m(F.col("shape"), F.col("mean")).alias("offset_m"))
+        .where(F.col("offset_m") <= max_offset_m)
+    )
+    typical = F.min(F.struct(F.round("offset_m").alias("offset_m"), *PASSAGE)).alias("typical")
+    seeds = broadcast_if_small(
+        near.groupBy("node")
+        .agg(F.count("*").alias("density"), typical)
+        .where(F.col("density") >= min_trips)
+    )
+    densest = F.max(F.struct("density", "node"))["node"].alias("densest")
+    parents = (
+        seeds.select("node", "typical.*")
+        .join(near.join(seeds, "node").groupBy(PASSAGE).agg(densest), PASSAGE)
+        .select("node", F.nullif("densest", "node").alias("parent"))
+    )
+    return (
+        tree_roots(materialize(parents))
+        .join(means.withColumnRenamed("mean", "shape"), "node")
+        .groupBy(F.col("root").alias("peak"))
+        .agg(_mean_shape().alias("shape"))
+    )
 
 
-def _stretches(reports: DataFrame, cut_at_stops: bool) -> DataFrame:
-    """The legs sailed, without jumps, joined per five minutes and numbered by ``passage_no``.
+def route_offsets(shaped: DataFrame, centres: DataFrame, max_offset_m: float) -> DataFrame:
+    """The ``offset_m`` of each passage from every ``peak`` that may lie within ``max_offset_m``."""
+    # Two shapes are at least as far apart as their centroids, so no route is missed.
+    centroid = [
+        sum(F.col("shape")[3 * waypoint + axis] for waypoint in range(N_WAYPOINTS)) / N_WAYPOINTS
+        for axis in range(3)
+    ]
+    offset = _offset_m(F.col("a.shape"), F.col("b.shape")).alias("offset_m")
+    pairs = nearby_targets(shaped, centres, centroid, max_offset_m)
+    return pairs.select("a.mmsi", "a.start_time", "b.peak", offset)
+
 
-    Windows over them are bounded by a trip's duration, however often its vessel reports.
+def _stretches(points: DataFrame) -> DataFrame:
+    """Each trip's legs, joined per five minutes and by whether they were ``sailed``.
+
+    Windows over them are bounded by the log's duration, however often a vessel reports.
     """
-    metres = F.least("metres", geo.distance_m(F.col("start"), F.col("end")))
-    is_still = geo.knots(F.col("metres"), F.col("seconds")) < STILL_BELOW_KNOTS
-    in_order = Window.partitionBy("mmsi", "trip_no").orderBy("time")
     return (
-        trip_points(track_points(reports).drop("sog"))
-        .where(is_sailed_leg())
-        .groupBy("mmsi", "trip_no", floor_time(F.col("report_time"), STRETCH))
+        trip_points(points.drop("sog"))
+        .groupBy(*TRIP, is_sailed_leg().alias("sailed"), floor_time(F.col("report_time"), STRETCH))
         .agg(
             F.min("report_time").alias("time"),
             first_position().alias("start"),
@@ -53,21 +191,13 @@ def _stretches(reports: DataFrame, cut_at_stops: bool) -> DataFrame:
             F.sum(leg_metres()).alias("metres"),
             F.sum(leg_seconds()).alias("seconds"),
         )
-        .withColumn("metres", metres)
-        .withColumn("passage_no", F.count_if(is_still & F.lit(cut_at_stops)).over(in_order))
-        .where(~is_still)
+        .withColumn("metres", F.least("metres", geo.distance_m(F.col("start"), F.col("end"))))
+        .select(*TRIP, "sailed", "time", "start", "end", "metres", "seconds")
     )
 
 
-def trip_shapes(reports: DataFrame, cut_at_stops: bool = True) -> DataFrame:
-    """``mmsi, trip_no, start_time, length_m, path`` for the trips that went somewhere.
-
-    The path has :data:`N_WAYPOINTS` positions at equal distances, so speed does not affect it. With
-    ``cut_at_stops`` a trip runs from port to port; without, a ferry that is never out of range
-    makes a single trip of all its crossings.
-    """
-    passage = ["mmsi", "trip_no", "passage_no"]
-    trip = Window.partitionBy(passage)
+def _outlines(stretches: DataFrame) -> DataFrame:
+    passage = Window.partitionBy(*TRIP, "passage_no")
     start, end, metres, reached = map(F.col, ("start", "end", "metres", "reached_m"))
     target = F.col("waypoint") / (N_WAYPOINTS - 1) * F.col("length_m")
     progress = 1 - (reached - target) / metres
@@ -78,15 +208,13 @@ def trip_shapes(reports: DataFrame, cut_at_stops: bool = True) -> DataFrame:
     )
     waypoints = F.sort_array(F.collect_list(F.struct("waypoint", position.alias("position"))))
     return (
-        _stretches(reports, cut_at_stops)
-        .withColumn("reached_m", F.sum(metres).over(trip.orderBy("time")))
-        .withColumn("passed_m", F.lag(reached, default=-1.0).over(trip.orderBy("time")))
-        .withColumn("length_m", F.max(reached).over(trip))
-        .withColumn("start_time", F.min("time").over(trip))
-        .where(F.col("length_m") >= MIN_TRIP_METRES)
+        stretches.withColumn("reached_m", F.sum(metres).over(passage.orderBy("time")))
+        .withColumn("passed_m", F.lag(reached, default=-1.0).over(passage.orderBy("time")))
+        .withColumn("length_m", F.max(reached).over(passage))
+        .withColumn("start_time", F.min("time").over(passage))
         .withColumn("waypoint", F.explode(F.sequence(F.lit(0), F.lit(N_WAYPOINTS - 1))))
         .where((target > F.col("passed_m")) & (target <= reached))
-        .groupBy("mmsi", "trip_no", "start_time", "length_m")
+        .groupBy(*TRIP, "start_time", "length_m")
         .agg(waypoints.position.alias("path"))
     )
 
@@ -100,73 +228,10 @@ def _offset_m(shape: Column, other: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, item: total + item) / N_WAYPOINTS)
 
 
-def _density_peaks(trips: DataFrame, max_offset_m: float) -> DataFrame:
-    """``bundle, peak``: where each bundle ends up by always stepping to its densest neighbour."""
-    bundles = materialize(
-        trips.groupBy("bundle").agg(F.count("*").alias("n_trips"), _mean_shape().alias("shape"))
-    )
-    # Two shapes are at least as far apart as their centroids, so no neighbour is missed.
-    centroid = [
-        sum(F.col("shape")[3 * waypoint + axis] for waypoint in range(N_WAYPOINTS)) / N_WAYPOINTS
-        for axis in range(3)
-    ]
-    neighbours = materialize(
-        nearby_candidates(bundles, centroid, max_offset_m)
-        .where(_offset_m(F.col("a.shape"), F.col("b.shape")) <= max_offset_m)
-        .select(F.col("a.bundle").alias("node"), "a.n_trips", F.col("b.bundle").alias("other"))
-    )
-    densities = neighbours.groupBy("other").agg(F.sum("n_trips").alias("density"))
-    parents = (
-        neighbours.join(densities, "other")
-        .groupBy("node")
-        .agg(F.max(F.struct("density", "other")).other.alias("densest"))
-        .select("node", F.nullif("densest", "node").alias("parent"))
-    )
-    return tree_roots(materialize(parents)).select("node", "root").toDF("bundle", "peak")
-
-
-def learn_routes(
-    reports: DataFrame,
-    members_path: str,
-    max_offset_m: float = 5000.0,
-    min_trips: int = 3,
-    cut_at_stops: bool = True,
-) -> DataFrame:
-    """One row per route that ``min_trips`` follow to within ``max_offset_m``, busiest first.
-
-    Opposite directions are two routes. ``path`` and ``length_m`` are those of the trip nearest the
-    route's mean shape (``example_mmsi``, ``example_start``), so the path was really sailed. Every
-    shaped trip is written to ``members_path``, with a null ``route_id`` if it follows no route.
-    """
-
-    def in_space(waypoint: Column) -> Column:
-        return F.array(*geo.earth_centred_m(waypoint))
-
-    places = (3 * waypoint + axis for waypoint in BUNDLING_WAYPOINTS for axis in range(3))
-    bundle = F.concat_ws(" ", *(F.floor(F.col("shape")[place] / max_offset_m) for place in places))
-    trips = materialize(
-        trip_shapes(reports, cut_at_stops)
-        .withColumn("shape", F.flatten(F.transform("path", in_space)))
-        .withColumn("bundle", bundle)
-    )
-    trips = trips.join(_density_peaks(trips, max_offset_m), "bundle")
-    centres = broadcast_if_small(trips.groupBy("peak").agg(_mean_shape().alias("centre")))
-    trips = (
-        trips.join(centres, "peak")
-        .withColumn("offset_m", _offset_m(F.col("shape"), F.col("centre")))
-        .withColumn("peak", F.when(F.col("offset_m") <= max_offset_m, F.col("peak")))
-    )
-    routes = _describe_routes(trips, min_trips)
-    trips.join(routes.select("peak", "route_id"), "peak", "left").select(
-        "mmsi", "trip_no", "start_time", "length_m", "route_id"
-    ).write.parquet(members_path)
-    return routes.drop("peak").orderBy("route_id")
-
-
-def _describe_routes(trips: DataFrame, min_trips: int) -> DataFrame:
+def _describe_routes(members: DataFrame, min_trips: int) -> DataFrame:
     example = F.min(F.struct(F.round("offset_m"), "mmsi", "start_time", "length_m", "path"))
     routes = (
-        trips.where(F.col("peak").isNotNull())
+        members.where(present("peak"))
         .groupBy("peak")
         .agg(
             F.count("*").alias("n_trips"),

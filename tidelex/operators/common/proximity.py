@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelex.support.joins import salted_join
+
 # Wider cubes mean fewer copies of each point (3.4 on average in space) but more points to compare.
 CUBE_WIDTH_IN_DISTANCES = 4
+PAIRS_PER_BLOCK = 1000
 
 
 def nearby_candidates(
@@ -17,18 +20,45 @@ def nearby_candidates(
     Space is cut into cubes, and a row meets only the rows in the cubes within its reach, itself
     included. Each ordered pair occurs once. The caller applies the exact test.
     """
-    width, reach = CUBE_WIDTH_IN_DISTANCES * distance, 1.001 * distance
-    row = F.struct(*(name for name in points.columns if name not in keys))
-    cube = [f"_cube_{axis}" for axis in range(len(coordinates))]
-    at_home = searching = points
-    for name, value in zip(cube, coordinates):
-        in_reach = F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
-        at_home = at_home.withColumn(name, F.floor(value / width))
-        searching = searching.withColumn(name, F.explode(in_reach))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
+    cube = _cube_columns(coordinates)
+
+    def side(name: str, reach: float) -> DataFrame:
+        row = F.struct(*(column for column in points.columns if column not in keys)).alias(name)
         # Spark sorts fastest by the first join key, so one that tells most rows apart goes first.
-        return rows.select(F.xxhash64(*keys, *cube).alias("_hash"), *keys, *cube, row.alias(name))
+        spread_key = F.xxhash64(*keys, *cube).alias("_hash")
+        return _in_cubes(points, coordinates, distance, reach).select(spread_key, *keys, *cube, row)
 
-    pairs = side(searching, "a").join(side(at_home, "b").hint("merge"), ["_hash", *keys, *cube])
+    pairs = side("a", distance).join(side("b", 0).hint("merge"), ["_hash", *keys, *cube])
     return pairs.select(*keys, "a", "b")
+
+
+def nearby_targets(
+    points: DataFrame, targets: DataFrame, coordinates: Sequence[Column], distance: float
+) -> DataFrame:
+    """Pairs of a point ``a`` and a target ``b``, among them all within ``distance``, each once.
+
+    The points of a crowded cube are shared among tasks. The caller applies the exact test.
+    """
+    cube = _cube_columns(coordinates)
+
+    def side(rows: DataFrame, name: str, reach: float) -> DataFrame:
+        placed = _in_cubes(rows, coordinates, distance, reach)
+        return placed.select(*cube, F.struct(*rows.columns).alias(name))
+
+    sides = side(points, "a", 0), side(targets, "b", distance)
+    return salted_join(*sides, cube, PAIRS_PER_BLOCK).select("a", "b")
+
+
+def _cube_columns(coordinates: Sequence[Column]) -> list[str]:
+    return [f"_cube_{axis}" for axis in range(len(coordinates))]
+
+
+def _in_cubes(
+    rows: DataFrame, coordinates: Sequence[Column], distance: float, reach: float
+) -> DataFrame:
+    """Each row once for every cube within its reach, with a margin for rounding."""
+    width = CUBE_WIDTH_IN_DISTANCES * distance
+    for name, value in zip(_cube_columns(coordinates), coordinates):
+        first, last = (F.floor((value + side * 1.001 * reach) / width) for side in (-1, 1))
+        rows = rows.withColumn(name, F.explode(F.sequence(first, last)) if reach else first)
+    return rows

@@ -21,17 +21,16 @@ ANCHORAGE_CELLS_PER_DEGREE = 128
 NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def _stops(reports: DataFrame, min_duration: timedelta) -> DataFrame:
-    """:func:`vessel_stops` with the position of each stop's first point, ``arrival``."""
+def track_stops(points: DataFrame, min_duration: timedelta = MIN_STOP) -> DataFrame:
+    """:func:`vessel_stops` from track points, with each stop's first position, ``arrival``."""
 
     def interrupts(previous: Column, point: Column) -> Column:
         after_silence = further_apart(previous.report_time, point.report_time, MAX_LEG)
         return after_silence | (previous.sog >= STILL_BELOW_KNOTS)
 
-    points = track_points(reports).where(present("sog"))
     duration = seconds_between(F.col("start_time"), F.col("end_time"))
     return (
-        in_sequence(points, "mmsi", "report_time", interrupts)
+        in_sequence(points.where(present("sog")), "mmsi", "report_time", interrupts)
         .where(F.col("sog") < STILL_BELOW_KNOTS)
         .groupBy("mmsi", "run_no")
         .agg(
@@ -52,7 +51,7 @@ def vessel_stops(reports: DataFrame, min_duration: timedelta = MIN_STOP) -> Data
 
     Points without a speed are skipped; a silence that ends a trip also ends a stop.
     """
-    return _stops(reports, min_duration).drop("arrival")
+    return track_stops(track_points(reports), min_duration).drop("arrival")
 
 
 def stop_to_stop_flows(reports: DataFrame, min_duration: timedelta = MIN_STOP) -> DataFrame:
@@ -65,7 +64,7 @@ def stop_to_stop_flows(reports: DataFrame, min_duration: timedelta = MIN_STOP) -
     hours = seconds_between(F.lag("end_time").over(in_order), F.col("start_time")) / 3600
     route = ["origin", "destination"]
     passages = materialize(
-        _stops(reports, min_duration)
+        track_stops(track_points(reports), min_duration)
         .withColumn("destination", geo.cell(F.col("arrival")))
         .withColumns({"origin": F.lag("destination").over(in_order), "hours": hours})
         .where(F.col("origin") != F.col("destination"))
