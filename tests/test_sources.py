@@ -59,6 +59,16 @@ def test_csv_columns_are_bound_by_each_files_own_header(spark, setting, tmp_path
     ]
 
 
+@pytest.mark.parametrize("codec", ["none", "gzip", "deflate"])
+def test_both_csv_readers_take_the_very_first_line_as_the_header(spark, tmp_path, codec):
+    for content in (["", "station", "1"], ["station", "2"]):
+        text = frame(spark, "line", [(line,) for line in content]).coalesce(1)
+        text.write.mode("append").text(str(tmp_path / "100% a"), compression=codec)
+    for read in (positions.read_csv_log, positions.read_numbered_csv_log):
+        stations = read(spark, str(tmp_path / "100% a")).select("station")
+        assert sorted_rows(stations) == [(None,), (None,), ("2",)]
+
+
 def test_relevance_lines_survive_a_round_trip(spark, tmp_path):
     scores = [(";", 'a;"b', 0.25), ("C", "null", None)]
     path = str(tmp_path / "scores")

@@ -1,4 +1,7 @@
-"""A folder that holds the five raw inputs as Parquet tables named ``<table>.parquet``."""
+"""A folder that holds the five raw inputs as Parquet tables named ``<table>.parquet``.
+
+The position log may instead be CSV: a file or a folder named ``position_log.csv``.
+"""
 
 import posixpath
 from dataclasses import dataclass
@@ -7,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelex.sources.corpus import parse_assignments, parse_dictionary, parse_entries, parse_vectors
 from tidelex.sources.lines import LINES_SCHEMA, NUMBERED_LINES_SCHEMA
-from tidelex.sources.positions import LOG_SCHEMA, parse_csv_lines, parse_reports
+from tidelex.sources.positions import LOG_SCHEMA, parse_csv_lines, parse_reports, read_csv_log
+from tidelex.support.files import Location
 
 TABLE_SCHEMAS = {
     "position_log": LOG_SCHEMA,
@@ -28,6 +32,9 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """One of the raw tables, read with its declared schema."""
         path = posixpath.join(self.folder, f"{name}.parquet")
+        csv = Location(self.spark, posixpath.join(self.folder, f"{name}.csv"))
+        if name == "position_log" and csv.exists() and not Location(self.spark, path).exists():
+            return read_csv_log(self.spark, csv.path)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def reports(self) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tidelex.functions.text import csv_fields, integer, is_blank, non_empty, number
 from tidelex.functions.times import instant, written_date
-from tidelex.sources.lines import read_numbered_lines, read_split_lines
+from tidelex.sources.heads import files_reaching, first_line, read_first_lines
+from tidelex.sources.lines import read_numbered_lines
+from tidelex.support.frames import empty_frame
 from tidelex.support.joins import broadcast_if_small
 
 NUMBER_COLUMNS = ("longitude", "latitude", "speedoverground", "courseoverground", "heading")
@@ -44,24 +46,33 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
-def _bind_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Replace ``line`` by the log's text columns, placed by the ``header`` of the line's file."""
+def _with_places(headers: DataFrame) -> DataFrame:
+    """Add ``places``: where the ``header`` has each of the log's columns, from 1, else 0."""
     lowered = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
     places = [F.array_position("names", name).cast("int").alias(name) for name in LOG_COLUMNS]
-    layouts = headers.withColumn("names", csv_fields(lowered)).select(
-        "file_name", "header", F.struct(*places).alias("places")
-    )
+    named = headers.withColumn("names", csv_fields(lowered))
+    return named.select(*headers.columns, F.struct(*places).alias("places"))
+
+
+def _bind_columns(lines: DataFrame, *kept: str) -> DataFrame:
+    """Some columns and the log's text columns, from lines with their file's header and places."""
 
     def value(name: str) -> Column:
         return non_empty(F.get("values", F.col("places")[name] - 1)).alias(name)
 
     line = F.col("line")
     return (
-        lines.where(~is_blank(line))
-        .join(broadcast_if_small(layouts), "file_name")
-        .where(~line.eqNullSafe(F.col("header")))
+        lines.where(~is_blank(line) & ~line.eqNullSafe(F.col("header")))
         .withColumn("values", csv_fields(line))
-        .select(*(name for name in lines.columns if name != "line"), *map(value, LOG_COLUMNS))
+        .select(*kept, *map(value, LOG_COLUMNS))
+    )
+
+
+def _delivered_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("line"),
     )
 
 
@@ -76,7 +87,8 @@ def parse_csv_lines(numbered_lines: DataFrame) -> DataFrame:
     headers = numbered_lines.join(broadcast_if_small(starts), ["file_name", "line_no"]).select(
         "file_name", F.col("line").alias("header")
     )
-    return _bind_columns(numbered_lines, headers.distinct())
+    layouts = broadcast_if_small(_with_places(headers.distinct()))
+    return _bind_columns(numbered_lines.join(layouts, "file_name"), "file_name", "line_no")
 
 
 def read_numbered_csv_log(spark: SparkSession, path: str) -> DataFrame:
@@ -88,16 +100,26 @@ def read_csv_log(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as a raw log, read as :func:`parse_csv_lines` does but without numbering lines.
 
     Spark's CSV source would apply one file's header to all files and silently mix up their columns.
+    ``delivered_at`` is when each file was last written.
     """
-    lines = read_split_lines(spark, path)
-    headers = (
-        lines.where((F.col("split_start") == 0) & ~is_blank(F.col("line")))
-        .groupBy("file_name")
-        .agg(F.min_by("line", "scan_no").alias("header"))
-    )
-    return _bind_columns(lines.select("file_name", "line"), headers).drop("file_name")
+    headers = read_first_lines(spark, path).withColumnRenamed("line", "header")
+    layouts = broadcast_if_small(_with_places(headers))
+    lines = _delivered_lines(spark.read.text(path)).join(layouts, "file_name")
+    return _bind_columns(lines, "delivered_at").select(*LOG_COLUMNS, "delivered_at")
+
+
+def parse_csv_stream(text: DataFrame) -> DataFrame:
+    """A stream of Spark's text source as a raw log, read as :func:`read_csv_log` does."""
+    lines = _delivered_lines(text).withColumn("header", first_line(F.col("file_name")))
+    return _bind_columns(_with_places(lines), "delivered_at").select(*LOG_COLUMNS, "delivered_at")
 
 
-def read_parquet_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log from Parquet: nine text columns and ``delivered_at``, when each row arrived."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+def read_parquet_log(spark: SparkSession, path: str, needed_from: int | None = None) -> DataFrame:
+    """The raw log from Parquet: nine text columns and ``delivered_at``, when each row arrived.
+
+    Files that were delivered wholly before ``needed_from``, in microseconds, may be left out.
+    """
+    if needed_from is None:
+        return spark.read.schema(LOG_SCHEMA).parquet(path)
+    paths = files_reaching(spark, path, "delivered_at", needed_from)
+    return spark.read.schema(LOG_SCHEMA).parquet(*paths) if paths else empty_frame(spark, LOG_SCHEMA)
