@@ -16,6 +16,8 @@ def run(spark, tmp_path, capsys):
     write_lines(tmp_path / "stems", "oil 7 1.0")
     csv = ["mmsi,station,timestamp,speedoverground", f"9,1,{at(0)},4", f"9,2,{at(1)},6"]
     write_lines(tmp_path / "log.csv", *csv)
+    at_two_stations = [f"9,{station},{at(0)},5" for station in (8006, 10003)]
+    write_lines(tmp_path / "data/position_log.csv", csv[0], *at_two_stations)
     write_table(tmp_path / "log/part.parquet", "position_log", [report(), report()])
 
     def command(line: str, status: int = 0) -> str:
@@ -51,6 +53,9 @@ def test_loaders(spark, run, tmp_path, line):
         ("audit-lines @topics @vectors @stems @out", "n_one_field"),
         ("update-relevance @topics @vectors @store", "Applied 2 file(s)"),
         ("ingest @log @store", "repeat"),
+        ("ingest @log.csv @store --format csv", "bad_mmsi"),
+        ("refresh-summary @log.csv @store --format csv", "Applied 1 load(s)"),
+        ("query cross_station_avg_speed @data", "5.0"),
         ("backfill @log @log.csv @store", "Changed 2 row(s)"),
         ("refresh-summary @log @store --through 2025-10-03", "Applied 0 load(s)"),
         ("refresh-summary @log @store --through 2025-10-04", "Applied 1 load(s)"),

@@ -83,9 +83,9 @@ def test_ingest_stores_the_earliest_copy_and_quarantines_the_rest_unchanged(spar
     for _ in range(2):
         position_ingest.ingest_positions(log, store)
         stored = store.read(position_ingest.POSITIONS)
-        assert sorted_rows(stored.select("delivered_at", "speedoverground", "n_copies")) == [
-            (at(1), 10.0, 4),
-            (at(MINUTES_PER_DAY + 5), None, 1),
+        assert sorted_rows(stored.select("delivered_at", "speedoverground")) == [
+            (at(1), 10.0),
+            (at(MINUTES_PER_DAY + 5), None),
         ]
         found = rows(store.read(position_ingest.QUARANTINE))
         expected = [(*row.values(), outcome) for row, outcome in quarantined]
@@ -94,6 +94,14 @@ def test_ingest_stores_the_earliest_copy_and_quarantines_the_rest_unchanged(spar
     assert vessel_trips(stored).count() == 2
 
 
+def test_ingest_keeps_earlier_deliveries_and_finds_their_copies(spark, store):
+    position_ingest.ingest_positions(log_frame(spark, [report(), report(mmsi=1)]), store)
+    later = [report(delay=60), report(delay=60, latitude="10.0"), report(1, delay=59)]
+    assert position_ingest.ingest_positions(log_frame(spark, later), store) == 3
+    outcomes = position_ingest.ingest_summary(store).select("outcome", "n_rows")
+    assert sorted_rows(outcomes) == [("bad_mmsi", 1), ("repeat", 1), ("stored", 3)]
+
+
 def test_backfill_merge_is_repeatable_and_prefers_later_files(spark, store, tmp_path):
     def backfill(name, *corrections):
         lines = (f"{at(minute)}Z,8006,200000002,{status}" for minute, status in corrections)

@@ -5,13 +5,12 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelex.functions.times import DAY
 from tidelex.operators.vessels.speeds import STATION_A, STATION_B
 from tidelex.plans import corpus_load, position_backfill, position_ingest, summary_refresh
 from tidelex.plans.relevance_job import MalformedInputError, run_relevance_job
@@ -19,8 +18,14 @@ from tidelex.plans.relevance_update import update_relevance_from_files
 from tidelex.plans.vessel_report import run_vessel_report
 from tidelex.queries.catalog import QUERIES
 from tidelex.sources.corpus import read_assignments
+from tidelex.sources.deliveries import last_applied
 from tidelex.sources.lines import read_lines
-from tidelex.sources.positions import parse_reports, read_numbered_csv_log, read_parquet_log
+from tidelex.sources.positions import (
+    parse_reports,
+    read_csv_log,
+    read_numbered_csv_log,
+    read_parquet_log,
+)
 from tidelex.sources.store import Store
 from tidelex.streaming import feeds, timely, totals, visits
 from tidelex.streaming.corpus import start_term_category_counts
@@ -41,7 +46,7 @@ PATH_HELP = {
     "vectors": "text files of '<doc id> <term id>:<weight> ...' lines",
     "dictionary": "text files of '<stem> <term id> ...' lines",
     "csv": "CSV position files, each with a header",
-    "log": "the raw position log as Parquet, with delivered_at",
+    "log": "the raw position log: Parquet with delivered_at, or CSV files with a header",
     "inbox": "the folder in which new files arrive",
     "store": "the folder that holds this job's tables from run to run",
     "output": "the folder to create",
@@ -89,26 +94,33 @@ def load_positions(spark: SparkSession, args: Namespace) -> None:
     parse_reports(read_numbered_csv_log(spark, args.csv)).write.parquet(args.output)
 
 
+def _recent_log(args: Namespace, store: Store) -> DataFrame:
+    if args.format == "csv":
+        return read_csv_log(store.spark, args.log)
+    return read_parquet_log(store.spark, args.log, last_applied(store))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Store the log's valid reports and quarantine the rest."""
+    """Store the log's new valid reports and quarantine the rest."""
     store = Store(spark, args.store)
-    position_ingest.ingest_positions(read_parquet_log(spark, args.log), store)
+    position_ingest.ingest_positions(_recent_log(args, store), store)
     outcomes = position_ingest.ingest_summary(store).groupBy("outcome")
     outcomes.agg(F.sum("n_rows").alias("n_rows")).orderBy("outcome").show()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Merge CSV files that stations sent later into a table, made from the log on the first run."""
+    """Merge the log's new reports, and CSV files that stations sent later, into one table."""
     store = Store(spark, args.store)
-    position_backfill.store_log(parse_reports(read_parquet_log(spark, args.log)), store)
+    position_backfill.store_log(parse_reports(_recent_log(args, store)), store)
     reports = parse_reports(read_numbered_csv_log(spark, args.csv))
     print(f"Changed {position_backfill.merge_backfill(reports, store)} row(s)")
 
 
 def refresh_summary(spark: SparkSession, args: Namespace) -> None:
-    """Apply new days of deliveries to the stored summary per station and day."""
-    reports = parse_reports(read_parquet_log(spark, args.log))
-    loads = summary_refresh.refresh_summary(reports, Store(spark, args.store), args.through)
+    """Apply new deliveries to the stored summary per station and day."""
+    store = Store(spark, args.store)
+    reports = parse_reports(_recent_log(args, store))
+    loads = summary_refresh.refresh_summary(reports, store, args.through)
     print(f"Applied {len(loads)} load(s)")
 
 
@@ -126,7 +138,7 @@ def stream_vectors(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of raw Parquet tables."""
+    """Run a ready-made query over a folder of raw tables."""
     function = QUERIES[args.name]
     options = {"output": args.keep} if args.keep else {}
     if options and "output" not in inspect.signature(function).parameters:
@@ -149,6 +161,8 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(run=run)
         for path in paths:
             options.add_argument(path, help=PATH_HELP[path])
+        if "log" in paths:
+            options.add_argument("--format", choices=LOG_FEEDS, default="parquet")
         return options
 
     command(relevance, "assignments", "vectors", "dictionary", "output").add_argument(
@@ -169,10 +183,7 @@ def build_parser() -> ArgumentParser:
     command(ingest, "log", "store")
     command(backfill, "log", "csv", "store")
     command(refresh_summary, "log", "store").add_argument(
-        "--through",
-        type=date.fromisoformat,
-        default=datetime.now(timezone.utc).date() - DAY,
-        help="the last day whose deliveries are complete (default: yesterday in UTC)",
+        "--through", type=date.fromisoformat, help="leave out deliveries after this day in UTC"
     )
 
     log_stream = command(stream_log, "inbox", "store")
@@ -184,7 +195,7 @@ def build_parser() -> ArgumentParser:
 
     named = command(query)
     named.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    named.add_argument("data", help="the folder with position_log.parquet and the other tables")
+    named.add_argument("data", help="the folder with position_log.parquet or .csv, and the rest")
     named.add_argument("--save", help="write the whole result to this new Parquet folder")
     named.add_argument("--keep", help="keep the tables or models it writes in this folder")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)

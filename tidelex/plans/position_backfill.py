@@ -1,77 +1,89 @@
 """A position table with one row per report, and the merge of the files that stations send later."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelex.functions.times import utc_date
+from tidelex.sources.deliveries import newest_delivery, since_last_delivery
 from tidelex.sources.store import Store, Table
-from tidelex.support.frames import keep, present
-from tidelex.support.joins import broadcast_if_small
-from tidelex.support.scratch import materialize, materialize_measured
+from tidelex.support.frames import is_among, keep, present
+from tidelex.support.scratch import materialize_measured
 
 KEY = ("station", "mmsi", "report_time")
 VALUES = ("latitude", "longitude", "speedoverground", "courseoverground", "heading", "status")
 ORIGIN = ("file_name", "line_no")
+# Of the reports with one key, the greatest in this order wins. Those of the log have no origin.
+PRECEDENCE = (*ORIGIN, "delivered_at", *VALUES)
 KEPT, INSERTED, REPLACED = "kept", "inserted", "replaced"
 
-# file_name and line_no tell which backfill line a row came from, and are null for rows of the log.
 MERGED_POSITIONS = Table(
     "merged_positions",
     "station string, mmsi string, report_time timestamp, latitude double, longitude double, "
     "speedoverground double, courseoverground double, heading double, status string, "
-    "action string, file_name string, line_no bigint",
-    keys=KEY,
+    "file_name string, line_no bigint, delivered_at timestamp, in_log boolean, utc_date date",
+    keys=(*KEY, "utc_date"),
+    partition_by=("utc_date",),
 )
 
 
-def _winners(reports: DataFrame, *precedence: str) -> DataFrame:
-    """Per complete key, the report that is greatest in ``precedence`` and then in its values."""
-    return (
-        keep(reports.select(*KEY, *precedence, *VALUES), present(*KEY))
-        .groupBy(*KEY)
-        .agg(F.max(F.struct(*precedence, *VALUES)).alias("winner"))
-        .select(*KEY, "winner.*")
-    )
-
-
-def store_log(reports: DataFrame, store: Store) -> bool:
-    """Create :data:`MERGED_POSITIONS` from the log's reports; the latest delivery of a key wins.
+def store_log(reports: DataFrame, store: Store) -> int:
+    """Upsert the log's new deliveries into :data:`MERGED_POSITIONS`; returns the rows changed.
 
-    If the table exists it is left alone, so running a job again cannot undo a merge. Returns
-    whether the table was created.
+    The latest delivery of a key wins, but never over a backfill report. So the log and the backfill
+    may grow in turns, and running either step again changes nothing.
     """
-    if store.holds(MERGED_POSITIONS):
-        return False
-    with store.commit() as changes:
-        rows = _winners(reports, "delivered_at").withColumn("action", F.lit(KEPT))
-        changes.replace(MERGED_POSITIONS, rows)
-    return True
+    return _upsert(since_last_delivery(reports, store).drop(*ORIGIN), store, from_log=True)
 
 
 def merge_backfill(backfill: DataFrame, store: Store) -> int:
-    """Upsert reports that have a ``file_name`` and ``line_no``. Returns the number of changed rows.
+    """Upsert reports that have a ``file_name`` and ``line_no``; returns the rows changed.
 
     A backfill report replaces the log's, and one from an earlier file or line. So files may be
-    merged in any order, and merging one again changes nothing. ``action`` becomes ``replaced`` if
-    the log had the key and ``inserted`` if not. Only the changed rows are written.
+    merged in any order, and merging one again changes nothing.
     """
-    offered = materialize(_winners(backfill, *ORIGIN))
-    stored = (
-        store.read(MERGED_POSITIONS)
-        .join(broadcast_if_small(offered.select(*KEY)), list(KEY), "left_semi")
-        .select(*KEY, F.struct(*ORIGIN).alias("stored_origin"), "action")
+    return _upsert(backfill.drop("delivered_at"), store, from_log=False)
+
+
+def merged_positions(store: Store) -> DataFrame:
+    """Each key with its values, and its ``action``: whether the log, the backfill or both have it."""
+    action = F.when(~present("file_name"), KEPT).when(F.col("in_log"), REPLACED).otherwise(INSERTED)
+    return store.read(MERGED_POSITIONS).select(*KEY, *VALUES, action.alias("action"))
+
+
+def _upsert(reports: DataFrame, store: Store, from_log: bool) -> int:
+    """Only the days on offer are read, and only the changed rows are written."""
+    offered, measured = materialize_measured(
+        _winners(reports), days=F.collect_set("utc_date"), newest=newest_delivery()
+    )
+    stored = store.read(MERGED_POSITIONS, where=is_among("utc_date", measured["days"])).select(
+        *KEY, _version(F.struct(*PRECEDENCE), F.col("in_log")).alias("stored")
     )
-    is_newer = F.col("stored_origin").isNull() | (F.struct(*ORIGIN) > F.col("stored_origin"))
-    action = F.when(F.col("action").isin(KEPT, REPLACED), REPLACED).otherwise(INSERTED)
-    changed, measured = materialize_measured(
-        offered.join(stored, list(KEY), "left").where(is_newer).withColumn("action", action),
-        n_rows=F.count("*"),
+    winner = F.greatest(F.struct(*PRECEDENCE), "stored.report")
+    changed = (
+        offered.join(stored, list(KEY), "left")
+        .withColumn("merged", _version(winner, F.greatest(F.lit(from_log), "stored.in_log")))
+        .where(~F.col("merged").eqNullSafe(F.col("stored")))
+        .select(*KEY, "utc_date", "merged.report.*", "merged.in_log")
     )
-    if measured["n_rows"]:
-        with store.commit() as changes:
-            changes.upsert(MERGED_POSITIONS, changed)
-    return measured["n_rows"]
+    n_changed = changed.count()
+    if n_changed:
+        progress = {"delivered_through": measured["newest"]} if from_log else {}
+        with store.commit(**progress) as changes:
+            write = changes.upsert if store.holds(MERGED_POSITIONS) else changes.replace
+            write(MERGED_POSITIONS, changed)
+    return n_changed
 
 
-def merged_positions(store: Store) -> DataFrame:
-    """The merged table: each key with its values and its ``action``."""
-    return store.read(MERGED_POSITIONS).drop(*ORIGIN)
+def _version(report: Column, in_log: Column) -> Column:
+    return F.struct(report.alias("report"), in_log.alias("in_log"))
+
+
+def _winners(reports: DataFrame) -> DataFrame:
+    """The winning report of each complete key, in the columns of the table."""
+    ranked = [name for name in PRECEDENCE if name in reports.columns]
+    return MERGED_POSITIONS.conform(
+        keep(reports.select(*KEY, *ranked), present(*KEY))
+        .groupBy(*KEY)
+        .agg(F.max(F.struct(*ranked)).alias("winner"))
+        .select(*KEY, "winner.*", utc_date(F.col("report_time")).alias("utc_date"))
+    )

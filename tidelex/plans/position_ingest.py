@@ -1,86 +1,94 @@
 """Validation of the raw position log into a typed table and a quarantine."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelex.functions.navigation import has_usable_position
 from tidelex.functions.times import written_date
+from tidelex.sources.deliveries import commit_deliveries, newest_delivery, unapplied_rows
 from tidelex.sources.positions import LOG_COLUMNS, LOG_SCHEMA, empty_as_null, parse_reports
 from tidelex.sources.store import Store, Table
-from tidelex.support.frames import keep, present, repeat_rows
-from tidelex.support.joins import broadcast_if_small
-from tidelex.support.scratch import materialize
+from tidelex.support.frames import is_among, present, repeat_rows
+from tidelex.support.scratch import materialize_measured
+from tidelex.support.session import run_together
 
 STORED, REPEAT = "stored", "repeat"
+RAW_COLUMNS = (*LOG_COLUMNS, "delivered_at")
+# Typing loses a value's spelling, so a hash of all nine texts tells a vessel's reports of one time and
+# station apart.
+MESSAGE = ["text_hash", "timestamp", "station", "mmsi"]
 
 POSITIONS = Table(
     "positions",
     "timestamp string, report_time timestamp, station string, station_number int, mmsi string, "
     "longitude double, latitude double, speedoverground double, courseoverground double, "
-    "heading double, status string, delivered_at timestamp, n_copies bigint, date date",
+    "heading double, status string, delivered_at timestamp, text_hash bigint, date date",
     partition_by=("date",),
 )
 QUARANTINE = Table("quarantine", f"{LOG_SCHEMA}, outcome string")
 
 
-def ingest_positions(log: DataFrame, store: Store) -> None:
-    """Store each valid report of a raw log once in :data:`POSITIONS`, and quarantine the rest.
+def ingest_positions(log: DataFrame, store: Store) -> int:
+    """Add the log's new valid reports to :data:`POSITIONS`, each once, and quarantine the rest.
 
     A quarantined report keeps its text and gets the first ``outcome`` that applies: ``no_time``,
     ``no_station``, ``bad_mmsi`` (not nine digits), ``no_position``, or ``repeat`` for every copy
     but one of the earliest delivered. Bad speeds, angles and statuses reject nothing.
 
-    One commit replaces both tables, so they always match, and a second run leaves them the same.
-    The vessel operators take the stored table as their ``reports``.
+    Only deliveries that the store lacks are read, once, and only their dates are searched for earlier
+    copies. One commit adds to both tables. Returns the number of rows taken from the log. The vessel
+    operators take the stored table as their ``reports``.
     """
-    originals = parse_reports(
-        empty_as_null(log)
-        .groupBy(*LOG_COLUMNS)
-        .agg(F.min("delivered_at").alias("delivered_at"), F.count("*").alias("n_copies"))
+    arrived, measured = materialize_measured(
+        _judge(unapplied_rows(log.select(*RAW_COLUMNS), store)),
+        n_rows=F.sum("n_copies"),
+        newest=newest_delivery(),
+        dates=F.collect_set("date"),
     )
-    rejected = keep(_with_rejection(log), present("outcome"))
-    with store.commit() as changes:
-        stored = changes.replace(POSITIONS, keep(originals, _rejection().isNull()))
-        changes.replace(QUARANTINE, QUARANTINE.conform(rejected).unionByName(_repeats(log, stored)))
+    if not measured["n_rows"]:
+        return 0
+    known = store.read(POSITIONS, where=is_among("date", measured["dates"]))
+    judged = arrived.join(known.select(*MESSAGE, F.lit(True).alias("known")), MESSAGE, "left")
+    is_stored = F.col("is_first") & ~present("outcome") & ~present("known")
+    refused = judged.select(
+        *RAW_COLUMNS,
+        F.coalesce("outcome", F.lit(REPEAT)).alias("outcome"),
+        (F.col("n_copies") - is_stored.cast("int")).alias("n_copies"),
+    )
+    added = {
+        POSITIONS: parse_reports(judged.where(is_stored)),
+        QUARANTINE: repeat_rows(refused, "n_copies"),
+    }
+    taken = arrived.select(*RAW_COLUMNS, "n_copies")
+    with commit_deliveries(store, taken, measured["newest"]) as changes:
+        run_together(store.spark, lambda table: changes.append(table, added[table]), added)
+    return measured["n_rows"]
 
 
-def _rejection() -> Column:
-    """The outcome that rejects a typed report, null for a valid one."""
-    return (
+def _judge(log: DataFrame) -> DataFrame:
+    """Counted raw rows with their ``date``, any rejecting ``outcome``, and which ``is_first``.
+
+    Copies are counted before they are put in order, so a report that was delivered millions of times
+    brings only a row per delivery to one task.
+    """
+    rejection = (
         F.when(~present("report_time"), "no_time")
         .when(~present("station"), "no_station")
         .when(~present("mmsi") | ~F.col("mmsi").rlike(r"\A\d{9}\z"), "bad_mmsi")
         .when(~has_usable_position(), "no_position")
     )
+    counted = log.groupBy(*RAW_COLUMNS).agg(F.sum("n_copies").alias("n_copies"))
+    in_order = Window.partitionBy(MESSAGE).orderBy("delivered_at", *LOG_COLUMNS)
+    return (
+        parse_reports(counted.withColumn("raw", F.struct(*counted.columns)))
+        .select("raw.*", "date", rejection.alias("outcome"))
+        .withColumn("text_hash", _text_hash())
+        .withColumn("is_first", F.row_number().over(in_order) == 1)
+    )
 
 
-def _with_rejection(log: DataFrame) -> DataFrame:
-    """Raw rows, unchanged, with their :func:`_rejection` as ``outcome``."""
-    reports = parse_reports(log.withColumn("raw", F.struct(*log.columns)))
-    return reports.select("raw.*", _rejection().alias("outcome"))
-
-
-def _repeats(log: DataFrame, stored: DataFrame) -> DataFrame:
-    """The valid raw reports, less one earliest copy of each.
-
-    Copies are counted and then written out again, rather than numbered in a window, so that a
-    report that was delivered millions of times is never held by one task.
-    """
-    raw_columns = [*LOG_COLUMNS, "delivered_at"]
-    # The hash only narrows the log down to suspects. Their full text decides.
-    message = F.xxhash64("timestamp", "station", "mmsi").alias("message")
-    repeated = broadcast_if_small(stored.where(F.col("n_copies") > 1).select(message))
-    suspects = log.select("*", message).join(repeated, "message", "left_semi")
-    counted = suspects.groupBy(raw_columns).count()
-    copies = materialize(keep(_with_rejection(counted), ~present("outcome")).drop("outcome"))
-    originals = (
-        empty_as_null(copies.withColumn("raw", F.struct("delivered_at", *LOG_COLUMNS)))
-        .groupBy(*LOG_COLUMNS)
-        .agg(F.min("raw").alias("raw"))
-        .select("raw.*", F.lit(-1).alias("count"))
-    )
-    surplus = copies.unionByName(originals).groupBy(raw_columns).agg(F.sum("count").alias("count"))
-    return repeat_rows(surplus, "count").withColumn("outcome", F.lit(REPEAT))
+def _text_hash() -> Column:
+    return F.xxhash64(*(F.coalesce(name, F.lit("")) for name in LOG_COLUMNS))
 
 
 def ingest_summary(store: Store) -> DataFrame:

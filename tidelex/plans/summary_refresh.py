@@ -8,12 +8,14 @@ from datetime import date, datetime, time, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelex.functions.navigation import linear_gap
 from tidelex.functions.times import utc_date
-from tidelex.operators.vessels.tallies import as_tallies, average_gap
+from tidelex.operators.vessels.tallies import average_gap
+from tidelex.sources.deliveries import commit_deliveries, newest_delivery, unapplied_rows
 from tidelex.sources.store import Store, Table
-from tidelex.support.frames import present, union_all
+from tidelex.support.frames import is_among, present, sum_if, union_all
 from tidelex.support.joins import broadcast_if_small, null_safe_join
-from tidelex.support.scratch import materialize
+from tidelex.support.scratch import materialize_measured
 
 STATION_DAY = ("station", "date")
 SUMS = ("n_positions", "n_gaps", "gap_sum")
@@ -25,40 +27,51 @@ SUMMARY = Table(
     keys=STATION_DAY,
 )
 # Distinct counts cannot be added up, so the vessels that are already counted are remembered.
-COUNTED_VESSELS = Table("counted_vessels", "station string, date date, mmsi string")
+COUNTED_VESSELS = Table(
+    "counted_vessels", "station string, mmsi string, date date", partition_by=("date",)
+)
 
 
 def applied_loads(store: Store) -> list[date]:
-    """The loads that the summary includes."""
+    """The loads that the summary includes; the last of them maybe only in part."""
     return [date.fromisoformat(day) for day in store.progress.get("applied_loads", [])]
 
 
 def pending_loads(reports: DataFrame, store: Store) -> list[date]:
-    """The loads of the log that the summary lacks, in order. One row per day is collected."""
-    delivered = reports.select(utc_date(F.col("delivered_at"))).distinct().collect()
-    return sorted({day for (day,) in delivered} - set(applied_loads(store)))
+    """The loads with reports that the summary lacks, in order. One row per day is collected."""
+    loads = _unapplied(reports, store).select(utc_date(F.col("delivered_at"))).distinct()
+    return sorted(load for (load,) in loads.collect())
 
 
-def refresh_summary(reports: DataFrame, store: Store, through: date = date.max) -> list[date]:
-    """Apply the pending loads up to the day ``through``, and return them.
+def refresh_summary(reports: DataFrame, store: Store, through: date | None = None) -> list[date]:
+    """Apply the reports that the summary lacks, up to the load ``through``; return their loads.
 
-    A load is applied only once, so ``through`` should be the last day whose deliveries are
-    complete. The changed rows and the record of applied loads are committed together, which makes
-    it safe to run again after a stop.
+    A load that is still arriving is applied as far as it has come, and the next run takes the rest.
+    Only new deliveries and the dates that they touch are read. The changed rows and the record of
+    what is applied are committed together, which makes it safe to run again after a stop.
     """
-    loads = [load for load in pending_loads(reports, store) if load <= through]
-    if not loads:
+    if through:
+        end = datetime.combine(through, time.max, timezone.utc)
+        reports = reports.where(F.col("delivered_at") <= end)
+    unapplied = _unapplied(reports, store)
+    arrived, measured = materialize_measured(
+        _vessel_tallies(unapplied),
+        loads=F.sort_array(F.collect_set("last_load")),
+        dates=F.collect_set("date"),
+        newest=newest_delivery(),
+    )
+    if not measured["loads"]:
         return []
-    arrived = materialize(_vessel_tallies(reports, loads))
     touched = broadcast_if_small(arrived.select(*STATION_DAY).distinct())
 
     def touched_rows(table: Table) -> DataFrame:
-        return null_safe_join(store.read(table), touched, STATION_DAY, "left_semi")
+        on_those_dates = store.read(table, where=is_among("date", [*measured["dates"], None]))
+        return null_safe_join(on_those_dates, touched, STATION_DAY, "left_semi")
 
-    heard = arrived.where(present("mmsi")).select(*STATION_DAY, "mmsi")
+    heard = arrived.where(present("mmsi")).select(*STATION_DAY, "mmsi").distinct()
     uncounted = null_safe_join(heard, touched_rows(COUNTED_VESSELS), heard.columns, "left_anti")
-    applied = sorted(load.isoformat() for load in applied_loads(store) + loads)
-    with store.commit(applied_loads=applied) as changes:
+    applied = sorted({load.isoformat() for load in applied_loads(store) + measured["loads"]})
+    with commit_deliveries(store, unapplied, measured["newest"], applied_loads=applied) as changes:
         new_vessels = changes.append(COUNTED_VESSELS, uncounted).withColumn("n_vessels", F.lit(1))
         changes.upsert(
             SUMMARY,
@@ -69,17 +82,24 @@ def refresh_summary(reports: DataFrame, store: Store, through: date = date.max)
                 F.max("last_load").alias("last_load"),
             ),
         )
-    return loads
+    return measured["loads"]
+
 
+def _unapplied(reports: DataFrame, store: Store) -> DataFrame:
+    needed = reports.select(*STATION_DAY, "mmsi", "heading", "courseoverground", "delivered_at")
+    return unapplied_rows(needed, store)
 
-def _vessel_tallies(reports: DataFrame, loads: list[date]) -> DataFrame:
-    # The plain comparison lets the reader skip the files of older loads.
-    start = datetime.combine(loads[0], time(), timezone.utc)
-    load = utc_date(F.col("delivered_at"))
+
+def _vessel_tallies(reports: DataFrame) -> DataFrame:
     return (
-        as_tallies(reports.where((F.col("delivered_at") >= start) & load.isin(loads)))
-        .groupBy(*STATION_DAY, "mmsi")
-        .agg(*(F.sum(name).alias(name) for name in SUMS), F.max(load).alias("last_load"))
+        reports.withColumn("gap", linear_gap())
+        .groupBy(*STATION_DAY, "mmsi", utc_date(F.col("delivered_at")).alias("last_load"))
+        .agg(
+            F.sum("n_copies").alias("n_positions"),
+            sum_if(present("gap"), "n_copies").alias("n_gaps"),
+            F.sum(F.col("gap") * F.col("n_copies")).alias("gap_sum"),
+            F.max("delivered_at").alias("delivered_at"),
+        )
     )
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,12 +30,17 @@ FOLDERS_PER_GENERATION = 8
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with ``keys`` holds a row per key, and null is a key like any other."""
+    """A stored table. One with ``keys`` holds a row per key, and null is a key like any other.
+
+    A read with a condition on ``partition_by`` opens only the folders that match. A table may
+    instead be kept in the order ``sort_by``; a condition on its first column then skips files.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly this table's columns, matched by name; missing ones are null."""
@@ -63,13 +68,16 @@ class Store:
         """Whether the table has ever been written."""
         return table.name in self._manifest(self.version)["tables"]
 
-    def read(self, *tables: Table) -> DataFrame:
+    def read(self, *tables: Table, where: Column | None = None) -> DataFrame:
         """A table, or the union of several, as of the last commit; empty if never written.
 
-        Later commits do not alter the returned frame.
+        ``where`` is applied to each folder before they are merged, so in a table with keys it may
+        test only those. Later commits do not alter the returned frame.
         """
         parts = self._manifest(self.version)["tables"]
-        return union_all(_combine(self.root, table, parts.get(table.name, [])) for table in tables)
+        return union_all(
+            _combine(self.root, table, parts.get(table.name, []), where) for table in tables
+        )
 
     @contextmanager
     def commit(self, **progress) -> Iterator["Changes"]:
@@ -136,8 +144,13 @@ class Changes:
 
     def _write(self, table: Table, rows: DataFrame, generation: int | None) -> dict:
         folder = f"{table.name}-{uuid.uuid4().hex}"
-        writer = table.conform(rows).write.partitionBy(*table.partition_by)
-        writer.parquet(_folder_path(self._root, folder))
+        rows = table.conform(rows)
+        if table.partition_by:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", *table.partition_by)
+        elif table.sort_by:
+            rows = rows.orderBy(*table.sort_by)
+        rows.write.partitionBy(*table.partition_by).parquet(_folder_path(self._root, folder))
         return {"folder": folder, "generation": generation}
 
 
@@ -145,7 +158,9 @@ def _folder_path(root: Location, folder: str) -> str:
     return f"{root.path}/tables/{folder}"
 
 
-def _combine(root: Location, table: Table, parts: list[dict]) -> DataFrame:
+def _combine(
+    root: Location, table: Table, parts: list[dict], where: Column | None = None
+) -> DataFrame:
     """The rows of some folders, oldest first. For a key in several, the newest row wins."""
     frames = [
         root.spark.read.schema(table.schema).parquet(_folder_path(root, part["folder"]))
@@ -153,6 +168,8 @@ def _combine(root: Location, table: Table, parts: list[dict]) -> DataFrame:
     ]
     if not frames:
         return empty_frame(root.spark, table.schema)
+    if where is not None:
+        frames = [frame.where(where) for frame in frames]
     if len(frames) == 1 or not table.keys:
         return union_all(frames)
     oldest, changes = frames[0], _newest_per_key(frames[1:], table.keys)

@@ -1,6 +1,6 @@
 """Small helpers for shaping frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -27,6 +27,12 @@ def present(*columns: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
+def is_among(column: str, values: Collection) -> Column:
+    """Like ``isin``, but null matches null. Readers can skip files and partitions by it."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 def complete_rows(frame: DataFrame, *columns: str | Column) -> DataFrame:
     """Select columns and :func:`keep` the rows in which none of them is null."""
     selected = frame.select(*columns)
