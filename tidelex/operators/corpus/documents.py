@@ -5,6 +5,17 @@ from pyspark.sql import functions as F
 
 from tidelex.support.frames import keep
 
+N_BUCKETS = 4096
+
+
+def document_bucket() -> Column:
+    """A number by which to lay out a stored table, so that a batch reads only a part of it.
+
+    Ids that differ only in their last three characters share a bucket, so documents that were
+    numbered, and therefore arrive, together touch few.
+    """
+    return F.pmod(F.hash(F.left("doc_id", F.length("doc_id") - 3)), F.lit(N_BUCKETS))
+
 
 def term_sets(entries: DataFrame) -> DataFrame:
     """``doc_id, term_ids``: one row per document.

@@ -4,26 +4,38 @@ A document's lines may be spread over any batches, so the store remembers which
 each document has. A batch adds only those that are new, and the pairs that they complete.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidelex.operators.corpus.audit import label_sources
-from tidelex.operators.corpus.documents import document_sets, explode_categories, explode_terms
+from tidelex.operators.corpus.documents import (
+    document_bucket,
+    document_sets,
+    explode_categories,
+    explode_terms,
+)
 from tidelex.operators.corpus.relevance import category_totals, term_totals, with_jaccard
 from tidelex.sources.corpus import parse_assignments, parse_entries
 from tidelex.sources.lines import LINES_SCHEMA, list_files, read_lines
 from tidelex.sources.store import Changes, Store, Table
-from tidelex.support.frames import empty_frame, union_all
-from tidelex.support.joins import broadcast_if_small
-from tidelex.support.scratch import materialize
+from tidelex.support.frames import empty_frame, is_among, union_all
+from tidelex.support.joins import broadcast_if_small, null_safe_join
+from tidelex.support.scratch import materialize, materialize_measured
 
 ASSIGNMENTS, VECTORS = "assignments", "vectors"
 FILE = ["source", "file_name"]
 SETS = ("term_ids", "categories")
+FILES_PER_BATCH = 10_000
 
 APPLIED_FILES = Table("applied_files", "source string, file_name string")
 DOCUMENTS = Table(
-    "documents", "doc_id string, term_ids array<string>, categories array<string>", keys=("doc_id",)
+    "documents",
+    "bucket int, doc_id string, term_ids array<string>, categories array<string>",
+    keys=("bucket", "doc_id"),
+    sort_by=("bucket",),
 )
 CATEGORY_TOTALS = Table("category_totals", "category string, n_category bigint")
 TERM_TOTALS = Table("term_totals", "term_id string, n_term bigint")
@@ -34,37 +46,21 @@ SCORES = Table(
 )
 
 
-def pending_files(assignment_lines: DataFrame, vector_lines: DataFrame, store: Store) -> DataFrame:
-    """``source, file_name`` of the files among these lines that are not applied yet."""
-    lines = label_sources({ASSIGNMENTS: assignment_lines, VECTORS: vector_lines})
-    return lines.select(FILE).distinct().join(store.read(APPLIED_FILES), FILE, "left_anti")
-
-
 def update_relevance(
-    assignment_lines: DataFrame, vector_lines: DataFrame, store: Store, max_files: int | None = None
+    assignment_lines: DataFrame, vector_lines: DataFrame, store: Store, min_batches: int = 1
 ) -> int:
-    """Apply the pending files, or the first ``max_files`` by name, and return how many they were.
+    """Apply the files among these lines that are not applied yet, and return how many they were.
 
-    The state, the record of applied files and :data:`SCORES` change in one commit, so a stopped run
-    neither loses a batch nor counts it twice.
+    Files are taken by name, in at least ``min_batches`` if there are so many, until none is left. Of
+    applied files only the name is read. A batch changes the state, the record of applied files and
+    :data:`SCORES` in one commit, so a stopped run neither loses a batch nor counts it twice.
     """
-    pending = pending_files(assignment_lines, vector_lines, store)
-    if max_files is not None:
-        pending = pending.orderBy("file_name", "source").limit(max_files)
-    batch = broadcast_if_small(pending)
-    n_files = batch.count()
-    if not n_files:
-        return 0
+    sources = {ASSIGNMENTS: assignment_lines, VECTORS: vector_lines}
 
-    def in_batch(lines: DataFrame, source: str) -> DataFrame:
-        return lines.withColumn("source", F.lit(source)).join(batch, FILE, "left_semi")
+    def lines_of(source: str, files: list[Row]) -> DataFrame:
+        return sources[source].where(is_among("file_name", [file.file_name for file in files]))
 
-    assignments = parse_assignments(in_batch(assignment_lines, ASSIGNMENTS))
-    entries = parse_entries(in_batch(vector_lines, VECTORS))
-    with store.commit() as changes:
-        changes.append(APPLIED_FILES, batch)
-        _merge_batch(_merged_documents(document_sets(assignments, entries), store), store, changes)
-    return n_files
+    return _apply_pending(label_sources(sources).select(FILE).distinct(), lines_of, store, min_batches)
 
 
 def update_relevance_from_files(
@@ -72,22 +68,44 @@ def update_relevance_from_files(
 ) -> int:
     """:func:`update_relevance` for the text files under two paths. Applied files are not opened."""
 
-    def new_lines(path: str, source: str) -> DataFrame:
-        listed = list_files(spark, path).withColumn("source", F.lit(source))
-        pending = listed.join(store.read(APPLIED_FILES), FILE, "left_anti").select("path")
-        paths = [row.path for row in pending.collect()]
+    def lines_of(_: str, files: list[Row]) -> DataFrame:
+        paths = [file.path for file in files]
         return read_lines(spark, paths) if paths else empty_frame(spark, LINES_SCHEMA)
 
-    return update_relevance(
-        new_lines(assignments_path, ASSIGNMENTS), new_lines(vectors_path, VECTORS), store
+    listed = union_all(
+        list_files(spark, path).withColumn("source", F.lit(source))
+        for source, path in {ASSIGNMENTS: assignments_path, VECTORS: vectors_path}.items()
     )
+    return _apply_pending(listed, lines_of, store, min_batches=1)
+
+
+def _apply_pending(
+    files: DataFrame, lines_of: Callable[[str, list[Row]], DataFrame], store: Store, min_batches: int
+) -> int:
+    def unapplied(listed: DataFrame) -> DataFrame:
+        return null_safe_join(listed, store.read(APPLIED_FILES), FILE, "left_anti")
+
+    pending, measured = materialize_measured(unapplied(files), n_files=F.count("*"))
+    batch_size = min(math.ceil(measured["n_files"] / min_batches), FILES_PER_BATCH)
+    for _ in range(0, measured["n_files"], max(batch_size, 1)):
+        batch = unapplied(pending).orderBy("file_name", "source").limit(batch_size)
+        taken = batch.collect()
+        assignment_lines, vector_lines = (
+            lines_of(source, [file for file in taken if file.source == source])
+            for source in (ASSIGNMENTS, VECTORS)
+        )
+        arrived = document_sets(parse_assignments(assignment_lines), parse_entries(vector_lines))
+        with store.commit() as changes:
+            changes.append(APPLIED_FILES, batch)
+            _merge_batch(_merged_documents(arrived, store), store, changes)
+    return measured["n_files"]
 
 
 def _merged_documents(arrived: DataFrame, store: Store) -> DataFrame:
     """The batch's documents with their ``known`` sets and the ``new`` elements that it brings."""
-    arrived = materialize(arrived)
+    arrived, measured = materialize_measured(arrived, buckets=F.collect_set(document_bucket()))
     stored = (
-        store.read(DOCUMENTS)
+        store.read(DOCUMENTS, where=is_among("bucket", measured["buckets"]))
         .join(broadcast_if_small(arrived.select("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.struct(*SETS).alias("stored"))
     )
@@ -104,7 +122,8 @@ def _merged_documents(arrived: DataFrame, store: Store) -> DataFrame:
 
 def _merge_batch(documents: DataFrame, store: Store, changes: Changes) -> None:
     merged = {name: F.concat(f"known.{name}", f"new.{name}").alias(name) for name in SETS}
-    changes.upsert(DOCUMENTS, documents.select("doc_id", *merged.values()))
+    bucket = document_bucket().alias("bucket")
+    changes.upsert(DOCUMENTS, documents.select(bucket, "doc_id", *merged.values()))
 
     new = documents.select("new.*")
     categories = _add_up(store.read(CATEGORY_TOTALS), category_totals(explode_categories(new)))

@@ -1,7 +1,5 @@
 """Checking the corpus and keeping its stored scores current."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelex.operators.corpus import audit
@@ -31,7 +29,5 @@ def relevance_incremental_update(
     data = Dataset(spark, data_dir)
     lines = data.table("category_lines"), data.table("vector_lines")
     store = Store(spark, output or scratch_path(spark, "relevance"))
-    n_pending = relevance_update.pending_files(*lines, store).count()
-    for _ in range(min(n_batches, n_pending)):
-        relevance_update.update_relevance(*lines, store, math.ceil(n_pending / n_batches))
+    relevance_update.update_relevance(*lines, store, min_batches=n_batches)
     return store.read(relevance_update.SCORES)
