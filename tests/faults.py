@@ -1,8 +1,11 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job at the worst moments, and spoiling the files that it must not read."""
 
 from contextlib import contextmanager
+from itertools import product
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tidelex.support.files import Location
@@ -20,3 +23,23 @@ def stopped_at_commit(after_publishing: bool = False):
 
     with patch.object(Location, "rename_to", stop), pytest.raises(Exception, match="by the test"):
         yield
+
+
+@contextmanager
+def unreadable(*parquet_files: Path, except_for: str | None = None):
+    """Spoil the columns of some files for a while. Their statistics stay, so they can be skipped."""
+    originals = {path: path.read_bytes() for path in parquet_files}
+    for path, content in originals.items():
+        spoilt, footer = bytearray(content), pq.read_metadata(path)
+        for group, place in product(range(footer.num_row_groups), range(footer.num_columns)):
+            column = footer.row_group(group).column(place)
+            if column.path_in_schema != except_for:
+                start = column.dictionary_page_offset or column.data_page_offset
+                spoilt[start : start + 8] = b"\xff" * 8
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        path.write_bytes(spoilt)
+    try:
+        yield
+    finally:
+        for path, content in originals.items():
+            path.write_bytes(content)

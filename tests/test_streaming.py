@@ -5,7 +5,6 @@ import time
 from datetime import date, timezone
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     assignments_frame,
@@ -142,6 +141,22 @@ def test_unique_reports_drop_copies_in_later_files(spark, tmp_path):
     assert untimely == [tuple(report(0, delay=181, latitude=1).values())]
 
 
+@pytest.mark.parametrize(
+    "start, read, n_rows",
+    [
+        (timely.start_unique_reports, timely.unique_reports, 4),
+        (timely.start_heading_gap_windows, timely.heading_gap_windows, 16),
+    ],
+)
+def test_a_file_out_of_order_loses_no_timely_report(spark, tmp_path, start, read, n_rows):
+    job = Job(spark, tmp_path, start)
+    job.deliver(report(0), report(5000))
+    job.deliver(report(6000))
+    job.deliver(report(0, delay=60), report(1000))
+    assert read(spark, job.root).count() == n_rows
+    assert timely.untimely_reports(spark, job.root).isEmpty()
+
+
 def test_a_delayed_report_joins_two_visits(spark, tmp_path):
     job = Job(spark, tmp_path, visits.start_station_visits)
     job.deliver(report(0), report(60), report(91), report(210, delay=0, mmsi=7))
@@ -173,7 +188,7 @@ def test_term_category_counts_add_up_across_files(spark, tmp_path):
     assert sorted_rows(corpus.term_category_counts(spark, root)) == [("A", "x", 6), ("B", "y", 1)]
 
 
-def test_csv_feed_dates_deliveries_by_file_and_refuses_another_header(spark, tmp_path):
+def test_csv_feed_dates_deliveries_by_file_and_binds_columns_by_name(spark, tmp_path):
     root = str(tmp_path / "job")
 
     def run():
@@ -186,6 +201,7 @@ def test_csv_feed_dates_deliveries_by_file_and_refuses_another_header(spark, tmp
     os.utime(path, (delivered, delivered))
     run()
     assert rows(totals.station_day_counts(spark, root)) == [("8006", DAY, 2, 1)]
-    write_lines(tmp_path / "inbox/second.csv", ",".join(reversed(LOG_COLUMNS)), *lines)
-    with pytest.raises(StreamingQueryException):
-        run()
+    write_lines(tmp_path / "inbox/second.csv", "Remark,STATION,timestamp", '"late, again",7,junk')
+    run()
+    counts = sorted_rows(totals.station_day_counts(spark, root))
+    assert counts == [("7", None, 1, 0), ("8006", DAY, 2, 1)]

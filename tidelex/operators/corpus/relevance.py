@@ -38,11 +38,14 @@ def category_term_pairs(assignments: DataFrame, entries: DataFrame) -> DataFrame
     Repeated assignments are counted rather than joined, so that a document whose lines were
     delivered many times does not yield the square of that number.
     """
-    pairs = entries.join(_counted(assignments), "doc_id")
+    pairs = entries.join(counted_assignments(assignments), "doc_id")
     return pairs.select("doc_id", "category", "term_id", "n_assignments")
 
 
-def _counted(assignments: DataFrame) -> DataFrame:
+def counted_assignments(assignments: DataFrame) -> DataFrame:
+    """``doc_id, category, n_assignments``. Assignments that are counted already pass unchanged."""
+    if "n_assignments" in assignments.columns:
+        return assignments
     return assignments.groupBy("doc_id", "category").agg(F.count("*").alias("n_assignments"))
 
 
@@ -86,7 +89,7 @@ def contingency_counts(assignments: DataFrame, vectors: DataFrame) -> DataFrame:
     # The hash keeps this grouping from sharing the join's shuffle. Adaptive execution can split the
     # lines of a hot document only if the join reads both sides straight from a shuffle.
     labels = (
-        _counted(assignments)
+        counted_assignments(assignments)
         .groupBy(F.xxhash64("doc_id"), "doc_id")
         .agg(F.collect_list(F.struct("category", "n_assignments")).alias("labels"))
     )

@@ -1,12 +1,16 @@
 """Co-occurrence counts over arriving vector files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelex.operators.corpus.relevance import cooccurrence_counts
-from tidelex.sources.corpus import parse_entries
-from tidelex.sources.store import Store, Table
-from tidelex.streaming.sinks import start_upserts
+from tidelex.operators.corpus.documents import document_bucket, explode_terms
+from tidelex.operators.corpus.relevance import cooccurrence_counts, counted_assignments
+from tidelex.sources.corpus import parse_vectors
+from tidelex.sources.store import Changes, Store, Table
+from tidelex.streaming.sinks import start_commits, with_stored_totals
+from tidelex.support.frames import is_among
+from tidelex.support.scratch import materialize, materialize_measured
 
 TERM_CATEGORY_COUNTS = Table(
     "term_category_counts",
@@ -20,10 +24,22 @@ def start_term_category_counts(
 ) -> list[StreamingQuery]:
     """Count how often each category and term share a document, against fixed assignments.
 
-    Repeats all count. The state has a row per category and term, and does not grow with documents.
+    Repeats all count. The assignments are counted and laid out by document once, when the job starts,
+    and a batch reads only the buckets of its own documents.
     """
-    counts = cooccurrence_counts(assignments, parse_entries(vector_lines))
-    return [start_upserts(counts, root, TERM_CATEGORY_COUNTS, interval)]
+    bucketed = counted_assignments(assignments).withColumn("bucket", document_bucket())
+    laid_out = materialize(bucketed.orderBy("bucket", "doc_id"))
+
+    def add_batch(lines: DataFrame, store: Store, changes: Changes) -> None:
+        vectors, measured = materialize_measured(
+            parse_vectors(lines), buckets=F.collect_set(document_bucket())
+        )
+        nearby = laid_out.where(is_among("bucket", measured["buckets"]))
+        counts = cooccurrence_counts(nearby, explode_terms(vectors))
+        table = TERM_CATEGORY_COUNTS
+        changes.upsert(table, with_stored_totals(counts, store.read(table), table.keys))
+
+    return [start_commits(vector_lines, root, add_batch, interval)]
 
 
 def term_category_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidelex.functions.times import HOUR, instant, micros
-from tidelex.sources.positions import LOG_COLUMNS, LOG_SCHEMA, parse_reports
+from tidelex.sources.positions import LOG_SCHEMA, parse_csv_stream, parse_reports
 from tidelex.support.frames import keep
 
 MAX_DELAY = 3 * HOUR
-# Spark drops rows at the watermark itself, so it trails a second further behind. As long as files
-# are read in order of delivery, it then never overtakes a timely report.
-WATERMARK_DELAY = f"{int(MAX_DELAY.total_seconds()) + 1} seconds"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -30,14 +27,9 @@ def parquet_log_feed(
 def csv_log_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw position log from arriving CSV files; ``delivered_at`` is when each was written.
 
-    A file whose header is not the log's nine columns in order stops the stream.
+    Columns are found by each file's own header, as the batch reader finds them.
     """
-    schema = ", ".join(f"{name} string" for name in LOG_COLUMNS)
-    return (
-        _reader(spark, files_per_batch)
-        .csv(path, schema, header=True, enforceSchema=False, escape='"')
-        .withColumn("delivered_at", F.col("_metadata.file_modification_time"))
-    )
+    return parse_csv_stream(_reader(spark, files_per_batch).text(path))
 
 
 def line_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,8 +45,7 @@ def _is_timely() -> Column:
 def timely_reports(log: DataFrame, *columns: str) -> DataFrame:
     """``report_time`` and other columns of the reports delivered within :data:`MAX_DELAY` of it.
 
-    Lateness is judged by each row's own delivery, so it does not depend on how batches are cut, and
-    a clock that runs ahead cannot push a watermark forward.
+    Lateness is judged by each row's own delivery, so it does not depend on how batches are cut.
     """
     reports = parse_reports(log).select("report_time", "delivered_at", *columns)
     return keep(reports, _is_timely()).drop("delivered_at")

@@ -1,10 +1,11 @@
-"""The two ways in which streams write their output exactly once."""
+"""How streams write their output exactly once."""
 
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidelex.sources.store import Changes, Store, Table
 
@@ -12,12 +13,6 @@ ApplyBatch = Callable[[DataFrame, Store, Changes], None]
 POLL_SECONDS = 1
 
 
-def _writer(rows: DataFrame, root: str, name: str, interval: str | None) -> DataStreamWriter:
-    checkpoint = posixpath.join(root, "checkpoints", name)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def start_commits(
     rows: DataFrame, root: str, apply_batch: ApplyBatch, interval: str | None
 ) -> StreamingQuery:
@@ -39,8 +34,14 @@ def start_commits(
         with store.commit(batch_id=batch_id) as changes:
             apply_batch(batch, store, changes)
 
-    writer = _writer(rows, root, "store", interval).outputMode("update")
-    return writer.foreachBatch(commit_once).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        rows.writeStream.option("checkpointLocation", posixpath.join(root, "checkpoints", "store"))
+        .trigger(**trigger)
+        .outputMode("update")
+        .foreachBatch(commit_once)
+        .start()
+    )
 
 
 def start_upserts(rows: DataFrame, root: str, table: Table, interval: str | None) -> StreamingQuery:
@@ -52,15 +53,17 @@ def start_upserts(rows: DataFrame, root: str, table: Table, interval: str | None
     return start_commits(rows, root, upsert, interval)
 
 
-def start_appends(rows: DataFrame, root: str, table: Table, interval: str | None) -> StreamingQuery:
-    """Append rows to a Parquet folder under ``root``, which other streams can read in turn."""
-    writer = _writer(table.conform(rows), root, table.name, interval)
-    return writer.format("parquet").start(posixpath.join(root, table.name))
-
-
-def read_appended(spark: SparkSession, root: str, table: Table) -> DataFrame:
-    """What :func:`start_appends` has committed."""
-    return spark.read.schema(table.schema).parquet(posixpath.join(root, table.name))
+def with_stored_totals(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch's sums by ``keys``, each plus the stored sum. Other stored rows are left out."""
+    sums = [F.sum(name).alias(name) for name in arrived.columns if name not in keys]
+    return (
+        arrived.withColumn("_arrived", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*sums, F.max("_arrived").alias("_arrived"))
+        .where("_arrived")
+        .drop("_arrived")
+    )
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -1,38 +1,45 @@
-"""Streams over timely reports only, whose state a watermark keeps to the last few hours.
+"""Streams over timely reports only. Reports that are not timely go unchanged to a side output.
 
-Log files must arrive in order of ``delivered_at``. Reports that are not timely go unchanged to a
-side output.
+A watermark would silently drop the timely reports of a file that is read out of order. So these jobs
+merge each batch into their stored output instead, of which they read only the hours that it covers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelex.functions.navigation import linear_gap
+from tidelex.functions.times import HOUR
+from tidelex.operators.vessels.tallies import average_gap, tally
 from tidelex.sources.positions import LOG_SCHEMA
-from tidelex.sources.store import Store, Table
-from tidelex.streaming.feeds import WATERMARK_DELAY, timely_reports, untimely_rows
-from tidelex.streaming.sinks import read_appended, start_appends, start_upserts
-from tidelex.support.frames import present
-from tidelex.support.workers import thin_out_copies
+from tidelex.sources.store import Changes, Store, Table
+from tidelex.streaming.feeds import timely_reports, untimely_rows
+from tidelex.streaming.sinks import start_commits, with_stored_totals
+from tidelex.support.frames import is_among, present
+from tidelex.support.joins import null_safe_join
+from tidelex.support.scratch import materialize_measured
 
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
 
 UNTIMELY = Table("untimely", LOG_SCHEMA)
+# Spark writes no statistics for timestamps, so files are found by the hour since 1970 instead.
 GAP_WINDOWS = Table(
     "gap_windows",
-    "station string, window_start timestamp, n_positions bigint, avg_abs_gap double",
-    keys=("station", "window_start"),
+    "station string, window_start timestamp, n_positions bigint, n_gaps bigint, gap_sum double, "
+    "hour bigint",
+    keys=("station", "window_start", "hour"),
+    sort_by=("hour", "station"),
 )
 UNIQUE_REPORTS = Table(
     "unique_reports",
-    "station string, mmsi string, report_time timestamp, latitude double, longitude double",
+    "station string, mmsi string, report_time timestamp, latitude double, longitude double, "
+    "hour bigint",
+    sort_by=("hour", "report_time", "mmsi"),
 )
 
 
 def untimely_reports(spark: SparkSession, root: str) -> DataFrame:
     """The side output of either job."""
-    return read_appended(spark, root, UNTIMELY)
+    return Store(spark, root).read(UNTIMELY)
 
 
 def start_heading_gap_windows(
@@ -40,44 +47,51 @@ def start_heading_gap_windows(
 ) -> list[StreamingQuery]:
     """Keep each station's mean gap between heading and course over a sliding hour current.
 
-    A window is in the output from its first report on, and is updated until the watermark passes.
+    A window is in the output from its first report on.
     """
-    windows = (
-        timely_reports(log, "station", "heading", "courseoverground")
-        .withColumn("gap", linear_gap())
-        .withWatermark("report_time", WATERMARK_DELAY)
-        .groupBy("station", F.window("report_time", WINDOW_LENGTH, WINDOW_STEP))
-        .agg(F.count("*").alias("n_positions"), F.avg("gap").alias("avg_abs_gap"))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return [
-        start_upserts(windows, root, GAP_WINDOWS, interval),
-        start_appends(untimely_rows(log), root, UNTIMELY, interval),
-    ]
+
+    def add_batch(batch: DataFrame, store: Store, changes: Changes) -> None:
+        reports = timely_reports(batch, "station", "heading", "courseoverground", "speedoverground")
+        windows = tally(reports, "station", F.window("report_time", WINDOW_LENGTH, WINDOW_STEP))
+        windows = GAP_WINDOWS.conform(windows.withColumn("window_start", F.col("window.start")))
+        arrived, covered = _by_hour(windows, "window_start")
+        stored = store.read(GAP_WINDOWS, where=covered)
+        changes.upsert(GAP_WINDOWS, with_stored_totals(arrived, stored, GAP_WINDOWS.keys))
+        changes.append(UNTIMELY, untimely_rows(batch))
+
+    return [start_commits(log, root, add_batch, interval)]
 
 
 def heading_gap_windows(spark: SparkSession, root: str) -> DataFrame:
     """The current output of :func:`start_heading_gap_windows`."""
-    return Store(spark, root).read(GAP_WINDOWS)
+    windows = Store(spark, root).read(GAP_WINDOWS)
+    return windows.select("station", "window_start", "n_positions", average_gap())
 
 
 def start_unique_reports(
     log: DataFrame, root: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append each distinct station, vessel, time and position once, in whichever file it comes."""
-    reports = (
-        timely_reports(log, "station", "mmsi", "latitude", "longitude")
-        .where(present("station", "mmsi"))
-        # State keys compare by their bytes; adding zero turns -0.0 into 0.0.
-        .withColumns({name: F.col(name) + 0.0 for name in ("latitude", "longitude")})
-    )
-    unique = thin_out_copies(reports).withWatermark("report_time", WATERMARK_DELAY).dropDuplicates()
-    return [
-        start_appends(unique, root, UNIQUE_REPORTS, interval),
-        start_appends(untimely_rows(log), root, UNTIMELY, interval),
-    ]
+
+    def add_batch(batch: DataFrame, store: Store, changes: Changes) -> None:
+        reports = timely_reports(batch, "station", "mmsi", "latitude", "longitude")
+        distinct = reports.where(present("station", "mmsi")).distinct()
+        arrived, covered = _by_hour(distinct, "report_time")
+        stored = store.read(UNIQUE_REPORTS, where=covered)
+        unseen = null_safe_join(arrived, stored, arrived.columns, "left_anti")
+        changes.append(UNIQUE_REPORTS, unseen)
+        changes.append(UNTIMELY, untimely_rows(batch))
+
+    return [start_commits(log, root, add_batch, interval)]
 
 
 def unique_reports(spark: SparkSession, root: str) -> DataFrame:
     """Everything that :func:`start_unique_reports` has emitted."""
-    return read_appended(spark, root, UNIQUE_REPORTS)
+    return Store(spark, root).read(UNIQUE_REPORTS).drop("hour")
+
+
+def _by_hour(rows: DataFrame, time: str) -> tuple[DataFrame, Column]:
+    """The rows as a written table with their ``hour``, and a condition for the hours they cover."""
+    hour = F.floor(F.unix_seconds(time) / HOUR.total_seconds())
+    table, measured = materialize_measured(rows.withColumn("hour", hour), hours=F.collect_set("hour"))
+    return table, is_among("hour", measured["hours"])

@@ -1,11 +1,8 @@
 """Helpers for the few steps that run Python inside tasks."""
 
 import sys
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -14,18 +11,3 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need NumPy, pandas and PyArrow, but no copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def thin_out_copies(frame: DataFrame) -> DataFrame:
-    """Drop the repeats within each batch of rows that a task reads.
-
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. This gives it the
-    reduction before the shuffle that it has on a table.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return frame.mapInArrow(distinct, frame.schema)
