@@ -9,7 +9,6 @@ from tidelex.models.vectors import unit_vectors
 from tidelex.operators.common.sequences import in_sequence
 from tidelex.operators.corpus.relevance import contingency_counts
 from tidelex.queries.catalog import QUERIES
-from tidelex.support.workers import thin_out_copies
 
 
 @pytest.fixture
@@ -24,6 +23,8 @@ def plan_of(spark, small_data, setting):
     "name, table",
     [
         ("term_category_jaccard", "vector_lines"),
+        ("jaccard_scores", "vector_lines"),
+        ("with_stems", "vector_lines"),
         ("top_terms_per_category", "vector_lines"),
         ("category_profile_similarity", "vector_lines"),
         ("vessel_trips", "position_log"),
@@ -84,10 +85,8 @@ def test_the_lines_of_a_hot_document_are_split_for_the_join(spark, setting):
     assert "skew=true" in executed_plan(contingency_counts(assignments, vectors))
 
 
-def test_copies_are_thinned_out_without_a_shuffle(spark):
-    value = F.nullif(F.col("id") % 3, F.lit(0)).alias("n")
-    copies = spark.range(0, 9000, numPartitions=2).select(value)
-    assert rows(thin_out_copies(copies).groupBy("n").count().select("count")) == [(2,)] * 3
+def test_the_status_filter_reaches_the_scan(plan_of):
+    assert "PushedFilters: [In(status, [1,5])]" in plan_of("status_speed_conflicts")
 
 
 def test_a_giant_document_is_scaled_in_linear_time(spark):

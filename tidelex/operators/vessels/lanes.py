@@ -103,9 +103,11 @@ def shortest_distances(
     )
     known = materialize(origins.withColumns({"distance_m": F.lit(0.0), "fell": F.lit(True)}))
     while True:
+        starts = in_tiles(known.where("fell"))
         offered = (
-            tiled_links.groupBy(tile)
-            .cogroup(in_tiles(known.where("fell")).groupBy(tile))
+            tiled_links.join(starts, tile, "left_semi")
+            .groupBy(tile)
+            .cogroup(starts.groupBy(tile))
             .applyInPandas(_search_tile, "cell_y int, cell_x int, offer_m double")
         )
         offer, before = F.min("offer_m"), F.coalesce(F.min("distance_m"), F.lit(math.inf))

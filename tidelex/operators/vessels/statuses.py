@@ -1,6 +1,6 @@
 """Navigational statuses: how common they are, when they change and when they cannot be true."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.functions.navigation import usable_speed
@@ -28,9 +28,14 @@ def status_counts(reports: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_positions") / scalar(counts, F.sum("n_positions")))
 
 
+def is_at_rest() -> Column:
+    """Whether the status is anchored or moored. On a raw log, the reader itself can test this."""
+    return F.col("status").isin(ANCHORED, MOORED)
+
+
 def status_speed_conflicts(reports: DataFrame, max_knots: float = 3.0) -> DataFrame:
     """The days on which a vessel reported to be anchored or moored at more than ``max_knots``."""
-    at_rest = reports.where(F.col("status").isin(ANCHORED, MOORED))
+    at_rest = reports.where(is_at_rest())
     return (
         complete_rows(at_rest, "mmsi", "date", usable_speed().alias("sog"))
         .groupBy("mmsi", "date")

@@ -26,8 +26,8 @@ def with_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-occurrence counts with each category's and each term's total."""
-    entries = Dataset(spark, data_dir).entries()
-    return relevance.with_term_counts(with_category_counts(spark, data_dir), entries)
+    data = Dataset(spark, data_dir)
+    return relevance.contingency_counts(data.assignments(), data.vectors())
 
 
 def with_stems(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelex.operators.vessels import headings, sketches, speeds, stations, statuses, traffic
 from tidelex.sources.dataset import Dataset
+from tidelex.sources.positions import parse_reports
 from tidelex.support.scratch import scratch_path
 
 
@@ -79,7 +80,8 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_speed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a vessel claimed to be anchored or moored while it moved."""
-    return statuses.status_speed_conflicts(Dataset(spark, data_dir).reports())
+    at_rest = Dataset(spark, data_dir).table("position_log").where(statuses.is_at_rest())
+    return statuses.status_speed_conflicts(parse_reports(at_rest))
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
