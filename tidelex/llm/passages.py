@@ -6,7 +6,7 @@ No machine could hold one suffix array of the corpus, so it is built in shards:
 2. Only anchors and digests are shuffled at first. A segment alone with its anchor repeats nothing,
    and of identical segments only the earliest can hold a first occurrence.
 3. The bytes of the remaining segments are dealt into shards by anchor. An anchor with too many,
-   such as one in a very common line, is split by cutting its segments again with longer grams.
+   such as one in a very common line, is split by cutting its segments into ever narrower strides.
 4. Each shard's Burrows-Wheeler transform tells which windows are first occurrences. All other
    windows under suspicion are repeats.
 """
@@ -32,8 +32,8 @@ from tidelex.support.joins import broadcast_if_small, spread
 MAX_LENGTH = 1000
 SHARD_BYTES = 2**16 - 1
 CROWDED_BYTES = 2**18
-# The length of a gram as a share of the window: at first, and for anchors that are still crowded.
-GRAM_SHARES = (0.32, 0.84, 1.0)
+# The strides for anchors that are still crowded, as shares of the window; the last is one window.
+STRIDE_SHARES = (0.36, 0.09, 0.0)
 
 _DOCUMENT = ["id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start"]
@@ -58,12 +58,11 @@ def with_repeated_spans(
     """
     if not 1 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be from 1 to {MAX_LENGTH}, not {min_length}")
-    gram, *longer_grams = (max(1, round(share * min_length)) for share in GRAM_SHARES)
     texts = docs.select(*identity(), whole_text().cast("binary").alias("content"))
-    suspects = finish_step(_suspects(texts, min_length, gram))
+    suspects = finish_step(_suspects(texts, min_length))
     segments = _contested_segments(texts, suspects, min_length)
     firsts = (
-        spread(_split_crowded(segments, min_length, longer_grams, crowded_bytes), "anchor")
+        spread(_split_crowded(segments, min_length, crowded_bytes), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_first_windows, window=min_length), f"{_PLACE_SCHEMA}, n_windows long")
         .groupBy(*_DOCUMENT)
@@ -75,7 +74,6 @@ def with_repeated_spans(
             *_DOCUMENT, to_spans("suspects", F.coalesce("firsts", F.array())).alias("spans")
         )
     )
-    spans = broadcast_if_small(spans.where(F.size("spans") > 0))
     rows = docs.select(whole_row(), *identity()).join(spans, _DOCUMENT, "left")
     return unpack_row(rows, spans=F.coalesce("spans", F.array()))
 
@@ -127,21 +125,19 @@ def _whole_characters(text: Column, spans: Column) -> Column:
     return let(text.cast("binary"), lambda raw: F.transform(spans, lambda span: narrow(raw, span)))
 
 
-def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def _suspects(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the ``suspects``: segments that are copies, or that contest an anchor.
 
     Only those that need a shard's verdict keep their ``anchor``.
     """
-    summaries = texts.mapInArrow(partial(_summarize, window=window, gram=gram), _SUMMARY_SCHEMA)
+    summaries = texts.mapInArrow(partial(_summarize, window=window), _SUMMARY_SCHEMA)
     # A batch sends one delegate per anchor. Its other segments are settled, and are scattered.
     venue = F.when(F.col("delegate"), F.col("anchor")).otherwise(F.xxhash64(*_PLACE))
     in_order = Window.partitionBy(venue).orderBy("digest", *_PLACE)
     rivals = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     differ = F.min("digest").over(rivals) != F.max("digest").over(rivals)
-    place = F.struct(*_PLACE)
-    follows_twin = F.lag("digest").over(in_order).eqNullSafe(F.col("digest")) & (
-        F.lag(place).over(in_order) != place
-    )
+    moved_on = F.array(*(F.lag(name).over(in_order) for name in _PLACE)) != F.array(*_PLACE)
+    follows_twin = F.lag("digest").over(in_order).eqNullSafe(F.col("digest")) & moved_on
     judged = summaries.withColumns(
         {
             "contested": F.max("contested").over(rivals) | differ,
@@ -156,7 +152,7 @@ def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
     )
 
 
-def _summarize(rows: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _summarize(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Describe each segment, and settle what its own batch already shows."""
 
     def describe(found: Segments) -> tuple[np.ndarray, ...]:
@@ -167,7 +163,7 @@ def _summarize(rows: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterat
     for batch in rows:
         for part in batches.text_slices(batch["content"], 4 * batches.SLICE_BYTES):
             texts = batch[part].sort_by([(name, "ascending") for name in _DOCUMENT])
-            described = list(map(describe, cut_segments(texts["content"], window, gram)))
+            described = list(map(describe, cut_segments(texts["content"], window)))
             if not described:
                 continue
             columns = [np.concatenate(column) for column in zip(*described)]
@@ -211,10 +207,10 @@ def _contested_segments(texts: DataFrame, suspects: DataFrame, window: int) -> D
     return texts.join(wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(pieces))
 
 
-def _split_crowded(segments: DataFrame, window: int, grams: list[int], limit: int) -> DataFrame:
+def _split_crowded(segments: DataFrame, window: int, limit: int) -> DataFrame:
     """The earliest of each set of identical segments, recut until no anchor is crowded.
 
-    The last gram is the window itself, and then an anchor stands for a single string.
+    With a stride of one window, an anchor stands for a single string.
     """
 
     def earliest(found: DataFrame) -> DataFrame:
@@ -222,31 +218,36 @@ def _split_crowded(segments: DataFrame, window: int, grams: list[int], limit: in
         return finish_step(places.select("at.*", "anchor", "loops", "content"))
 
     settled, segments = [], earliest(segments)
-    for gram in grams:
+    for share in STRIDE_SHARES:
         loads = segments.groupBy("anchor").agg(F.sum(F.length("content")).alias("load"))
         crowded = broadcast_if_small(loads.where(F.col("load") > limit).select("anchor"))
         if crowded.isEmpty():
             break
         settled.append(segments.join(crowded, "anchor", "left_anti"))
-        recut = partial(_recut, window=window, gram=gram)
+        recut = partial(_recut, window=window, stride=max(1, round(share * window)))
         segments = earliest(
             segments.join(crowded, "anchor", "left_semi").mapInArrow(recut, _SEGMENT_SCHEMA)
         )
     return union_all([*settled, segments])
 
 
-def _recut(rows: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _recut(rows: Iterator[pa.RecordBatch], window: int, stride: int) -> Iterator[pa.RecordBatch]:
+    """Cut segments into strides. Of a batch's identical pieces, only the earliest is passed on."""
     for batch in rows:
-        for found in cut_segments(batch["content"], window, gram):
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(found.owners) for name in _DOCUMENT},
-                    "start": batch["start"].to_numpy()[found.owners] + found.starts,
-                    "anchor": found.anchors,
-                    "loops": found.loops,
-                    "content": pa.array(found.contents, pa.binary()),
-                }
-            )
+        batch, seen = batch.sort_by([(name, "ascending") for name in _PLACE]), set()
+        for found in cut_segments(batch["content"], window, stride):
+            is_new = []
+            for content in found.contents:
+                is_new.append(content not in seen)
+                seen.add(content)
+            pieces = {
+                **{name: batch[name].take(found.owners) for name in _DOCUMENT},
+                "start": batch["start"].to_numpy()[found.owners] + found.starts,
+                "anchor": found.anchors,
+                "loops": found.loops,
+                "content": pa.array(found.contents, pa.binary()),
+            }
+            yield pa.record_batch(pieces).filter(is_new)
 
 
 def _first_windows(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

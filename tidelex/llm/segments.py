@@ -3,6 +3,9 @@
 A *window* is a string of a fixed length, and its *anchor* the least hash among the shorter *grams*
 inside it. The anchor depends on the window's bytes alone, and neighbouring windows mostly share
 theirs. A *segment* is a run of windows with one anchor.
+
+To tell apart the windows of a very common gram, they are sorted into *strides* by where that gram
+lies in them. The anchor is then the hash of all the bytes that one stride's windows have in common.
 """
 
 from collections.abc import Iterator
@@ -15,6 +18,7 @@ from tidelex.llm.batches import offsets_of, run_starts, slices_by_size
 
 BLOCK_BYTES = 2**16
 MAX_RUN_WINDOWS = 1024
+GRAM_SHARE = 0.32
 _POSITION_MASK = np.uint64(2**20 - 1)
 
 
@@ -32,7 +36,7 @@ class Segments:
     contents: list[bytes]
 
 
-def cut_segments(texts: pa.Array, window: int, gram: int) -> Iterator[Segments]:
+def cut_segments(texts: pa.Array, window: int, stride: int | None = None) -> Iterator[Segments]:
     """The segments that hold every window of some binary texts once, block by block."""
     pieces = [
         (owner, start, memoryview(text)[start : start + BLOCK_BYTES + window - 1])
@@ -43,7 +47,7 @@ def cut_segments(texts: pa.Array, window: int, gram: int) -> Iterator[Segments]:
     for part in slices_by_size(sizes, BLOCK_BYTES):
         owners, shifts, contents = zip(*pieces[part])
         block, bounds = b"".join(contents), offsets_of(sizes[part])
-        starts, ends, anchors, loops = _anchor_runs(block, bounds, window, gram)
+        starts, ends, anchors, loops = _anchor_runs(block, bounds, window, stride)
         piece = np.searchsorted(bounds, starts, "right") - 1
         yield Segments(
             owners=np.array(owners)[piece],
@@ -54,11 +58,15 @@ def cut_segments(texts: pa.Array, window: int, gram: int) -> Iterator[Segments]:
         )
 
 
-def _anchor_runs(block: bytes, bounds: np.ndarray, window: int, gram: int) -> tuple:
+def _anchor_runs(block: bytes, bounds: np.ndarray, window: int, stride: int | None) -> tuple:
     """Start, end, anchor and loop flag of each run of windows that lie between two bounds."""
+    gram = max(1, round(GRAM_SHARE * window))
     hashes = _gram_hashes(block, gram)
     tagged = (hashes & ~_POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
-    least = _sliding(np.minimum, tagged, 1, window - gram + 1)
+    least = _sliding(np.minimum, tagged, 1, window - gram + 1) & _POSITION_MASK
+    if stride:
+        least -= (least - np.arange(len(least), dtype=np.uint64)) // stride * stride
+        hashes = _gram_hashes(block, window - stride + 1)
 
     limits = bounds[1:] - window + 1
     is_cut = np.append(run_starts(least), True)
@@ -66,7 +74,7 @@ def _anchor_runs(block: bytes, bounds: np.ndarray, window: int, gram: int) -> tu
     cuts = np.flatnonzero(is_cut)
     inside = cuts[:-1] < limits[np.searchsorted(bounds, cuts[:-1], "right") - 1]
     starts, ends = cuts[:-1][inside], cuts[1:][inside]
-    anchors = hashes[least[starts] & _POSITION_MASK]
+    anchors = hashes[least[starts]]
 
     # In periodic text the same anchor comes again every few bytes; such runs are joined.
     opens = run_starts(anchors, starts // MAX_RUN_WINDOWS) | (starts != np.roll(ends, 1))
