@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,22 @@ def test_topics_recover_two_separate_vocabularies(spark, tmp_path):
         assert {stem[0] for stem in leading} == {doc_id[0]}
 
 
+def test_stories_with_one_main_topic_share_their_categories(spark, large_data):
+    found = learning.story_topics(spark, large_data)
+    main = dict(rows(found.groupBy("doc_id").agg(F.max_by("topic_id", "share"))))
+    categories = defaultdict(set)
+    for doc_id, category in rows(Dataset(spark, large_data).assignments()):
+        categories[doc_id].add(category)
+
+    def agreement(doc_ids: list[str]) -> float:
+        neighbours = pairwise(categories[doc_id] for doc_id in doc_ids)
+        return sum(len(one & other) / len(one | other) for one, other in neighbours)
+
+    stories = sorted(main.keys() & categories.keys())
+    random.Random(0).shuffle(stories)
+    assert agreement(sorted(stories, key=main.get)) > 2 * agreement(stories)
+
+
 def test_the_rarest_of_very_many_terms_can_lead_a_topic(spark, tmp_path):
     lines = [
         f"{copy}{doc} " + " ".join(f"{100 * doc + term}:1" for term in range(100))
