@@ -1,5 +1,6 @@
 """Shared storage, joins and frame helpers."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ from tests.builders import frame, rows, sorted_rows
 from tests.plans import executed_plan
 from tidelex.support.frames import repeat_rows
 from tidelex.support.joins import BROADCAST_SETTING, broadcast_if_small, null_safe_join, salted_join
-from tidelex.support.scratch import materialize, shared_folder
+from tidelex.support.scratch import dropping_steps, materialize, shared_folder
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -57,3 +58,14 @@ def test_repeat_rows_across_blocks(spark):
     counts = frame(spark, "name n", [("none", 0), ("one", 1), ("even", 20), ("odd", 23)])
     repeated = repeat_rows(counts, "n", block=10).groupBy("name").count()
     assert dict(rows(repeated)) == {"one": 1, "even": 20, "odd": 23}
+
+
+def test_only_the_last_step_of_a_block_is_kept(spark):
+    before = materialize(spark.range(1))
+    with dropping_steps():
+        with dropping_steps():
+            first = materialize(before)
+            second = materialize(first)
+        last = materialize(second)
+    files = (Path(urlparse(table.inputFiles()[0]).path) for table in (before, first, second, last))
+    assert [path.exists() for path in files] == [True, False, False, True]

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.support.joins import broadcast_if_small
-from tidelex.support.scratch import materialize, materialize_measured
+from tidelex.support.scratch import dropping_steps, materialize, materialize_measured
 
 ITERATIONS_PER_TABLE = 5
 # Two helper nodes of PageRank; the ids of real nodes are never negative.
 START, POOL = -2, -1
 
 
+@dropping_steps()
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component, size`` for undirected ``source, target`` edges between different nodes.
 
@@ -67,6 +68,7 @@ def _are_stars(links: DataFrame) -> bool:
     )
 
 
+@dropping_steps()
 def tree_roots(parents: DataFrame) -> DataFrame:
     """``node, root, depth`` for a forest given as ``node, parent``, with null parents at the roots.
 

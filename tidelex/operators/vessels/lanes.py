@@ -12,7 +12,7 @@ from tidelex.functions import geo
 from tidelex.operators.common.graphs import page_rank
 from tidelex.operators.vessels.tracks import track_points, trip_continues, trip_points
 from tidelex.support.frames import present
-from tidelex.support.scratch import materialize, materialize_measured
+from tidelex.support.scratch import dropping_steps, materialize, materialize_measured
 from tidelex.support.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,6 +70,7 @@ def sea_route_distances(reports: DataFrame) -> DataFrame:
     return cells.select("cell.*").join(distances, ["cell_y", "cell_x"], "left")
 
 
+@dropping_steps()
 def shortest_distances(
     links: DataFrame,
     origins: DataFrame,

@@ -1,6 +1,7 @@
 """The few file system calls that jobs need besides Spark's readers and writers."""
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -58,8 +59,14 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def create_for_this_run(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
+    def create_for_this_run(self) -> Callable[[], None]:
+        """Create a new folder that is removed when the application ends, or by the returned call."""
+
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
         self.require_absent()
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return remove

@@ -3,6 +3,9 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,6 +13,9 @@ from tidelex.support.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How to remove each folder that the innermost `dropping_steps` block has made so far.
+_removals: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -22,17 +28,37 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidelex-"))
+    folder = posixpath.join(tempfile.gettempdir(), f"tidelex-{uuid.uuid4().hex}")
+    Location(spark, folder).create_for_this_run()
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses and that lasts as long as this run."""
     folder = posixpath.join(shared_folder(spark), f"tidelex-{uuid.uuid4().hex}")
-    Location(spark, folder).create_for_this_run()
+    _removals.get([]).append(Location(spark, folder).create_for_this_run())
     return posixpath.join(folder, label)
 
 
+@contextmanager
+def dropping_steps(keep_last: bool = True) -> Iterator[None]:
+    """When this block or function ends, remove the scratch tables that it made on the way.
+
+    The last one stays, for the result to read, unless ``keep_last`` is false.
+    """
+    outer, made = _removals.get([]), []
+    token = _removals.set(made)
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+    if keep_last and made:
+        outer.append(made.pop())
+    for remove in made:
+        remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as a written table, with its lineage cut.
 
