@@ -3,7 +3,8 @@
 The rule keeps the counts of partly filled windows even over all fill levels, so that a later piece
 of any length is likely to find a window that it completes (Csirik et al., "On the Sum-of-Squares
 Algorithm for Bin Packing", 2006). It works online, so documents are dealt by hash into *lanes* of
-bounded size, and each lane is packed as it streams through a task.
+bounded size, and each lane is packed as it streams through a task. Short documents come last, so
+that they fill the windows that would otherwise be left open at the lane's end.
 """
 
 import math
@@ -85,10 +86,11 @@ def pack_documents(
         "lane", F.pmod("key", F.lit(n_lanes))
     )
     twins = Window.partitionBy("key", "lane").orderBy("doc_id")
+    magnitude = F.floor(F.log2(F.col("n_tokens") % capacity + 1))
     return (
         spread(dealt, "lane")
         .withColumn("copy", F.row_number().over(twins) - 1)
-        .sortWithinPartitions("lane", F.xxhash64("key", "copy"))
+        .sortWithinPartitions("lane", magnitude.desc(), F.xxhash64("key", "copy"))
         .select("lane", "doc_id", "copy", "n_tokens", "ids")
         .mapInArrow(
             partial(_pack_lanes, capacity=capacity, n_lanes=n_lanes),
