@@ -1,7 +1,7 @@
 """Source targets, the knapsack that fits them, and the documents that are taken."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -45,16 +45,20 @@ def test_a_huge_budget_is_met_to_the_word_with_lengths_in_proportion():
 def test_the_sample_meets_its_targets(spark, medium_data):
     texts, rows = sample_texts(medium_data), queries.source_mix(spark, medium_data).collect()
     assert sorted(row[:2] for row in rows) == [(n, len(words_of(texts[n]))) for n in sorted(texts)]
-    sizes, taken = Counter(), Counter()
+    sizes, taken, subset_sums = Counter(), Counter(), defaultdict(lambda: 1)
     for row in rows:
+        subset_sums[row.source] |= subset_sums[row.source] << row["size"]
         sizes[row.source] += row["size"]
         taken[row.source] += row.taken
     weights = dict(zip(sorted(sizes), [5, 2, 1] * len(sizes)))
     targets = source_targets(sizes, weights, sizes.total(), 3)
     for row in rows:
         assert (row.source_size, row.target) == (sizes[row.source], float(targets[row.source]))
-        assert abs(taken[row.source] - row.target) <= 0.5
         assert row.taken <= 3 * row["size"]
+    for source, target in targets.items():
+        rest = round(target) % sizes[source]
+        best = min(abs(n - rest) for n in range(sizes[source] + 1) if subset_sums[source] >> n & 1)
+        assert abs(taken[source] - round(target)) == best
 
 
 def test_documents_of_one_length_are_chosen_by_the_seed_alone(spark):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidelex.llm.frames import let
 
 SAMPLES_PER_PART = 32
+PARTS_PER_SAMPLE = 2**15
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ def sample_ranges(
 ) -> Ranges:
     """Subdivide the range of all keys until each part is within its limit or has a single key.
 
-    ``weight`` is a positive integer, and ``limits`` gives the most that each range may weigh. Only
-    ``SAMPLES_PER_PART`` keys are collected for each part to be made. They are drawn by hash, so the
+    ``weight`` is a positive integer, and ``limits`` gives the most that each range may weigh. A
+    sample of at most some two million keys is collected at a time. They are drawn by hash, so the
     result does not depend on partitioning. ``rows`` is read several times and should be narrow.
     """
     rows = rows.select(key.cast("array<long>").alias("key"), weight.cast("long").alias("weight"))
@@ -66,6 +67,10 @@ def sample_ranges(
         ]
         if not any(n_parts):
             return ranges
+        n_parts = [
+            min(wanted, PARTS_PER_SAMPLE) if before < PARTS_PER_SAMPLE else 0
+            for wanted, before in zip(n_parts, accumulate(n_parts, initial=0))
+        ]
         splitters = sorted({*splitters, *_draw_splitters(placed, ranges, n_parts, attempt)})
 
 
