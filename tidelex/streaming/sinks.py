@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelex.sources.store import Changes, Store, Table
+from tidelex.support.scratch import dropping_steps
 
 ApplyBatch = Callable[[DataFrame, Store, Changes], None]
 POLL_SECONDS = 1
@@ -31,7 +32,7 @@ def start_commits(
             # The batch must still run, because that is what rebuilds the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(batch_id=batch_id) as changes:
+        with dropping_steps(keep_last=False), store.commit(batch_id=batch_id) as changes:
             apply_batch(batch, store, changes)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
