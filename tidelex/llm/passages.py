@@ -28,6 +28,7 @@ from tidelex.llm.frames import finish_step, identity, let, unpack_row, whole_row
 from tidelex.llm.segments import Segments, cut_segments
 from tidelex.support.frames import union_all
 from tidelex.support.joins import broadcast_if_small, spread
+from tidelex.support.scratch import dropping_steps
 
 MAX_LENGTH = 1000
 SHARD_BYTES = 2**16 - 1
@@ -46,6 +47,7 @@ _SUMMARY_SCHEMA = (
 _SPAN_TYPE = "array<struct<start:long,end:long>>"
 
 
+@dropping_steps()
 def with_repeated_spans(
     docs: DataFrame, min_length: int = 100, crowded_bytes: int = CROWDED_BYTES
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from tidelex.llm.frames import finish_step, ordered_id
 from tidelex.llm.ranges import even_ranges, look_up
 from tidelex.llm.tokenizing import ID_TYPE, binary_column, flat_bytes
 from tidelex.support.files import Location
+from tidelex.support.scratch import dropping_steps
 
 FILE_TOKENS = 2**27
 TOKENS_PER_STEP = 2**18
@@ -34,6 +35,7 @@ RANKS_SCHEMA = "rank long, token_id long, frequency long"
 TOKENS_SCHEMA = "doc_id long, start long, n_tokens long, control binary, data binary"
 
 
+@dropping_steps(keep_last=False)
 def write_token_files(tokenized: DataFrame, folder: str, file_tokens: int = FILE_TOKENS) -> None:
     """Write the result of ``tokenize`` to a new token folder.
 
