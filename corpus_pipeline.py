@@ -5,6 +5,8 @@ return the columns they were given. A stage treats nulls, repeated rows and othe
 operator in ``tidelex.llm`` says; an empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tidelex.llm.passages import remove_repeated_passages
 from tidelex.llm.quality import filter_quality
 from tidelex.llm.queries import read_documents, weigh_in_turn
 from tidelex.llm.tokenizing import tokenize
+from tidelex.support.files import Location
+from tidelex.support.scratch import dropping_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,26 @@ STAGES = [
 ]
 
 
+@dropping_steps()
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = finish_step(stage(spark, docs, sf_dir))
+        with dropping_steps():
+            docs = finish_step(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the Parquet folder to create")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    Location(spark, args.output).require_absent()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -41,4 +41,5 @@ def test_each_stage_takes_effect(spark):
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "pieces")])
+    assert spark.read.parquet(str(tmp_path / "pieces")).collect() == []
