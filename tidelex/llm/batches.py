@@ -60,7 +60,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space, so that work per word is done once per distinct word.
 
     Returns the distinct words, each word's index among them, and each text's offset in the words.
@@ -70,13 +70,14 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     indices = encoded.indices.to_numpy()
     blanks = np.flatnonzero(indices == encoded.dictionary.index("").as_py())
     offsets = offsets_of(pieces.value_lengths().to_numpy())
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return distinct, np.delete(indices, blanks), offsets - np.searchsorted(blanks, offsets)
+    offsets -= np.searchsorted(blanks, offsets)
+    return encoded.dictionary, np.delete(indices, blanks), offsets
 
 
-def hash_words(words: np.ndarray) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """The 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:

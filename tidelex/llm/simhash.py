@@ -35,8 +35,7 @@ def fingerprint(text: Column) -> Column:
     logarithm of its count, and with its length, which stands in for rarity. No corpus statistic is
     used, so a text has the same fingerprint in every corpus and in every run.
     """
-    valid = F.make_valid_utf8(F.coalesce(text, F.lit("")))
-    return F.arrow_udf(_fingerprints, "long")(valid)
+    return F.arrow_udf(_fingerprints, "long")(F.coalesce(text, F.lit("")))
 
 
 def distance(first: Column, second: Column) -> Column:
@@ -132,7 +131,7 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     for part in text_slices(texts):
         words, indices, offsets = split_words(pc.ascii_lower(texts[part]))
         hashes = hash_words(words).astype("<u8", copy=False)
-        rarities = np.fromiter(map(len, words), np.float64).clip(max=MAX_WEIGHED_LENGTH) ** 2
+        rarities = pc.utf8_length(words).to_numpy().clip(max=MAX_WEIGHED_LENGTH) ** 2.0
         for start, end in pairwise(offsets):
             terms, counts = np.unique(indices[start:end], return_counts=True)
             # Weights are whole numbers, so sums are exact and every machine breaks ties alike.

@@ -1,8 +1,8 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary."""
 
 import os
-import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
@@ -21,9 +21,9 @@ END_ID = 2
 CACHED_WORDS = 400_000
 ID_TYPE = np.dtype("<u4")
 
+# A plain word is a run of these letters, and maybe one of these marks after it.
 _LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
 _MARKS = ".,;:!?#$%&*"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 # Byte-level vocabularies spell the bytes that are not printable with the characters from U+0100.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
@@ -71,36 +71,35 @@ def fastest_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.model
+    apply_model = tokenizer.model.tokenize
 
     def encode_text(text: str) -> bytes:
         return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    marks = _Memo(encode_text)
-
-    def encode_word(word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return encode_text(word)
-        letters = plain[1].lower()
+    def encode_letters(letters: str) -> bytes:
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return _packed([token.id for token in model.tokenize(letters)]) + marks[plain[2]]
+        return _packed([token.id for token in apply_model(letters)])
 
-    for shortcut in map(_word_by_word, (encode_word, encode_text)):
-        if shortcut(pa.array([_PROBE]))[0].as_py() == encode_text(_PROBE):
-            return shortcut
-    return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.binary())
+    any_words, plain_words = _Memo(encode_text), _Memo(encode_letters)
 
+    def encode_plain_words_directly(words: pa.Array) -> pa.Array:
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
+        heads = plain_words.look_up(pc.if_else(is_plain, pc.utf8_lower(letters), ""))
+        tails = any_words.look_up(pc.if_else(is_plain, marks, words))
+        return pc.binary_join_element_wise(heads, tails, b"")
 
-def _word_by_word(encode_word: Callable[[str], bytes]) -> Callable[[pa.Array], pa.Array]:
-    known = _Memo(encode_word)
+    for encode_words in (encode_plain_words_directly, any_words.look_up):
+        if _word_by_word(pa.array([_PROBE]), encode_words)[0].as_py() == encode_text(_PROBE):
+            return partial(_word_by_word, encode_words=encode_words)
+    return lambda texts: pa.array(map(encode_text, texts.to_pylist()), pa.binary())
 
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        distinct, indices, offsets = split_words(texts)
-        encoded = pa.array([known[word] for word in distinct], pa.binary()).take(indices)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), encoded), b"")
 
-    return encode_texts
+def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    distinct, indices, offsets = split_words(texts)
+    encoded = encode_words(distinct).take(indices)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), encoded), b"")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -113,6 +112,12 @@ class _Memo(dict):
     def __init__(self, compute: Callable[[str], bytes]):
         self.compute = compute
 
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The result for each word."""
+        coded = words.dictionary_encode()
+        results = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(results, pa.binary()).take(coded.indices)
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
