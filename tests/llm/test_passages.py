@@ -64,10 +64,11 @@ def test_removal_keeps_whole_characters_and_odd_rows(spark):
     # These pairs of characters share their last and their first byte.
     rows = [(1, f"ä{passage}é"), (2, f"Ĥ{passage}ü"), (3, passage), (None, f"<{other}>")]
     rows += [(4, other), (4, other), (5, None), (6, "")]
-    docs = with_clashing_columns(documents(spark, rows))
+    twice = [(7, f"{prose(3, 90)}|" * 2)] * 2
+    docs = with_clashing_columns(documents(spark, rows + twice)).coalesce(1)
     cleaned = remove_repeated_passages(docs)
     assert cleaned.columns == docs.columns
-    expected = [rows[0], (2, "Ĥü"), (None, "<>"), *rows[4:]]
+    expected = [rows[0], (2, "Ĥü"), (None, "<>"), *rows[4:], *[(7, f"{prose(3, 90)}|")] * 2]
     assert Counter(cleaned.collect()) == Counter(
         with_clashing_columns(documents(spark, expected)).collect()
     )

@@ -87,13 +87,12 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 100) -> DataFram
     loses all its text goes; one that was null or empty stays so. ``n_chars``, if there, is renewed.
     """
     marked = with_repeated_spans(docs.select("doc_id", "text", whole_row()), min_length)
-    text, untouched = F.col("row.text"), F.size("spans") == 0
-    rest = without_spans(text, _whole_characters(text, F.col("spans"))).cast("string")
-    cleaned = marked.select("row", untouched.alias("untouched"), F.explode(F.array(rest)))
-    renewed = {"text": F.when(F.col("untouched"), text).otherwise(F.col("col"))}
-    if "n_chars" in docs.columns:
-        renewed["n_chars"] = F.length(renewed["text"]).cast("long")
-    return unpack_row(cleaned.where(F.col("untouched") | (F.col("col") != "")), **renewed)
+    text, spans = F.col("row.text"), F.col("spans")
+    rest = without_spans(text, _whole_characters(text, spans)).cast("string")
+    survivor = F.when(F.size(spans) > 0, F.array_remove(F.array(rest), "")).otherwise(F.array(text))
+    cleaned = marked.select("row", F.explode(survivor).alias("text"))
+    renewed = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return unpack_row(cleaned, "text", **renewed)
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -165,28 +164,27 @@ def _summarize(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
     for batch in rows:
         for part in batches.text_slices(batch["content"], 4 * batches.SLICE_BYTES):
             texts = batch[part].sort_by([(name, "ascending") for name in _DOCUMENT])
+            texts = texts.filter(batches.run_starts(*(texts[n].to_numpy() for n in _DOCUMENT)))
             described = list(map(describe, cut_segments(texts["content"], window)))
             if not described:
                 continue
             columns = [np.concatenate(column) for column in zip(*described)]
             order = np.lexsort((columns[3], columns[2]))
             owners, starts, anchors, digests, n_windows, loops = (c[order] for c in columns)
-            ids, text_hashes = (texts[name].to_numpy()[owners] for name in _DOCUMENT)
             delegate = batches.run_starts(anchors)
             new_content = batches.run_starts(anchors, digests)
             contests = loops | (new_content & ~delegate)
             contested = np.logical_or.reduceat(contests, np.flatnonzero(delegate))
             yield pa.record_batch(
                 {
-                    "id": ids,
-                    "text_hash": text_hashes,
+                    **{name: texts[name].take(owners) for name in _DOCUMENT},
                     "start": starts,
                     "anchor": anchors,
                     "digest": digests.view(np.int64),
                     "n_windows": n_windows,
                     "delegate": delegate,
                     "contested": contested[delegate.cumsum() - 1],
-                    "copy": ~new_content & batches.run_starts(ids, text_hashes, starts),
+                    "copy": ~new_content,
                 }
             )
 
