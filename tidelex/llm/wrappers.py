@@ -13,14 +13,15 @@ part, each is parsed once, and a host with a third of all pages is spread like a
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelex.llm.batches import run_starts, whole_groups
+from tidelex.llm.batches import text_slices
 from tidelex.llm.page_trees import PROSE, TEXT, Node, parse_page
 from tidelex.support.joins import broadcast_if_small, spread
 
@@ -35,6 +36,7 @@ MIN_PAGES_ALONE, MIN_PAGES_AMONG_OTHERS = 2, 5
 REGION_SHARE, ARTICLE_SHARE = 0.6, 0.25
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 # Matched children of two slots: the index of each, and the matching of their own children.
 Matching = list[tuple[int, int, "Matching"]]
@@ -65,7 +67,10 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     return (
         spread(dealt, "cohort")
         .sortWithinPartitions("cohort", "page_id", "url", "html")
-        .mapInArrow(_extract_cohorts, "page_id long, url string, text string")
+        .mapInArrow(
+            partial(_extract_cohorts, max_pages=2 * cohort_pages),
+            "page_id long, url string, text string",
+        )
     )
 
 
@@ -205,10 +210,15 @@ def _constant_blocks(slot: Slot, evidence: Sequence[float]) -> Iterator[Node]:
         yield from (block for block in blocks if support[block.text] >= needed)
 
 
-def _extract_cohorts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(rows, "cohort"):
-        starts = np.flatnonzero(run_starts(batch["cohort"].to_numpy()))
-        for start, end in pairwise([*starts, len(batch)]):
-            cohort = batch[start:end]
-            texts = pa.array(extract_together(cohort["html"].to_pylist()), pa.string())
-            yield cohort.select(["page_id", "url"]).append_column("text", texts)
+def _extract_cohorts(rows: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
+    """Identical rows all fall into one cohort, so one that exceeds ``max_pages`` is taken in parts."""
+    pages = (
+        page
+        for batch in rows
+        for part in text_slices(batch["html"])
+        for page in zip(*batch[part].to_pydict().values())
+    )
+    for _, cohort in groupby(pages, key=itemgetter(0)):
+        while together := list(islice(cohort, max_pages)):
+            _, page_ids, urls, markup = zip(*together)
+            yield pa.record_batch([page_ids, urls, extract_together(markup)], schema=_ARTICLES)
