@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last
-return the columns they were given. A stage treats nulls, repeated rows and other odd input as its
-operator in ``tidelex.llm`` says; an empty table passes through every stage as an empty table.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the
+last return the columns they were given. A stage treats nulls, repeated rows and other odd input as
+its operator in ``tidelex.llm`` says; an empty table passes through every stage as an empty table.
 """
 
 from argparse import ArgumentParser

@@ -28,7 +28,8 @@ def test_groups_are_the_exact_components(spark, width, slice_rows):
         *(numbered(2000, 2000 + count + width - 1) for count in (100, 79)),
         *("É b", "é b", "é  B", "b é"),
     ]
-    found = by_id(near_duplicate_groups(documents(spark, [*enumerate(texts)]), width, 80, slice_rows))
+    docs = documents(spark, list(enumerate(texts)))
+    found = by_id(near_duplicate_groups(docs, width, 80, slice_rows))
     expected = near_duplicate_components(dict(enumerate(texts)), width)
     assert {doc_id: row.component_id for doc_id, row in found.items()} == expected
     for doc_id, row in found.items():

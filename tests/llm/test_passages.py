@@ -15,9 +15,11 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_cl
 from tidelex.llm.burrows_wheeler import common_prefixes, suffix_array
 from tidelex.llm.passages import remove_repeated_passages, with_repeated_spans, without_spans
 
+PIECES = [b"a", b"b", b"\0", b"\xff", b"ab" * 9]
+
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9]), min_size=1), st.integers(1, 40))
+@given(st.lists(st.sampled_from(PIECES), min_size=1), st.integers(1, 40))
 def test_common_prefixes_are_exact_up_to_the_limit(pieces, limit):
     content = b"".join(pieces)
     text = np.frombuffer(content, np.uint8)

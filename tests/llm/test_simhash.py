@@ -18,7 +18,8 @@ def plain_simhash(text: str | None) -> int:
     for word, count in Counter(words_of(ascii_lower(text))).items():
         hashed = xxhash.xxh3_64_intdigest(word.encode())
         weight = min(len(word), 12) ** 2 * count.bit_length()
-        votes = [vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        for bit in range(64):
+            votes[bit] += weight if hashed >> bit & 1 else -weight
     return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
 
@@ -37,9 +38,9 @@ def test_fingerprints_are_the_weighted_vote(spark):
     original = prose(1, 1000)
     texts = [original, edited(original, 0, 5), prose(2, 1000), *ODD_TEXTS]
     docs = documents(spark, list(enumerate(texts)))
-    found = [row[0] for row in docs.select(simhash.as_hex(simhash.fingerprint(docs.text))).collect()]
+    found = docs.select(simhash.as_hex(simhash.fingerprint(docs.text))).collect()
     expected = list(map(plain_simhash, texts))
-    assert found == [f"{value:016x}" for value in expected]
+    assert found == [(f"{value:016x}",) for value in expected]
     assert bits_apart(*expected[:2]) < 8 < 20 < bits_apart(*expected[1:3])
 
 

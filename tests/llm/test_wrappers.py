@@ -64,8 +64,8 @@ def test_copies_and_common_lines_are_not_taken_for_template():
         ("<article><header><h1>a</h1></header><p>b<aside>no</aside><form>no</form>c", "a\nb\nc"),
         ('<p>a <span class="ad">no</span>b<div id="cookieNotice">no</div><p hidden>no', "a b"),
         ('<main><p>a</main><div class="comments"><article><p>no no no no</article></div>', "a"),
-        ('<form><div class="with-sidebar"><h1>a</h1><p>b</p><aside>no</aside></div></form>', "a\nb"),
-        ('<p>see <a href="x">this</a><ul><li><a href="y">no</a></ul><ul><li>b<li>c', "see this\nb\nc"),
+        ('<form><div class="with-sidebar"><h1>a</h1><p>b<aside>no</aside></div></form>', "a\nb"),
+        ("<p>a <a href=x>link</a><ul><li><a href=y>no</a></ul><ul><li>b<li>c", "a link\nb\nc"),
         ("<div><section><p>a a a a a a a a</section><section><p>b</section>", "a a a a a a a a\nb"),
         ("<table><tr><td>a<td>b<tr><td>c<td>d</table>", "a\nb\nc\nd"),
         ("a < b <![odd]]></div></p>c", "a < b\nc"),

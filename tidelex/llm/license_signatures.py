@@ -11,7 +11,7 @@ from importlib.resources import files
 
 @dataclass(frozen=True)
 class Signature:
-    """A pattern over lower-case words with single spaces, tried if a text has one of its keywords."""
+    """A pattern over lower-case words with single spaces, and the keywords that gate it."""
 
     label: str
     confidence: float

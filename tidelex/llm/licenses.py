@@ -2,8 +2,8 @@
 
 A text is reduced to its words, so that case, punctuation and line breaks do not matter. Only the
 signatures that have a keyword among these words are tried. Where detections overlap, one that lies
-inside a longer one is suppressed, and of the rest the one that comes later in the order of the rules.
-Each row is scanned by itself: nothing is shuffled.
+inside a longer one is suppressed, and of the rest the one that comes later in the order of the
+rules. Each row is scanned by itself: nothing is shuffled.
 """
 
 import json
@@ -24,10 +24,11 @@ _RULE_TYPE = "struct<rank:int,label:string,confidence:double,keywords:array<stri
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """Add ``n_words``, all ``detections``, the ``licenses`` that stand, and a ``score``.
 
-    A detection has the ``start`` and exclusive ``end`` of its words, from 0, its signature's ``rank``
-    in ``signatures``, ``label`` and ``confidence``, and whether it is ``suppressed``. ``licenses``
-    lists the labels of the others, sorted, and ``score`` is their greatest confidence. A null or
-    empty text has no words, no detections and the score 0. Repeated rows get the same result.
+    A detection has the ``start`` and exclusive ``end`` of its words, from 0, its signature's
+    ``rank`` in ``signatures``, ``label`` and ``confidence``, and whether it is ``suppressed``.
+    ``licenses`` lists the labels of the others, sorted, and ``score`` is their greatest confidence.
+    A null or empty text has no words, no detections and the score 0. Repeated rows get the same
+    result.
     """
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
 
@@ -47,7 +48,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
 
 def _detect(words: Column, signatures: Sequence[Signature]) -> Column:
-    """Words are matched with their numbers, as in ``7:mit 8:license``, so a match tells its place."""
+    """Words are numbered, as in ``7:mit 8:license``, so that a match tells its own place."""
     rules = [
         {
             "rank": rank,
@@ -101,7 +102,9 @@ def _resolve_overlaps(detections: Column) -> Column:
     return let((longest * F.size(F.array_distinct(detections["rank"]))).cast("int"), resolve)
 
 
-def _suppress(detections: Column, reach: Column, beats: Callable[[Column, Column], Column]) -> Column:
+def _suppress(
+    detections: Column, reach: Column, beats: Callable[[Column, Column], Column]
+) -> Column:
     def judge_all(ordered: Column) -> Column:
         def judge(own: Column, place: Column) -> Column:
             last = F.least(place + reach, F.size(ordered) - 1)

@@ -30,12 +30,13 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` in words, its source's ``source_size`` and ``target``, and ``n_copies`` to take.
 
-    ``weights`` maps ``source`` to a weight, or makes that map from the sources in order of code point.
-    Null is a source too, the last one, and a source without a weight gets nothing. The sources share
-    ``budget``, by default all words, as :func:`source_targets` says. They must be few enough to list.
+    ``weights`` maps ``source`` to a weight, or makes that map from the sources in order of code
+    point. Null is a source too, the last one, and a source without a weight gets nothing. The
+    sources share ``budget``, by default all words, as :func:`source_targets` says. They must be few
+    enough to list.
 
-    Null and empty texts have size 0 and are taken once per whole epoch. Repeated rows count, and are
-    chosen, one by one. The same seed gives the same mix, however the input is partitioned.
+    Null and empty texts have size 0 and are taken once per whole epoch. Repeated rows count, and
+    are chosen, one by one. The same seed gives the same mix, however the input is partitioned.
     """
     draw = F.xxhash64(*identity(), F.lit(seed))
     rows = docs.select(
@@ -88,7 +89,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     random = np.random.default_rng(seed)
     total = max(int(lengths @ counts), 1)
     reserve = KNAPSACK_WORDS + 2 * int(lengths[lengths <= budget].max(initial=0))
-    # Fractions of documents are carried from one length to the next, so rare lengths get their turn.
+    # Fractions of documents are carried from one length to the next, so rare lengths get their
+    # turn.
     eligible = np.where((lengths > 0) & (lengths <= budget), counts, 0)
     order = np.argsort(-lengths)
     reached = np.floor(eligible[order].cumsum() * (max(budget - reserve, 0) / total))

@@ -73,9 +73,9 @@ def pack_documents(
     """Pack the result of ``tokenize``; each id of each row lies in exactly one piece.
 
     Returns ``doc_id, copy, start, length, doc_tokens, sequence_id, offset, ids`` per piece. Only a
-    document longer than ``capacity`` is cut: into full sequences and a rest. An empty text is a piece
-    of its end id. Repeated rows are all packed, far apart, and told apart by ``copy``, from 0. Null
-    ids are packed like others. The result does not depend on how the input is partitioned.
+    document longer than ``capacity`` is cut: into full sequences and a rest. An empty text is a
+    piece of its end id. Repeated rows are all packed, far apart, and told apart by ``copy``, from
+    0. Null ids are packed like others. The result does not depend on how the input is partitioned.
     """
     if capacity < 1 or lane_sequences < 1:
         raise ValueError("capacity and lane_sequences must be positive")

@@ -87,11 +87,12 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        values = dict(attrs)
-        names = " ".join(values.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
+        values = {name: value or "" for name, value in attrs}
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = [word.lower() for word in _NAME_PARTS.findall(names)]
         hinted = not _FURNITURE_WORDS.isdisjoint(words)
-        unseen = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
+        hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        unseen = hidden or tag in _UNSEEN
         if tag == "a":
             self._in_link = "href" in values
         if tag in _BLOCKS:

@@ -53,9 +53,9 @@ def with_repeated_spans(
 ) -> DataFrame:
     """Add ``spans``: the maximal runs ``[start, end)`` of UTF-8 bytes that repeat earlier text.
 
-    A byte repeats if it lies in a string of ``min_length`` bytes that also starts in a document with
-    a smaller id, or earlier in its own. Matches never cross documents. Null, empty and short texts
-    have no spans. Rows with the same id and text are one document and get the same spans.
+    A byte repeats if it lies in a string of ``min_length`` bytes that also starts in a document
+    with a smaller id, or earlier in its own. Matches never cross documents. Null, empty and short
+    texts have no spans. Rows with the same id and text are one document and get the same spans.
     ``crowded_bytes`` bounds what one anchor may send to a shard and does not change the result.
     """
     if not 1 <= min_length <= MAX_LENGTH:
@@ -214,8 +214,9 @@ def _split_crowded(segments: DataFrame, window: int, limit: int) -> DataFrame:
     """
 
     def earliest(found: DataFrame) -> DataFrame:
-        places = found.groupBy("anchor", "loops", "content").agg(F.min(F.struct(*_PLACE)).alias("at"))
-        return finish_step(places.select("at.*", "anchor", "loops", "content"))
+        segment = ["anchor", "loops", "content"]
+        places = found.groupBy(segment).agg(F.min(F.struct(*_PLACE)).alias("place"))
+        return finish_step(places.select("place.*", *segment))
 
     settled, segments = [], earliest(segments)
     for share in STRIDE_SHARES:

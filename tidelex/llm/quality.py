@@ -176,7 +176,8 @@ def _score(docs: DataFrame, row: Column, rules: Sequence[Rule], cut: float) -> D
 def _count_repeat_words(words: Column) -> Column:
     """Sorting puts equal windows side by side, so even a huge text takes only n log n steps.
 
-    Numbers sort much faster than words, so only windows with equal hashes are sorted by their words.
+    Numbers sort much faster than words, so only windows with equal hashes are sorted by their
+    words.
     """
 
     def window_at(start: Column) -> Column:

@@ -25,7 +25,8 @@ PARTS_PER_SAMPLE = 2**15
 class Ranges:
     """Consecutive ranges of keys, with the rows and the weight in each.
 
-    Keys are arrays of longs. Each splitter is the least key of a range, and the first range has none.
+    Keys are arrays of longs. Each splitter is the least key of a range, and the first range has
+    none.
     """
 
     splitters: list[tuple[int, ...]]
@@ -114,7 +115,7 @@ def _draw_splitters(
     placed: DataFrame, ranges: Ranges, n_parts: list[int], attempt: int
 ) -> list[tuple[int, ...]]:
     """The quantiles of a sample in which a row's chance is in proportion to its weight."""
-    rates = [SAMPLES_PER_PART * n / total if n else 0.0 for n, total in zip(n_parts, ranges.weights)]
+    rates = [SAMPLES_PER_PART * n / max(total, 1) for n, total in zip(n_parts, ranges.weights)]
     chance = F.col("weight") * look_up(rates, F.col("range"), "double")
     draw = F.pmod(F.xxhash64("key", F.lit(attempt)), F.lit(2**53)) / 2**53
     sample = (

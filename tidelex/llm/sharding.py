@@ -22,15 +22,15 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus 1), ``shard`` and ``slot`` (gapless from 0 in each shard).
 
-    Equal texts share a shard, unless together they exceed ``max_group_share`` of one. A shard's size
-    is off the mean by at most ``tolerance`` of it, or by the largest document or whole group if that
-    is more. Null and empty texts have size 1. Repeated rows each get a slot of their own.
+    Equal texts share a shard, unless together they exceed ``max_group_share`` of one. A shard's
+    size is off the mean by at most ``tolerance`` of it, or by the largest document or whole group
+    if that is more. Null and empty texts have size 1. Repeated rows each get a slot of their own.
     """
     return unpack_row(_place(docs, n_shards, tolerance, max_group_share), "size", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: str, n_shards: int) -> None:
-    """Write :func:`assign_shards` as Parquet in new folders ``shard=N``, each file in slot order."""
+    """Write :func:`assign_shards` to new Parquet folders ``shard=N``, files in slot order."""
     placed = assign_shards(docs, n_shards).sortWithinPartitions("shard", "slot")
     placed.write.partitionBy("shard").parquet(folder)
 

@@ -1,10 +1,10 @@
 """SimHash fingerprints, and the permuted block tables that find those a few bits apart.
 
 Each distinct word votes on all 64 bits with the sign that its hash has there. If two fingerprints
-differ in at most ``radius`` of ``n_blocks`` blocks of bits, they agree on all the others. So there is
-a table for each choice of agreeing blocks, and only fingerprints with the same key in some table are
-compared (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). More blocks give longer
-keys, and so smaller buckets, at the price of more tables.
+differ in at most ``radius`` of ``n_blocks`` blocks of bits, they agree on all the others. So there
+is a table for each choice of agreeing blocks, and only fingerprints with the same key in some table
+are compared (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). More blocks give
+longer keys, and so smaller buckets, at the price of more tables.
 """
 
 from collections.abc import Callable
@@ -94,7 +94,8 @@ def find_within_radius(
         return _in_tables(finish_step(distinct), name, masks)
 
     query, found = F.col("query"), F.col("found")
-    agreeing = F.filter(_as_array(masks), lambda mask: query.bitwiseXOR(found).bitwiseAND(mask) == 0)
+    differing = query.bitwiseXOR(found)
+    agreeing = F.filter(_as_array(masks), lambda mask: differing.bitwiseAND(mask) == 0)
     return (
         salted_join(tables(stored, "found"), tables(queries, "query"), ["key", "mask"])
         .where((distance(query, found) <= radius) & (F.col("mask") == F.get(agreeing, 0)))

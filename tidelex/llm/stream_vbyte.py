@@ -1,8 +1,8 @@
 """Stream VByte: 32-bit numbers in one to four bytes each, with their lengths kept apart.
 
-A control byte holds four lengths less one, two bits each, the first number's in the lowest bits. The
-data bytes are little-endian (Lemire et al., "Stream VByte", 2018). Many lists are coded in one call,
-and each starts on a new control byte, so that any one can be decoded by itself.
+A control byte holds four lengths less one, two bits each, the first number's in the lowest bits.
+The data bytes are little-endian (Lemire et al., "Stream VByte", 2018). Many lists are coded in one
+call, and each starts on a new control byte, so that any one can be decoded by itself.
 """
 
 import numpy as np

@@ -2,10 +2,10 @@
 
 A token folder holds two Parquet tables:
 
-- ``ranks`` has ``rank, token_id, frequency``. The commonest id has rank 0, so the 256 commonest take
-  one data byte. Ties go to the smaller id.
-- ``tokens`` has ``doc_id, start, n_tokens, control, data``: a document's coded ranks, and the number
-  of tokens before it. Files by name, and rows within a file, are in ascending ``doc_id``.
+- ``ranks`` has ``rank, token_id, frequency``. The commonest id has rank 0, so the 256 commonest
+  take one data byte. Ties go to the smaller id.
+- ``tokens`` has ``doc_id, start, n_tokens, control, data``: a document's coded ranks, and the
+  number of tokens before it. Files by name, and rows within a file, are in ascending ``doc_id``.
 
 Parquet is only the uncompressed container. It makes the write atomic and safe to retry on any file
 system, and lets a trainer fetch one document with PyArrow and ``stream_vbyte.decode``.

@@ -1,13 +1,13 @@
 """Extracting articles from web pages by wrapper induction.
 
 Pages of one host come from one template. Their trees are aligned, by simple tree matching (Yang,
-"Identifying Syntactic Differences Between Two Programs", 1991), into a tree of *slots*. Text that is
-the same in a slot from page to page is template; the slots whose text varies hold the content. Since
-adverts and comments vary too, the article is the region where the host puts most of its varying
-text, less whatever the markup itself calls furniture.
+"Identifying Syntactic Differences Between Two Programs", 1991), into a tree of *slots*. Text that
+is the same in a slot from page to page is template; the slots whose text varies hold the content.
+Since adverts and comments vary too, the article is the region where the host puts most of its
+varying text, less whatever the markup itself calls furniture.
 
-A host's pages are dealt by hash into cohorts that each induce their own wrapper. So every page takes
-part, each is parsed once, and a host with a third of all pages is spread like any other work.
+A host's pages are dealt by hash into cohorts that each induce their own wrapper. So every page
+takes part, each is parsed once, and a host with a third of all pages is spread like any other work.
 """
 
 from collections import Counter, defaultdict
@@ -28,8 +28,8 @@ from tidelex.support.joins import broadcast_if_small, spread
 COHORT_PAGES = 32
 # More siblings than this with one label are a list, and fill a single slot.
 MAX_SEPARATE_SIBLINGS = 8
-# A text is template if this share of a slot's pages have it, and if they are enough pages: two where
-# the slot never holds anything else, more where it is one paragraph among varying ones.
+# A text is template if this share of a slot's pages have it, and if they are enough pages: two
+# where the slot never holds anything else, more where it is one paragraph among varying ones.
 CONSTANT_SHARE = 0.9
 MIN_PAGES_ALONE, MIN_PAGES_AMONG_OTHERS = 2, 5
 # The share of its parent's varying text that makes an element, or an <article>, the article.
@@ -117,7 +117,7 @@ class Slot:
 
 
 def match_trees(first: Slot, second: Slot) -> tuple[int, Matching]:
-    """The most pairs of equally labelled slots that keep both order and parentage, and those pairs."""
+    """The largest pairing of equally labelled slots that keeps order and parentage; size first."""
     if first.label != second.label:
         return 0, []
     best = [(1, [])] * (len(second.children) + 1)
@@ -175,7 +175,8 @@ class Wrapper:
         region = tree
         while parts := [child for child in region.children if self._own[child]]:
             best = max(parts, key=weight)
-            # Beside a paragraph, a headline or a section like itself, it is only part of an article.
+            # Beside a paragraph, a headline or a section like itself, it is only part of an
+            # article.
             is_part = any(
                 other.tag in PROSE or (other is not best and other.label == best.label != "div")
                 for other in parts
@@ -211,7 +212,7 @@ def _constant_blocks(slot: Slot, evidence: Sequence[float]) -> Iterator[Node]:
 
 
 def _extract_cohorts(rows: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
-    """Identical rows all fall into one cohort, so one that exceeds ``max_pages`` is taken in parts."""
+    """Identical rows all fall into one cohort, so one over ``max_pages`` is taken in parts."""
     pages = (
         page
         for batch in rows
