@@ -27,7 +27,7 @@ def stopped_at_commit(after_publishing: bool = False):
 
 @contextmanager
 def unreadable(*parquet_files: Path, except_for: str | None = None):
-    """Spoil the columns of some files for a while. Their statistics stay, so they can be skipped."""
+    """Spoil some files' columns for a while. Their statistics stay, so they can be skipped."""
     originals = {path: path.read_bytes() for path in parquet_files}
     for path, content in originals.items():
         spoilt, footer = bytearray(content), pq.read_metadata(path)

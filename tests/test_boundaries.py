@@ -76,7 +76,8 @@ def test_the_cube_tells_a_grouped_null_from_a_rolled_up_one(answer):
 
 def test_a_compass_bias_needs_20_reports_at_2_knots(answer):
     def sail(mmsi, heading, count, knots=2):
-        return [report(mmsi=mmsi, heading=heading, courseoverground=350, speedoverground=knots)] * count
+        row = report(mmsi=mmsi, heading=heading, courseoverground=350, speedoverground=knots)
+        return [row] * count
 
     log = sail("a", 350, 10) + sail("a", 80, 10) + sail("few", 0, 19) + sail("few", 0, 1, knots=1.9)
     log += sail("few", 360, 1) + sail("opposed", 0, 10) + sail("opposed", 180, 10)
@@ -117,7 +118,8 @@ def test_flows_join_stops_of_15_minutes_and_take_the_middle_duration(answer):
 
 
 def test_a_jump_is_over_1000_metres_and_over_60_knots(answer):
-    legs = {"short": (999.999, 1), "far": (1000.001, 1), "slow": (1851.999, 60), "fast": (1852.001, 60)}
+    legs = {"short": (999.999, 1), "far": (1000.001, 1)}
+    legs |= {"slow": (1851.999, 60), "fast": (1852.001, 60)}
     log = [
         report(end * seconds / 60, mmsi=mmsi, latitude=end * metres * DEGREES_PER_METRE)
         for mmsi, (metres, seconds) in legs.items()

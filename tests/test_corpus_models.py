@@ -168,7 +168,8 @@ def test_the_rarest_of_very_many_terms_can_lead_a_topic(spark, tmp_path):
         for doc in range(180)
     ]
     entries = entries_frame(spark, *lines, "a0 rare:1000")
-    dictionary = dictionary_frame(spark, "planted rare", *(f"s{term} {term}" for term in range(18_000)))
+    stems = (f"s{term} {term}" for term in range(18_000))
+    dictionary = dictionary_frame(spark, "planted rare", *stems)
     found = learn_topics(entries, dictionary, str(tmp_path), n_topics=2, n_stems=3)
     leading = [stems for (stems,) in rows(found.select("leading_stems").distinct())]
     assert [len(stems) for stems in leading] == [3, 3]

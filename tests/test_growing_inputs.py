@@ -74,7 +74,8 @@ def file_per_value(setting):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_log_in_two_parts_gives_the_result_of_one_run(spark, small_data, store, name):
     data, run = Dataset(spark, small_data), JOBS[name]
-    log, backfill, delivered = data.table("position_log"), data.backfill_reports(), F.col("delivered_at")
+    log, backfill = data.table("position_log"), data.backfill_reports()
+    delivered = F.col("delivered_at")
     # The cut is in the middle of a day, and even in the middle of a delivery.
     noon = at(-5 * MINUTES_PER_DAY).replace(tzinfo=timezone.utc)
     cut = log.where(delivered >= noon).agg(F.min(delivered)).scalar()

@@ -5,9 +5,9 @@ square distance between their matching waypoints. Nobody knows the number of rou
 many passages follow none, so routes are found as peaks of density (Vedaldi and Soatto, "Quick Shift
 and Kernel Methods for Mode Seeking", 2008).
 
-Passages are never compared with each other. Each falls into one cell of several shifted grids, and is
-compared with the mean shapes of those cells and then with the routes that run near it. So however
-busy a lane gets, the work grows only in proportion.
+Passages are never compared with each other. Each falls into one cell of several shifted grids, and
+is compared with the mean shapes of those cells and then with the routes that run near it. So
+however busy a lane gets, the work grows only in proportion.
 """
 
 import random
@@ -53,12 +53,12 @@ def learn_routes(
 ) -> DataFrame:
     """One row per route that ``min_trips`` passages follow within ``max_offset_m``, busiest first.
 
-    Opposite directions are two routes. ``path`` and ``length_m`` are those of the passage nearest the
-    route's mean shape (``example_mmsi``, ``example_start``), so the path was really sailed.
+    Opposite directions are two routes. ``path`` and ``length_m`` are those of the passage nearest
+    the route's mean shape (``example_mmsi``, ``example_start``), so the path was really sailed.
 
-    Every trip is in the table at ``members_path``, with a row per passage. A row has a ``route_id``,
-    or else a ``reason``: ``motionless``, ``too_short`` (under ``min_length_m``, such as a manoeuvre in
-    a harbour) or ``rare``.
+    Every trip is in the table at ``members_path``, with a row per passage. A row has a
+    ``route_id``, or else a ``reason``: ``motionless``, ``too_short`` (under ``min_length_m``, such
+    as a manoeuvre in a harbour) or ``rare``.
     """
 
     def in_space(waypoint: Column) -> Column:
@@ -100,7 +100,8 @@ def passage_shapes(reports: DataFrame) -> DataFrame:
     stretches = materialize(_stretches(points))
     halfway = F.col("start_time") + (F.col("end_time") - F.col("start_time")) / 2
     calls = track_stops(points).select("mmsi", halfway.alias("time"))
-    is_moving = F.col("sailed") & (geo.knots(F.col("metres"), F.col("seconds")) >= STILL_BELOW_KNOTS)
+    knots = geo.knots(F.col("metres"), F.col("seconds"))
+    is_moving = F.col("sailed") & (knots >= STILL_BELOW_KNOTS)
     n_calls = F.count_if(~present("trip_no")).over(Window.partitionBy("mmsi").orderBy("time"))
     under_way = (
         stretches.where(is_moving)
@@ -124,8 +125,8 @@ def passage_shapes(reports: DataFrame) -> DataFrame:
 def route_centres(shaped: DataFrame, max_offset_m: float, min_trips: int) -> DataFrame:
     """``peak, shape``: the mean shapes around which passages are densest.
 
-    A cell with ``min_trips`` passages near its mean is a seed. Each seed steps to the densest seed of
-    its own most typical passage, and those that stay where they are are the peaks.
+    A cell with ``min_trips`` passages near its mean is a seed. Each seed steps to the densest seed
+    of its own most typical passage, and those that stay where they are are the peaks.
     """
     draw, width = random.Random(0), CELL_OFFSETS * max_offset_m
     places = [3 * waypoint + axis for waypoint in GRID_WAYPOINTS for axis in range(3)]

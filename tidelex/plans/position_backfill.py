@@ -45,7 +45,7 @@ def merge_backfill(backfill: DataFrame, store: Store) -> int:
 
 
 def merged_positions(store: Store) -> DataFrame:
-    """Each key with its values, and its ``action``: whether the log, the backfill or both have it."""
+    """Each key with its values and ``action``: whether the log, the backfill or both have it."""
     action = F.when(~present("file_name"), KEPT).when(F.col("in_log"), REPLACED).otherwise(INSERTED)
     return store.read(MERGED_POSITIONS).select(*KEY, *VALUES, action.alias("action"))
 

@@ -14,8 +14,8 @@ from tidelex.support.session import run_together
 
 STORED, REPEAT = "stored", "repeat"
 RAW_COLUMNS = (*LOG_COLUMNS, "delivered_at")
-# Typing loses a value's spelling, so a hash of all nine texts tells a vessel's reports of one time and
-# station apart.
+# Typing loses a value's spelling, so a hash of all nine texts tells a vessel's reports of one time
+# and station apart.
 MESSAGE = ["text_hash", "timestamp", "station", "mmsi"]
 
 POSITIONS = Table(
@@ -35,9 +35,9 @@ def ingest_positions(log: DataFrame, store: Store) -> int:
     ``no_station``, ``bad_mmsi`` (not nine digits), ``no_position``, or ``repeat`` for every copy
     but one of the earliest delivered. Bad speeds, angles and statuses reject nothing.
 
-    Only deliveries that the store lacks are read, once, and only their dates are searched for earlier
-    copies. One commit adds to both tables. Returns the number of rows taken from the log. The vessel
-    operators take the stored table as their ``reports``.
+    Only deliveries that the store lacks are read, once, and only their dates are searched for
+    earlier copies. One commit adds to both tables. Returns the number of rows taken from the log.
+    The vessel operators take the stored table as their ``reports``.
     """
     arrived, measured = materialize_measured(
         _judge(unapplied_rows(log.select(*RAW_COLUMNS), store)),
@@ -68,8 +68,8 @@ def ingest_positions(log: DataFrame, store: Store) -> int:
 def _judge(log: DataFrame) -> DataFrame:
     """Counted raw rows with their ``date``, any rejecting ``outcome``, and which ``is_first``.
 
-    Copies are counted before they are put in order, so a report that was delivered millions of times
-    brings only a row per delivery to one task.
+    Copies are counted before they are put in order, so a report that was delivered millions of
+    times brings only a row per delivery to one task.
     """
     rejection = (
         F.when(~present("report_time"), "no_time")

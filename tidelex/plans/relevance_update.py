@@ -51,16 +51,17 @@ def update_relevance(
 ) -> int:
     """Apply the files among these lines that are not applied yet, and return how many they were.
 
-    Files are taken by name, in at least ``min_batches`` if there are so many, until none is left. Of
-    applied files only the name is read. A batch changes the state, the record of applied files and
-    :data:`SCORES` in one commit, so a stopped run neither loses a batch nor counts it twice.
+    Files are taken by name, in at least ``min_batches`` if there are so many, until none is left.
+    Of applied files only the name is read. A batch changes the state, the record of applied files
+    and :data:`SCORES` in one commit, so a stopped run neither loses a batch nor counts it twice.
     """
     sources = {ASSIGNMENTS: assignment_lines, VECTORS: vector_lines}
 
     def lines_of(source: str, files: list[Row]) -> DataFrame:
         return sources[source].where(is_among("file_name", [file.file_name for file in files]))
 
-    return _apply_pending(label_sources(sources).select(FILE).distinct(), lines_of, store, min_batches)
+    listed = label_sources(sources).select(FILE).distinct()
+    return _apply_pending(listed, lines_of, store, min_batches)
 
 
 def update_relevance_from_files(
@@ -80,7 +81,10 @@ def update_relevance_from_files(
 
 
 def _apply_pending(
-    files: DataFrame, lines_of: Callable[[str, list[Row]], DataFrame], store: Store, min_batches: int
+    files: DataFrame,
+    lines_of: Callable[[str, list[Row]], DataFrame],
+    store: Store,
+    min_batches: int,
 ) -> int:
     def unapplied(listed: DataFrame) -> DataFrame:
         return null_safe_join(listed, store.read(APPLIED_FILES), FILE, "left_anti")

@@ -1,8 +1,8 @@
 """Taking from a growing log only what a store has not applied yet.
 
 A store remembers the latest ``delivered_at`` that it has applied, so a run skips the files of
-earlier deliveries, and may be given the whole log or only its new part. It also remembers the rows of
-that last delivery, which may still have been arriving. A log must grow in order of delivery.
+earlier deliveries, and may be given the whole log or only its new part. It also remembers the rows
+of that last delivery, which may still have been arriving. A log must grow in order of delivery.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from tidelex.sources.store import Changes, Store, Table
 
 
 def newest_delivery() -> Column:
-    """An aggregate: the latest ``delivered_at``, as a store notes it under ``delivered_through``."""
+    """An aggregate: the latest ``delivered_at``, in microseconds as a store notes it."""
     return F.unix_micros(F.max("delivered_at"))
 
 

@@ -119,7 +119,8 @@ def read_parquet_log(spark: SparkSession, path: str, needed_from: int | None = N
 
     Files that were delivered wholly before ``needed_from``, in microseconds, may be left out.
     """
+    reader = spark.read.schema(LOG_SCHEMA)
     if needed_from is None:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
+        return reader.parquet(path)
     paths = files_reaching(spark, path, "delivered_at", needed_from)
-    return spark.read.schema(LOG_SCHEMA).parquet(*paths) if paths else empty_frame(spark, LOG_SCHEMA)
+    return reader.parquet(*paths) if paths else empty_frame(spark, LOG_SCHEMA)

@@ -24,8 +24,8 @@ def start_term_category_counts(
 ) -> list[StreamingQuery]:
     """Count how often each category and term share a document, against fixed assignments.
 
-    Repeats all count. The assignments are counted and laid out by document once, when the job starts,
-    and a batch reads only the buckets of its own documents.
+    Repeats all count. The assignments are counted and laid out by document once, when the job
+    starts, and a batch reads only the buckets of its own documents.
     """
     bucketed = counted_assignments(assignments).withColumn("bucket", document_bucket())
     laid_out = materialize(bucketed.orderBy("bucket", "doc_id"))

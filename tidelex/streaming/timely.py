@@ -1,7 +1,8 @@
 """Streams over timely reports only. Reports that are not timely go unchanged to a side output.
 
-A watermark would silently drop the timely reports of a file that is read out of order. So these jobs
-merge each batch into their stored output instead, of which they read only the hours that it covers.
+A watermark would silently drop the timely reports of a file that is read out of order. So these
+jobs merge each batch into their stored output instead, of which they read only the hours that it
+covers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -60,7 +60,7 @@ class Location:
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
     def create_for_this_run(self) -> Callable[[], None]:
-        """Create a new folder that is removed when the application ends, or by the returned call."""
+        """Create a new folder that goes when the application ends, or by the returned call."""
 
         def remove() -> None:
             self._files.delete(self._path, True)
