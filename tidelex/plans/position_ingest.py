@@ -65,7 +65,7 @@ def ingest_positions(log: DataFrame, store: Store) -> int:
     return measured["n_rows"]
 
 
-def _judge(log: DataFrame) -> DataFrame:
+def _judge(counted: DataFrame) -> DataFrame:
     """Counted raw rows with their ``date``, any rejecting ``outcome``, and which ``is_first``.
 
     Copies are counted before they are put in order, so a report that was delivered millions of
@@ -77,7 +77,6 @@ def _judge(log: DataFrame) -> DataFrame:
         .when(~present("mmsi") | ~F.col("mmsi").rlike(r"\A\d{9}\z"), "bad_mmsi")
         .when(~has_usable_position(), "no_position")
     )
-    counted = log.groupBy(*RAW_COLUMNS).agg(F.sum("n_copies").alias("n_copies"))
     in_order = Window.partitionBy(MESSAGE).orderBy("delivered_at", *LOG_COLUMNS)
     return (
         parse_reports(counted.withColumn("raw", F.struct(*counted.columns)))

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from tidelex.functions.navigation import linear_gap
 from tidelex.functions.times import utc_date
 from tidelex.operators.vessels.tallies import average_gap
-from tidelex.sources.deliveries import commit_deliveries, newest_delivery, unapplied_rows
+from tidelex.sources.deliveries import (
+    commit_deliveries,
+    newest_delivery,
+    since_last_delivery,
+    unapplied_rows,
+)
 from tidelex.sources.store import Store, Table
-from tidelex.support.frames import is_among, present, sum_if, union_all
+from tidelex.support.frames import is_among, present, union_all
 from tidelex.support.joins import broadcast_if_small, null_safe_join
 from tidelex.support.scratch import materialize_measured
 
@@ -38,8 +43,8 @@ def applied_loads(store: Store) -> list[date]:
 
 
 def pending_loads(reports: DataFrame, store: Store) -> list[date]:
-    """The loads with reports that the summary lacks, in order. One row per day is collected."""
-    loads = _unapplied(reports, store).select(utc_date(F.col("delivered_at"))).distinct()
+    """The loads that the summary lacks or may have only in part. One row per day is collected."""
+    loads = since_last_delivery(reports, store).select(utc_date(F.col("delivered_at"))).distinct()
     return sorted(load for (load,) in loads.collect())
 
 
@@ -53,10 +58,10 @@ def refresh_summary(reports: DataFrame, store: Store, through: date | None = Non
     if through:
         end = datetime.combine(through, time.max, timezone.utc)
         reports = reports.where(F.col("delivered_at") <= end)
-    unapplied = _unapplied(reports, store)
+    needed = reports.select(*STATION_DAY, "mmsi", linear_gap().alias("gap"), "delivered_at")
     arrived, measured = materialize_measured(
-        _vessel_tallies(unapplied),
-        loads=F.sort_array(F.collect_set("last_load")),
+        unapplied_rows(needed, store),
+        loads=F.sort_array(F.collect_set(utc_date(F.col("delivered_at")))),
         dates=F.collect_set("date"),
         newest=newest_delivery(),
     )
@@ -71,11 +76,11 @@ def refresh_summary(reports: DataFrame, store: Store, through: date | None = Non
     heard = arrived.where(present("mmsi")).select(*STATION_DAY, "mmsi").distinct()
     uncounted = null_safe_join(heard, touched_rows(COUNTED_VESSELS), heard.columns, "left_anti")
     applied = sorted({load.isoformat() for load in applied_loads(store) + measured["loads"]})
-    with commit_deliveries(store, unapplied, measured["newest"], applied_loads=applied) as changes:
+    with commit_deliveries(store, arrived, measured["newest"], applied_loads=applied) as changes:
         new_vessels = changes.append(COUNTED_VESSELS, uncounted).withColumn("n_vessels", F.lit(1))
         changes.upsert(
             SUMMARY,
-            union_all(map(SUMMARY.conform, (touched_rows(SUMMARY), arrived, new_vessels)))
+            union_all(map(SUMMARY.conform, (touched_rows(SUMMARY), _sums(arrived), new_vessels)))
             .groupBy(*STATION_DAY)
             .agg(
                 *(F.zeroifnull(F.sum(name)).alias(name) for name in (*SUMS, "n_vessels")),
@@ -85,21 +90,14 @@ def refresh_summary(reports: DataFrame, store: Store, through: date | None = Non
     return measured["loads"]
 
 
-def _unapplied(reports: DataFrame, store: Store) -> DataFrame:
-    needed = reports.select(*STATION_DAY, "mmsi", "heading", "courseoverground", "delivered_at")
-    return unapplied_rows(needed, store)
-
-
-def _vessel_tallies(reports: DataFrame) -> DataFrame:
-    return (
-        reports.withColumn("gap", linear_gap())
-        .groupBy(*STATION_DAY, "mmsi", utc_date(F.col("delivered_at")).alias("last_load"))
-        .agg(
-            F.sum("n_copies").alias("n_positions"),
-            sum_if(present("gap"), "n_copies").alias("n_gaps"),
-            F.sum(F.col("gap") * F.col("n_copies")).alias("gap_sum"),
-            F.max("delivered_at").alias("delivered_at"),
-        )
+def _sums(counted: DataFrame) -> DataFrame:
+    return counted.withColumns(
+        {
+            "n_positions": F.col("n_copies"),
+            "n_gaps": F.when(present("gap"), F.col("n_copies")),
+            "gap_sum": F.col("gap") * F.col("n_copies"),
+            "last_load": utc_date(F.col("delivered_at")),
+        }
     )
 
 

@@ -32,9 +32,9 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """One of the raw tables, read with its declared schema."""
         path = posixpath.join(self.folder, f"{name}.parquet")
-        csv = Location(self.spark, posixpath.join(self.folder, f"{name}.csv"))
-        if name == "position_log" and csv.exists() and not Location(self.spark, path).exists():
-            return read_csv_log(self.spark, csv.path)
+        csv = posixpath.join(self.folder, f"{name}.csv")
+        if name == "position_log" and Location(self.spark, csv).exists():
+            return read_csv_log(self.spark, csv)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def reports(self) -> DataFrame:

@@ -31,20 +31,15 @@ def since_last_delivery(log: DataFrame, store: Store) -> DataFrame:
 
 
 def unapplied_rows(log: DataFrame, store: Store) -> DataFrame:
-    """The rows that :func:`commit_deliveries` has not recorded; each stands for ``n_copies``."""
+    """The distinct rows that :func:`commit_deliveries` has not recorded, with ``n_copies``."""
     rows = since_last_delivery(log, store).withColumn("n_copies", F.lit(1).cast("long"))
-    last = last_applied(store)
-    if last is None:
-        return rows
     applied = store.read(_last_delivery(rows)).withColumn("n_copies", -F.col("n_copies"))
-    rest = (
-        rows.where(F.col("delivered_at") == _instant(last))
-        .unionByName(applied)
+    return (
+        rows.unionByName(applied)
         .groupBy(log.columns)
         .agg(F.sum("n_copies").alias("n_copies"))
         .where(F.col("n_copies") > 0)
     )
-    return rows.where(F.col("delivered_at") > _instant(last)).unionByName(rest)
 
 
 @contextmanager

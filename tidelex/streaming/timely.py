@@ -93,6 +93,6 @@ def unique_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def _by_hour(rows: DataFrame, time: str) -> tuple[DataFrame, Column]:
     """The rows as a written table with their ``hour``, and a condition for the hours they cover."""
-    hour = F.floor(F.unix_seconds(time) / HOUR.total_seconds())
-    table, measured = materialize_measured(rows.withColumn("hour", hour), hours=F.collect_set("hour"))
+    rows = rows.withColumn("hour", F.floor(F.unix_seconds(time) / HOUR.total_seconds()))
+    table, measured = materialize_measured(rows, hours=F.collect_set("hour"))
     return table, is_among("hour", measured["hours"])
