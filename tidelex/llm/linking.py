@@ -1,9 +1,9 @@
 """Connecting the alike members of groups, without listing their pairs or gathering a large group.
 
 A task compares the members of one *tile* and returns only enough links to connect those that are
-alike. A small group is one tile. A crowded group is cut into slices that each get a copy of its most
-central member, the hub; this settles a family of near copies in linear time. Members that did not
-reach the hub then meet all others in tiles of two slices, so no connection is ever lost.
+alike. A small group is one tile. A crowded group is cut into slices that each get a copy of its
+most central member, the hub; this settles a family of near copies in linear time. Members that did
+not reach the hub then meet all others in tiles of two slices, so no connection is ever lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,7 @@ from tidelex.llm.batches import run_starts, whole_groups
 from tidelex.llm.frames import finish_step
 from tidelex.operators.common.graphs import connected_components
 from tidelex.support.joins import broadcast_if_small, spread
+from tidelex.support.scratch import dropping_steps
 
 SLICE_ROWS = 256
 SLICE_BYTES = 2**23
@@ -27,7 +28,10 @@ SLICE_BYTES = 2**23
 Comparer = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def connect_alike(members: DataFrame, comparer: Comparer, slice_rows: int = SLICE_ROWS) -> DataFrame:
+@dropping_steps()
+def connect_alike(
+    members: DataFrame, comparer: Comparer, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """``node, component`` for the nodes that are alike to another member of one of their groups.
 
     ``members`` has the longs ``group`` and ``node``, a ``centrality`` by which likely hubs come
@@ -37,43 +41,45 @@ def connect_alike(members: DataFrame, comparer: Comparer, slice_rows: int = SLIC
     payloads = [F.length(f.name) for f in members.schema if isinstance(f.dataType, BinaryType)]
     load = F.greatest(sum(payloads, F.lit(0)) / SLICE_BYTES, F.lit(1 / slice_rows))
     members = finish_step(members.withColumn("load", load))
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_slices"))
-    crowded = broadcast_if_small(sizes.where(F.col("n_slices") > 1))
-    if crowded.isEmpty():
-        links = _link_tiles(members, F.lit(0), F.lit(False), comparer)
-    else:
-        small = members.join(crowded, "group", "left_anti")
-        links = _link_tiles(small, F.lit(0), F.lit(False), comparer).unionByName(
-            _link_crowded(members.join(crowded, "group"), comparer)
-        )
+    crowded = broadcast_if_small(
+        members.groupBy("group")
+        .agg(F.ceil(F.sum("load")).alias("n_slices"), F.max_by("node", "centrality").alias("hub"))
+        .where(F.col("n_slices") > 1)
+    )
+    is_hub = F.col("node").eqNullSafe(F.col("hub"))
+    home = F.array(F.zeroifnull(_one_of("n_slices")))
+    slices = F.when(is_hub, _all_of(F.col("n_slices"))).otherwise(home)
+    sliced = members.join(crowded, "group", "left").withColumn("slice", F.explode(slices))
+    links = finish_step(_link_tiles(sliced, F.col("slice"), is_hub, comparer))
+    if not crowded.isEmpty():
+        links = links.unionByName(_link_across_slices(members, crowded, links, comparer))
     edges = links.where(F.col("node") != F.col("root")).select("node", "root")
     return connected_components(edges.toDF("source", "target")).select("node", "component")
 
 
-def _link_crowded(members: DataFrame, comparer: Comparer) -> DataFrame:
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("group", "node"), F.col(count))
-
-    def all_of(count: Column) -> Column:
-        return F.sequence(F.lit(0), count - 1)
-
-    hubs = members.groupBy("group").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
-    is_hub = F.col("node") == F.col("hub")
-    slices = F.when(is_hub, all_of(F.col("n_slices"))).otherwise(F.array(one_of("n_slices")))
-    sliced = members.join(broadcast_if_small(hubs), "group").withColumn("slice", F.explode(slices))
-    links = finish_step(_link_tiles(sliced, F.col("slice"), is_hub, comparer))
-
+def _link_across_slices(
+    members: DataFrame, crowded: DataFrame, links: DataFrame, comparer: Comparer
+) -> DataFrame:
+    """Let the *loose* members of crowded groups, which did not reach the hub, meet all others."""
     reached = links.where("settled").select("group", "node", "settled").distinct()
-    marked = finish_step(members.join(reached, ["group", "node"], "left"))
+    marked = finish_step(members.join(crowded, "group").join(reached, ["group", "node"], "left"))
     settled = F.col("settled").isNotNull()
     loose = marked.where(~settled).groupBy("group").agg(F.ceil(F.sum("load")).alias("n_loose"))
-    # Loose slices are numbered first. They meet every slice; settled ones need not meet each other.
+    # Loose slices are numbered first, and meet every slice; settled ones need not meet each other.
     n_all = F.col("n_loose") + F.col("n_slices")
-    own = F.when(settled, F.col("n_loose") + one_of("n_slices")).otherwise(one_of("n_loose"))
-    others = F.array_remove(all_of(F.when(settled, F.col("n_loose")).otherwise(n_all)), own)
+    own = F.when(settled, F.col("n_loose") + _one_of("n_slices")).otherwise(_one_of("n_loose"))
+    others = F.array_remove(_all_of(F.when(settled, F.col("n_loose")).otherwise(n_all)), own)
     paired = marked.join(broadcast_if_small(loose), "group").withColumn("other", F.explode(others))
     tile = F.least(own, "other") * n_all + F.greatest(own, "other")
-    return links.unionByName(_link_tiles(paired, tile, settled, comparer))
+    return _link_tiles(paired, tile, settled, comparer)
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), F.col(count))
+
+
+def _all_of(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _link_tiles(members: DataFrame, tile: Column, settled: Column, comparer: Comparer) -> DataFrame:
