@@ -3,9 +3,9 @@
 1. Documents with the same shingle set become one node, however many they are.
 2. Each node is posted under every pair of a coordinate and its MinHash value there.
 3. Two nodes with ``t`` collisions among ``k`` coordinates must meet in one of the ``k - t + 1``
-   shortest lists of each. Only this prefix is merged. The long lists are skipped: collisions in them
-   are counted from a byte per coordinate that travels with the posting. The merge also skips the
-   members of a list that are connected already.
+   shortest lists of each. Only this prefix is merged. The long lists are skipped: collisions in
+   them are counted from a byte per coordinate that travels with the posting. The merge also skips
+   the members of a list that are connected already.
 4. Nodes with enough collisions form clusters, where links are confirmed on the full sets.
 """
 
@@ -23,6 +23,7 @@ from tidelex.llm.batches import run_starts, scramble, text_slices, word_hashes
 from tidelex.llm.frames import NULL_ID, finish_step, identity, unpack_row, whole_row, whole_text
 from tidelex.llm.linking import SLICE_ROWS, connect_alike
 from tidelex.support.joins import broadcast_if_small
+from tidelex.support.scratch import dropping_steps
 
 N_COORDINATES = 128
 MISS_CHANCE = 1e-6
@@ -34,6 +35,7 @@ _SIGNED_SCHEMA = (
 )
 
 
+@dropping_steps()
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
@@ -70,10 +72,13 @@ def near_duplicate_groups(
     )
     confirmed = partial(_jaccard_test, min_matches=min_matches, min_percent=min_percent)
     components = connect_alike(members, confirmed, slice_rows)
-    return _name_components(signed, sets.select("set_key", "node").join(components, "node", "left"))
+    nodes = sets.select("set_key", "node").join(components, "node", "left")
+    return finish_step(_name_components(signed, nodes))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """The one row that :func:`near_duplicate_groups` keeps of each group, in the same columns.
 
     Of rows with the same id and text, one stays.
@@ -93,7 +98,8 @@ def match_threshold(similarity: float) -> int:
     """The most collisions that sets this similar reach, but for a chance of ``MISS_CHANCE``."""
     missed = 0.0
     for n in range(N_COORDINATES):
-        missed += math.comb(N_COORDINATES, n) * similarity**n * (1 - similarity) ** (N_COORDINATES - n)
+        of_one_pattern = similarity**n * (1 - similarity) ** (N_COORDINATES - n)
+        missed += math.comb(N_COORDINATES, n) * of_one_pattern
         if missed > MISS_CHANCE:
             return max(n, 1)
     return N_COORDINATES
@@ -194,7 +200,8 @@ def _name_components(signed: DataFrame, nodes: DataFrame) -> DataFrame:
             *_DOCUMENT, "n_shingles", F.coalesce("component", "node").alias("component")
         )
     )
-    leaders = rows.groupBy("component").agg(F.min(document).alias("leader"))
+    # Adaptive execution can split a huge group only if both sides of the join come from a shuffle.
+    leaders = finish_step(rows.groupBy("component").agg(F.min(document).alias("leader")))
     leader = F.coalesce("leader", document)
     return rows.join(leaders, "component", "left").select(
         F.nullif("id", F.lit(NULL_ID)).alias("doc_id"),
