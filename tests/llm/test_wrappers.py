@@ -47,6 +47,32 @@ def test_constant_nodes_are_learnt_from_other_pages():
     assert "Print this page" in extract_together(pages[:1])[0]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{body}</div><div class="c3">'
+        "{chatter}</div>",
+        '<p>{menu}</p><div class="post-{seed}"><h1>{title}</h1><div class="col-8">{body}</div>'
+        '<div class="col-4">{aside}</div></div>',
+        "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{aside}<tr><td>{aside}</table>",
+        "<article><h1>{title}</h1>{body}<div><h3>{seed} comments</h3>{chatter}</div></article>",
+    ],
+)
+def test_varying_text_outside_the_article_is_left_out(layout):
+    pages = [
+        layout.format(
+            seed=seed,
+            title=story(seed)[0],
+            body="".join(f"<p>{paragraph}</p>" for paragraph in story(seed)[1:]),
+            menu=" | ".join(f'<a href="/">section {seed + n}</a>' for n in range(5)),
+            aside=prose(-seed - 100, 15),
+            chatter="".join(f"<div><p>{prose(77 * seed + n, 50)}</p></div>" for n in range(3)),
+        )
+        for seed in range(1, 7)
+    ]
+    assert extract_together(pages) == ["\n".join(story(seed)) for seed in range(1, 7)]
+
+
 def test_copies_and_common_lines_are_not_taken_for_template():
     stories = [story(1)] * 6 + [[*story(1), "One more line."]]
     stories += [[*story(seed), "Filed late."][: -1 if seed % 2 else None] for seed in range(2, 14)]

@@ -8,6 +8,8 @@ from html.parser import HTMLParser
 TEXT = "#text"
 # As in browsers, elements that are nested deeper than this become siblings. No text is lost.
 MAX_DEPTH = 128
+# A box with this share of its text in links is a menu, and so is such a line of several links.
+MENU_SHARE, MENU_LINKS = 0.6, 3
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {TEXT, *"p ul ol li dl dt dd pre blockquote figure figcaption".split()}
@@ -39,14 +41,16 @@ _FURNITURE_WORDS = frozenset(
     comment comments reply replies discussion
     """.split()
 )
+_BOX_TITLE = re.compile(r"(?i)\d* ?((reader |user )?comments?|replies|advertisement)[\W\d]*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False)
 class Node:
-    """An element, or a block of text. Its label is the tag and the words of its class, id and role.
+    """An element with the ``names`` of its class, id and role, or a block of text.
 
+    The label is the tag and the words of those names, without numbers, which vary between pages.
     ``furniture`` marks what the markup itself shows to be a menu, an advert, a comment or the like.
     """
 
@@ -56,6 +60,7 @@ class Node:
     text: str = ""
     n_chars: int = 0
     n_link_chars: int = 0
+    names: str = ""
     children: list["Node"] = field(default_factory=list)
 
     def walk(self) -> Iterator["Node"]:
@@ -102,7 +107,8 @@ class _TreeBuilder(HTMLParser):
             return
         if len(self._open) > MAX_DEPTH:
             self._end_element()
-        node = Node(tag, " ".join([tag, *words]), hinted or tag in _LANDMARKS or tag == "form")
+        node = Node(tag, " ".join([tag, *words]), names=names.strip())
+        node.furniture = hinted or tag in _LANDMARKS or tag == "form"
         if not hinted and (tag == "header" or "header" in words):
             node.furniture = all(element.tag != "article" for element, _ in self._open)
         if tag in _BLOCKS and not unseen:
@@ -136,8 +142,10 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         parent, pieces = self._open[-1]
         if pieces and (text := _squeeze("".join(piece for piece, _ in pieces))):
-            linked = min(sum(len(piece) for piece, is_link in pieces if is_link), len(text))
-            parent.children.append(Node(TEXT, TEXT, False, text, len(text), linked))
+            links = [len(piece) for piece, is_link in pieces if is_link]
+            linked = min(sum(links), len(text))
+            is_menu = len(links) >= MENU_LINKS and linked > MENU_SHARE * len(text)
+            parent.children.append(Node(TEXT, TEXT, is_menu, text, len(text), linked))
         pieces.clear()
 
     def _end_element(self) -> None:
@@ -152,8 +160,10 @@ class _TreeBuilder(HTMLParser):
             # A form or a "page-with-sidebar" may wrap the article itself.
             tags = {below.tag for below in node.walk()}
             node.furniture = not ("main" in tags or tags >= {"h1", "p"})
-        elif node.tag in ("ul", "ol", "div", "td") and node.n_link_chars > 0.7 * node.n_chars:
-            node.furniture = True
+        elif node.tag in ("ul", "ol", "div", "section", "td"):
+            title = next((below.text for below in node.walk() if below.text), "")
+            is_titled = _BOX_TITLE.fullmatch(title) and all(n.tag != "h1" for n in node.walk())
+            node.furniture = bool(is_titled) or node.n_link_chars > MENU_SHARE * node.n_chars
 
 
 def _squeeze(text: str) -> str:

@@ -32,7 +32,8 @@ MAX_SEPARATE_SIBLINGS = 8
 # where the slot never holds anything else, more where it is one paragraph among varying ones.
 CONSTANT_SHARE = 0.9
 MIN_PAGES_ALONE, MIN_PAGES_AMONG_OTHERS = 2, 5
-# The share of its parent's varying text that makes an element, or an <article>, the article.
+# The share of its parent's varying text that makes an element the article. An <article>, or an
+# element with a headline and paragraphs, needs less.
 REGION_SHARE, ARTICLE_SHARE = 0.6, 0.25
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
@@ -155,7 +156,7 @@ class Wrapper:
 
     def article_text(self, tree: Node) -> str:
         """The varying text in the article region of one of the pages."""
-        blocks = (node for node in self._region(tree).walk() if node.tag == TEXT)
+        blocks = (node for part in self._region(tree) for node in part.walk() if node.tag == TEXT)
         return "\n".join(block.text for block in blocks if block not in self._constant)
 
     def _varying_chars(self, node: Node) -> int:
@@ -165,27 +166,42 @@ class Wrapper:
             return node.n_chars - node.n_link_chars
         return sum(self._own[child] for child in node.children)
 
-    def _region(self, tree: Node) -> Node:
+    def _region(self, tree: Node) -> Iterator[Node]:
+        """The element that holds the article, after any headline that stands outside it."""
+
         def weight(node: Node) -> tuple[float, int]:
             return self._usual[node], self._own[node]
 
+        def varying_tags(node: Node) -> set[str]:
+            return {below.tag for below in node.walk() if self._own[below]}
+
         article = max((n for n in tree.walk() if n.tag == "article"), key=weight, default=None)
         if article and self._usual[article] >= ARTICLE_SHARE * self._usual[tree]:
-            return article
+            yield article
+            return
         region = tree
         while parts := [child for child in region.children if self._own[child]]:
-            best = max(parts, key=weight)
-            # Beside a paragraph, a headline or a section like itself, it is only part of an
-            # article.
-            is_part = any(
-                other.tag in PROSE or (other is not best and other.label == best.label != "div")
-                for other in parts
-                if other.tag not in ("tr", "td")
-            )
-            if is_part or self._usual[best] < REGION_SHARE * sum(self._usual[p] for p in parts):
+            total = sum(self._usual[part] for part in parts)
+            stories = [
+                part
+                for part in parts
+                if self._usual[part] >= ARTICLE_SHARE * total and varying_tags(part) >= {"h1", "p"}
+            ]
+            best = max(stories or parts, key=weight)
+            stands_out = stories or self._usual[best] >= REGION_SHARE * total
+            if not stands_out or any(_continues(part, best) for part in parts):
                 break
+            yield from (part for part in parts[: parts.index(best)] if "h1" in varying_tags(part))
             region = best
-        return region
+        yield region
+
+
+def _continues(part: Node, best: Node) -> bool:
+    """Whether a sibling shows ``best`` to be only a piece: a paragraph, or a section like it."""
+    if part is best:
+        return best.tag in PROSE
+    is_alike = (part.tag, part.names) == (best.tag, best.names)
+    return part.tag in PROSE - {"h1"} or (is_alike and (best.names != "" or best.tag == "section"))
 
 
 def _evidence(trees: Sequence[Node]) -> list[float]:
