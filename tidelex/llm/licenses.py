@@ -28,7 +28,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     ``rank`` in ``signatures``, ``label`` and ``confidence``, and whether it is ``suppressed``.
     ``licenses`` lists the labels of the others, sorted, and ``score`` is their greatest confidence.
     A null or empty text has no words, no detections and the score 0. Repeated rows get the same
-    result.
+    result. Texts are scanned whole. Other columns are carried, but for those with these four names,
+    and no rows give no rows.
     """
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
 

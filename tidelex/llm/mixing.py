@@ -36,7 +36,9 @@ def plan_mix(
     enough to list.
 
     Null and empty texts have size 0 and are taken once per whole epoch. Repeated rows count, and
-    are chosen, one by one. The same seed gives the same mix, however the input is partitioned.
+    are chosen, one by one. The same seed gives the same mix, however the input is partitioned. No
+    text is cut, however long. Other columns are carried, but for those with these four names, and
+    no rows give no rows.
     """
     draw = F.xxhash64(*identity(), F.lit(seed))
     rows = docs.select(

@@ -57,6 +57,8 @@ def with_repeated_spans(
     with a smaller id, or earlier in its own. Matches never cross documents. Null, empty and short
     texts have no spans. Rows with the same id and text are one document and get the same spans.
     ``crowded_bytes`` bounds what one anchor may send to a shard and does not change the result.
+    Null ids come last, and equal ids in the order of a hash of their texts. Other columns are
+    carried, and no rows give no rows.
     """
     if not 1 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be from 1 to {MAX_LENGTH}, not {min_length}")

@@ -96,14 +96,18 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, cut: float = 0
 
     ``base_failed`` marks texts of under 10 words, null and empty ones among them, and those with
     over a fifth of their words in repeated windows. Any other text is kept if its ``quality``, the
-    probability that it is good, is at least ``cut``. Repeated rows each count in the fit.
+    probability that it is good, is at least ``cut``. Repeated rows each count in the fit. Texts are
+    judged whole, other columns are ignored, and no rows give no rows.
     """
     scored = _score(docs, F.struct("doc_id").alias("row"), rules, cut)
     return unpack_row(scored, *scored.columns[1:])
 
 
 def filter_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, cut: float = 0.5) -> DataFrame:
-    """The rows that :func:`score_quality` keeps, unchanged."""
+    """The rows that :func:`score_quality` keeps, unchanged.
+
+    Rows with null or repeated ids are judged one by one, and all other columns are carried.
+    """
     return unpack_row(_score(docs, whole_row(), rules, cut).where("kept"))
 
 

@@ -25,6 +25,8 @@ def assign_shards(
     Equal texts share a shard, unless together they exceed ``max_group_share`` of one. A shard's
     size is off the mean by at most ``tolerance`` of it, or by the largest document or whole group
     if that is more. Null and empty texts have size 1. Repeated rows each get a slot of their own.
+    Equal texts are ordered by id, null last. Other columns are carried, but for those with these
+    three names, and no rows give no rows.
     """
     return unpack_row(_place(docs, n_shards, tolerance, max_group_share), "size", "shard", "slot")
 

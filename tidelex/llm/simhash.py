@@ -59,7 +59,8 @@ def with_near_classes(
     """Add ``class_id``: the least ``doc_id`` that steps of at most ``radius`` bits lead to.
 
     ``docs`` has a long ``fingerprint``, and no texts unless they are wanted in the result. Equal
-    fingerprints count as one, however many rows have them. A null one has no class.
+    fingerprints count as one, however many rows have them. A null one has no class. Null ids name
+    no class. Other columns are carried, and no rows give no rows.
     """
     rows = finish_step(docs.select(whole_row(), "doc_id", F.col("fingerprint").alias("node")))
     nodes = finish_step(
@@ -138,5 +139,5 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
             # Weights are whole numbers, so sums are exact and every machine breaks ties alike.
             weights = rarities[terms] * np.frexp(counts)[1]
             bits = np.unpackbits(hashes[terms].view(np.uint8)).reshape(-1, N_BITS)
-            majorities.append(2 * (weights @ bits.astype(np.float64)) > weights.sum())
+            majorities.append(2 * np.einsum("t,tb->b", weights, bits) > weights.sum())
     return pa.array(np.packbits(np.array(majorities, dtype=bool)).view("<i8"))

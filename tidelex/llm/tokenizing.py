@@ -35,7 +35,8 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, end_id: int = END_I
 
     No special token is added but ``end_id``, which is all that a null or empty text gives.
     ``vocabulary`` is a tokenizer's JSON file, by default ``word_bpe_49k.json`` in the folder that
-    ``TOKENIZER_DIR`` names. It travels with the tasks, so executors need no copy.
+    ``TOKENIZER_DIR`` names. It travels with the tasks, so executors need no copy. Texts are never
+    truncated. Null and repeated ids pass through, and other columns are ignored.
     """
     path = vocabulary or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY
     definition = Path(path).read_text(encoding="utf-8")

@@ -49,7 +49,8 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     The text is the article's blocks, headline included, in page order and one to a line, with
     character references decoded and white space squeezed. It is empty if the page has no article or
     its html is null or empty. A page without a host, or alone in it, is judged by its own markup.
-    Repeated pages each get their text, and do not make it look like template.
+    Repeated pages each get their text, and do not make it look like template. Pages are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
     page = F.xxhash64("page_id", "url", "html")
