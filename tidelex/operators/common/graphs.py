@@ -1,6 +1,6 @@
 """Iterative graph algorithms. Their steps are written to shared storage, so lineage stays short."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.support.joins import broadcast_if_small
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     roots = links.select(F.col("lesser").alias("node"), "lesser").distinct()
-    sizes = links.groupBy("lesser").agg((F.count("*") + 1).alias("size"))
+    sizes = _per_key(links, "lesser", size=F.count("*") + 1)
     return (
         links.unionByName(roots)
         .join(sizes, "lesser")
@@ -37,7 +37,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("lesser").alias("least"))
+    return _per_key(links, "node", least=F.min("lesser"))
+
+
+def _per_key(links: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    # The hash keeps this grouping from sharing the shuffle of the join that follows. Adaptive
+    # execution can split the links of a hub only if a join reads both sides straight from a
+    # shuffle.
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return links.groupBy(F.xxhash64(key), key).agg(*named).select(key, *aggregates)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
