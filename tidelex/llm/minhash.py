@@ -151,7 +151,9 @@ def _prefixes(sets: DataFrame, min_matches: int) -> DataFrame:
     A node that shares fewer than ``min_matches`` lists can have no partner and is left out.
     """
     postings = sets.select("node", F.explode("signature").alias("list"))
-    lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > 1)
+    lengths = finish_step(
+        postings.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > 1)
+    )
     by_length = F.sort_array(F.collect_list(F.struct("length", "list")))["list"]
     prefix = F.slice("lists", 1, F.col("n_shared") - min_matches + 1)
     return (
