@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tidelex.llm.batches import run_starts, scramble, text_slices, word_hashes
 from tidelex.llm.frames import NULL_ID, finish_step, identity, unpack_row, whole_row, whole_text
 from tidelex.llm.linking import SLICE_ROWS, connect_alike
-from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import dropping_steps
 
 N_COORDINATES = 128
@@ -63,7 +62,7 @@ def near_duplicate_groups(
     postings = prefixes.select(F.explode("prefix").alias("group"), "node", "centrality", "sketch")
     clusters = connect_alike(postings, colliding, slice_rows).toDF("node", "group")
 
-    candidates = broadcast_if_small(prefixes.drop("prefix").join(clusters, "node"))
+    candidates = prefixes.drop("prefix").join(clusters, "node")
     shingles = F.arrow_udf(lambda text: _packed_sets(text, shingle_words), "binary")
     members = (
         texts.join(candidates, _DOCUMENT)
