@@ -24,7 +24,8 @@ from tidelex.support.scratch import dropping_steps
 SLICE_ROWS = 256
 SLICE_BYTES = 2**23
 
-# Takes a batch of members, and gives a test of whether the rows at two arrays of indices are alike.
+# Takes members sorted by `group` and `tile`, and gives a test of whether the rows at two arrays of
+# indices are alike.
 Comparer = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelex.llm.batches import run_starts, scramble, text_slices, word_hashes
+from tidelex.llm.batches import offsets_of, run_starts, scramble, text_slices, word_hashes
 from tidelex.llm.frames import NULL_ID, finish_step, identity, unpack_row, whole_row, whole_text
 from tidelex.llm.linking import SLICE_ROWS, connect_alike
 from tidelex.support.scratch import dropping_steps
@@ -177,22 +177,38 @@ def _collision_test(members: pa.RecordBatch, min_matches: int) -> Callable:
 
 
 def _jaccard_test(members: pa.RecordBatch, min_matches: int, min_percent: int) -> Callable:
+    """Pairs that have too many shingles of their own are ruled out without intersecting them."""
     collide = _collision_test(members, min_matches)
     packed = members["shingles"].to_numpy(zero_copy_only=False)
+    sizes = np.fromiter(map(len, packed), np.int64) // 8
+    tiles = np.flatnonzero(run_starts(members["group"].to_numpy(), members["tile"].to_numpy()))
+    n_shared = np.concatenate([_count_shared(sets) for sets in np.split(packed, tiles[1:])])
 
-    def similar(left: int, right: int) -> bool:
+    def suffice(n_common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return 100 * n_common >= min_percent * (sizes[left] + sizes[right] - n_common)
+
+    def count_common(left: int, right: int) -> int:
         both = np.sort(np.frombuffer(packed[left] + packed[right], np.uint64), kind="stable")
-        n_common = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * n_common >= min_percent * (len(both) - n_common)
+        return np.count_nonzero(both[1:] == both[:-1])
 
     def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = collide(left, right)
-        linked[linked] = list(map(similar, left[linked], right[linked]))
+        linked = suffice(np.minimum(n_shared[left], n_shared[right]), left, right)
+        linked[linked] = collide(left[linked], right[linked])
+        left, right = left[linked], right[linked]
+        linked[linked] = suffice(np.fromiter(map(count_common, left, right), np.int64), left, right)
         return linked
 
     return confirm
 
 
+def _count_shared(packed_sets: np.ndarray) -> np.ndarray:
+    """For each of some sets, none empty, how many of its shingles are also in another."""
+    shingles = np.frombuffer(b"".join(packed_sets), np.uint64)
+    _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    starts = offsets_of([len(packed) // 8 for packed in packed_sets])[:-1]
+    return np.add.reduceat(counts[kinds] > 1, starts, dtype=np.int64)
+
+
 def _name_components(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give each row the least document of its component, or itself if its set is empty."""
     document = F.struct(*_DOCUMENT)
