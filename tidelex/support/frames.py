@@ -1,6 +1,7 @@
 """Small helpers for shaping frames."""
 
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -29,7 +30,12 @@ def present(*columns: str) -> Column:
 
 def is_among(column: str, values: Collection) -> Column:
     """Like ``isin``, but null matches null. Readers can skip files and partitions by it."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+
+    def literal(value) -> Column:
+        # As objects, dates before the year 1000 do not reach the JVM.
+        return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
+
+    listed = F.col(column).isin([literal(value) for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 
 
