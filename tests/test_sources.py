@@ -1,13 +1,13 @@
 """File readers and text sinks. The malformed lines are made up for the tests."""
 
 import gzip
-from datetime import date
+from datetime import date, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows, sorted_rows, write_lines, written_lines
+from tests.builders import at, frame, log_frame, report, rows, sorted_rows, write_lines, written_lines
 from tidelex.sources import corpus, lines, positions, sinks
 
 
@@ -69,6 +69,17 @@ def test_both_csv_readers_take_the_very_first_line_as_the_header(spark, tmp_path
         assert sorted_rows(stations) == [(None,), (None,), ("2",)]
 
 
+@pytest.mark.parametrize("stored_as, n_read", [("TIMESTAMP_MICROS", 2), ("INT96", 3)])
+def test_old_log_files_are_left_out_if_their_statistics_tell(
+    spark, setting, tmp_path, stored_as, n_read
+):
+    setting("spark.sql.parquet.outputTimestampType", stored_as)
+    for delay in (0, 1, 2):
+        log_frame(spark, [report(delay=delay)]).write.mode("append").parquet(str(tmp_path))
+    since = int(at(1).replace(tzinfo=timezone.utc).timestamp()) * 10**6
+    assert positions.read_parquet_log(spark, str(tmp_path), since).count() == n_read
+
+
 def test_relevance_lines_survive_a_round_trip(spark, tmp_path):
     scores = [(";", 'a;"b', 0.25), ("C", "null", None)]
     path = str(tmp_path / "scores")

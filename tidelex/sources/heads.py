@@ -75,12 +75,10 @@ def _latest_time(uri: str, column: str) -> datetime | None:
         files, path = _locate(uri)
         footer = pq.read_metadata(path, filesystem=files)
         place = footer.schema.names.index(column)
+        parts = [footer.row_group(n).column(place).statistics for n in range(footer.num_row_groups)]
+        return max(p.max for p in parts) if all(p and p.has_min_max for p in parts) else None
     except (OSError, ValueError, pa.ArrowException):
         return None
-    groups = [footer.row_group(n).column(place).statistics for n in range(footer.num_row_groups)]
-    if all(group and group.has_min_max for group in groups):
-        return max((group.max for group in groups), default=None)
-    return None
 
 
 def _first_lines(uris: pa.Array, read: Callable[[str], bytes | None]) -> pa.Array:
