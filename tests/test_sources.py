@@ -7,7 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, log_frame, report, rows, sorted_rows, write_lines, written_lines
+from tests.builders import (
+    at,
+    frame,
+    log_frame,
+    report,
+    rows,
+    sorted_rows,
+    write_lines,
+    written_lines,
+)
 from tidelex.sources import corpus, lines, positions, sinks
 
 
