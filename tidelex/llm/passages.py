@@ -3,8 +3,8 @@
 No machine could hold one suffix array of the corpus, so it is built in shards:
 
 1. Texts are cut into segments whose anchors bring all equal windows together (see ``segments``).
-2. Only anchors and digests are shuffled at first. A segment alone with its anchor repeats nothing,
-   and of identical segments only the earliest can hold a first occurrence.
+2. Only anchors and 64-bit digests are shuffled at first. A segment alone with its anchor repeats
+   nothing, and of identical segments only the earliest can hold a first occurrence.
 3. The bytes of the remaining segments are dealt into shards by anchor. An anchor with too many,
    such as one in a very common line, is split by cutting its segments into ever narrower strides.
 4. Each shard's Burrows-Wheeler transform tells which windows are first occurrences. All other
