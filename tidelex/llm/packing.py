@@ -10,28 +10,18 @@ that they fill the windows that would otherwise be left open at the lane's end.
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelex.llm.batches import text_slices
-from tidelex.llm.frames import finish_step
+from tidelex.llm.frames import finish_step, let
 from tidelex.llm.tokenizing import ID_TYPE
-from tidelex.support.joins import spread
 
 SEQUENCE_TOKENS = 4096
 LANE_SEQUENCES = 512
-
-_PIECES = pa.schema(
-    {
-        **dict.fromkeys(["doc_id", "copy", "start", "length", "doc_tokens"], pa.int64()),
-        **dict.fromkeys(["sequence_id", "offset"], pa.int64()),
-        "ids": pa.binary(),
-    }
-)
+ID_BYTES = ID_TYPE.itemsize
 
 
 class SumOfSquaresPacker:
@@ -83,20 +73,24 @@ def pack_documents(
     n_tokens = rows.agg(F.sum("n_tokens")).first()[0] or 1
     n_lanes = math.ceil(n_tokens / (capacity * lane_sequences))
     dealt = rows.withColumn("key", F.xxhash64("doc_id", "ids")).withColumn(
-        "lane", F.pmod("key", F.lit(n_lanes))
+        "lane", F.pmod("key", F.lit(n_lanes)).cast("int")
     )
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     twins = Window.partitionBy("key", "lane").orderBy("doc_id")
     magnitude = F.floor(F.log2(F.col("n_tokens") % capacity + 1))
+
+    def place(rows: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _pack_lanes(rows, capacity)
+
+    # Only lengths go to Python. A row's places depend on the rows before it, so the optimizer must
+    # neither move this call nor drop the sort.
+    places = F.arrow_udf(place, "array<struct<window:long,offset:long>>").asNondeterministic()
     return (
-        spread(dealt, "lane")
-        .withColumn("copy", F.row_number().over(twins) - 1)
+        dealt.repartitionById(min(n_lanes, n_partitions), "lane")
+        .withColumn("copy", F.row_number().over(twins).cast("long") - 1)
         .sortWithinPartitions("lane", magnitude.desc(), F.xxhash64("key", "copy"))
-        .select("lane", "doc_id", "copy", "n_tokens", "ids")
-        .mapInArrow(
-            partial(_pack_lanes, capacity=capacity, n_lanes=n_lanes),
-            "doc_id long, copy long, start long, length long, doc_tokens long, "
-            "sequence_id long, offset long, ids binary",
-        )
+        .withColumn("places", places("lane", "n_tokens"))
+        .select("doc_id", "copy", F.inline(_cut_pieces(capacity, n_lanes)))
     )
 
 
@@ -119,23 +113,39 @@ def assemble_sequences(
         "sequence_id",
         "n_tokens",
         F.col("pieces.offset").alias("offsets"),
-        F.concat(ids, F.substring(pads, 1, n_pads * ID_TYPE.itemsize)).alias("ids"),
+        F.concat(ids, F.substring(pads, 1, n_pads * ID_BYTES)).alias("ids"),
     )
 
 
-def _pack_lanes(
-    rows: Iterator[pa.RecordBatch], capacity: int, n_lanes: int
-) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(capacity: int, n_lanes: int) -> Column:
+    """A document's pieces, from its ``ids`` and their ``places`` in its ``lane``."""
+
+    def cut(ids: Column) -> Column:
+        def piece(place: Column, number: Column) -> Column:
+            start = number.cast("long") * capacity
+            length = F.least(F.col("n_tokens") - start, F.lit(capacity))
+            return F.struct(
+                start.alias("start"),
+                length.alias("length"),
+                F.col("n_tokens").alias("doc_tokens"),
+                (place["window"] * n_lanes + F.col("lane")).alias("sequence_id"),
+                place["offset"].alias("offset"),
+                F.substring(ids, start * ID_BYTES + 1, length * ID_BYTES).alias("ids"),
+            )
+
+        return F.transform("places", piece)
+
+    return let(F.col("ids"), cut)
+
+
+def _pack_lanes(rows: Iterator[tuple[pa.Array, pa.Array]], capacity: int) -> Iterator[pa.Array]:
+    """The window and offset of each piece of each document, from lanes and lengths."""
     open_lane, packer = None, None
-    for batch in (whole[part] for whole in rows for part in text_slices(whole["ids"])):
-        pieces = []
-        for lane, doc_id, copy, n_tokens, ids in zip(*batch.to_pydict().values()):
+    for lanes, lengths in rows:
+        places = []
+        for lane, n_tokens in zip(lanes.to_pylist(), lengths.to_pylist()):
             if lane != open_lane:
                 open_lane, packer = lane, SumOfSquaresPacker(capacity)
-            for start in range(0, n_tokens, capacity):
-                length = min(capacity, n_tokens - start)
-                window, offset = packer.place(length)
-                content = ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
-                sequence_id = window * n_lanes + lane
-                pieces.append((doc_id, copy, start, length, n_tokens, sequence_id, offset, content))
-        yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+            rests = range(n_tokens, 0, -capacity)
+            places.append([packer.place(min(rest, capacity)) for rest in rests])
+        yield pa.array(places, pa.list_(pa.struct({"window": pa.int64(), "offset": pa.int64()})))
