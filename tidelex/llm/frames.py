@@ -11,6 +11,7 @@ NULL_ID = 2**63 - 1
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -54,6 +55,7 @@ def finish_step(frame: DataFrame) -> DataFrame:
     """Write a large step to the shared folder, and free the shuffle files that led to it.
 
     A job of many steps then needs the local disk of its largest step, not of all together.
+    Python gets small batches meanwhile, since Spark does not manage the memory that they take.
     """
     settings = frame.sparkSession.conf
     before = {name: settings.get(name) for name in _STEP_SETTINGS}
