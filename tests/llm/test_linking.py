@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import least_reachable
@@ -12,7 +13,8 @@ from tidelex.llm.batches import whole_groups
 from tidelex.llm.linking import connect_alike
 
 
-def test_crowded_groups_lose_no_link(spark):
+@pytest.mark.parametrize("n_passive", [0, 700])
+def test_crowded_groups_lose_no_link(spark, n_passive):
     draw = random.Random(0)
     groups = [draw.sample(range(900), size) for size in (1, 2, 9, 40, 300)]
     rows = [(group, node, draw.random()) for group, nodes in enumerate(groups) for node in nodes]
@@ -22,7 +24,10 @@ def test_crowded_groups_lose_no_link(spark):
         return lambda left, right: np.abs(nodes[left] - nodes[right]) <= 2
 
     members = spark.createDataFrame(rows, "group long, node long, centrality double")
+    passive = set(draw.sample(range(900), n_passive))
+    members = members.withColumn("passive", F.col("node").isin(passive))
     links = [(a, b) for nodes in groups for a, b in combinations(nodes, 2) if abs(a - b) <= 2]
+    links = [link for link in links if not passive.issuperset(link)]
     expected = least_reachable({node for link in links for node in link}, links)
     assert dict(connect_alike(members, within_two, slice_rows=16).collect()) == expected
 

@@ -1,11 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from tests.llm.brute_force import near_duplicate_components, shingle_set
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
+from tidelex.llm.linking import connect_alike
 from tidelex.llm.minhash import drop_near_duplicates, match_threshold, near_duplicate_groups
 
 
@@ -37,6 +39,39 @@ def test_groups_are_the_exact_components(spark, width, slice_rows):
         assert row.kept == (doc_id == row.component_id)
 
 
+@pytest.mark.parametrize("width, least_own", [(1, 12), (2, 0), (5, 10)])
+def test_pages_of_one_template_lose_no_link(spark, width, least_own):
+    draw, vocabulary = random.Random(width), [f"own{number}" for number in range(1500)]
+    bodies = [draw.choices(vocabulary, k=draw.randint(least_own, 40)) for _ in range(250)]
+    # Some pages start like another, so that links at the threshold rest on a few rare shingles.
+    for body in bodies[:150]:
+        bodies.append(body[: draw.randint(1, 30)] + draw.choices(vocabulary, k=draw.randint(6, 14)))
+    texts = {n: " ".join([numbered(0, 80), *body]) for n, body in enumerate(bodies)}
+    found = near_duplicate_groups(documents(spark, list(texts.items())), width, 80, slice_rows=8)
+    expected = near_duplicate_components(texts, width)
+    assert 50 < len(set(expected.values())) < 350
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def connect_counting(members, comparer, slice_rows):
+        def counting(batch):
+            alike = comparer(batch)
+            return lambda left, right: n_compared.add(len(left)) or alike(left, right)
+
+        return connect_alike(members, counting, slice_rows)
+
+    monkeypatch.setattr("tidelex.llm.minhash.connect_alike", connect_counting)
+    pages = [f"{prose(0, 170)} {prose(seed, 30 + seed % 40)}" for seed in range(1, 3001)]
+    pages += [edited(page, seed, 1) for seed, page in enumerate(pages[:300])]
+    found = near_duplicate_groups(documents(spark, list(enumerate(pages))), slice_rows=32)
+    expected = {number: number % 3000 for number in range(len(pages))}
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+    assert n_compared.value < 10 * len(pages)
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
     stay = [(1, first), (1, second), (None, prose(3, 100)), (8, None), (9, None)]

@@ -3,7 +3,8 @@
 A task compares the members of one *tile* and returns only enough links to connect those that are
 alike. A small group is one tile. A crowded group is cut into slices that each get a copy of its
 most central member, the hub; this settles a family of near copies in linear time. Members that did
-not reach the hub then meet all others in tiles of two slices, so no connection is ever lost.
+not reach the hub then meet all others in tiles of two slices, so no connection is ever lost. Where
+the caller knows most members to be *passive*, unlike each other, only the few others have to.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,9 +37,12 @@ def connect_alike(
     """``node, component`` for the nodes that are alike to another member of one of their groups.
 
     ``members`` has the longs ``group`` and ``node``, a ``centrality`` by which likely hubs come
-    first, and whatever ``comparer`` reads. A component is named after its least node. Neither
-    centrality nor ``slice_rows`` changes the result.
+    first, and whatever ``comparer`` reads. Two members whose optional ``passive`` is true are never
+    compared. A component is named after its least node. Neither centrality nor ``slice_rows``
+    changes the result.
     """
+    if "passive" not in members.columns:
+        members = members.withColumn("passive", F.lit(False))
     payloads = [F.length(f.name) for f in members.schema if isinstance(f.dataType, BinaryType)]
     load = F.greatest(sum(payloads, F.lit(0)) / SLICE_BYTES, F.lit(1 / slice_rows))
     members = finish_step(members.withColumn("load", load))
@@ -61,15 +65,32 @@ def connect_alike(
 def _link_across_slices(
     members: DataFrame, crowded: DataFrame, links: DataFrame, comparer: Comparer
 ) -> DataFrame:
-    """Let the *loose* members of crowded groups, which did not reach the hub, meet all others."""
+    """Let the *loose* members of crowded groups meet all others.
+
+    They are those that did not reach the hub or, if these are fewer, those that are not passive.
+    Every pair that could still connect something has a member of each kind.
+    """
+
+    def slices_without(resting: Column) -> Column:
+        return F.ceil(F.sum(F.when(resting, 0).otherwise(F.col("load"))))
+
     reached = links.where("settled").select("group", "node", "settled").distinct()
     marked = finish_step(members.join(crowded, "group").join(reached, ["group", "node"], "left"))
-    settled = F.col("settled").isNotNull()
-    loose = marked.where(~settled).groupBy("group").agg(F.ceil(F.sum("load")).alias("n_loose"))
-    # Loose slices are numbered first, and meet every slice; settled ones need not meet each other.
+    settled, passive = F.col("settled").isNotNull(), F.col("passive")
+    n_unsettled, n_active = slices_without(settled), slices_without(passive)
+    loose = (
+        marked.groupBy("group")
+        .agg(
+            F.least(n_unsettled, n_active).alias("n_loose"),
+            (n_active < n_unsettled).alias("few_active"),
+        )
+        .where(F.col("n_loose") > 0)
+    )
+    # Loose slices are numbered first, and meet every slice; resting ones need not meet each other.
+    rests = F.when(F.col("few_active"), passive).otherwise(settled)
     n_all = F.col("n_loose") + F.col("n_slices")
-    own = F.when(settled, F.col("n_loose") + _one_of("n_slices")).otherwise(_one_of("n_loose"))
-    others = F.array_remove(_all_of(F.when(settled, F.col("n_loose")).otherwise(n_all)), own)
+    own = F.when(rests, F.col("n_loose") + _one_of("n_slices")).otherwise(_one_of("n_loose"))
+    others = F.array_remove(_all_of(F.when(rests, F.col("n_loose")).otherwise(n_all)), own)
     paired = marked.join(broadcast_if_small(loose), "group").withColumn("other", F.explode(others))
     tile = F.least(own, "other") * n_all + F.greatest(own, "other")
     return _link_tiles(paired, tile, settled, comparer)
@@ -91,7 +112,7 @@ def _link_tiles(members: DataFrame, tile: Column, settled: Column, comparer: Com
     tiled = members.withColumns({"tile": tile.cast("long"), "settled": settled})
     return (
         spread(tiled, "group", "tile")
-        .sortWithinPartitions("group", "tile", F.desc("centrality"))
+        .sortWithinPartitions("group", "tile", "passive", F.desc("centrality"))
         .mapInArrow(
             partial(_link_batches, comparer=comparer),
             "group long, node long, root long, settled boolean",
@@ -103,8 +124,9 @@ def _link_batches(rows: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterato
     for batch in whole_groups(rows, "group", "tile"):
         groups, nodes = batch["group"].to_numpy(), batch["node"].to_numpy()
         settled = batch["settled"].to_numpy(zero_copy_only=False)
+        passive = batch["passive"].to_numpy(zero_copy_only=False)
         tiles = run_starts(groups, batch["tile"].to_numpy()).cumsum()
-        labels = _merge_alike(tiles, settled, comparer(batch))
+        labels = _merge_alike(tiles, settled, passive, comparer(batch))
         roots = nodes.copy()
         np.minimum.at(roots, labels, nodes)
         found = {
@@ -117,11 +139,14 @@ def _link_batches(rows: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterato
         yield pa.record_batch(found).filter(grew)
 
 
-def _merge_alike(tiles: np.ndarray, settled: np.ndarray, alike: Callable) -> np.ndarray:
+def _merge_alike(
+    tiles: np.ndarray, settled: np.ndarray, passive: np.ndarray, alike: Callable
+) -> np.ndarray:
     """Label each row with a row that stands for all those it is connected to in its tile.
 
     All tiles advance together. In each step a tile's next row is the pivot and meets the later
-    rows, skipping those it is connected to already. A tile is done once one label is left.
+    rows, skipping those it is connected to already. A tile is done once one label is left, or only
+    passive rows, which come last.
     """
 
     def firsts_of(rows: np.ndarray) -> np.ndarray:
@@ -134,7 +159,7 @@ def _merge_alike(tiles: np.ndarray, settled: np.ndarray, alike: Callable) -> np.
     has_work = np.zeros(len(tiles), dtype=bool)
     while len(waiting):
         pivots = firsts_of(waiting)
-        apart = labels[waiting] != labels[pivots]
+        apart = (labels[waiting] != labels[pivots]) & ~passive[pivots]
         left, right = pivots[apart], waiting[apart]
         matched = alike(left, right)
         parents[labels[right[matched]]] = labels[left[matched]]

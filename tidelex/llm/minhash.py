@@ -6,7 +6,9 @@
    shortest lists of each. Only this prefix is merged. The long lists are skipped: collisions in
    them are counted from a byte per coordinate that travels with the posting. The merge also skips
    the members of a list that are connected already.
-4. Nodes with enough collisions form clusters, where links are confirmed on the full sets.
+4. Where even the prefix has long lists, as for pages of one template, the merge skips the pairs
+   that only a rare shingle could link. These meet under that shingle (see ``rare_shingles``).
+5. Nodes with enough collisions form clusters, where links are confirmed on the full sets.
 """
 
 import math
@@ -16,17 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelex.llm.batches import offsets_of, run_starts, scramble, text_slices, word_hashes
 from tidelex.llm.frames import NULL_ID, finish_step, identity, unpack_row, whole_row, whole_text
 from tidelex.llm.linking import SLICE_ROWS, connect_alike
+from tidelex.llm.rare_shingles import find_rare_shingles, rare_postings
 from tidelex.support.scratch import dropping_steps
 
 N_COORDINATES = 128
 MISS_CHANCE = 1e-6
 SHINGLES_PER_STEP = 256
+LONG_LIST_SLICES = 4
 
 _DOCUMENT = ["id", "text_hash"]
 _SIGNED_SCHEMA = (
@@ -57,17 +61,20 @@ def near_duplicate_groups(
         .dropDuplicates(["set_key"])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    colliding = partial(_collision_test, min_matches=min_matches)
     prefixes = finish_step(_prefixes(sets, min_matches))
-    postings = prefixes.select(F.explode("prefix").alias("group"), "node", "centrality", "sketch")
-    clusters = connect_alike(postings, colliding, slice_rows).toDF("node", "group")
+    long_list = LONG_LIST_SLICES * slice_rows
+    crowded = prefixes.where(F.array_max("prefix.length") > long_list).select("node", *_DOCUMENT)
+    listed = F.arrow_udf(lambda text: _listed_sets(text, shingle_words), "array<long>")
+    crowded_sets = _with_texts(crowded, texts).select("node", listed("text").alias("shingles"))
+    rare = find_rare_shingles(crowded_sets, min_percent, slice_rows)
+    colliding = partial(_collision_test, min_matches=min_matches)
+    clusters = connect_alike(_postings(prefixes, rare, long_list), colliding, slice_rows)
 
-    candidates = prefixes.drop("prefix").join(clusters, "node")
-    shingles = F.arrow_udf(lambda text: _packed_sets(text, shingle_words), "binary")
+    packed = F.arrow_udf(lambda text: _packed_sets(text, shingle_words), "binary")
     members = (
-        texts.join(candidates, _DOCUMENT)
-        .dropDuplicates(["node"])
-        .select("group", "node", "centrality", "sketch", shingles("text").alias("shingles"))
+        _with_texts(_candidates(prefixes, rare, clusters), texts)
+        .withColumn("shingles", packed("text"))
+        .select(F.inline("clusters"), "node", "centrality", "sketch", "shingles")
     )
     confirmed = partial(_jaccard_test, min_matches=min_matches, min_percent=min_percent)
     components = connect_alike(members, confirmed, slice_rows)
@@ -119,6 +126,11 @@ def _packed_sets(texts: pa.Array, width: int) -> pa.Array:
     return pa.array((found.tobytes() for found in _shingle_sets(texts, width)), pa.binary())
 
 
+def _listed_sets(texts: pa.Array, width: int) -> pa.Array:
+    sets = [found.view(np.int64) for found in _shingle_sets(texts, width)]
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
 def _sign(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     coordinates = np.arange(1, N_COORDINATES + 1, dtype=np.uint64)
     permutations = scramble(coordinates) | 1
@@ -153,7 +165,7 @@ def _prefixes(sets: DataFrame, min_matches: int) -> DataFrame:
     lengths = finish_step(
         postings.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > 1)
     )
-    by_length = F.sort_array(F.collect_list(F.struct("length", "list")))["list"]
+    by_length = F.sort_array(F.collect_list(F.struct("length", "list")))
     prefix = F.slice("lists", 1, F.col("n_shared") - min_matches + 1)
     return (
         postings.join(lengths, "list")
@@ -169,6 +181,43 @@ def _prefixes(sets: DataFrame, min_matches: int) -> DataFrame:
     )
 
 
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(nodes, _DOCUMENT).dropDuplicates(["node"])
+
+
+def _postings(prefixes: DataFrame, rare: DataFrame, long_list: int) -> DataFrame:
+    """The members of all lists that are merged.
+
+    Under a rare shingle, a node goes by the complement of its number. That keeps these clusters
+    apart from those of the coordinates, in which two passive nodes need never be compared.
+    """
+    apart = F.col("apart").eqNullSafe(True)
+    merged = F.filter("prefix", lambda entry: ~apart | (entry["length"] <= long_list))
+    by_coordinate = prefixes.join(rare.drop("rarest"), "node", "left").select(
+        F.explode(merged["list"]).alias("group"),
+        F.col("passive").eqNullSafe(True).alias("passive"),
+        *("node", "centrality", "sketch"),
+    )
+    by_shingle = rare_postings(rare).join(prefixes.select("node", "centrality", "sketch"), "node")
+    return by_coordinate.unionByName(by_shingle.withColumn("node", F.bitwise_not("node")))
+
+
+def _candidates(prefixes: DataFrame, rare: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The nodes that collided in :func:`_postings`, each with its one or two ``clusters``."""
+
+    def seat(cluster: Column) -> Column:
+        passive = F.col("passive").eqNullSafe(True) & (cluster >= 0)
+        return F.struct(cluster.alias("group"), passive.alias("passive"))
+
+    return (
+        clusters.groupBy(F.greatest("node", F.bitwise_not("node")).alias("node"))
+        .agg(F.collect_list("component").alias("clusters"))
+        .join(rare, "node", "left")
+        .select("node", F.transform("clusters", seat).alias("clusters"))
+        .join(prefixes.drop("prefix"), "node")
+    )
+
+
 def _collision_test(members: pa.RecordBatch, min_matches: int) -> Callable:
     """Equal values have equal bytes, so a count from sketches is never too low."""
     packed = b"".join(members["sketch"].to_numpy(zero_copy_only=False))
