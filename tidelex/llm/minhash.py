@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidelex.llm.batches import offsets_of, run_starts, scramble, text_slices, word_hashes
 from tidelex.llm.frames import NULL_ID, finish_step, identity, unpack_row, whole_row, whole_text
 from tidelex.llm.linking import SLICE_ROWS, connect_alike
-from tidelex.llm.rare_shingles import find_rare_shingles, rare_postings
+from tidelex.llm.rare_shingles import find_rare_shingles, no_rare_shingles, rare_postings
 from tidelex.support.scratch import dropping_steps
 
 N_COORDINATES = 128
@@ -64,9 +64,12 @@ def near_duplicate_groups(
     prefixes = finish_step(_prefixes(sets, min_matches))
     long_list = LONG_LIST_SLICES * slice_rows
     crowded = prefixes.where(F.array_max("prefix.length") > long_list).select("node", *_DOCUMENT)
-    listed = F.arrow_udf(lambda text: _listed_sets(text, shingle_words), "array<long>")
-    crowded_sets = _with_texts(crowded, texts).select("node", listed("text").alias("shingles"))
-    rare = find_rare_shingles(crowded_sets, min_percent, slice_rows)
+    if crowded.isEmpty():
+        rare = no_rare_shingles(docs.sparkSession)
+    else:
+        listed = F.arrow_udf(lambda text: _listed_sets(text, shingle_words), "array<long>")
+        shingled = _with_texts(crowded, texts).select("node", listed("text").alias("shingles"))
+        rare = find_rare_shingles(shingled, min_percent, slice_rows)
     colliding = partial(_collision_test, min_matches=min_matches)
     clusters = connect_alike(_postings(prefixes, rare, long_list), colliding, slice_rows)
 

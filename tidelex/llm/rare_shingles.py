@@ -9,7 +9,7 @@ so merging their long posting lists would compare each with all others. Two fact
   "Scaling Up All Pairs Similarity Search", 2007). They meet in the short list of its holders.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelex.llm.frames import finish_step
@@ -58,6 +58,13 @@ def find_rare_shingles(sets: DataFrame, min_percent: int, max_holders: int) -> D
     )
 
 
+def no_rare_shingles(spark: SparkSession) -> DataFrame:
+    """:func:`find_rare_shingles` of no sets, in a form that lets the optimizer drop its joins."""
+    rarest = "array<struct<shingle:long,passive:boolean>>"
+    schema = f"node long, passive boolean, apart boolean, rarest {rarest}"
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def rare_postings(found: DataFrame) -> DataFrame:
     """``group, node, passive``: small groups for the links that rest on a rare shingle.
 
