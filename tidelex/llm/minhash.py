@@ -29,7 +29,7 @@ from tidelex.support.scratch import dropping_steps
 
 N_COORDINATES = 128
 MISS_CHANCE = 1e-6
-SHINGLES_PER_STEP = 256
+SHINGLES_PER_STEP = 1024
 LONG_LIST_SLICES = 4
 
 _DOCUMENT = ["id", "text_hash"]
@@ -134,19 +134,31 @@ def _listed_sets(texts: pa.Array, width: int) -> pa.Array:
     return pa.array(sets, pa.list_(pa.int64()))
 
 
+def _least_shingles(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
+    """Which of some sorted shingles comes first under each odd 32-bit multiplier.
+
+    Ranking by 32 bits is faster than by 64. Ties go to the lesser shingle, and the winner keeps
+    all its bits, so unrelated texts do not come to share a posting list in a huge corpus.
+    """
+    least = shingles[:0]
+    for start in range(0, len(shingles), SHINGLES_PER_STEP):
+        rivals = np.concatenate((least, shingles[start : start + SHINGLES_PER_STEP]))
+        least = rivals[(permutations[:, None] * rivals.astype(np.uint32)).argmin(axis=1)]
+    return least
+
+
 def _sign(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    coordinates = np.arange(1, N_COORDINATES + 1, dtype=np.uint64)
-    permutations = scramble(coordinates) | 1
+    coordinates = scramble(np.arange(1, N_COORDINATES + 1, dtype=np.uint64))
+    permutations = coordinates.astype(np.uint32) | 1
     for batch in (whole[part] for whole in rows for part in text_slices(whole["text"])):
         sizes, keys = [], []
-        minima = np.full((len(batch), N_COORDINATES), np.iinfo(np.uint64).max)
+        minima = np.zeros((len(batch), N_COORDINATES), np.uint64)
         for least, shingles in zip(minima, _shingle_sets(batch["text"], width)):
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_digest(shingles))
-            for start in range(0, len(shingles), SHINGLES_PER_STEP):
-                permuted = shingles[start : start + SHINGLES_PER_STEP, None] * permutations
-                np.minimum(least, permuted.min(axis=0), out=least)
-        pairs = scramble(minima + permutations).view(np.int64)
+            if len(shingles):
+                least[:] = _least_shingles(shingles, permutations)
+        pairs = scramble(minima + coordinates).view(np.int64)
         offsets = np.arange(0, pairs.size + 1, N_COORDINATES, dtype=np.int32)
         yield pa.record_batch(
             {
