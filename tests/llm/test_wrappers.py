@@ -124,3 +124,32 @@ def test_a_large_host_and_odd_rows(spark):
     found = extract_articles(with_clashing_columns(pages)).select("page_id", "text").collect()
     expected = [(n, "\n".join(story(n))) for n in range(1, 200)]
     assert Counter(found) == Counter([*expected, (None, "a"), *[(0, ""), (500, "b")] * 2])
+
+
+def article_page(seed: int) -> str:
+    title, *paragraphs = story(seed)
+    return f"<article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</article>"
+
+
+def extract_host(spark, markup: list[str]) -> list[str]:
+    rows = [(n, f"https://example.org/{n}", page) for n, page in enumerate(markup)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [row.text for row in sorted(extract_articles(pages).collect())]
+
+
+def test_a_rare_layout_of_a_large_host_is_learnt_and_copies_stay_whole(spark):
+    copied = f"<main><h1>{story(0)[0]}</h1><p>{'<p>'.join(story(0)[1:])}</main>"
+    pages = [*map(unmarked_page, range(1, 101)), *map(article_page, range(101, 3201))]
+    seeds = [*range(1, 3201), *[0] * 100]
+    assert extract_host(spark, pages + [copied] * 100) == ["\n".join(story(n)) for n in seeds]
+
+
+def test_many_outlines_of_a_host_share_one_wrapper(spark):
+    def own_box(seed: int) -> str:
+        name = "".join(chr(ord("q") + int(digit)) for digit in str(seed))
+        return f'<div class="{name}">Box</div>'
+
+    layouts = [unmarked_page, *[article_page] * 32]
+    pages = [layouts[seed % 33](seed) + own_box(seed) for seed in range(1, 1200)]
+    expected = ["\n".join(story(seed)) for seed in range(1, 1200)]
+    assert extract_host(spark, pages) == extract_together(pages) == expected

@@ -6,25 +6,30 @@ is the same in a slot from page to page is template; the slots whose text varies
 Since adverts and comments vary too, the article is the region where the host puts most of its
 varying text, less whatever the markup itself calls furniture.
 
-A host's pages are dealt by hash into cohorts that each induce their own wrapper. So every page
-takes part, each is parsed once, and a host with a third of all pages is spread like any other work.
+Each page is parsed once, where it is read. A host's distinct outlines are aligned in cohorts, whose
+templates are aligned in turn until one is left. Texts and their sizes are then summed per slot over
+all pages of the host, so a rare layout is learnt as well as a common one.
 """
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import count
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidelex.llm.batches import text_slices
+from tidelex.llm.frames import finish_step
 from tidelex.llm.page_trees import PROSE, TEXT, Node, parse_page
 from tidelex.support.joins import broadcast_if_small, spread
+from tidelex.support.scratch import dropping_steps
 
+# About this many pages of different outlines, or templates, are aligned at a time.
 COHORT_PAGES = 32
 # More siblings than this with one label are a list, and fill a single slot.
 MAX_SEPARATE_SIBLINGS = 8
@@ -38,6 +43,42 @@ REGION_SHARE, ARTICLE_SHARE = 0.6, 0.25
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 _ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+# A place is a slot of one outline, numbered from the top. Its path hashes the host and the labels
+# that lead to it.
+_PLACE = pa.struct({"parent": pa.int32(), "path": pa.int64()})
+_BLOCK = pa.struct(
+    {
+        "place": pa.int32(),
+        "text": pa.int64(),
+        "is_repeat": pa.bool_(),
+        "n_shown": pa.int32(),
+        "n_unlinked": pa.int32(),
+        "counts_in": pa.list_(pa.int32()),
+    }
+)
+_PARSED = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "host": pa.int64(),
+        "digest": pa.int64(),
+        "tree": pa.string(),
+        "places": pa.list_(_PLACE),
+        "n_nodes": pa.list_(pa.int32()),
+        "blocks": pa.list_(_BLOCK),
+        "n_all": pa.int64(),
+    }
+)
+_ALIGNED = pa.schema(
+    {
+        "slot": pa.int64(),
+        "host": pa.int64(),
+        "outline": pa.int64(),
+        "place": pa.int32(),
+        "parent": pa.int32(),
+        "path": pa.int64(),
+    }
+)
 
 # Matched children of two slots: the index of each, and the matching of their own children.
 Matching = list[tuple[int, int, "Matching"]]
@@ -53,33 +94,30 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     other columns are ignored, and no rows give no rows.
     """
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
-    page = F.xxhash64("page_id", "url", "html")
+    digest = F.xxhash64("page_id", "url", "html")
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
+        F.when(host != "", F.xxhash64(host)).otherwise(digest).alias("host"),
+        digest.alias("digest"),
         F.make_valid_utf8(F.coalesce(F.col("html"), F.lit(""))).alias("html"),
-        F.when(host != "", F.xxhash64(host)).alias("host"),
     )
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    large = broadcast_if_small(sizes.where(F.col("n_cohorts") > 1))
-    part = F.pmod(page, F.coalesce("n_cohorts", F.lit(1)))
-    dealt = rows.join(large, "host", "left").select(
-        F.xxhash64(F.coalesce("host", page), part).alias("cohort"), "page_id", "url", "html"
+    parsed = finish_step(
+        rows.mapInArrow(_parse_pages, from_arrow_schema(_PARSED)).withColumns(
+            {"page": F.monotonically_increasing_id(), "outline": F.xxhash64("places")}
+        )
     )
     return (
-        spread(dealt, "cohort")
-        .sortWithinPartitions("cohort", "page_id", "url", "html")
-        .mapInArrow(
-            partial(_extract_cohorts, max_pages=2 * cohort_pages),
-            "page_id long, url string, text string",
-        )
+        parsed.join(_host_verdicts(parsed, cohort_pages), "outline", "left")
+        .select("page_id", "url", "host", "tree", "verdicts")
+        .mapInArrow(_extract_pages, from_arrow_schema(_ARTICLES))
     )
 
 
 def extract_together(pages: Sequence[str]) -> list[str]:
     """The articles of a few pages of one host, by the wrapper that they induce."""
     trees = list(map(parse_page, pages))
-    wrapper = Wrapper(trees)
+    wrapper = Wrapper.induce(trees)
     return list(map(wrapper.article_text, trees))
 
 
@@ -117,18 +155,30 @@ class Slot:
             yield from child.bottom_up()
         yield self
 
+    def top_down(self) -> list[tuple[int | None, "Slot"]]:
+        """All slots of this tree, level by level, each with the index of its parent."""
+        places = [(None, self)]
+        for place, (_, slot) in enumerate(places):
+            places += [(place, child) for child in slot.children]
+        return places
+
 
 def match_trees(first: Slot, second: Slot) -> tuple[int, Matching]:
     """The largest pairing of equally labelled slots that keeps order and parentage; size first."""
     if first.label != second.label:
         return 0, []
-    best = [(1, [])] * (len(second.children) + 1)
-    for own, child in enumerate(first.children):
+    shared = {child.label for child in first.children} & {child.label for child in second.children}
+    children, others = (
+        [(index, child) for index, child in enumerate(slot.children) if child.label in shared]
+        for slot in (first, second)
+    )
+    best = [(1, [])] * (len(others) + 1)
+    for own, child in children:
         above, best = best, best[:1]
-        for theirs, other in enumerate(second.children):
-            skipped = best[-1] if best[-1][0] >= above[theirs + 1][0] else above[theirs + 1]
+        for column, (theirs, other) in enumerate(others):
+            skipped = best[-1] if best[-1][0] >= above[column + 1][0] else above[column + 1]
             size, below = match_trees(child, other)
-            size_before, pairs = above[theirs]
+            size_before, pairs = above[column]
             paired = size_before + size > skipped[0]
             best.append((size_before + size, [*pairs, (own, theirs, below)]) if paired else skipped)
     return best[-1]
@@ -137,23 +187,34 @@ def match_trees(first: Slot, second: Slot) -> tuple[int, Matching]:
 class Wrapper:
     """What the alignment of some pages says about each of their nodes."""
 
-    def __init__(self, trees: Sequence[Node]):
-        template = Slot("body", {}, [])
-        for page, tree in enumerate(trees):
-            outline = Slot.outline(page, [tree])
-            template.absorb(outline, match_trees(template, outline)[1])
-        evidence = _evidence(trees)
+    def __init__(self):
         self._constant: set[Node] = set()
         # Characters of varying text below a node: its own, and the mean of its slot over the pages.
         self._own: dict[Node, int] = {}
         self._usual: dict[Node, float] = {}
+
+    @classmethod
+    def induce(cls, trees: Sequence[Node]) -> "Wrapper":
+        """The wrapper of a host whose pages are all at hand."""
+        template = Slot("body", {}, [])
+        for page, tree in enumerate(trees):
+            outline = Slot.outline(page, [tree])
+            template.absorb(outline, match_trees(template, outline)[1])
+        wrapper, evidence = cls(), _evidence(trees)
         for slot in template.bottom_up():
             if slot.label == TEXT:
-                self._constant.update(_constant_blocks(slot, evidence))
+                wrapper._constant.update(_constant_blocks(slot, evidence))
             nodes = [node for fillers in slot.fillers.values() for node in fillers]
-            sizes = list(map(self._varying_chars, nodes))
-            self._own.update(zip(nodes, sizes))
-            self._usual.update(dict.fromkeys(nodes, sum(sizes) / len(nodes)))
+            sizes = list(map(wrapper._varying_chars, nodes))
+            wrapper._own.update(zip(nodes, sizes))
+            wrapper._usual.update(dict.fromkeys(nodes, sum(sizes) / len(nodes)))
+        return wrapper
+
+    def record(self, node: Node, is_constant: bool, usual: float) -> None:
+        """Take in what the host says about a node, after the nodes below it."""
+        if is_constant:
+            self._constant.add(node)
+        self._own[node], self._usual[node] = self._varying_chars(node), usual
 
     def article_text(self, tree: Node) -> str:
         """The varying text in the article region of one of the pages."""
@@ -228,15 +289,214 @@ def _constant_blocks(slot: Slot, evidence: Sequence[float]) -> Iterator[Node]:
         yield from (block for block in blocks if support[block.text] >= needed)
 
 
-def _extract_cohorts(rows: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
-    """Identical rows all fall into one cohort, so one over ``max_pages`` is taken in parts."""
+@dropping_steps()
+def _host_verdicts(parsed: DataFrame, cohort_pages: int) -> DataFrame:
+    """``outline, verdicts``: what :meth:`Wrapper.induce` finds, summed over hosts of any size.
+
+    A verdict gives a ``place`` its ``usual`` characters of varying text and its ``constants``.
+    """
+    slots = _host_slots(parsed, cohort_pages)
     pages = (
-        page
-        for batch in rows
-        for part in text_slices(batch["html"])
-        for page in zip(*batch[part].to_pydict().values())
+        parsed.join(slots, "outline")
+        .join(_copy_evidence(parsed), "page", "left")
+        .withColumn("evidence", F.coalesce("evidence", F.lit(1)))
+    )
+    totals = broadcast_if_small(
+        pages.select("evidence", F.inline(F.arrays_zip("slots", "n_nodes")))
+        .groupBy(F.col("slots").alias("slot"))
+        .agg(F.sum("evidence").alias("total"), F.sum("n_nodes").alias("n_nodes"))
+    )
+    blocks = pages.select("slots", "evidence", F.inline("blocks")).withColumn(
+        "slot", F.get("slots", "place")
+    )
+    constants = _constant_texts(blocks, totals)
+    usual = (
+        blocks.where((F.col("n_unlinked") > 0) & (F.size("counts_in") > 0))
+        .withColumn("counts_in", F.transform("counts_in", lambda place: F.get("slots", place)))
+        .join(constants, "slot", "left")
+        .where(F.isnull("constants") | ~F.array_contains("constants", F.col("text")))
+        .select(F.explode("counts_in").alias("slot"), "n_unlinked")
+        .groupBy("slot")
+        .agg(F.sum("n_unlinked").alias("n_varying"))
+        .join(totals, "slot")
+        .select("slot", (F.col("n_varying") / F.col("n_nodes")).alias("usual"))
+    )
+    verdict = F.struct(
+        "place",
+        F.zeroifnull("usual").alias("usual"),
+        F.coalesce("constants", F.array()).alias("constants"),
+    )
+    return broadcast_if_small(
+        slots.select("outline", F.posexplode("slots").alias("place", "slot"))
+        .join(usual, "slot", "left")
+        .join(constants, "slot", "left")
+        .where(F.isnotnull("usual") | F.isnotnull("constants"))
+        .groupBy("outline")
+        .agg(F.collect_list(verdict).alias("verdicts"))
     )
-    for _, cohort in groupby(pages, key=itemgetter(0)):
-        while together := list(islice(cohort, max_pages)):
-            _, page_ids, urls, markup = zip(*together)
-            yield pa.record_batch([page_ids, urls, extract_together(markup)], schema=_ARTICLES)
+
+
+@dropping_steps()
+def _host_slots(parsed: DataFrame, cohort_pages: int) -> DataFrame:
+    """``outline, slots``: for each place of an outline, its slot in the template of the host.
+
+    A place whose path no other outline has can match nothing, and is settled without alignment. So
+    markup that is peculiar to a page does not pile up in the template of a large host.
+    """
+    slot = F.xxhash64("outline", "place")
+    outlines = finish_step(parsed.select("host", "outline", "places").distinct())
+    places = outlines.select("host", "outline", F.posexplode("places").alias("place", "at")).select(
+        "host", "outline", "place", "at.*"
+    )
+    slots = places.select("outline", "place", slot.alias("slot"))
+    place = F.struct("place", "parent", "path", slot.alias("slot"))
+    n_cohorts = F.ceil(F.count("*") / max(cohort_pages, 2)).alias("n_cohorts")
+    members = F.sort_array(F.collect_list(F.struct("outline", "places"))).places
+    for level in count():
+        paths = places.groupBy("path").agg((F.min("outline") < F.max("outline")).alias("shared"))
+        unsettled = finish_step(
+            places.join(paths.where("shared"), "path", "left_semi")
+            .groupBy("host", "outline")
+            .agg(F.sort_array(F.collect_list(place)).alias("places"))
+        )
+        sizes = unsettled.groupBy("host").agg(n_cohorts)
+        cohort = F.xxhash64("host", F.lit(level), F.pmod("outline", "n_cohorts"))
+        aligned = finish_step(
+            spread(unsettled.join(sizes, "host").withColumn("cohort", cohort), "cohort")
+            .groupBy("cohort", "host")
+            .agg(members.alias("members"))
+            .mapInArrow(_align_cohorts, from_arrow_schema(_ALIGNED))
+        )
+        slots = slots.join(aligned.select("slot", slot.alias("merged")), "slot", "left").select(
+            "outline", "place", F.coalesce("merged", "slot").alias("slot")
+        )
+        if sizes.where(F.col("n_cohorts") > 1).isEmpty():
+            break
+        places = aligned.drop("slot").distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("place", "slot")))
+    return broadcast_if_small(slots.groupBy("outline").agg(in_order.slot.alias("slots")))
+
+
+def _copy_evidence(parsed: DataFrame) -> DataFrame:
+    """``page, evidence``: :func:`_evidence` over whole hosts, for pages that count less than one.
+
+    It is a decimal, so that its sums do not depend on their order.
+    """
+    new = finish_step(
+        parsed.select(F.struct("page_id", "digest", "page").alias("order"), F.inline("blocks"))
+        .where(F.col("n_shown") > 0)
+        .groupBy("text")
+        .agg(F.min("order").page.alias("page"), F.max("n_shown").alias("n_shown"))
+        .groupBy("page")
+        .agg(F.sum("n_shown").alias("n_new"))
+    )
+    evidence = 3 * F.zeroifnull("n_new") / F.greatest("n_all", F.lit(1))
+    return broadcast_if_small(
+        parsed.join(new, "page", "left")
+        .where(evidence < 1)
+        .select("page", evidence.cast("decimal(8,7)").alias("evidence"))
+    )
+
+
+def _constant_texts(blocks: DataFrame, totals: DataFrame) -> DataFrame:
+    """``slot, constants``: :func:`_constant_blocks` over whole hosts, as hashes of the texts."""
+    is_common = F.col("support") >= CONSTANT_SHARE * F.col("total")
+    needed = F.when(F.col("never_varies"), MIN_PAGES_ALONE).otherwise(MIN_PAGES_AMONG_OTHERS)
+    constants = F.filter("common", lambda text: text.support >= needed).text
+    return broadcast_if_small(
+        blocks.where(~F.col("is_repeat"))
+        .groupBy("slot", "text")
+        .agg(F.sum("evidence").alias("support"))
+        .join(totals, "slot")
+        .groupBy("slot")
+        .agg(
+            F.every(is_common).alias("never_varies"),
+            F.collect_list(F.when(is_common, F.struct("text", "support"))).alias("common"),
+        )
+        .select("slot", constants.alias("constants"))
+        .where(F.size("constants") > 0)
+    )
+
+
+def _hash(text: str, seed: int) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed % 2**64) - 2**63
+
+
+def _parse_pages(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for part in text_slices(batch["html"]):
+            page_ids, urls, hosts, digests, markup = batch[part].to_pydict().values()
+            described = zip(*map(_describe_page, markup, hosts))
+            yield pa.record_batch([page_ids, urls, hosts, digests, *described], schema=_PARSED)
+
+
+def _describe_page(html: str, host: int) -> tuple[str, list, list, list, int]:
+    """A page's tree without furniture, as JSON, and what the page adds to the sums of its host."""
+    tree = parse_page(html)
+    shown = {node: index for index, node in enumerate(tree.walk())}
+    nodes, places, n_nodes, blocks = [None] * len(shown), [], [], []
+    # The places to whose varying text a node adds: those above it, up to the nearest furniture.
+    above = {tree: []}
+    for place, (parent, slot) in enumerate(Slot.outline(0, [tree]).top_down()):
+        places.append((parent, _hash(slot.label, places[parent][1] if place else host)))
+        n_nodes.append(len(slot.fillers[0]))
+        seen = set()
+        for node in slot.fillers[0]:
+            counts_in = [] if node.furniture else [*above[node], place]
+            above.update(dict.fromkeys(node.children, counts_in))
+            if (index := shown.get(node)) is not None:
+                below = [shown[child] for child in node.children if not child.furniture]
+                nodes[index] = place, node.tag, node.names, node.text, node.n_link_chars, below
+            if node.tag == TEXT:
+                text, n_shown = _hash(node.text, host), node.n_chars if node in shown else 0
+                n_unlinked = node.n_chars - node.n_link_chars
+                blocks.append((place, text, text in seen, n_shown, n_unlinked, counts_in))
+                seen.add(text)
+    n_all = sum(map(len, {node.text for node in shown}))
+    return json.dumps(nodes, ensure_ascii=False), places, n_nodes, blocks, n_all
+
+
+def _align_cohorts(cohorts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``slot`` of a cohort's outlines, its place in the outline that merges them."""
+    for batch in cohorts:
+        for cohort, host, members in zip(*batch.columns):
+            template, *others = (_rebuild_outline(member.as_py()) for member in members)
+            for outline in others:
+                template.absorb(outline, match_trees(template, outline)[1])
+            keys = host.as_py(), cohort.as_py()
+            aligned = [
+                (filler, *keys, place, parent, int(slot.label))
+                for place, (parent, slot) in enumerate(template.top_down())
+                for filler in slot.fillers
+            ]
+            yield pa.record_batch(list(zip(*aligned)), schema=_ALIGNED)
+
+
+def _rebuild_outline(places: list[dict]) -> Slot:
+    """Paths stand in for labels, and the ids of the slots for the pages that fill them."""
+    slots = {}
+    for place, parent, path, slot_id in map(dict.values, places):
+        slots[place] = Slot(str(path), {slot_id: []}, [])
+        if place:
+            slots[parent].children.append(slots[place])
+    return slots[0]
+
+
+def _extract_pages(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for part in text_slices(batch["tree"]):
+            page_ids, urls, *judged = batch[part].to_pydict().values()
+            texts = list(map(_extract_page, *judged))
+            yield pa.record_batch([page_ids, urls, texts], schema=_ARTICLES)
+
+
+def _extract_page(host: int, tree: str, verdicts: list[dict] | None) -> str:
+    by_place = {place: verdict for place, *verdict in map(dict.values, verdicts or [])}
+    wrapper, nodes = Wrapper(), json.loads(tree)
+    for index in reversed(range(len(nodes))):
+        place, tag, names, text, n_link_chars, below = nodes[index]
+        children = [nodes[child] for child in below]
+        nodes[index] = Node(tag, tag, False, text, len(text), n_link_chars, names, children)
+        usual, constants = by_place.get(place, (0.0, []))
+        wrapper.record(nodes[index], bool(constants) and _hash(text, host) in constants, usual)
+    return wrapper.article_text(nodes[0])
