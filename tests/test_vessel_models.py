@@ -155,6 +155,27 @@ def test_routes_follow_shape_whatever_the_speed(spark, tmp_path):
     assert len({(mmsi[0], route_id) for mmsi, route_id, reason in members if not reason}) == 3
 
 
+def test_thin_wide_routes_are_found_wherever_they_lie(spark, tmp_path):
+    # How many kilometres north of its lane each passage starts and ends.
+    spreads = {
+        "parallel": [(-3, -3), (0, 0), (3, 3)],
+        "wide": [(-4.8, -4.8), (0, 0), (4.8, 4.8)],
+        "crossing": [(4, 4), (-7.4, 3.4), (3.4, -7.4)],
+        "apart": [(-6, -6), (0, 0), (6, 6)],
+    }
+    log = []
+    for lane, kind in enumerate([*spreads] * 4):
+        for n, (first, last) in enumerate(spreads[kind]):
+            ends = (2 * lane + first / 111.2, 7 * lane), (2 * lane + last / 111.2, 7 * lane + 0.5)
+            log += passage(f"{kind} {lane} {n}", *ends)
+    members_path = str(tmp_path / "members")
+    routes = learn_routes(reports_frame(spark, log), members_path).collect()
+    assert [route.n_trips for route in routes] == [3] * 12
+    members = rows(spark.read.parquet(members_path).select("mmsi", "route_id", "reason"))
+    assert all((reason == "rare") == mmsi.startswith("apart") for mmsi, _, reason in members)
+    assert len({(mmsi.split()[1], route_id) for mmsi, route_id, _ in members if route_id}) == 12
+
+
 @pytest.mark.parametrize("n_passages", [2000, 16_000])
 def test_a_busy_lane_takes_linear_work_that_tasks_share(spark, n_passages):
     on_lane = [[6_371_000, 6000 * waypoint, 0] for waypoint in range(N_WAYPOINTS)]

@@ -5,12 +5,14 @@ square distance between their matching waypoints. Nobody knows the number of rou
 many passages follow none, so routes are found as peaks of density (Vedaldi and Soatto, "Quick Shift
 and Kernel Methods for Mode Seeking", 2008).
 
-Passages are never compared with each other. Each falls into one cell of several shifted grids, and
-is compared with the mean shapes of those cells and then with the routes that run near it. So
-however busy a lane gets, the work grows only in proportion.
+Each passage falls into one cell of several shifted grids, and is compared with the mean shapes of
+those cells and then with the routes that run near it. So however busy a lane gets, the work grows
+only in proportion. Every grid may cut through a thin, wide route, so the passages that are left
+without a route, and only those, are then compared with each other.
 """
 
 import random
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from tidelex.operators.vessels.tracks import (
     track_points,
     trip_points,
 )
-from tidelex.support.frames import present
+from tidelex.support.frames import present, union_all
 from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize
 
@@ -70,13 +72,17 @@ def learn_routes(
             *PASSAGE, F.flatten(F.transform("path", in_space)).alias("shape")
         )
     )
-    nearest = (
+    nearest = materialize(
         route_offsets(shaped, route_centres(shaped, max_offset_m, min_trips), max_offset_m)
         .where(F.col("offset_m") <= max_offset_m)
         .groupBy(PASSAGE)
         .agg(F.min(F.struct("offset_m", "peak")).alias("nearest"))
+        .select(*PASSAGE, "nearest.*")
     )
-    members = materialize(passages.join(nearest.select(*PASSAGE, "nearest.*"), PASSAGE, "left"))
+    claimed = _well_followed(nearest, min_trips)
+    left_over = materialize(shaped.join(claimed, PASSAGE, "left_anti"))
+    routed = union_all([claimed, *_thin_routes(left_over, max_offset_m, min_trips)])
+    members = materialize(passages.join(routed, PASSAGE, "left"))
     routes = _describe_routes(members, min_trips)
     reason = (
         F.when(~present("path"), MOTIONLESS)
@@ -177,6 +183,50 @@ def route_offsets(shaped: DataFrame, centres: DataFrame, max_offset_m: float) ->
     return pairs.select("a.mmsi", "a.start_time", "b.peak", offset)
 
 
+def _thin_routes(shaped: DataFrame, max_offset_m: float, min_trips: int) -> Iterator[DataFrame]:
+    """Tables of ``mmsi, start_time, offset_m, peak``, found by an exact search for neighbours.
+
+    Each passage picks the densest centre in reach, and one that ``min_trips`` pick is a route. The
+    others pick again, until no centre has enough of them. The densest of all always succeeds.
+    """
+    centres = materialize(_proposed_centres(shaped, max_offset_m, min_trips))
+    near = materialize(
+        route_offsets(shaped, centres, max_offset_m).where(F.col("offset_m") <= max_offset_m)
+    )
+    merit = F.struct(F.count("*").alias("density"), (-F.sum(F.round("offset_m"))).alias("fit"))
+    pick = F.max_by(F.struct("offset_m", "peak"), F.struct("merit", "peak")).alias("pick")
+    while not (near := _well_followed(near, min_trips)).isEmpty():
+        merits = near.groupBy("peak").agg(merit.alias("merit"))
+        picks = near.join(merits, "peak").groupBy(PASSAGE).agg(pick).select(*PASSAGE, "pick.*")
+        yield (claimed := _well_followed(picks, min_trips))
+        near = near.join(claimed, PASSAGE, "left_anti")
+
+
+def _proposed_centres(shaped: DataFrame, max_offset_m: float, min_trips: int) -> DataFrame:
+    """``peak, shape``: each passage, and the mean of the ``min_trips`` passages nearest to it.
+
+    The mean serves where passages lie around a route and none runs along its middle.
+    """
+    own = shaped.select(F.xxhash64(*PASSAGE).alias("peak"), "shape")
+    by_offset = Window.partitionBy("peak").orderBy("offset_m", *PASSAGE)
+    means = (
+        route_offsets(shaped, own, 2 * max_offset_m)
+        .where(F.col("offset_m") <= 2 * max_offset_m)
+        .withColumn("rank", F.row_number().over(by_offset))
+        .where(F.col("rank") <= min_trips)
+        .join(shaped, PASSAGE)
+        .groupBy(F.xxhash64("peak").alias("peak"))
+        .agg(_mean_shape().alias("shape"))
+    )
+    return own.unionByName(means)
+
+
+def _well_followed(offsets: DataFrame, min_trips: int) -> DataFrame:
+    """The rows of the peaks that have ``min_trips`` passages."""
+    peaks = offsets.groupBy("peak").count().where(F.col("count") >= min_trips)
+    return materialize(offsets.join(peaks, "peak", "left_semi"))
+
+
 def _stretches(points: DataFrame) -> DataFrame:
     """Each trip's legs, joined per five minutes and by whether they were ``sailed``.
 
