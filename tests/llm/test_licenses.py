@@ -64,6 +64,21 @@ def test_notices_get_their_most_exact_label(spark):
     assert all((0 < row.score <= 1) == bool(row.licenses) for row in rows)
 
 
+def test_a_gap_spans_a_long_clause_but_not_unrelated_text(spark):
+    ebook = "This eBook is for the use of anyone anywhere {} at no cost."
+    notices = {
+        ebook.format(""): ["gutenberg"],
+        ebook.format("in the United States and\nmost other parts of the world"): ["gutenberg"],
+        "No part of this book, including its cover, its maps, its tables and all of its "
+        "photographs, may be reproduced.": ["proprietary"],
+        "Unauthorized copying of this file or of any part of it, via any medium, is strictly "
+        "prohibited.": ["proprietary"],
+        f"No part of this {'long story ' * 30}may be reproduced.": [],
+    }
+    rows = scan_licenses(documents(spark, list(enumerate(notices)))).collect()
+    assert {row.text: row.licenses for row in rows} == notices
+
+
 def test_containment_comes_before_priority(spark):
     patterns = {"inner": "b c", "early": "d e", "outer": "a b c", "late": "e f", "twin": "a b c"}
     signatures = [Signature(name, 1.0, (text[0],), text) for name, text in patterns.items()]

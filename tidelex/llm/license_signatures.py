@@ -29,7 +29,8 @@ _SHORTHANDS = {
     "<NC>": "non ?commercial",
     "<ND>": "no ?deriv(?:s|atives?)(?: works)?",
     "<SA>": "share ?alike",
-    " <GAP>": r"(?: \S+){0,8}?",
+    # A long clause. Words carry no punctuation, so an open gap would join unrelated sentences.
+    " <GAP>": r"(?: \S+){0,20}?",
 }
 
 
