@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tidelex.functions.navigation import has_usable_position
 from tidelex.functions.times import written_date
-from tidelex.sources.deliveries import commit_deliveries, newest_delivery, unapplied_rows
+from tidelex.sources.deliveries import commit_deliveries, net_rows, newest_delivery, signed_rows
 from tidelex.sources.positions import LOG_COLUMNS, LOG_SCHEMA, empty_as_null, parse_reports
 from tidelex.sources.store import Store, Table
 from tidelex.support.frames import is_among, present, repeat_rows
-from tidelex.support.scratch import materialize_measured
+from tidelex.support.scratch import materialize
 from tidelex.support.session import run_together
+from tidelex.support.sieves import sift_repeats
 
 STORED, REPEAT = "stored", "repeat"
 RAW_COLUMNS = (*LOG_COLUMNS, "delivered_at")
@@ -39,12 +40,12 @@ def ingest_positions(log: DataFrame, store: Store) -> int:
     earlier copies. One commit adds to both tables. Returns the number of rows taken from the log.
     The vessel operators take the stored table as their ``reports``.
     """
-    arrived, measured = materialize_measured(
-        _judge(unapplied_rows(log.select(*RAW_COLUMNS), store)),
-        n_rows=F.sum("n_copies"),
-        newest=newest_delivery(),
-        dates=F.collect_set("date"),
-    )
+    arrived = _in_order(materialize(_judge(signed_rows(log.select(*RAW_COLUMNS), store))))
+    measured = arrived.agg(
+        F.sum("n_copies").alias("n_rows"),
+        newest_delivery().alias("newest"),
+        F.collect_set("date").alias("dates"),
+    ).first()
     if not measured["n_rows"]:
         return 0
     known = store.read(POSITIONS, where=is_among("date", measured["dates"]))
@@ -65,24 +66,31 @@ def ingest_positions(log: DataFrame, store: Store) -> int:
     return measured["n_rows"]
 
 
-def _judge(counted: DataFrame) -> DataFrame:
-    """Counted raw rows with their ``date``, any rejecting ``outcome``, and which ``is_first``.
+def _in_order(judged: DataFrame) -> DataFrame:
+    """The unapplied rows of a written table, counted, with which ``is_first`` of its message.
 
-    Copies are counted before they are put in order, so a report that was delivered millions of
-    times brings only a row per delivery to one task.
+    Only reports that may have a copy are shuffled. Copies are counted before they are put in order,
+    so a report that was delivered millions of times brings only a row per delivery to one task.
     """
+    alone, others = sift_repeats(judged, F.col("text_hash"))
+    in_order = Window.partitionBy(MESSAGE).orderBy("delivered_at", *LOG_COLUMNS)
+    ordered = net_rows(others).withColumn("is_first", F.row_number().over(in_order) == 1)
+    firsts = alone.where(F.col("n_copies") > 0).withColumn("is_first", F.lit(True))
+    return firsts.unionByName(materialize(ordered))
+
+
+def _judge(counted: DataFrame) -> DataFrame:
+    """Counted raw rows with their ``date``, any rejecting ``outcome`` and their ``text_hash``."""
     rejection = (
         F.when(~present("report_time"), "no_time")
         .when(~present("station"), "no_station")
         .when(~present("mmsi") | ~F.col("mmsi").rlike(r"\A\d{9}\z"), "bad_mmsi")
         .when(~has_usable_position(), "no_position")
     )
-    in_order = Window.partitionBy(MESSAGE).orderBy("delivered_at", *LOG_COLUMNS)
     return (
         parse_reports(counted.withColumn("raw", F.struct(*counted.columns)))
         .select("raw.*", "date", rejection.alias("outcome"))
         .withColumn("text_hash", _text_hash())
-        .withColumn("is_first", F.row_number().over(in_order) == 1)
     )
 
 

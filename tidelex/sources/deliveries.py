@@ -32,11 +32,20 @@ def since_last_delivery(log: DataFrame, store: Store) -> DataFrame:
 
 def unapplied_rows(log: DataFrame, store: Store) -> DataFrame:
     """The distinct rows that :func:`commit_deliveries` has not recorded, with ``n_copies``."""
+    return net_rows(signed_rows(log, store))
+
+
+def signed_rows(log: DataFrame, store: Store) -> DataFrame:
+    """The recent rows with ``n_copies`` of 1, and the recorded ones with negative ``n_copies``."""
     rows = since_last_delivery(log, store).withColumn("n_copies", F.lit(1).cast("long"))
     applied = store.read(_last_delivery(rows)).withColumn("n_copies", -F.col("n_copies"))
+    return rows.unionByName(applied)
+
+
+def net_rows(signed: DataFrame) -> DataFrame:
+    """The distinct :func:`signed_rows` whose ``n_copies`` sum to more than 0."""
     return (
-        rows.unionByName(applied)
-        .groupBy(log.columns)
+        signed.groupBy(signed.drop("n_copies").columns)
         .agg(F.sum("n_copies").alias("n_copies"))
         .where(F.col("n_copies") > 0)
     )
