@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import log_frame, report, sorted_rows
 from tests.plans import shuffled_bytes
-from tidelex.plans import position_ingest
+from tidelex.plans import position_backfill, position_ingest
+from tidelex.sources.positions import parse_reports
 from tidelex.sources.store import Store
 from tidelex.support import sieves
 from tidelex.support.scratch import materialize
@@ -49,3 +50,17 @@ def test_ingest_shuffles_the_log_about_once(spark, log, store):
     outcomes = position_ingest.ingest_summary(store).select("outcome", "n_rows")
     assert sorted_rows(outcomes) == [("repeat", 100), ("stored", N_REPORTS)]
     assert moved < 1.5 * one_shuffle_of(store.read(position_ingest.POSITIONS))
+
+
+def test_a_small_backfill_shuffles_little_of_the_stored_table(spark, log, store):
+    reports = parse_reports(log)
+    loading = shuffled_bytes(spark, lambda: position_backfill.store_log(reports, store))
+    whole = one_shuffle_of(store.read(position_backfill.MERGED_POSITIONS))
+    origin = {"file_name": F.lit("1.csv"), "line_no": F.lit(2).cast("long")}
+    backfill = reports.where(F.col("mmsi") < "200000200").withColumns(origin)
+    merging = shuffled_bytes(spark, lambda: position_backfill.merge_backfill(backfill, store))
+    merged = position_backfill.merged_positions(store)
+    reading = shuffled_bytes(spark, merged.toArrow)
+    actions = sorted_rows(merged.groupBy("action").count())
+    assert actions == [("kept", N_REPORTS - 200), ("replaced", 200)]
+    assert loading < 1.6 * whole and merging < 0.2 * whole and reading < 0.2 * whole

@@ -7,7 +7,8 @@ from tidelex.functions.times import utc_date
 from tidelex.sources.deliveries import newest_delivery, since_last_delivery
 from tidelex.sources.store import Store, Table
 from tidelex.support.frames import is_among, keep, present
-from tidelex.support.scratch import materialize_measured
+from tidelex.support.scratch import materialize
+from tidelex.support.sieves import sift, sift_repeats
 
 KEY = ("station", "mmsi", "report_time")
 VALUES = ("latitude", "longitude", "speedoverground", "courseoverground", "heading", "status")
@@ -23,6 +24,7 @@ MERGED_POSITIONS = Table(
     "file_name string, line_no bigint, delivered_at timestamp, in_log boolean, utc_date date",
     keys=(*KEY, "utc_date"),
     partition_by=("utc_date",),
+    mostly_unchanged=True,
 )
 
 
@@ -52,12 +54,13 @@ def merged_positions(store: Store) -> DataFrame:
 
 def _upsert(reports: DataFrame, store: Store, from_log: bool) -> int:
     """Only the days on offer are read, and only the changed rows are written."""
-    offered, measured = materialize_measured(
-        _winners(reports), days=F.collect_set("utc_date"), newest=newest_delivery()
-    )
-    stored = store.read(MERGED_POSITIONS, where=is_among("utc_date", measured["days"])).select(
-        *KEY, _version(F.struct(*PRECEDENCE), F.col("in_log")).alias("stored")
-    )
+    offered = _winners(reports)
+    days, newest = offered.agg(F.collect_set("utc_date"), newest_delivery()).first()
+    stored = store.read(MERGED_POSITIONS, where=is_among("utc_date", days))
+    is_first_load = not store.holds(MERGED_POSITIONS)
+    if not is_first_load:
+        _, stored = sift(stored, offered, F.xxhash64(*KEY))
+    stored = stored.select(*KEY, _version(F.struct(*PRECEDENCE), F.col("in_log")).alias("stored"))
     winner = F.greatest(F.struct(*PRECEDENCE), "stored.report")
     changed = (
         offered.join(stored, list(KEY), "left")
@@ -65,11 +68,13 @@ def _upsert(reports: DataFrame, store: Store, from_log: bool) -> int:
         .where(~F.col("merged").eqNullSafe(F.col("stored")))
         .select(*KEY, "utc_date", "merged.report.*", "merged.in_log")
     )
-    n_changed = changed.count()
+    if not is_first_load:
+        changed = materialize(changed)
+    n_changed = (offered if is_first_load else changed).count()
     if n_changed:
-        progress = {"delivered_through": measured["newest"]} if from_log else {}
+        progress = {"delivered_through": newest} if from_log else {}
         with store.commit(**progress) as changes:
-            write = changes.upsert if store.holds(MERGED_POSITIONS) else changes.replace
+            write = changes.replace if is_first_load else changes.upsert
             write(MERGED_POSITIONS, changed)
     return n_changed
 
@@ -79,11 +84,13 @@ def _version(report: Column, in_log: Column) -> Column:
 
 
 def _winners(reports: DataFrame) -> DataFrame:
-    """The winning report of each complete key, in the columns of the table."""
+    """The winning report of each complete key, in the columns of the table.
+
+    The reports are parsed once, and only those that may have a rival are shuffled.
+    """
     ranked = [name for name in PRECEDENCE if name in reports.columns]
-    return MERGED_POSITIONS.conform(
-        keep(reports.select(*KEY, *ranked), present(*KEY))
-        .groupBy(*KEY)
-        .agg(F.max(F.struct(*ranked)).alias("winner"))
-        .select(*KEY, "winner.*", utc_date(F.col("report_time")).alias("utc_date"))
-    )
+    complete = materialize(keep(reports.select(*KEY, *ranked), present(*KEY)))
+    alone, rivals = sift_repeats(complete, F.xxhash64(*KEY))
+    best = rivals.groupBy(*KEY).agg(F.max(F.struct(*ranked)).alias("winner"))
+    winners = alone.unionByName(materialize(best.select(*KEY, "winner.*")))
+    return MERGED_POSITIONS.conform(winners.withColumn("utc_date", utc_date(F.col("report_time"))))

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tidelex.support.files import Location
 from tidelex.support.frames import empty_frame, union_all
 from tidelex.support.joins import null_safe_join
+from tidelex.support.sieves import sift
 
 # This many folders of one generation are rewritten as one, so that reads open few of them.
 FOLDERS_PER_GENERATION = 8
@@ -34,6 +35,7 @@ class Table:
 
     A read with a condition on ``partition_by`` opens only the folders that match. A table may
     instead be kept in the order ``sort_by``; a condition on its first column then skips files.
+    If upserts touch few rows (``mostly_unchanged``), a read shuffles hardly any of the others.
     """
 
     name: str
@@ -41,6 +43,7 @@ class Table:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    mostly_unchanged: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly this table's columns, matched by name; missing ones are null."""
@@ -173,8 +176,11 @@ def _combine(
     if len(frames) == 1 or not table.keys:
         return union_all(frames)
     oldest, changes = frames[0], _newest_per_key(frames[1:], table.keys)
-    unchanged = null_safe_join(oldest, changes.select(*table.keys), table.keys, "left_anti")
-    return unchanged.unionByName(changes)
+    changed_keys = changes.select(*table.keys)
+    if table.mostly_unchanged:
+        untouched, oldest = sift(oldest, changed_keys, F.xxhash64(*table.keys))
+        changes = untouched.unionByName(changes)
+    return null_safe_join(oldest, changed_keys, table.keys, "left_anti").unionByName(changes)
 
 
 def _newest_per_key(frames: list[DataFrame], keys: tuple[str, ...]) -> DataFrame:
