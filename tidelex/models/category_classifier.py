@@ -8,8 +8,10 @@ has.
 """
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +20,10 @@ from pyspark.sql import functions as F
 from tidelex.functions.scores import chi_square
 from tidelex.models.holdout import TEST, TRAIN, role
 from tidelex.models.tables import TableModel
+from tidelex.models.term_matrix import Shortlist, TermMatrix
 from tidelex.models.vectors import explode_weights, presence_vectors
 from tidelex.operators.corpus.documents import explode_categories, is_labelled, with_categories
 from tidelex.operators.corpus.relevance import category_totals, document_counts
-from tidelex.support.joins import broadcast_if_small
 from tidelex.support.scratch import materialize, materialize_measured
 
 # A term counts for a category if it is there this often, and more than chance explains at 1%.
@@ -56,7 +58,7 @@ class CategoryClassifier(TableModel):
         set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(N_PARTS)) == 0
         trial_terms, trial_priors = _first_stage(training.where(~set_aside))
         examples = (
-            _category_scores(training.where(set_aside), trial_terms)
+            _category_scores(training.where(set_aside), trial_terms, trial_priors, _all_matched)
             .join(training.where(set_aside).select("doc_id", "categories"), "doc_id")
             .withColumn("label", F.array_contains("categories", F.col("category")).cast("double"))
             .join(trial_priors, "category")
@@ -79,7 +81,7 @@ class CategoryClassifier(TableModel):
             + F.col("per_share") * F.col("share_of_best")
         )
         sets = (
-            _category_scores(documents, self.terms)
+            _category_scores(documents, self.terms, self.rules, _may_pass)
             .join(self.rules, "category")
             .where(log_odds >= DECISION_LOG_ODDS)
             .groupBy("doc_id")
@@ -121,21 +123,55 @@ def _term_weights(training: DataFrame) -> DataFrame:
     )
 
 
-def _category_scores(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """``strength`` and ``share_of_best`` of each story in the categories that it has a term of."""
-    constant = documents.select("doc_id", F.lit(EVERY_STORY), F.lit(0.0))
-    share = F.try_divide("score", F.max("score").over(Window.partitionBy("doc_id")))
+def _category_scores(
+    documents: DataFrame,
+    terms: DataFrame,
+    categories: DataFrame,
+    needed: Callable[[TermMatrix], Shortlist],
+) -> DataFrame:
+    """``strength`` and ``share_of_best`` of each story in the categories that it has a term of.
+
+    Rows that are not ``needed`` may be left out.
+    """
+    matrix = TermMatrix.if_small(terms, "log_odds", categories)
+    stories = documents.select(
+        "doc_id",
+        F.array_append("term_ids", EVERY_STORY).alias("term_ids"),
+        F.array_append("weights", 0.0).alias("weights"),
+    )
+    sums = matrix.sums(stories, needed(matrix)) if matrix else _joined_sums(stories, terms)
+    share = F.coalesce(F.try_divide("total", "best_total"), F.lit(0.0))
+    return sums.withColumns({"strength": F.sqrt("total"), "share_of_best": share})
+
+
+def _joined_sums(stories: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each story's ``total`` per category and its ``best_total``, for a model of any size."""
     return (
-        explode_weights(documents)
-        .select("doc_id", "term_id", "weight")
-        .union(constant)
-        .join(broadcast_if_small(terms), "term_id")
+        explode_weights(stories)
+        .join(terms, "term_id")
         .groupBy("doc_id", "category")
-        .agg(F.sum(F.col("weight") * F.col("log_odds")).alias("score"))
-        .withColumns({"strength": F.sqrt("score"), "share_of_best": F.coalesce(share, F.lit(0.0))})
+        .agg(F.sum(F.col("weight") * F.col("log_odds")).alias("total"))
+        .withColumn("best_total", F.max("total").over(Window.partitionBy("doc_id")))
     )
 
 
+def _all_matched(_: TermMatrix) -> Shortlist:
+    return lambda totals, is_matched, n_known: is_matched
+
+
+def _may_pass(matrix: TermMatrix) -> Shortlist:
+    """The categories whose rule a story meets, with a margin for rounding."""
+    base, per_strength, per_share = matrix.per_category("intercept", "per_strength", "per_share")
+
+    def shortlist(totals: np.ndarray, is_matched: np.ndarray, _: np.ndarray) -> np.ndarray:
+        best = totals.max(axis=1, keepdims=True)
+        shares = totals / np.where(best == 0, 1, best)
+        log_odds = base + per_strength * np.sqrt(totals) + per_share * shares
+        return is_matched & (log_odds >= DECISION_LOG_ODDS - 1e-9)
+
+    return shortlist
+
+
 def _fit_rule(examples: DataFrame) -> tuple[float, ...]:
     """The intercept and the coefficients of :data:`FEATURES`."""
     rounded = [(F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in FEATURES]

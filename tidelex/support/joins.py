@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -28,13 +28,18 @@ def _size_in_memory(value: Column, data_type: DataType) -> Column:
     return F.lit(8)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a lookup table may have if it is to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a lookup table now and mark it for broadcast only if its measured size allows.
 
     This spares the other side its shuffle altogether, which adaptive execution cannot. A table over
     ``spark.tidelex.maxBroadcastBytes`` comes back unmarked and is joined by shuffle.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(frame.sparkSession)
     row_size = _size_in_memory(F.struct(*frame.columns), frame.schema)
     table, measured = materialize_measured(frame, size=F.sum(row_size))
     return F.broadcast(table) if (measured["size"] or 0) <= limit else table
