@@ -5,6 +5,7 @@ import pytest
 from tests.builders import sorted_rows
 from tests.plans import executed_plan
 from tidelex.models.category_classifier import EVERY_STORY, CategoryClassifier
+from tidelex.models.naive_bayes import NaiveBayes
 from tidelex.support.joins import BROADCAST_SETTING
 
 VECTORS = "doc_id string, term_ids array<string>, weights array<double>"
@@ -25,3 +26,26 @@ def test_the_classifier_takes_stories_apart_only_for_a_large_model(spark, settin
     found = model.predict(spark.createDataFrame(stories, VECTORS)).select("doc_id", "predicted")
     assert ("Generate" in executed_plan(found)) == (limit == "0")
     assert sorted_rows(found) == [("1", ["A", "root"]), ("2", ["A", "B", "root"]), ("3", ["root"])]
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["joined", "broadcast"])
+def test_naive_bayes_takes_stories_apart_only_for_a_large_model(spark, setting, limit):
+    setting(BROADCAST_SETTING, limit)
+    categories = [(name, -1.0, 2.0) for name in "ABCD"]
+    # B, C and D tie once rounded, so the names decide against the greatest score.
+    terms = [("x", "B", 1.0), ("x", "C", 1 + 1e-8), ("x", "D", 1 + 2e-8), ("y", "D", 1.5)]
+    model = NaiveBayes(
+        spark.createDataFrame(categories, ["category", "log_prior", "log_total"]),
+        spark.createDataFrame(terms, ["term_id", "category", "evidence"]),
+    )
+    stories = [("1", ["x"], [9.0]), ("2", ["y", "unseen", "x"], [9.0] * 3), ("3", ["new"], [9.0])]
+    found = model.rank(spark.createDataFrame([*stories, ("no terms", [], [])], VECTORS), k=2)
+    assert ("Generate" in executed_plan(found)) == (limit == "0")
+    assert sorted_rows(found) == [
+        ("1", 1, "B", pytest.approx(-2)),
+        ("1", 2, "C", pytest.approx(-2)),
+        ("2", 1, "D", pytest.approx(-2.5)),
+        ("2", 2, "B", pytest.approx(-4)),
+        ("3", 1, "A", pytest.approx(-1)),
+        ("3", 2, "B", pytest.approx(-1)),
+    ]

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelex.models.holdout import is_held_out
 from tidelex.models.tables import TableModel
+from tidelex.models.term_matrix import TermMatrix
 from tidelex.operators.common.ranking import top_per_group
 from tidelex.operators.corpus.documents import (
     document_sets,
@@ -57,6 +59,29 @@ class NaiveBayes(TableModel):
 
     def rank(self, documents: DataFrame, k: int = 3) -> DataFrame:
         """``doc_id, place, category, score``: the ``k`` likeliest categories of each document."""
+        matrix = TermMatrix.if_small(self.terms, "evidence", self.categories)
+        scores = self._in_tasks(matrix, documents, k) if matrix else self._by_join(documents, k)
+        return _best(scores, "doc_id", k).select("doc_id", "place", "category", "score")
+
+    def _in_tasks(self, matrix: TermMatrix, documents: DataFrame, k: int) -> DataFrame:
+        """Score every category, and return those that can place once scores are rounded."""
+        log_prior, log_total = matrix.per_category("log_prior", "log_total")
+        n_places = min(k, len(log_prior))
+
+        def can_place(evidence: np.ndarray, _: np.ndarray, n_known: np.ndarray) -> np.ndarray:
+            scores = log_prior - n_known * log_total + evidence
+            last = np.partition(scores, -n_places, axis=1)[:, [-n_places]]
+            return scores >= last - 2 * 10**-SCORE_DECIMALS
+
+        with_terms = documents.where(F.size("term_ids") > 0).select("doc_id", "term_ids")
+        return (
+            matrix.sums(with_terms, can_place)
+            .withColumnRenamed("total", "evidence")
+            .join(F.broadcast(self.categories), "category")
+        )
+
+    def _by_join(self, documents: DataFrame, k: int) -> DataFrame:
+        """The categories that can place, for a model of any size."""
         doc_terms = explode_terms(documents.select("doc_id", "term_ids"))
         vocabulary = self.terms.select("term_id").distinct().withColumn("is_known", F.lit(True))
         lengths = materialize(
@@ -64,7 +89,7 @@ class NaiveBayes(TableModel):
             .groupBy("doc_id")
             .agg(F.count("is_known").alias("n_known"))
         )
-        scores = (
+        return (
             doc_terms.join(broadcast_if_small(self.terms), "term_id")
             .drop("term_id")
             .unionByName(self._likeliest_without_evidence(lengths, k))
@@ -73,7 +98,6 @@ class NaiveBayes(TableModel):
             .join(broadcast_if_small(self.categories), "category")
             .join(lengths, "doc_id")
         )
-        return _best(scores, "doc_id", k).select("doc_id", "place", "category", "score")
 
     def _likeliest_without_evidence(self, lengths: DataFrame, k: int) -> DataFrame:
         """The only categories that can place without having seen any of a document's terms.
