@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows
-from tests.plans import executed_plan
+from tests.plans import executed_plan, shuffled_bytes
+from tidelex.models.route_patterns import N_WAYPOINTS, route_offsets
 from tidelex.models.vectors import unit_vectors
+from tidelex.operators.common.proximity import nearby_targets
 from tidelex.operators.common.sequences import in_sequence
 from tidelex.operators.corpus.relevance import contingency_counts
 from tidelex.queries.catalog import QUERIES
@@ -94,3 +96,20 @@ def test_a_giant_document_is_scaled_in_linear_time(spark):
     constants = {"doc_id": F.lit("giant"), "weight": F.lit(3.0)}
     entries = spark.range(250_000).select(term_id).withColumns(constants)
     assert rows(unit_vectors(entries).select(F.array_distinct("weights"))) == [([1 / 500],)]
+
+
+def test_a_crowded_cube_shuffles_its_rows_and_not_its_pairs(spark):
+    points = spark.range(2000).select("id", F.lit(2.0).alias("x"))
+    pairs = nearby_targets(points, points, [F.col("x")], 1.0)
+    totals = pairs.agg(F.count("*"), F.sum(F.col("a.id") * F.col("b.id")))
+    assert shuffled_bytes(spark, totals.collect) < 2000 * 2000 / 4
+    assert rows(totals) == [(2000 * 2000, sum(range(2000)) ** 2)]
+
+
+def test_a_passage_is_not_compared_with_the_route_that_runs_the_other_way(spark):
+    lane = [[6_371_000.0, 6000.0 * waypoint, 0.0] for waypoint in range(N_WAYPOINTS)]
+    beside = [[x, y, 5000.0] for x, y, _ in lane]
+    shaped = spark.createDataFrame([("a", 0, sum(lane, []))], ["mmsi", "start_time", "shape"])
+    routes = [("beside", sum(beside, [])), ("back", sum(lane[::-1], []))]
+    compared = route_offsets(shaped, spark.createDataFrame(routes, ["peak", "shape"]), 5000)
+    assert rows(compared.select("peak", "offset_m")) == [("beside", 5000)]

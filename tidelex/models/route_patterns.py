@@ -42,6 +42,7 @@ STRETCH = 5 * MINUTE
 N_GRIDS, GRID_WAYPOINTS, CELL_OFFSETS = 16, (0, 4, 9), 2
 MOTIONLESS, TOO_SHORT, RARE = "motionless", "too_short", "rare"
 
+COORDINATES = ["latitude", "longitude"]
 TRIP = ["mmsi", "trip_no"]
 PASSAGE = ["mmsi", "start_time"]
 
@@ -173,13 +174,20 @@ def route_centres(shaped: DataFrame, max_offset_m: float, min_trips: int) -> Dat
 
 def route_offsets(shaped: DataFrame, centres: DataFrame, max_offset_m: float) -> DataFrame:
     """The ``offset_m`` of each passage from every ``peak`` that may lie within ``max_offset_m``."""
-    # Two shapes are at least as far apart as their centroids, so no route is missed.
-    centroid = [
-        sum(F.col("shape")[3 * waypoint + axis] for waypoint in range(N_WAYPOINTS)) / N_WAYPOINTS
+    # Two shapes are at least as far apart as their centroids, or as those of their two halves on
+    # average, so no route is missed.
+    halves = range(N_WAYPOINTS // 2), range(N_WAYPOINTS // 2, N_WAYPOINTS)
+    sketch = {
+        f"half_{n}_{axis}": sum(F.col("shape")[3 * point + axis] for point in half) / len(half)
+        for n, half in enumerate(halves)
         for axis in range(3)
-    ]
+    }
+    centroid = [(F.col(f"half_0_{axis}") + F.col(f"half_1_{axis}")) / 2 for axis in range(3)]
+    least_square = sum((F.col(f"a.{name}") - F.col(f"b.{name}")) ** 2 for name in sketch) / 2
     offset = _offset_m(F.col("a.shape"), F.col("b.shape")).alias("offset_m")
-    pairs = nearby_targets(shaped, centres, centroid, max_offset_m)
+    sides = (materialize(side.withColumns(sketch)) for side in (shaped, centres))
+    pairs = nearby_targets(*sides, centroid, max_offset_m)
+    pairs = pairs.where(least_square <= (1.001 * max_offset_m) ** 2)
     return pairs.select("a.mmsi", "a.start_time", "b.peak", offset)
 
 
@@ -189,7 +197,7 @@ def _thin_routes(shaped: DataFrame, max_offset_m: float, min_trips: int) -> Iter
     Each passage picks the densest centre in reach, and one that ``min_trips`` pick is a route. The
     others pick again, until no centre has enough of them. The densest of all always succeeds.
     """
-    centres = materialize(_proposed_centres(shaped, max_offset_m, min_trips))
+    centres = _proposed_centres(shaped, max_offset_m, min_trips)
     near = materialize(
         route_offsets(shaped, centres, max_offset_m).where(F.col("offset_m") <= max_offset_m)
     )
@@ -232,13 +240,15 @@ def _stretches(points: DataFrame) -> DataFrame:
 
     Windows over them are bounded by the log's duration, however often a vessel reports.
     """
+    # Unlike a struct, plain numbers are aggregated without sorting the points again.
+    end = geo.position(*(F.max_by(f"next.{name}", "report_time") for name in COORDINATES))
     return (
         trip_points(points.drop("sog"))
         .groupBy(*TRIP, is_sailed_leg().alias("sailed"), floor_time(F.col("report_time"), STRETCH))
         .agg(
             F.min("report_time").alias("time"),
             first_position().alias("start"),
-            F.max_by("next", "report_time").alias("end"),
+            end.alias("end"),
             F.sum(leg_metres()).alias("metres"),
             F.sum(leg_seconds()).alias("seconds"),
         )

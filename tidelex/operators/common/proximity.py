@@ -10,6 +10,7 @@ from tidelex.support.joins import salted_join
 # Wider cubes mean fewer copies of each point (3.4 on average in space) but more points to compare.
 CUBE_WIDTH_IN_DISTANCES = 4
 PAIRS_PER_BLOCK = 1000
+BLOCKS_PER_CORE = 2
 
 
 def nearby_candidates(
@@ -46,7 +47,9 @@ def nearby_targets(
         return placed.select(*cube, F.struct(*rows.columns).alias(name))
 
     sides = side(points, "a", 0), side(targets, "b", distance)
-    return salted_join(*sides, cube, PAIRS_PER_BLOCK).select("a", "b")
+    # Every block gets a copy of its cube's targets, so there are only enough to busy the cores.
+    max_blocks = BLOCKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+    return salted_join(*sides, cube, PAIRS_PER_BLOCK, max_blocks).select("a", "b")
 
 
 def _cube_columns(coordinates: Sequence[Column]) -> list[str]:

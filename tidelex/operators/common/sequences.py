@@ -17,26 +17,37 @@ CROWDED_ROWS = 100_000
 SAMPLED_ROWS = 20
 # The bound on the list of them that is broadcast. Any further ones are slower but no less exact.
 MAX_CROWDED_SLICES = 100_000
+# A key with no more sampled rows than this is far from crowded, and gets this one slice.
+QUIET_KEY_SAMPLES, WHOLE_KEY = 2, -(2**63)
 
 
 def _with_slices(rows: DataFrame, key: str, time: str, width: timedelta, crowded: int) -> DataFrame:
     """Add ``_slice``, which orders and groups a key's rows into stretches of bounded size."""
     wide = rows.withColumn("_slice", floor_time(F.col(time), width))
     stride = max(1, crowded // SAMPLED_ROWS)
-    crowded_slices = (
+    sizes = (
         keep(wide, F.pmod(F.xxhash64(key, time), F.lit(stride)) == 0)
         .groupBy(key, "_slice")
         .agg((F.count("*") * stride).alias("_size"))
-        .where(F.col("_size") > crowded)
+    )
+    crowded_slices = (
+        sizes.where(F.col("_size") > crowded)
         .orderBy(F.desc("_size"), key, "_slice")
         .limit(MAX_CROWDED_SLICES)
     )
+    busy_keys = (
+        sizes.groupBy(key)
+        .agg(F.sum("_size").alias("_key_size"))
+        .where(F.col("_key_size") > min(crowded, QUIET_KEY_SAMPLES * stride))
+        .orderBy(F.desc("_key_size"), key)
+        .limit(MAX_CROWDED_SLICES)
+    )
     second = F.when(F.col("_size").isNotNull(), floor_time(F.col(time), SECOND))
-    # Were the slice nullable, a join on it would add a null check to only one of its sides, and the
-    # two could no longer share one scan and shuffle.
-    start = F.coalesce(F.unix_micros(F.greatest(second, "_slice")), F.lit(0))
-    return wide.join(F.broadcast(crowded_slices), [key, "_slice"], "left").select(
-        *rows.columns, start.alias("_slice")
+    start = F.when(F.col("_key_size").isNotNull(), F.unix_micros(F.greatest(second, "_slice")))
+    return (
+        wide.join(F.broadcast(crowded_slices), [key, "_slice"], "left")
+        .join(F.broadcast(busy_keys), key, "left")
+        .select(*rows.columns, F.coalesce(start, F.lit(WHOLE_KEY)).alias("_slice"))
     )
 
 
@@ -59,6 +70,7 @@ def in_sequence(
     The result is that of a window over the whole key. But rows are sorted only within slices of
     time, and a summary row per slice carries neighbours and counts across the cuts, however many
     empty slices lie between. The busiest key is thus shared by as many tasks as it has slices.
+    A key with few rows is not cut, so its rows need no summary and are sorted only once.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
 
@@ -84,11 +96,13 @@ def in_sequence(
     across = Window.partitionBy(key).orderBy("_slice")
     runs_started = F.col("_breaks") + breaks(F.col("_previous"), F.col("_first"))
     carried = (
-        sliced.groupBy(key, "_slice")
+        sliced.where(F.col("_slice") != WHOLE_KEY)
+        .where(F.isnull("previous") | F.isnull("next"))
+        .groupBy(key, "_slice")
         .agg(
             F.min_by(row, time).alias("_first"),
             F.max_by(row, time).alias("_last"),
-            F.count("*").alias("_rows"),
+            F.max("row_no").cast("long").alias("_rows"),
             F.max("run_no").alias("_breaks"),
         )
         .withColumn("_previous", F.lag("_last").over(across))
@@ -102,10 +116,10 @@ def in_sequence(
         )
     )
     # The rows are already partitioned and sorted for a merge join, so only the summaries move.
-    return sliced.join(carried.hint("merge"), [key, "_slice"]).select(
+    return sliced.join(carried.hint("merge"), [key, "_slice"], "left").select(
         *rows.columns,
         F.coalesce("previous", "_previous").alias("previous"),
         F.coalesce("next", "_next").alias("next"),
-        (F.col("row_no") + F.col("_rows_before")).alias("row_no"),
-        (F.col("run_no") + F.col("_first_run")).alias("run_no"),
+        (F.col("row_no") + F.zeroifnull("_rows_before")).alias("row_no"),
+        (F.col("run_no") + F.coalesce("_first_run", F.lit(1))).alias("run_no"),
     )

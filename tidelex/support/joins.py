@@ -62,15 +62,19 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_block: int = PAIRS_PER_BLOCK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    pairs_per_block: int = PAIRS_PER_BLOCK,
+    max_blocks: int | None = None,
 ) -> DataFrame:
     """A many-to-many inner join that shares the output of a large key among tasks.
 
-    Each key gets as many blocks as its output needs. Left rows go to one block and right rows to
-    all of them, so ordinary keys, which have one block, are not copied.
+    Each key gets as many blocks as its output needs, or ``max_blocks`` larger ones. Left rows go to
+    one block and right rows to all of them, so ordinary keys, which have one block, are not copied.
     """
     n_pairs = F.col("_n_left").cast("double") * F.col("_n_right")
-    n_blocks = F.least(F.ceil(n_pairs / pairs_per_block), F.col("_n_left"))
+    n_blocks = F.least(F.ceil(n_pairs / pairs_per_block), F.col("_n_left"), F.lit(max_blocks))
     blocks = (
         left.groupBy(*keys)
         .agg(F.count("*").alias("_n_left"))
